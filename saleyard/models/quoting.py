@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from saleyard.functions import pricing
 from saleyard.functions.strings import or_empty
-from saleyard.models.tree_model import TreeModel
+from saleyard.models.tree_model import AD_FEATURES, TreeModel
 from saleyard.operators import cleaning
 from saleyard.operators.requests import OK, with_scenarios
 from saleyard.sources.term_lists import Breeds
@@ -21,10 +21,7 @@ def with_estimates(model: TreeModel, df: DataFrame) -> DataFrame:
 
 def answer_requests(model: TreeModel, validated: DataFrame) -> DataFrame:
     """Turn status "ok" into "quoted" or "unseen"; quoted requests get estimate, verdict, amount."""
-    status = (
-        F.when(F.col("status") != OK, F.col("status")).when(F.col("unseen"), UNSEEN).otherwise(QUOTED)
-    )
-    return _judge(with_estimates(model, validated), status, QUOTED).withColumn("amount", pricing.amount())
+    return _judge(model, validated, QUOTED).withColumn("amount", pricing.amount())
 
 
 def quotes_of(answers: DataFrame) -> DataFrame:
@@ -61,23 +58,29 @@ def price_curves(scenarios: DataFrame) -> DataFrame:
     return records.withColumn("verdict", pricing.verdict())
 
 
-def appraise_ads(model: TreeModel, ads: DataFrame, breeds: Breeds) -> DataFrame:
-    """Give every raw ad row a ``status``, and those that are "scored" an estimate and a verdict."""
-    normalized = cleaning.normalize_ads(ads, breeds).withColumn("color", or_empty("color"))
+def screen_ads(ads: DataFrame, breeds: Breeds) -> DataFrame:
+    """The features of every raw ad row, with ``status`` "unclean", "filtered" or "ok"."""
     status = (
         F.when(~cleaning.is_usable().eqNullSafe(True), "unclean")
         .when(~cleaning.is_plausible().eqNullSafe(True), "filtered")
-        .when(F.col("unseen"), UNSEEN)
-        .otherwise(SCORED)
+        .otherwise(OK)
     )
-    judged = _judge(with_estimates(model, normalized), status, SCORED)
-    return judged.select("row_no", "id", "price", "status", "estimate", "verdict")
+    normalized = cleaning.normalize_ads(ads, breeds).withColumn("color", or_empty("color"))
+    return normalized.select("row_no", "id", "price", status.alias("status"), *AD_FEATURES.names)
+
+
+def appraise_ads(model: TreeModel, screened: DataFrame) -> DataFrame:
+    """Turn status "ok" into "scored" or "unseen"; scored ads get an estimate and a verdict."""
+    return _judge(model, screened, SCORED).drop(*AD_FEATURES.names)
 
 
-def _judge(estimated: DataFrame, status: Column, priced: str) -> DataFrame:
+def _judge(model: TreeModel, checked: DataFrame, priced: str) -> DataFrame:
+    status = F.col("status")
+    outcome = F.when(status != OK, status).when(F.col("unseen"), UNSEEN).otherwise(priced)
     return (
-        estimated.withColumn("status", status)
-        .withColumn("estimate", F.when(F.col("status") == priced, F.col("estimate")))
+        with_estimates(model, checked)
+        .withColumn("status", outcome)
+        .withColumn("estimate", F.when(status == priced, F.col("estimate")))
         .withColumn("verdict", pricing.verdict())
         .drop("unseen", "prediction")
     )

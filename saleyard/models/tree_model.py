@@ -54,16 +54,16 @@ class TreeModel:
         ]
 
     def look_up(self, df: DataFrame) -> DataFrame:
-        """Add ``<category>_level`` for each category; null for a value outside the vocabulary."""
-        categories = self.features.categories
-        return encode(df, self.vocabulary, categories, "level", self.small_vocabulary)
+        """Add ``<category>_level`` for each category; null for a value not fitted on."""
+        fitted = self.vocabulary.where(F.col("n_rows") > 0)
+        return encode(df, fitted, self.features.categories, "level", self.small_vocabulary)
 
     def known_rows(self, df: DataFrame) -> DataFrame:
-        """The rows whose categories are all in the vocabulary."""
+        """The rows whose categories the model has all been fitted on."""
         return self.look_up(df).where(~self._is_unseen()).select(*df.columns)
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Add ``prediction``, and ``unseen`` for rows with a category outside the vocabulary."""
+        """Add ``prediction``, and ``unseen`` for rows with a category that no training row had."""
         predicted = trees.prediction(self.ensemble, self.levels) if self.n_rows else F.lit(None)
         return self.look_up(df).select(
             *df.columns,
@@ -108,10 +108,7 @@ def read_model(spark: SparkSession, folder: str) -> TreeModel:
 
 def load_model(spark: SparkSession, path: str) -> TreeModel:
     """The model last saved at ``path``."""
-    folder = outputs.latest_version(spark, path)
-    if folder is None:
-        raise FileNotFoundError(f"no model has been saved at {path}")
-    return read_model(spark, folder)
+    return read_model(spark, outputs.current(spark, path))
 
 
 def fit_model(

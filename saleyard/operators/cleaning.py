@@ -3,7 +3,7 @@
 import math
 import operator
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate, count
@@ -91,6 +91,11 @@ def clean(ads: DataFrame, breeds: Breeds) -> DataFrame:
     return normalize_ads(ads.where(is_usable()), breeds)
 
 
+def whole_items(skill_hits: Column) -> Column:
+    """Those skill hits that are an item of the ad's list, and not just part of one."""
+    return F.filter(skill_hits, lambda skill: F.array_contains("skill_list", skill))
+
+
 def with_hits(cleaned: DataFrame, words: Words, exact_skills: bool = False) -> DataFrame:
     """Add the sorted ``keyword_hits`` of the description and ``skill_hits`` of the skills.
 
@@ -99,15 +104,17 @@ def with_hits(cleaned: DataFrame, words: Words, exact_skills: bool = False) -> D
     """
     skill_hits = terms_in(F.col("skills"), sorted(words.skill))
     if exact_skills:
-        skill_hits = F.filter(skill_hits, lambda skill: F.array_contains("skill_list", skill))
+        skill_hits = whole_items(skill_hits)
     keyword_hits = terms_in(F.col("description"), sorted(words.keyword))
     return cleaned.withColumns({"keyword_hits": keyword_hits, "skill_hits": skill_hits})
 
 
-def flag_names(prefix: str, terms: Iterable[str], taken: Sequence[str] = ()) -> dict[str, str]:
-    """A plain column name per term that differs from all others even when case is ignored."""
-    used = {name.lower() for name in taken}
-    names = {}
+def flag_names(prefix: str, terms: Iterable[str]) -> dict[str, str]:
+    """A plain column name per term that differs from the others even when case is ignored.
+
+    The prefix keeps a term such as "registered" apart from the ad column of that name.
+    """
+    used, names = set(), {}
     for term in sorted(set(terms)):
         name = stem = prefix + re.sub(r"[^a-z0-9]+", "_", term.lower()).strip("_")
         suffixes = count(2)
@@ -131,10 +138,14 @@ def first_versions(cleaned: DataFrame) -> DataFrame:
     return first_per_key(cleaned, ["id"], ["row_no"])
 
 
+def plausible_ads(cleaned: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
+    """The plausible rows. A missing color becomes empty text, a category like any other."""
+    return cleaned.where(is_plausible(bounds)).withColumn("color", or_empty("color"))
+
+
 def model_ads(cleaned: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
     """The ads whose first version is plausible; a later version never stands in for it."""
-    plausible = first_versions(cleaned).where(is_plausible(bounds))
-    return plausible.withColumn("color", or_empty("color"))
+    return plausible_ads(first_versions(cleaned), bounds)
 
 
 def filter_counts(ads: DataFrame) -> DataFrame:

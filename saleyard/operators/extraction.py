@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from saleyard.functions import ad_fields
 from saleyard.functions.html import page_cells
 from saleyard.operators.ordering import first_per_key
-from saleyard.sources.schemas import AD_FIELDS
+from saleyard.sources.schemas import AD_FIELDS, EXTRACTED_ADS, check_schema
 
 # Where each field lies among the cells of the site's ad table, counted from 0.
 FIELD_POSITIONS = {
@@ -107,7 +107,7 @@ def one_per_fetch(df: DataFrame) -> DataFrame:
 
 def readable_ads(parsed: DataFrame) -> DataFrame:
     """The typed ads among the rows of :func:`parse_pages`."""
-    return parsed.where(F.col("reason").isNull()).select("fetch_id", *AD_FIELDS)
+    return check_schema(parsed.where(F.col("reason").isNull()), EXTRACTED_ADS)
 
 
 def quarantined_pages(parsed: DataFrame) -> DataFrame:

@@ -69,22 +69,26 @@ def one_row_per_ad(ads: DataFrame) -> DataFrame:
     is_shell = F.col("id").isNull()
     first = first_per_key(ads, ["src_id"], [is_shell, "row_no"])
     fields = (F.when(~is_shell, F.col(name)).alias(name) for name in AD_FIELDS)
-    return first.select(F.col("src_id").alias("ad_id"), *fields)
+    outcome = F.when(is_shell, "shell").otherwise("kept").alias("outcome")
+    return first.select(F.col("src_id").alias("ad_id"), outcome, *fields)
 
 
 def upsert_first_versions(stored: DataFrame, extracted: DataFrame) -> DataFrame:
-    """Fill shells and add new ads, leaving filled rows whole; ``outcome`` tells which happened."""
+    """Fill shells and add new ads, leaving filled rows whole; ``outcome`` tells which happened.
+
+    Merging the same ads again changes nothing, outcomes included.
+    """
     pages = first_per_key(extracted, ["id"], ["fetch_id"])
-    old = stored.select("ad_id", F.struct(*AD_FIELDS).alias("old"))
+    old = stored.select("ad_id", "outcome", F.struct(*AD_FIELDS).alias("old"))
     new = pages.select(F.col("id").alias("ad_id"), F.struct(*AD_FIELDS).alias("new"))
-    was_filled, has_page = F.col("old.id").isNotNull(), F.col("new").isNotNull()
+    before = F.col("outcome")
     outcome = (
-        F.when(was_filled & has_page, "ignored")
-        .when(was_filled, "kept")
-        .when(F.col("old").isNull(), "inserted")
-        .when(has_page, "filled")
-        .otherwise("shell")
+        F.when(F.col("new").isNull(), before)
+        .when(before.isNull(), "inserted")
+        .when(before == "shell", "filled")
+        .when(before == "kept", "ignored")
+        .otherwise(before)
     )
-    winner = F.when(was_filled, F.col("old")).otherwise(F.col("new"))
+    winner = F.when(F.col("old.id").isNotNull(), F.col("old")).otherwise(F.col("new"))
     merged = old.join(new, "ad_id", "full").withColumn("winner", winner)
     return merged.select("ad_id", outcome.alias("outcome"), "winner.*")

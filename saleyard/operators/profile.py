@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,29 +116,43 @@ def densities(df: DataFrame, group: str, columns: Sequence[str], n_points: int =
 
 
 def term_prices(ads: DataFrame, matches: dict[str, Column], terms: Sequence[str]) -> DataFrame:
-    """Per term and named way of matching: ``n_``, ``sum_logprice_`` and ``median_price_<way>``.
+    """Per term, one struct of price figures for each named way of matching it.
 
-    Each of ``matches`` gives an ad's distinct terms. Terms that no ad has count zero.
+    Each of ``matches`` gives an ad's distinct terms. The figures are ``n_with``, ``n_without``,
+    ``mean_logprice_with``, ``mean_logprice_without`` and ``median_price_with``.
     """
-    found = ads.select("price", *(hits.alias(way) for way, hits in matches.items()))
+    # Every ad also counts under a null term, from which the ads without a term follow.
+    listed = (F.array_append(hits, F.lit(None)).alias(way) for way, hits in matches.items())
     prices = materialize(
-        found.unpivot("price", list(matches), "way", "terms")
+        ads.select("price", *listed)
+        .unpivot("price", list(matches), "way", "terms")
         .select("way", F.explode("terms").alias("term"), "price")
         .groupBy("way", "term", "price")
         .count()
     )
-    sums = prices.groupBy("way", "term").agg(F.sum(F.log10("price") * F.col("count")).alias("sum_logprice"))
-    medians = exact_quantiles(prices, ["way", "term"], "price", {"median_price": 0.5}, "count")
-    figures = medians.withColumnRenamed("n_values", "n").join(sums, ["way", "term"])
-    wide = figures.groupBy("term").agg(
-        *(
-            F.max(F.when(F.col("way") == way, F.col(figure))).alias(f"{figure}_{way}")
-            for figure in ("n", "sum_logprice", "median_price")
-            for way in matches
-        )
+    # Decimal sums, so that the difference of two large ones is exact.
+    logprices = F.log10("price").cast("decimal(16, 14)") * F.col("count")
+    sums = prices.groupBy("way", "term").agg(F.sum("count").alias("n"), F.sum(logprices).alias("sum"))
+    totals = sums.where(F.col("term").isNull()).drop("term").toDF("way", "n_all", "sum_all")
+    medians = exact_quantiles(prices, ["way", "term"], "price", {"median_price_with": 0.5}, "count")
+    n_with = F.coalesce("n", F.lit(0))
+    n_without = F.coalesce("n_all", F.lit(0)) - n_with
+    sum_without = F.col("sum_all") - F.coalesce("sum", F.lit(0))
+    figures = F.struct(
+        n_with.alias("n_with"),
+        n_without.alias("n_without"),
+        F.try_divide(F.col("sum").cast("double"), n_with).alias("mean_logprice_with"),
+        F.try_divide(sum_without.cast("double"), n_without).alias("mean_logprice_without"),
+        "median_price_with",
+    )
+    return (
+        local_table(ads.sparkSession, product(matches, set(terms)), "way string, term string")
+        .join(sums, ["way", "term"], "left")
+        .join(medians, ["way", "term"], "left")
+        .join(totals, "way", "left")
+        .groupBy("term")
+        .agg(*(F.max(F.when(F.col("way") == way, figures)).alias(way) for way in matches))
     )
-    all_terms = local_table(ads.sparkSession, zip(sorted(set(terms))), "term string")
-    return all_terms.join(wide, "term", "left").fillna({f"n_{way}": 0 for way in matches})
 
 
 def distinct_estimates(df: DataFrame, group: str, columns: dict[str, str], lg_k: int = 14) -> DataFrame:

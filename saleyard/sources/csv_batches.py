@@ -70,6 +70,12 @@ def malformed_records(parsed: DataFrame) -> DataFrame:
     return malformed.select("file_name", "record_no", F.col("malformed").alias("raw"))
 
 
+def as_batch_file(ads: DataFrame, *extra: str) -> DataFrame:
+    """Ads under the headers and in the notation of a batch file, followed by ``extra`` columns."""
+    fields = (F.col(name).alias(CSV_HEADERS.get(name, name)) for name in CSV_FIELDS)
+    return as_csv_columns(ads).select(*fields, *extra)
+
+
 def as_csv_columns(df: DataFrame) -> DataFrame:
     """Write booleans and lists as the text that :func:`parse_batches` reads."""
 

@@ -7,6 +7,7 @@ that is *appended to* gains a ``part=N`` folder, and readers take them all.
 """
 
 import json
+import logging
 import posixpath
 import re
 from collections.abc import Callable, Sequence
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from saleyard.session import shared_dir
+from saleyard.sources.tables import local_table
+
+logger = logging.getLogger(__name__)
 
 Writer = Callable[[str], None]
 
@@ -72,6 +76,14 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     return max(glob(spark, f"{path}/v[0-9]*"), key=folder_number, default=None)
 
 
+def current(spark: SparkSession, path: str) -> str:
+    """Like :func:`latest_version`, for an output that must be there."""
+    folder = latest_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"nothing has been published at {path}")
+    return folder
+
+
 def replace(spark: SparkSession, path: str, write: Writer) -> str:
     """Publish the next version of an output; until that succeeds the last one stays current."""
     latest = latest_version(spark, path)
@@ -88,10 +100,13 @@ def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFra
 
 def load(spark: SparkSession, path: str) -> DataFrame:
     """Read the current version of a table written by :func:`store`."""
-    folder = latest_version(spark, path)
-    if folder is None:
-        raise FileNotFoundError(f"no table has been stored at {path}")
-    return spark.read.parquet(folder)
+    return spark.read.parquet(current(spark, path))
+
+
+def store_ranking(ranked: DataFrame, path: str) -> str:
+    """Replace a short list with one CSV file without a header, in the order of ``pos``."""
+    lines = ranked.coalesce(1).sortWithinPartitions("pos").drop("pos")
+    return replace(ranked.sparkSession, path, lines.write.options(**CSV_DIALECT).csv)
 
 
 def next_part(spark: SparkSession, path: str) -> int:
@@ -108,10 +123,16 @@ def append_once(df: DataFrame, path: str, part: int, partition_by: Sequence[str]
 def read_parts(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """All parts of an appended table, which is empty before its first part."""
     if not exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
+        return local_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path).drop("part")
 
 
+def report(figures: DataFrame, path: str) -> None:
+    """Log a job's few rows of key figures, and keep them as the table at ``path``."""
+    for row in store(figures, path).collect():
+        logger.info("%s: %s", posixpath.basename(path), row.asDict())
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small JSON document to a new file."""
     file_system, location = _locate(spark, path)

@@ -26,6 +26,8 @@ AD_FIELDS: Schema = {
     "description": "string",
 }
 
+EXTRACTED_ADS: Schema = {"fetch_id": "bigint", **AD_FIELDS}
+
 _FILE_ARCHIVE: Schema = {"file_name": "string", "written_at": "timestamp", "body": "string"}
 
 TABLES: dict[str, Schema] = {

@@ -32,8 +32,8 @@ def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> int
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
-def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A handful of rows as a DataFrame that is part of the plan and needs no task to be read."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
