@@ -3,7 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from saleyard.functions.strings import INTEGER, NO_BREAK_SPACE, literal_array, or_empty, parse, strip
+from saleyard.functions.strings import INTEGER, literal_array, or_empty, parse, strip
+
+NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 # What the site writes around the values: the link and suffix in breed cells, the characters
 # that decorate a price, and its month names.

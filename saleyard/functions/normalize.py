@@ -6,7 +6,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from saleyard.functions.strings import DECIMAL, INTEGER, literal_array, literal_map, or_empty, parse, terms_in
+from saleyard.functions.strings import (
+    DECIMAL,
+    INTEGER,
+    literal_array,
+    literal_map,
+    or_empty,
+    parse,
+    terms_in,
+)
 
 UNKNOWN_BREED = "Unknown"
 OTHER_GROUP = "Other"

@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def on_grid(value: Column) -> Column:
+    """Snap to multiples of 2^-20. Their sums are exact up to 2^33, whatever the order of adding."""
+    return F.rint(value * 2**20) / 2**20
+
+
 def varies(value: Column) -> Column:
     """Whether the group has at least two different values."""
     return F.min(value) < F.max(value)

@@ -7,7 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ASCII_SPACE = " \t\n\r\f\v"
-NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 INTEGER = r"[+-]?[0-9]+"
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"

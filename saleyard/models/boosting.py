@@ -13,15 +13,16 @@ price model. Here trees are added in a few blocks instead, each of three steps:
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleyard.models.features import LOTS, Cells, on_grid
+from saleyard.functions.statistics import on_grid
+from saleyard.models.features import CellLayout, Cells
 from saleyard.models.forest import grow_trees
 from saleyard.models.trees import (
-    Columns,
     Ensemble,
     Shape,
     Tree,
@@ -29,11 +30,12 @@ from saleyard.models.trees import (
     leaf_numbers,
     prediction,
     sum_over_rows,
-    trees_of,
 )
+from saleyard.session import cached
 
-MAX_CANDIDATES = 64
-MAX_CANDIDATE_LEAVES = 1024
+# The size of a block's forest. Its leaves bound the shared-row counts, at 8 MB.
+SHAPES_PER_BLOCK = 64
+LEAVES_PER_BLOCK = 1024
 MAX_DEPTH = 10
 
 
@@ -41,7 +43,8 @@ MAX_DEPTH = 10
 class Boosting:
     """Boosting settings. More ``blocks`` search for splits more often, and take more passes.
 
-    With ``subsample`` below 1 each tree is fitted on that share of the rows, drawn per block.
+    With ``subsample`` below 1 each tree is fitted on that share of the rows. The share moves on
+    from block to block, so that all rows take their turn.
     """
 
     n_trees: int = 1000
@@ -55,56 +58,69 @@ class Boosting:
     def __post_init__(self):
         if min(self.n_trees, self.min_leaf_rows, self.blocks) < 1:
             raise ValueError("n_trees, min_leaf_rows and blocks must be at least 1")
-        if not (0 < self.learning_rate <= 1 and 0 < self.subsample <= 1):
-            raise ValueError("learning_rate and subsample must be above 0 and at most 1")
+        if not 0 < self.learning_rate <= 1:
+            raise ValueError("learning_rate must be above 0 and at most 1")
+        if not 0.01 <= self.subsample <= 1:
+            raise ValueError("subsample must be from 0.01 to 1")
         if not 1 <= self.depth <= MAX_DEPTH:
             raise ValueError(f"depth must be from 1 to {MAX_DEPTH}")
 
     @property
-    def samples_rows(self) -> bool:
-        """Whether trees see samples of the rows rather than all of them."""
-        return self.subsample < 1
+    def layout(self) -> CellLayout:
+        """Fine bins, and as few lots as can make up the ``subsample``."""
+        n_lots = Fraction(self.subsample).limit_denominator(100).denominator
+        return CellLayout(max_bins=128, n_lots=n_lots, max_cells_per_task=250_000, seed=self.seed)
 
     def fit(self, cells: Cells) -> Ensemble:
         """Boost from the mean label. Residuals are derived anew, so lineage never grows."""
         trees: list[Tree] = []
-        gains = np.zeros(len(cells.bins))
-        random = np.random.default_rng(self.seed)
-        for block in np.array_split(range(self.n_trees), min(self.blocks, self.n_trees)):
-            lots = random.permutation(LOTS)[: round(self.subsample * LOTS)].tolist()
-            n_rows = sum(cells.rows_per_lot.get(lot, 0) for lot in lots)
-            sample = cells.table.where(F.col("lot").isin(lots)) if self.samples_rows else cells.table
-            so_far = prediction(Ensemble(cells.mean_label, trees, []), cells.bins)
+        gains = np.zeros(cells.n_features)
+        blocks = np.array_split(range(self.n_trees), min(self.blocks, self.n_trees))
+        seeds = np.random.default_rng(self.seed).integers(2**31, size=len(blocks)).tolist()
+        for block_no, block in enumerate(blocks):
+            sample, n_rows = self._sample(cells, block_no)
+            so_far = prediction(Ensemble(cells.mean_label, trees, []), "bins")
             residual = on_grid(F.col("label") - so_far).alias("label")
-            residuals = sample.select(*cells.bins, "weight", residual).persist()
-            try:
-                shapes = self._candidates(residuals, cells.bins, n_rows, int(random.integers(2**31)))
+            with cached(sample.select("bins", "weight", residual)) as residuals:
+                shapes = self._candidates(residuals, n_rows, seeds[block_no])
                 overlaps, sums = _leaf_statistics(residuals, shapes)
-            finally:
-                residuals.unpersist()
             trees += self._steps(len(block), shapes, overlaps, sums, gains)
         return Ensemble(cells.mean_label, trees, gains.tolist())
 
-    def _candidates(self, residuals: DataFrame, bins: list[str], n_rows: int, seed: int) -> list[Shape]:
-        """Distinct shapes that fit the residuals; sampling cells and features varies them."""
+    def _sample(self, cells: Cells, block_no: int) -> tuple[DataFrame, int]:
+        """The cells that a block is fitted on, and the number of rows that they stand for."""
+        n_lots = self.layout.n_lots
+        if n_lots == 1:
+            return cells.table, cells.n_rows
+        n_drawn = round(self.subsample * n_lots)
+        sample = cells.table.where(F.pmod(F.col("lot") - block_no * n_drawn, n_lots) < n_drawn)
+        return sample, int(sample.agg(F.sum("weight")).first()[0] or 0)
+
+    def _candidates(self, residuals: DataFrame, n_rows: int, seed: int) -> list[Shape]:
+        """Distinct shapes that fit the residuals; each sees other cells and features."""
         if n_rows == 0:
             return [0]
-        forest = grow_trees(
+        grown, _ = grow_trees(
             residuals,
-            bins,
             n_rows,
             self.min_leaf_rows,
-            numTrees=min(MAX_CANDIDATES, MAX_CANDIDATE_LEAVES // 2**self.depth),
+            numTrees=min(SHAPES_PER_BLOCK, LEAVES_PER_BLOCK // 2**self.depth),
             maxDepth=self.depth,
+            maxBins=self.layout.max_bins,
             bootstrap=False,
             subsamplingRate=0.5,
             featureSubsetStrategy="onethird",
             seed=seed,
         )
-        return list(dict.fromkeys(tree.shape for tree in trees_of(forest)))
+        return list(dict.fromkeys(tree.shape for tree in grown))
 
     def _steps(
-        self, n_steps: int, shapes: list[Shape], overlaps: np.ndarray, sums: np.ndarray, gains: np.ndarray
+        self,
+        n_steps: int,
+        shapes: list[Shape],
+        overlaps: np.ndarray,
+        sums: np.ndarray,
+        gains: np.ndarray,
     ) -> Iterator[Tree]:
         """Yield the next trees, keeping ``sums`` current and adding to the features' ``gains``."""
         starts = _leaf_offsets(shapes)
@@ -124,25 +140,32 @@ def _leaf_offsets(shapes: list[Shape]) -> np.ndarray:
 
 def _leaf_statistics(residuals: DataFrame, shapes: list[Shape]) -> tuple[np.ndarray, np.ndarray]:
     """The rows shared by every two leaves of the shapes, and the residual sum of every leaf."""
-    *starts, n_leaves = _leaf_offsets(shapes)
-
-    def summarize(columns: Columns) -> np.ndarray:
-        *x, weight, residual = columns
-        rows = np.arange(len(weight))
-        design = np.zeros((n_leaves + 1, len(weight)))
-        for start, shape in zip(starts, shapes):
-            design[start + leaf_numbers(shape, x), rows] = 1
-        design[-1] = residual
-        return (design * weight) @ design[:-1].T
+    starts = _leaf_offsets(shapes)
+    n_leaves = starts[-1]
+
+    def summarize(x: np.ndarray, weight: np.ndarray, residual: np.ndarray) -> np.ndarray:
+        leaves = np.array([start + leaf_numbers(shape, x) for start, shape in zip(starts, shapes)])
+        weights = np.tile(weight, (len(shapes), 1))
+        # Per shape, its leaves against those of the shapes from it on; the rest is symmetric.
+        counts = (
+            np.bincount(
+                ((leaves[no] - starts[no]) * n_leaves + leaves[no:]).ravel(),
+                weights[no:].ravel(),
+                minlength=count_leaves(shape) * n_leaves,
+            )
+            for no, shape in enumerate(shapes)
+        )
+        sums = np.bincount(leaves.ravel(), (weights * residual).ravel(), minlength=n_leaves)
+        return np.concatenate([*counts, sums])
 
     totals = sum_over_rows(residuals, summarize, (n_leaves + 1) * n_leaves).reshape(-1, n_leaves)
-    return totals[:-1], totals[-1]
+    return np.maximum(totals[:-1], totals[:-1].T), totals[-1]
 
 
 def _credit_splits(
     node: Shape, sizes: np.ndarray, sums: np.ndarray, gains: np.ndarray
 ) -> tuple[float, float]:
-    """Add the squared error that each split saves to its feature; return the node's size and sum."""
+    """Add the squared error that each split saves to its feature; give the node's size and sum."""
     if isinstance(node, int):
         return sizes[node], sums[node]
     n_low, low = _credit_splits(node.low, sizes, sums, gains)

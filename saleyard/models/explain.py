@@ -32,15 +32,14 @@ def staged_rmse(model: TreeModel, rows: DataFrame) -> list[float]:
     """The error on the rows after each tree, from one pass. Empty without rows or trees."""
     base, all_trees = model.ensemble.base, model.ensemble.trees
 
-    def summarize(columns: trees.Columns) -> np.ndarray:
-        *x, label = columns
+    def summarize(x: np.ndarray, label: np.ndarray) -> np.ndarray:
         residual, sums = label - base, [len(label)]
         for shape, values in all_trees:
             residual -= values.take(trees.leaf_numbers(shape, x))
             sums.append(residual @ residual)
         return np.array(sums)
 
-    inputs = model.look_up(rows).select(*model.levels, F.col(model.features.label).cast("double"))
+    inputs = model.look_up(rows).select(model.inputs, F.col(model.features.label).cast("double"))
     n_rows, *squared_errors = trees.sum_over_rows(inputs, summarize, len(all_trees) + 1)
     return np.sqrt(np.array(squared_errors) / n_rows).tolist() if n_rows else []
 
@@ -65,14 +64,14 @@ class PartialDependence:
             for targets in target_sets
         ]
 
-        def summarize(x: trees.Columns) -> np.ndarray:
-            counts = [len(x[0])]
+        def summarize(x: np.ndarray) -> np.ndarray:
+            counts = [x.shape[1]]
             for numbers in others:
                 tested = {number: x[number] for number in numbers}
-                counts += map(np.count_nonzero, _passing(shapes, tested, len(x[0])))
+                counts += map(np.count_nonzero, _passing(shapes, tested, x.shape[1]))
             return np.array(counts)
 
-        inputs = model.look_up(rows).select(*model.levels)
+        inputs = model.look_up(rows).select(model.inputs)
         totals = trees.sum_over_rows(inputs, summarize, 1 + len(others) * len(values))
         self.n_rows = int(totals[0])
         shares = totals[1:].reshape(len(others), len(values)) / max(self.n_rows, 1)
@@ -83,11 +82,11 @@ class PartialDependence:
         base, shapes, weights = self._base, self._shapes, self._leaf_weights[targets]
         numbers = [self._names.index(name) for name in targets]
 
-        def evaluate(points: trees.Columns) -> np.ndarray:
-            passing = _passing(shapes, dict(zip(numbers, points)), len(points[0]))
-            return sum(map(np.multiply, weights, passing), np.full(len(points[0]), base))
+        def evaluate(points: np.ndarray) -> np.ndarray:
+            passing = _passing(shapes, dict(zip(numbers, points)), points.shape[1])
+            return sum(map(np.multiply, weights, passing), np.full(points.shape[1], base))
 
-        return trees.row_function(evaluate, levels)
+        return trees.row_function(evaluate, F.array(*levels))
 
 
 def dependence_curves(

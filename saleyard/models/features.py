@@ -2,9 +2,9 @@
 
 Every feature gets a numeric *level*. A number is its own level. A category's level is the mean
 label of its rows, so one threshold can part cheap categories from dear ones however many there
-are. Levels are cut into at most ``MAX_BINS`` bins, and rows that agree in all bins are merged into
-one weighted *cell*. Squared-error trees learn the same from the cells as from the binned rows,
-and the number of cells stops growing with the data.
+are. Levels are cut into bins, and rows that agree in all bins are merged into one weighted
+*cell*. Squared-error trees learn the same from the cells as from the binned rows, and the number
+of cells stops growing with the data.
 """
 
 import math
@@ -16,26 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleyard.functions.draws import seeded_draw
-from saleyard.operators.encoding import assign_codes
+from saleyard.functions.statistics import on_grid
 from saleyard.operators.ordering import running_total
 from saleyard.session import materialize
 
-MAX_BINS = 128
-
 # A category's level is pulled toward the overall mean as if by this many average rows.
 PRIOR_ROWS = 5
 
-# Rows are sampled in random lots of about 1% each, so that sampled rows can still be merged.
-LOTS = 100
-
-MIN_CELLS_PER_TASK = 4_000
-MAX_CELLS_PER_TASK = 250_000
+# A small fit still gets this many tasks, as long as each has enough cells to be worth starting.
 SMALL_FIT_TASKS = 8
+MIN_CELLS_PER_TASK = 6_000
 
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """The columns of a model. ``key`` identifies a row; flags hold 0 or 1."""
+    """The columns of a model. ``key`` identifies a row; flags hold 0 or 1 and are never null."""
 
     key: str
     label: str
@@ -43,27 +38,41 @@ class FeatureSet:
     categories: tuple[str, ...]
     flags: tuple[str, ...] = ()
 
+    @property
+    def binned(self) -> tuple[str, ...]:
+        """The features that have to be cut into bins. A flag is its own bin number."""
+        return (*self.numbers, *self.categories)
+
     @property
     def names(self) -> tuple[str, ...]:
         """All features, in the order in which trees number them."""
-        return (*self.numbers, *self.categories, *self.flags)
+        return (*self.binned, *self.flags)
+
+
+@dataclass(frozen=True)
+class CellLayout:
+    """How a learner wants its cells.
+
+    One that samples rows has them dealt at random into ``n_lots``. Only rows of the same lot are
+    merged, so that drawing cells amounts to drawing rows.
+    """
+
+    max_bins: int
+    n_lots: int
+    max_cells_per_task: int
+    seed: int
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Merged training rows: a bin number per feature, ``lot``, ``weight`` and mean ``label``."""
+    """Merged training rows: an array of ``bins``, the ``lot``, ``weight`` and mean ``label``."""
 
     table: DataFrame
-    bins: list[str]
-    rows_per_lot: dict[int, int]
+    n_features: int
+    n_rows: int
     mean_label: float
 
 
-def on_grid(value: Column) -> Column:
-    """Snap to multiples of 2^-20, whose sums are exact and so independent of their order."""
-    return F.rint(value * 2**20) / 2**20
-
-
 def category_levels(rows: DataFrame, features: FeatureSet, mean_label: float) -> DataFrame:
     """``(feature, value, n_rows, level)`` per category. Rows without a label only add values."""
     labelled = rows.select(*features.categories, on_grid(F.col(features.label)).alias("_label"))
@@ -79,19 +88,16 @@ def category_levels(rows: DataFrame, features: FeatureSet, mean_label: float) ->
     )
 
 
-def vocabulary_of(levels: DataFrame) -> DataFrame:
-    """The category levels with each value's alphabetical ``code``."""
-    return materialize(assign_codes(levels))
-
-
 def number_level(name: str) -> Column:
     """A number as a level; null and NaN lie below all others."""
     lowest = F.lit(-math.inf)
     return F.nanvl(F.coalesce(F.col(name).cast("double"), lowest), lowest)
 
 
-def bin_edges(rows: DataFrame, features: FeatureSet, levels: DataFrame) -> list[list[float]]:
-    """Per feature, the least level of each bin but the first. Bins hold about equally many rows."""
+def bin_edges(
+    rows: DataFrame, features: FeatureSet, levels: DataFrame, max_bins: int
+) -> list[list[float]]:
+    """Per feature, the least level of each bin but the first. Bins hold similar shares of rows."""
     numbers = rows.select(*(number_level(name).alias(name) for name in features.numbers))
     counts = (
         numbers.unpivot([], list(features.numbers), "feature", "level")
@@ -102,12 +108,13 @@ def bin_edges(rows: DataFrame, features: FeatureSet, levels: DataFrame) -> list[
     )
     ranked = running_total(counts, ["feature"], ["level"], F.col("n_rows"))
     middle = (F.col("before") + F.col("n_rows") / 2) / F.col("total")
-    bins = ranked.groupBy("feature", F.floor(middle * MAX_BINS)).agg(F.min("level").alias("least"))
-    least = {name: [0.0, 1.0] if name in features.flags else [] for name in features.names}
+    bins = ranked.groupBy("feature", F.floor(middle * max_bins)).agg(F.min("level").alias("least"))
+    least: dict[str, list[float]] = {name: [] for name in features.binned}
     for row in bins.where(F.col("least") < math.inf).collect():
         least[row.feature].append(row.least)
     # A constant feature gets an edge that nothing reaches, as binning needs at least one.
-    return [sorted(values)[1:] or [sys.float_info.max] for values in least.values()]
+    edges = [sorted(values)[1:] or [sys.float_info.max] for values in least.values()]
+    return edges + [[1.0]] * len(features.flags)
 
 
 def merge_into_cells(
@@ -115,33 +122,27 @@ def merge_into_cells(
     features: FeatureSet,
     levels: list[Column],
     edges: list[list[float]],
-    mean_label: float,
-    lot_seed: int | None,
-) -> Cells:
-    """Bin and merge the rows. With a ``lot_seed`` only rows of the same random lot are merged."""
-    inputs = [f"level_{number}" for number in range(len(levels))]
-    bins = [f"bin_{number}" for number in range(len(levels))]
-    lot = F.lit(0) if lot_seed is None else F.pmod(seeded_draw(features.key, lot_seed), LOTS)
-    narrow = rows.select(
-        *(level.alias(name) for level, name in zip(levels, inputs)),
-        lot.alias("lot"),
-        on_grid(F.col(features.label)).alias("label"),
-    )
-    splits = [[-math.inf, *inner, math.inf] for inner in edges]
-    binned = Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=bins).transform(narrow)
-    # The casts also drop the metadata by which Spark ML would take bins for unordered categories.
+    layout: CellLayout,
+) -> DataFrame:
+    """The checkpointed table of :class:`Cells`, given the levels of the binned features."""
+    inputs = [f"_level_{number}" for number in range(len(levels))]
+    outputs = [f"_bin_{number}" for number in range(len(levels))]
+    splits = [[-math.inf, *inner, math.inf] for inner in edges[: len(levels)]]
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=outputs)
+    binned = bucketizer.transform(rows.withColumns(dict(zip(inputs, levels))))
+    bins = F.array(*outputs, *features.flags).cast("array<tinyint>")
+    lot = F.pmod(seeded_draw(features.key, layout.seed), layout.n_lots)
     merged = materialize(
-        binned.groupBy(*(F.col(name).cast("smallint").alias(name) for name in bins), "lot").agg(
-            F.count("*").cast("double").alias("weight"), F.avg("label").alias("label")
+        binned.groupBy(bins.alias("bins"), lot.alias("lot")).agg(
+            F.count("*").cast("double").alias("weight"),
+            F.avg(on_grid(F.col(features.label))).alias("label"),
         )
     )
-    lots = merged.groupBy("lot").agg(F.count("*").alias("cells"), F.sum("weight").alias("rows")).collect()
     # Spark ML samples by position, so a fixed layout makes a fit independent of the input's order.
-    laid_out = merged.repartition(_task_count(sum(lot.cells for lot in lots)), *bins, "lot")
-    table = materialize(laid_out.sortWithinPartitions(*bins, "lot"))
-    return Cells(table, bins, {lot.lot: int(lot.rows) for lot in lots}, mean_label)
+    laid_out = merged.repartition(_task_count(merged.count(), layout), "bins", "lot")
+    return materialize(laid_out.sortWithinPartitions("bins", "lot"))
 
 
-def _task_count(n_cells: int) -> int:
+def _task_count(n_cells: int, layout: CellLayout) -> int:
     for_speed = min(SMALL_FIT_TASKS, n_cells // MIN_CELLS_PER_TASK)
-    return max(1, for_speed, math.ceil(n_cells / MAX_CELLS_PER_TASK))
+    return max(1, for_speed, math.ceil(n_cells / layout.max_cells_per_task))

@@ -1,14 +1,20 @@
 """Random forests, grown by Spark ML on the merged cells."""
 
+import re
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleyard.models.features import MAX_BINS, Cells
-from saleyard.models.trees import Ensemble, Tree, trees_of
+from saleyard.models.features import CellLayout, Cells
+from saleyard.models.trees import Ensemble, Shape, Split, Tree
+
+# Spark ML shows its trees to Python only as text: a line per node, each split followed by its
+# low side and then its high side.
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
@@ -21,34 +27,64 @@ class Forest:
     seed: int = 1
 
     @property
-    def samples_rows(self) -> bool:
-        """Whether trees see samples of the rows rather than all of them."""
-        return True
+    def layout(self) -> CellLayout:
+        """Small tasks, since Spark ML keeps a sample count per cell and tree."""
+        return CellLayout(max_bins=32, n_lots=8, max_cells_per_task=20_000, seed=self.seed)
 
     def fit(self, cells: Cells) -> Ensemble:
         """Grow all trees together, in one pass over the cells per level of depth."""
-        forest = grow_trees(
-            cells.table,
-            cells.bins,
-            n_rows=sum(cells.rows_per_lot.values()),
-            min_leaf_rows=self.min_leaf_rows,
+        # Fitted around the mean, so that a tree whose sample came out empty predicts the mean.
+        centered = cells.table.withColumn("label", F.col("label") - cells.mean_label)
+        grown, importances = grow_trees(
+            centered,
+            cells.n_rows,
+            self.min_leaf_rows,
             numTrees=self.n_trees,
             maxDepth=self.depth,
+            maxBins=self.layout.max_bins,
             featureSubsetStrategy="all",
             seed=self.seed,
         )
-        trees = [Tree(shape, values / self.n_trees) for shape, values in trees_of(forest)]
-        return Ensemble(0.0, trees, forest.featureImportances.toArray().tolist())
+        trees = [Tree(shape, values / self.n_trees) for shape, values in grown]
+        return Ensemble(cells.mean_label, trees, importances)
 
 
 def grow_trees(
-    cells: DataFrame, bins: list[str], n_rows: int, min_leaf_rows: int, **params
-) -> RandomForestRegressionModel:
-    """Fit Spark ML's forest with ``params`` to weighted cells that stand for ``n_rows`` rows."""
-    regressor = RandomForestRegressor(weightCol="weight", maxBins=MAX_BINS, **params)
+    cells: DataFrame, n_rows: int, min_leaf_rows: int, **params
+) -> tuple[list[Tree], list[float]]:
+    """The trees and importances of Spark ML's forest, on cells that stand for ``n_rows`` rows."""
+    regressor = _UnwrappedRegressor(weightCol="weight", **params)
     if n_rows < 2 * min_leaf_rows:
         regressor.setMaxDepth(0)
     else:
         regressor.setMinWeightFractionPerNode((min_leaf_rows - 0.5) / n_rows)
-    vectors = array_to_vector(F.array(*bins)).alias("features")
-    return regressor.fit(cells.select(vectors, "label", "weight"))
+    vectors = cells.select(array_to_vector(F.col("bins")).alias("features"), "label", "weight")
+    text, importances = regressor.describe_fit(vectors)
+    return _read_trees(text, regressor.getNumTrees()), importances
+
+
+class _UnwrappedRegressor(RandomForestRegressor):
+    """Leaves the fitted forest in the JVM: wrapping each tree for Python takes as long as a fit."""
+
+    def describe_fit(self, vectors: DataFrame) -> tuple[str, list[float]]:
+        forest = self._fit_java(vectors)
+        return forest.toDebugString(), list(forest.featureImportances().toArray())
+
+
+def _read_trees(text: str, n_trees: int) -> list[Tree]:
+    nodes = _NODE.finditer(text)
+
+    def read(values: list[float]) -> Shape:
+        feature, at_most, value = next(nodes).groups()
+        if value is None:
+            next_bin = int(float(at_most)) + 1
+            return Split(int(feature), next_bin, read(values), read(values))
+        values.append(float(value))
+        return len(values) - 1
+
+    trees = []
+    for _ in range(n_trees):
+        values: list[float] = []
+        shape = read(values)
+        trees.append(Tree(shape, np.array(values)))
+    return trees

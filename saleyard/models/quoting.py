@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleyard.functions import pricing
-from saleyard.functions.strings import or_empty
 from saleyard.models.tree_model import AD_FEATURES, TreeModel
 from saleyard.operators import cleaning
 from saleyard.operators.requests import OK, with_scenarios
+from saleyard.session import spread_by
 from saleyard.sources.term_lists import Breeds
 
 QUOTED, SCORED, UNSEEN = "quoted", "scored", "unseen"
@@ -36,26 +36,36 @@ def rejects_of(answers: DataFrame) -> DataFrame:
 
 
 def price_scenarios(model: TreeModel, requests: DataFrame) -> DataFrame:
-    """The what-if scenarios of all requests that the model can quote, each with its estimate."""
-    scored = with_estimates(model, with_scenarios(model.known_rows(requests)))
-    return scored.withColumn("estimate", F.when(~F.col("unseen"), F.col("estimate")))
+    """Per request that the model can quote, the ordered list of its priced ``scenarios``."""
+    # Shuffled before they multiply, so that their scenarios need no shuffle to meet again.
+    by_request = spread_by(model.known_rows(requests), "request_id")
+    estimate = F.when(~F.col("unseen"), F.col("estimate")).alias("estimate")
+    scenario = F.struct("scenario_no", "kind", "age", "gender", "inches", estimate)
+    return (
+        with_estimates(model, with_scenarios(by_request))
+        .groupBy("request_id", "price")
+        .agg(F.sort_array(F.collect_list(scenario)).alias("scenarios"))
+    )
 
 
-def price_curves(scenarios: DataFrame) -> DataFrame:
-    """One record per request: its estimate, its verdict and three ordered price curves."""
+def price_curves(priced: DataFrame) -> DataFrame:
+    """From :func:`price_scenarios`, each request's estimate, verdict and three price curves."""
 
     def curve(kind: str, field: str) -> Column:
-        point = F.when(F.col("kind") == kind, F.struct("scenario_no", field, "estimate"))
-        points = F.sort_array(F.collect_list(point))
-        return F.transform(points, lambda each: each.dropFields("scenario_no")).alias(f"by_{kind}")
-
-    records = scenarios.groupBy("request_id", "price").agg(
-        F.max(F.when(F.col("kind") == "base", F.col("estimate"))).alias("estimate"),
+        points = F.filter("scenarios", lambda scenario: scenario["kind"] == kind)
+        pairs = F.arrays_zip(points[field].alias(field), points["estimate"].alias("estimate"))
+        return pairs.alias(f"by_{kind}")
+
+    return priced.withColumn("estimate", F.col("scenarios")[0]["estimate"]).select(
+        "request_id",
+        "price",
+        "estimate",
+        pricing.verdict().alias("verdict"),
+        pricing.amount().alias("amount"),
         curve("age", "age"),
         curve("gender", "gender"),
         curve("height", "inches"),
     )
-    return records.withColumn("verdict", pricing.verdict())
 
 
 def screen_ads(ads: DataFrame, breeds: Breeds) -> DataFrame:
@@ -65,7 +75,7 @@ def screen_ads(ads: DataFrame, breeds: Breeds) -> DataFrame:
         .when(~cleaning.is_plausible().eqNullSafe(True), "filtered")
         .otherwise(OK)
     )
-    normalized = cleaning.normalize_ads(ads, breeds).withColumn("color", or_empty("color"))
+    normalized = cleaning.fill_color(cleaning.normalize_ads(ads, breeds))
     return normalized.select("row_no", "id", "price", status.alias("status"), *AD_FEATURES.names)
 
 

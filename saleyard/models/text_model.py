@@ -4,11 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from saleyard.models.features import on_grid
+from saleyard.functions.statistics import on_grid
+from saleyard.operators.ordering import number_rows
 from saleyard.operators.text import learn_vocabulary, tfidf
 from saleyard.session import materialize
 from saleyard.sources import outputs
@@ -16,26 +17,30 @@ from saleyard.sources.tables import local_table
 
 MAX_SLOTS = 2**20
 
+# Coefficients are kept to these decimals; further ones depend on the order in which tasks end.
+DECIMALS = 5
+
 
 @dataclass(frozen=True)
 class Ridge:
-    """Terms are hashed into ``n_slots``, so the model's size is fixed whatever the vocabulary.
+    """``penalty`` weighs the squared coefficients against the sum of squared errors.
 
-    ``penalty`` weighs the squared coefficients against the sum of squared errors.
+    Up to ``max_slots`` terms have a coefficient each. More terms share them, so no term is dropped
+    and the regression's size is bounded whatever the vocabulary.
     """
 
     penalty: float = 3.0
-    n_slots: int = 2**15
+    max_slots: int = 2**18
     max_passes: int = 25
 
     def __post_init__(self):
-        if not 1 <= self.n_slots <= MAX_SLOTS:
-            raise ValueError(f"n_slots must be from 1 to {MAX_SLOTS}")
+        if not 1 <= self.max_slots <= MAX_SLOTS:
+            raise ValueError(f"max_slots must be from 1 to {MAX_SLOTS}")
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """A table of terms with their ``idf`` and ``coefficient``. Fitted on nothing, it gives null."""
+    """Terms with their ``idf`` and ``coefficient``. Fitted on nothing, the model predicts null."""
 
     terms: DataFrame
     intercept: float | None
@@ -65,41 +70,48 @@ def read_text_model(spark: SparkSession, folder: str) -> TextModel:
 
 def fit_text_model(documents: DataFrame, label: str, settings: Ridge = Ridge()) -> TextModel:
     """Learn vocabulary, idf and coefficients from stored documents."""
-    slot = F.pmod(F.hash("term"), settings.n_slots).alias("slot")
-    vocabulary = materialize(learn_vocabulary(documents).select("term", "idf", slot))
-    n_documents = documents.count()
+    ranked = number_rows(learn_vocabulary(documents), [], [F.desc("n_ads"), "term"])
+    slot = (F.col("pos") % settings.max_slots).cast("int").alias("slot")
+    vocabulary = materialize(ranked.select("term", "idf", slot))
+    n_documents, label_spread = documents.agg(F.count("*"), F.stddev_samp(label)).first()
     if n_documents == 0:
         return TextModel(vocabulary.select("term", "idf", F.lit(0.0).alias("coefficient")), None)
 
-    weights = tfidf(documents.select("id", "tokens"), vocabulary)
-    slots = weights.groupBy("id", slot).agg(F.sum(on_grid(F.col("weight"))).alias("weight"))
-    entries = slots.groupBy("id").agg(F.collect_list(F.struct("slot", "weight")).alias("entries"))
-    vectors = documents.select("id", label).join(entries, "id", "left")
-    vectors = vectors.select(label, _sparse_vector(F.col("entries"), settings.n_slots).alias("features"))
     # Spark ML penalizes the mean squared error of a label scaled to unit variance.
-    label_spread = documents.agg(F.stddev_samp(label)).first()[0] or 0.0
     regression = LinearRegression(
-        labelCol=label,
-        regParam=settings.penalty * label_spread / n_documents,
+        regParam=settings.penalty * (label_spread or 0.0) / n_documents,
         standardization=False,
         solver="l-bfgs",
         maxIter=settings.max_passes,
-    ).fit(materialize(vectors))
+    ).fit(_labelled_vectors(documents, label, vocabulary, settings.max_slots))
 
-    by_slot = enumerate(regression.coefficients.toArray().tolist())
+    by_slot = enumerate(regression.coefficients.toArray().round(DECIMALS).tolist())
     coefficients = local_table(documents.sparkSession, by_slot, "slot int, coefficient double")
     terms = vocabulary.join(F.broadcast(coefficients), "slot").drop("slot")
-    return TextModel(materialize(terms), round(regression.intercept, 8))
-
-
-def _sparse_vector(entries: Column, size: int) -> Column:
-    """A sparse ML vector from ``(slot, weight)`` structs, built in the JVM by way of JSON."""
-    ordered = F.sort_array(F.coalesce(entries, F.array()))
+    return TextModel(materialize(terms), round(regression.intercept, DECIMALS))
+
+
+def _labelled_vectors(
+    documents: DataFrame, label: str, vocabulary: DataFrame, max_slots: int
+) -> DataFrame:
+    """A written table with each document's ``label`` and its weights as a sparse ML vector."""
+    spark, n_terms = documents.sparkSession, vocabulary.count()
+    weights = tfidf(documents.select("id", "tokens"), vocabulary, carry=["slot"])
+    if n_terms > max_slots:
+        weights = weights.groupBy("id", "slot").agg(F.sum("weight").alias("weight"))
+    entries = weights.groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("entries")
+    )
+    # The fields in which Spark ML stores a sparse vector; writing them spares a Python UDF.
     vector = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        ordered["slot"].alias("indices"),
-        ordered["weight"].alias("values"),
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(min(max(n_terms, 1), max_slots)).alias("size"),
+        F.coalesce("entries.slot", F.array()).alias("indices"),
+        F.coalesce("entries.weight", F.array()).alias("values"),
     )
-    as_json = F.to_json(F.struct(vector.alias("vector")))
-    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
+    labels = documents.select("id", F.col(label).cast("double").alias("label"))
+    folder = outputs.scratch_dir(spark)
+    vectors = labels.join(entries, "id", "left").select("label", vector.alias("features"))
+    vectors.write.parquet(folder)
+    schema = StructType().add("label", "double").add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(folder)

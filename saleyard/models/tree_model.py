@@ -7,19 +7,19 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleyard.functions.statistics import on_grid
 from saleyard.models import trees
 from saleyard.models.boosting import Boosting
 from saleyard.models.features import (
+    Cells,
     FeatureSet,
     bin_edges,
     category_levels,
     merge_into_cells,
     number_level,
-    on_grid,
-    vocabulary_of,
 )
 from saleyard.models.forest import Forest
-from saleyard.operators.encoding import encode
+from saleyard.operators.encoding import assign_codes, encode
 from saleyard.operators.joins import fits_broadcast
 from saleyard.session import materialize
 from saleyard.sources import outputs
@@ -31,28 +31,40 @@ AD_FEATURES = FeatureSet("id", "logprice", ("age", "inches"), ("gender", "color"
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Scores any table that has the feature columns. Fitted on no rows, it predicts null."""
+    """Scores any table that has the feature columns. Fitted on no rows, it predicts null.
+
+    The vocabulary holds each category's level. It stays a table, since free text such as the color
+    has no bounded set of values; ``small_vocabulary`` says if it was measured to fit a broadcast.
+    """
 
     features: FeatureSet
     vocabulary: DataFrame
     small_vocabulary: bool
     n_rows: int
-    mean_label: float
     ensemble: trees.Ensemble
 
+    @property
+    def mean_label(self) -> float:
+        """The mean label of the training rows, from which the trees start."""
+        return self.ensemble.base
+
     @cached_property
     def levels(self) -> list[Column]:
-        """The inputs of the trees, for a table that went through :meth:`look_up`.
+        """The levels of numbers and categories, for a table that went through :meth:`look_up`.
 
         A category that the model has not seen is treated like an average one.
         """
+        average = F.lit(self.mean_label)
         return [
-            F.coalesce(f"{name}_level", F.lit(self.mean_label))
-            if name in self.features.categories
-            else number_level(name)
-            for name in self.features.names
+            *(number_level(name) for name in self.features.numbers),
+            *(F.coalesce(f"{name}_level", average) for name in self.features.categories),
         ]
 
+    @cached_property
+    def inputs(self) -> Column:
+        """What the trees take: the levels and the flags as one array."""
+        return F.array(*self.levels, *self.features.flags).alias("inputs")
+
     def look_up(self, df: DataFrame) -> DataFrame:
         """Add ``<category>_level`` for each category; null for a value not fitted on."""
         fitted = self.vocabulary.where(F.col("n_rows") > 0)
@@ -64,21 +76,19 @@ class TreeModel:
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``prediction``, and ``unseen`` for rows with a category that no training row had."""
-        predicted = trees.prediction(self.ensemble, self.levels) if self.n_rows else F.lit(None)
-        return self.look_up(df).select(
-            *df.columns,
-            self._is_unseen().alias("unseen"),
-            predicted.cast("double").alias("prediction"),
+        predicted = trees.prediction(self.ensemble, self.inputs) if self.n_rows else F.lit(None)
+        scored = self.look_up(df).withColumns(
+            {"unseen": self._is_unseen(), "prediction": predicted.cast("double")}
         )
+        return scored.drop(*(f"{name}_level" for name in self.features.categories))
 
     def write(self, folder: str) -> None:
-        """Write the vocabulary as Parquet and all else as JSON into a new folder."""
-        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        """Write the vocabulary, with alphabetical codes, and ``model.json`` into a new folder."""
+        assign_codes(self.vocabulary.drop("code")).write.parquet(f"{folder}/vocabulary")
         document = {
             "features": asdict(self.features),
             "small_vocabulary": self.small_vocabulary,
             "n_rows": self.n_rows,
-            "mean_label": self.mean_label,
             "ensemble": trees.to_document(self.ensemble),
         }
         outputs.write_json(self.vocabulary.sparkSession, f"{folder}/model.json", document)
@@ -88,7 +98,8 @@ class TreeModel:
         return outputs.replace(self.vocabulary.sparkSession, path, self.write)
 
     def _is_unseen(self) -> Column:
-        return reduce(operator.or_, (F.isnull(f"{name}_level") for name in self.features.categories))
+        missing = (F.isnull(f"{name}_level") for name in self.features.categories)
+        return reduce(operator.or_, missing)
 
 
 def read_model(spark: SparkSession, folder: str) -> TreeModel:
@@ -96,13 +107,14 @@ def read_model(spark: SparkSession, folder: str) -> TreeModel:
     document = outputs.read_json(spark, f"{folder}/model.json")
     columns = {
         role: names if isinstance(names, str) else tuple(names)
-        for role, names in document.pop("features").items()
+        for role, names in document["features"].items()
     }
     return TreeModel(
         features=FeatureSet(**columns),
         vocabulary=spark.read.parquet(f"{folder}/vocabulary"),
-        ensemble=trees.from_document(document.pop("ensemble")),
-        **document,
+        small_vocabulary=document["small_vocabulary"],
+        n_rows=document["n_rows"],
+        ensemble=trees.from_document(document["ensemble"]),
     )
 
 
@@ -122,28 +134,34 @@ def fit_model(
     The categories of ``also_encode`` enter the vocabulary but have no part in the fit.
     """
     rows = rows.dropna(subset=features.label)
-    n_rows, mean_label = rows.agg(
-        F.count("*"), F.coalesce(F.avg(on_grid(F.col(features.label))), F.lit(0.0))
-    ).first()
-    known = rows.select(*features.categories, features.label)
-    if also_encode is not None:
-        known = known.unionByName(also_encode.select(*features.categories), allowMissingColumns=True)
-    levels = materialize(category_levels(known, features, mean_label))
-    vocabulary = vocabulary_of(levels)
-    no_trees = trees.Ensemble(mean_label, [], [0.0] * len(features.names))
-    model = TreeModel(features, vocabulary, fits_broadcast(vocabulary), n_rows, mean_label, no_trees)
-    if n_rows == 0:
+    model = _without_trees(rows, features, also_encode)
+    if model.n_rows == 0:
         return model
 
-    edges = bin_edges(rows, features, levels)
-    lot_seed = learner.seed if learner.samples_rows else None
-    cells = merge_into_cells(model.look_up(rows), features, model.levels, edges, mean_label, lot_seed)
-    fitted = learner.fit(cells)
+    edges = bin_edges(rows, features, model.vocabulary, learner.layout.max_bins)
+    table = merge_into_cells(model.look_up(rows), features, model.levels, edges, learner.layout)
+    fitted = learner.fit(Cells(table, len(features.names), model.n_rows, model.mean_label))
 
-    def least_level(feature: int, bin_no: float) -> float:
-        return edges[feature][int(bin_no) - 1]
+    def least_level(feature: int, bin_no: int) -> float:
+        return edges[feature][bin_no - 1]
 
     on_levels = [
-        trees.Tree(trees.with_thresholds(shape, least_level), values) for shape, values in fitted.trees
+        trees.Tree(trees.with_thresholds(shape, least_level), values)
+        for shape, values in fitted.trees
     ]
     return replace(model, ensemble=fitted._replace(trees=on_levels))
+
+
+def _without_trees(
+    rows: DataFrame, features: FeatureSet, also_encode: DataFrame | None
+) -> TreeModel:
+    """A model that has learned its vocabulary, and predicts the mean label."""
+    label = on_grid(F.col(features.label))
+    n_rows, mean_label = rows.agg(F.count("*"), F.coalesce(F.avg(label), F.lit(0.0))).first()
+    known = rows.select(*features.categories, features.label)
+    if also_encode is not None:
+        unlabelled = also_encode.select(*features.categories)
+        known = known.unionByName(unlabelled, allowMissingColumns=True)
+    vocabulary = materialize(category_levels(known, features, mean_label))
+    ensemble = trees.Ensemble(mean_label, [], [0.0] * len(features.names))
+    return TreeModel(features, vocabulary, fits_broadcast(vocabulary), n_rows, ensemble)

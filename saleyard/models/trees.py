@@ -1,18 +1,13 @@
 """Regression trees as plain data, and their evaluation on Arrow batches."""
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A batch of rows, as one array per column.
-Columns = Sequence[np.ndarray]
-
 
 class Split(NamedTuple):
     """Rows go to ``high`` if their feature reaches the threshold, and to ``low`` otherwise."""
@@ -42,8 +37,8 @@ class Ensemble(NamedTuple):
     gains: list[float]
 
 
-def leaf_numbers(shape: Shape, x: Columns) -> np.ndarray:
-    """The leaf in which each row ends."""
+def leaf_numbers(shape: Shape, x: np.ndarray) -> np.ndarray:
+    """The leaf in which each row ends. ``x[f]`` holds feature ``f`` of all rows."""
 
     def descend(node: Shape) -> np.ndarray:
         if isinstance(node, int):
@@ -51,7 +46,7 @@ def leaf_numbers(shape: Shape, x: Columns) -> np.ndarray:
         low = descend(node.low)
         return low + (x[node.feature] >= node.threshold) * (descend(node.high) - low)
 
-    return np.broadcast_to(descend(shape), len(x[0]))
+    return np.broadcast_to(descend(shape), x.shape[1])
 
 
 def count_leaves(shape: Shape) -> int:
@@ -76,22 +71,22 @@ def merge_equal_shapes(trees: Sequence[Tree]) -> list[Tree]:
     return [Tree(*item) for item in merged.items()]
 
 
-def row_function(compute: Callable[[Columns], np.ndarray], inputs: Sequence[Column | str]) -> Column:
-    """A double column computed by NumPy from non-null numeric columns, a batch at a time."""
+def row_function(compute: Callable[[np.ndarray], np.ndarray], inputs: Column | str) -> Column:
+    """A double column that NumPy computes from an array column, a batch of rows at a time."""
 
     @F.arrow_udf("double")
-    def evaluate(*arrays: pa.Array) -> pa.Array:
-        return pa.array(compute([array.to_numpy() for array in arrays]))
+    def evaluate(batch: pa.Array) -> pa.Array:
+        return pa.array(compute(_to_numpy(batch)))
 
-    return evaluate(*inputs)
+    return evaluate(inputs)
 
 
-def prediction(ensemble: Ensemble, inputs: Sequence[Column | str]) -> Column:
-    """The ensemble's prediction from the columns that hold its features."""
+def prediction(ensemble: Ensemble, inputs: Column | str) -> Column:
+    """The ensemble's prediction from the array column that holds its features."""
     base, trees = ensemble.base, merge_equal_shapes(ensemble.trees)
 
-    def predict(x: Columns) -> np.ndarray:
-        total = np.full(len(x[0]), base)
+    def predict(x: np.ndarray) -> np.ndarray:
+        total = np.full(x.shape[1], base)
         for shape, values in trees:
             total += values.take(leaf_numbers(shape, x))
         return total
@@ -99,41 +94,20 @@ def prediction(ensemble: Ensemble, inputs: Sequence[Column | str]) -> Column:
     return row_function(predict, inputs)
 
 
-def sum_over_rows(df: DataFrame, summarize: Callable[[Columns], np.ndarray], size: int) -> np.ndarray:
-    """Add up a fixed-size summary of every batch: within each task, then in a tree of tasks."""
+def sum_over_rows(df: DataFrame, summarize: Callable[..., np.ndarray], size: int) -> np.ndarray:
+    """Add up a summary of ``size`` numbers: within each task first, then in a tree of tasks.
+
+    ``summarize`` takes the columns of a batch of rows.
+    """
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
         for batch in batches:
-            total += summarize([array.to_numpy() for array in batch.columns]).ravel()
+            total += summarize(*map(_to_numpy, batch.columns)).ravel()
         yield pa.record_batch({"total": [total.tobytes()]})
 
-    partials = df.mapInArrow(per_task, "total binary").rdd.map(lambda row: np.frombuffer(row.total))
-    return np.zeros(size) + partials.treeAggregate(0.0, np.add, np.add)
-
-
-def trees_of(forest: RandomForestRegressionModel) -> list[Tree]:
-    """The trees of a Spark ML forest that was fitted on whole-number features.
-
-    Spark ML shows its trees to Python only as text: one "If" or "Predict" line per node, each
-    split followed by its low side and then its high side.
-    """
-    pattern = r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)"
-    nodes = re.finditer(pattern, forest.toDebugString)
-
-    def read(values: list[float]) -> Shape:
-        feature, at_most, value = next(nodes).groups()
-        if value is None:
-            return Split(int(feature), float(at_most) // 1 + 1, read(values), read(values))
-        values.append(float(value))
-        return len(values) - 1
-
-    trees = []
-    for _ in range(forest.getNumTrees):
-        values: list[float] = []
-        shape = read(values)
-        trees.append(Tree(shape, np.array(values)))
-    return trees
+    totals = df.mapInArrow(per_task, "total binary").rdd.map(lambda row: np.frombuffer(row.total))
+    return np.zeros(size) + totals.treeAggregate(0.0, np.add, np.add)
 
 
 def to_document(ensemble: Ensemble) -> dict:
@@ -149,3 +123,10 @@ def from_document(document: dict) -> Ensemble:
         for shape, values in document["trees"]
     ]
     return Ensemble(document["base"], trees, document["gains"])
+
+
+def _to_numpy(column: pa.Array) -> np.ndarray:
+    """Numbers as a vector, and equally long lists as a matrix with one line per list position."""
+    if pa.types.is_primitive(column.type):
+        return column.to_numpy()
+    return np.ascontiguousarray(column.flatten().to_numpy().reshape(len(column), -1).T)

@@ -17,7 +17,12 @@ MICROS_PER_MINUTE = 60_000_000
 
 def list_coverage(ads: DataFrame, breed_names: Sequence[str], words: Words) -> DataFrame:
     """Every breed, color, gender and skill that is in the ads, in the lists, or in both."""
-    lists = {"breed": breed_names, "color": words.color, "gender": words.gender, "skill": words.skill}
+    lists = {
+        "breed": breed_names,
+        "color": words.color,
+        "gender": words.gender,
+        "skill": words.skill,
+    }
     entries = ((kind, term, True) for kind, terms in lists.items() for term in set(terms))
     listed = local_table(ads.sparkSession, entries, "kind string, term string, listed boolean")
     used = (
@@ -73,8 +78,21 @@ def breed_routes(ads: DataFrame, breeds: Breeds) -> DataFrame:
 
 def price_outliers(ads: DataFrame, bounds: cleaning.Bounds = cleaning.Bounds()) -> DataFrame:
     """The rows priced outside the band, with the ``side`` that they are on."""
+    outside = ads.where(~F.col("price").between(bounds.min_price, bounds.max_price))
     side = F.when(F.col("price") > bounds.max_price, "high").otherwise("low")
-    return ads.where(~F.col("price").between(bounds.min_price, bounds.max_price)).withColumn("side", side)
+    return outside.withColumn("side", side)
+
+
+def height_notations(cleaned: DataFrame, bounds: cleaning.Bounds = cleaning.Bounds()) -> DataFrame:
+    """Per way of writing a height, with every digit shown as 9, what cleaning makes of it."""
+    notation = F.regexp_replace(or_empty("height"), "[0-9]", "9").alias("notation")
+    return cleaned.groupBy(notation).agg(
+        F.count("*").alias("n_ads"),
+        F.count("inches").alias("n_readable"),
+        F.count_if(cleaning.plausibility_tests(bounds)["tall_enough"]).alias("n_tall_enough"),
+        F.min("inches").alias("min_inches"),
+        F.max("inches").alias("max_inches"),
+    )
 
 
 def batch_yield(ads: DataFrame, breeds: Breeds) -> DataFrame:

@@ -17,12 +17,41 @@ from saleyard.operators.ordering import first_per_key
 from saleyard.sources.term_lists import Breeds, Words
 
 CLEAN_COLUMNS = (
-    "row_no", "id", "breed", "breed_group", "price", "logprice", "color", "age", "zip", "inches",
-    "temperament", "warmblood", "sold", "soldhere", "gender", "forsale", "forlease", "registered",
-    "skills", "description", "len_desc", "keyword_hits", "skill_hits",
+    "row_no",
+    "id",
+    "breed",
+    "breed_group",
+    "price",
+    "logprice",
+    "color",
+    "age",
+    "zip",
+    "inches",
+    "temperament",
+    "warmblood",
+    "sold",
+    "soldhere",
+    "gender",
+    "forsale",
+    "forlease",
+    "registered",
+    "skills",
+    "description",
+    "len_desc",
+    "keyword_hits",
+    "skill_hits",
 )
 FRAME_COLUMNS = (
-    "id", "row_no", "age", "gender", "inches", "color", "breed", "breed_group", "price", "logprice",
+    "id",
+    "row_no",
+    "age",
+    "gender",
+    "inches",
+    "color",
+    "breed",
+    "breed_group",
+    "price",
+    "logprice",
 )
 
 
@@ -125,6 +154,16 @@ def flag_names(prefix: str, terms: Iterable[str]) -> dict[str, str]:
     return names
 
 
+def keyword_flags(words: Words) -> dict[str, str]:
+    """The name of each keyword's flag column."""
+    return flag_names("kw_", words.keyword)
+
+
+def skill_flags(words: Words) -> dict[str, str]:
+    """The name of each skill's flag column."""
+    return flag_names("sk_", words.skill)
+
+
 def with_flags(df: DataFrame, hits: str, names: dict[str, str]) -> DataFrame:
     """Add a 0/1 column per term of ``names`` that tells whether it is in the list ``hits``."""
     found = F.col(hits)
@@ -138,14 +177,14 @@ def first_versions(cleaned: DataFrame) -> DataFrame:
     return first_per_key(cleaned, ["id"], ["row_no"])
 
 
-def plausible_ads(cleaned: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
-    """The plausible rows. A missing color becomes empty text, a category like any other."""
-    return cleaned.where(is_plausible(bounds)).withColumn("color", or_empty("color"))
+def fill_color(cleaned: DataFrame) -> DataFrame:
+    """Turn a missing color into empty text, which the models take as a category like any other."""
+    return cleaned.withColumn("color", or_empty("color"))
 
 
 def model_ads(cleaned: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
     """The ads whose first version is plausible; a later version never stands in for it."""
-    return plausible_ads(first_versions(cleaned), bounds)
+    return fill_color(first_versions(cleaned).where(is_plausible(bounds)))
 
 
 def filter_counts(ads: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def estimate_from_comparables(
         n_comparables = F.col("n_values").alias("n_comparables")
         return F.struct(F.lit(basis).alias("basis"), n_comparables, "estimate")
 
-    near = medians.where("alike").select(*alike_in, "fold", figures("_".join(alike_in)).alias("near"))
+    of_kind = figures("_".join(alike_in))
+    near = medians.where("alike").select(*alike_in, "fold", of_kind.alias("near"))
     wide = medians.where("not alike").select("fold", figures("all").alias("wide"))
     joined = lookup(ads, near, [*alike_in, "fold"], small=small)
     # ``wide`` has one row per fold.

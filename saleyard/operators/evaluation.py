@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,24 @@ LINE_FIGURES = ("slope", "intercept", "r_squared")
 FEATURE_VALUE = ["feature", "feature_value"]
 
 
+@dataclass(frozen=True)
+class Axis:
+    """Dollars from ``low`` to ``high``, in bins of equal or of equal logarithmic width."""
+
+    low: float = 200.0
+    high: float = 500_000.0
+    n_bins: int = 25
+    logarithmic: bool = True
+
+    def bin_of(self, value: Column) -> Column:
+        """The value's bin, from 0. The outer bins take what lies beyond the axis."""
+        if self.logarithmic:
+            place = self.n_bins * F.log(value / self.low) / math.log(self.high / self.low)
+        else:
+            place = self.n_bins * (value - self.low) / (self.high - self.low)
+        return F.least(F.greatest(F.floor(place), F.lit(0)), F.lit(self.n_bins - 1)).cast("int")
+
+
 def fold_metrics(
     scored: DataFrame, price: str = "price", estimate: str = "estimate", fold: str = "fold"
 ) -> DataFrame:
@@ -73,15 +92,10 @@ def calibration(scored: DataFrame) -> DataFrame:
     return line.withColumns({name: F.when(defined, F.col(name)) for name in names})
 
 
-def log_grid_counts(scored: DataFrame, low: float, high: float, n_bins: int) -> DataFrame:
-    """Counts of price against estimate on logarithmic axes; the outer bins take what is beyond."""
-
-    def bin_of(name: str) -> Column:
-        place = F.floor(n_bins * F.log(F.col(name) / low) / math.log(high / low))
-        return F.least(F.greatest(place, F.lit(0)), F.lit(n_bins - 1)).cast("int").alias(f"{name}_bin")
-
-    cells = scored.dropna(subset="estimate").groupBy(bin_of("price"), bin_of("estimate"))
-    return cells.agg(F.count("*").alias("n_ads"), n_over())
+def grid_counts(scored: DataFrame, axis: Axis, count: str) -> DataFrame:
+    """Per occupied pair of price bin and estimate bin, its ``count`` and ``n_over``."""
+    bins = (axis.bin_of(F.col(name)).alias(f"{name}_bin") for name in ("price", "estimate"))
+    return scored.dropna(subset="estimate").groupBy(*bins).agg(F.count("*").alias(count), n_over())
 
 
 def n_over() -> Column:
@@ -121,7 +135,8 @@ def approx_median_error_by_feature(
 def rank_worst_first(errors: DataFrame, figure: str = "median_rel_error") -> DataFrame:
     """Add ``pos``, which ranks each feature's values from 1, the greatest error first."""
     order = [F.desc(figure), "feature_value"]
-    return number_rows(errors, ["feature"], order, start=1).drop("total")
+    ranked = number_rows(errors, ["feature"], order, start=1).drop("total")
+    return ranked.withColumn("pos", F.col("pos").cast("int"))
 
 
 def _line(y: Column, x: Column) -> list[Column]:

@@ -3,11 +3,13 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleyard.operators.ordering import first_per_key
+from saleyard.sources.ad_store import SHELL
 from saleyard.sources.schemas import AD_FIELDS, TABLES, Schema
+from saleyard.sources.tables import local_table
 
 # The columns of all sources: those of stored batches, then those that identify a CSV record
 # and a downloaded page.
@@ -47,21 +49,22 @@ def origin_counts(combined: DataFrame, origins: Sequence[str]) -> DataFrame:
     per_origin = combined.groupBy("id", "origin").agg(
         *(F.sum(value).alias(name) for name, value in row_counters.items())
     )
-    per_id = per_origin.groupBy("id").agg(F.collect_list(F.struct("origin", *row_counters)).alias("parts"))
-    parts = per_id.select("id", F.size("parts").alias("n_origins"), F.posexplode("parts"))
-    reported = parts.withColumn("origin", F.explode(F.array("col.origin", F.lit("all"))))
-    counts_as_id = F.col("id").isNotNull() & ((F.col("origin") != "all") | (F.col("pos") == 0))
-    totals = reported.groupBy("origin").agg(
-        *(F.sum(f"col.{name}").alias(name) for name in row_counters),
+    same_id = Window.partitionBy("id")
+    reported = per_origin.withColumns(
+        {"n_origins": F.count("*").over(same_id), "first_origin": F.min("origin").over(same_id)}
+    ).withColumn("line", F.explode(F.array("origin", F.lit("all"))))
+    # In the line "all", an id with several origins counts under the first of them only.
+    counts_as_id = F.col("id").isNotNull() & (
+        (F.col("line") != "all") | (F.col("origin") == F.col("first_origin"))
+    )
+    totals = reported.groupBy(F.col("line").alias("origin")).agg(
+        *(F.sum(name).alias(name) for name in ("n_rows", "n_shell")),
         F.count_if(counts_as_id).alias("n_ids"),
         F.count_if(counts_as_id & (F.col("n_origins") == 1)).alias("n_only_here"),
+        *(F.sum(name).alias(name) for name in ("n_described", "n_skill_items")),
     )
-    rows = combined.sparkSession.range(1).select(F.explode(F.lit([*origins, "all"])).alias("origin"))
-    return (
-        rows.join(totals, "origin", "left")
-        .fillna(0)
-        .select("origin", "n_rows", "n_shell", "n_ids", "n_only_here", "n_described", "n_skill_items")
-    )
+    lines = local_table(combined.sparkSession, zip([*origins, "all"]), "origin string")
+    return lines.join(totals, "origin", "left").fillna(0)
 
 
 def one_row_per_ad(ads: DataFrame) -> DataFrame:
@@ -69,26 +72,31 @@ def one_row_per_ad(ads: DataFrame) -> DataFrame:
     is_shell = F.col("id").isNull()
     first = first_per_key(ads, ["src_id"], [is_shell, "row_no"])
     fields = (F.when(~is_shell, F.col(name)).alias(name) for name in AD_FIELDS)
-    outcome = F.when(is_shell, "shell").otherwise("kept").alias("outcome")
+    outcome = F.when(is_shell, SHELL).otherwise("kept").alias("outcome")
     return first.select(F.col("src_id").alias("ad_id"), outcome, *fields)
 
 
-def upsert_first_versions(stored: DataFrame, extracted: DataFrame) -> DataFrame:
-    """Fill shells and add new ads, leaving filled rows whole; ``outcome`` tells which happened.
+def merge_changes(stored: DataFrame, extracted: DataFrame) -> DataFrame:
+    """The pages that fill a shell or bring a new ad, and the shells that no page fills.
 
-    Merging the same ads again changes nothing, outcomes included.
+    Of the stored filled rows, which never change, only the ids are read.
     """
-    pages = first_per_key(extracted, ["id"], ["fetch_id"])
-    old = stored.select("ad_id", "outcome", F.struct(*AD_FIELDS).alias("old"))
-    new = pages.select(F.col("id").alias("ad_id"), F.struct(*AD_FIELDS).alias("new"))
+    pages = first_per_key(extracted, ["id"], ["fetch_id"]).withColumn("ad_id", F.col("id"))
     before = F.col("outcome")
-    outcome = (
-        F.when(F.col("new").isNull(), before)
-        .when(before.isNull(), "inserted")
-        .when(before == "shell", "filled")
-        .when(before == "kept", "ignored")
-        .otherwise(before)
-    )
-    winner = F.when(F.col("old.id").isNotNull(), F.col("old")).otherwise(F.col("new"))
-    merged = old.join(new, "ad_id", "full").withColumn("winner", winner)
-    return merged.select("ad_id", outcome.alias("outcome"), "winner.*")
+    outcome = F.when(before.isNull(), "inserted").when(before == SHELL, "filled")
+    matched = pages.join(stored.select("ad_id", "outcome"), "ad_id", "left")
+    added = matched.withColumn("outcome", outcome).dropna(subset="outcome")
+    shells = stored.where(before == SHELL).join(_page_ids(extracted), "ad_id", "left_anti")
+    return shells.unionByName(added.select(*stored.columns))
+
+
+def mark_ignored(merged: DataFrame, extracted: DataFrame) -> DataFrame:
+    """Turn the outcome "kept" into "ignored" where a page of the ad went unused."""
+    offered = _page_ids(extracted).withColumn("offered", F.lit(True))
+    unused = F.col("offered") & (F.col("outcome") == "kept")
+    outcome = F.when(unused, "ignored").otherwise(F.col("outcome"))
+    return merged.join(offered, "ad_id", "left").withColumn("outcome", outcome).drop("offered")
+
+
+def _page_ids(extracted: DataFrame) -> DataFrame:
+    return extracted.select(F.col("id").alias("ad_id")).distinct()

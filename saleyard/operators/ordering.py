@@ -1,4 +1,4 @@
-"""Order-dependent operations that never send a whole group through one task."""
+"""Order-dependent operations that never send a large group through one task."""
 
 from collections.abc import Sequence
 
@@ -12,7 +12,9 @@ Order = Sequence[Column | str]
 SLICE = "_slice"
 
 
-def top_per_group(df: DataFrame, group_by: Sequence[str], order_by: Order, n: int, name: str = "pos") -> DataFrame:
+def top_per_group(
+    df: DataFrame, group_by: Sequence[str], order_by: Order, n: int, name: str = "pos"
+) -> DataFrame:
     """The first ``n`` rows of each group, ranked from 1 in column ``name``.
 
     Spark plans a bound on ``row_number`` as a group limit ahead of the shuffle (for ``n`` up to
@@ -23,7 +25,7 @@ def top_per_group(df: DataFrame, group_by: Sequence[str], order_by: Order, n: in
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Order) -> DataFrame:
-    """One whole row per key: the first in the given order."""
+    """One whole row per key, the first in the given order; hot keys shrink before the shuffle."""
     return top_per_group(df, keys, order_by, 1, "_rank").drop("_rank")
 
 
@@ -33,7 +35,7 @@ def rank_few(df: DataFrame, order_by: Order, name: str = "pos") -> DataFrame:
 
 
 def range_slices(df: DataFrame, order_by: Order) -> DataFrame:
-    """Cut the ordered rows into consecutive slices of similar size, numbered in ``SLICE``.
+    """Cut the ordered rows into consecutive slices of a task's size, numbered in ``SLICE``.
 
     Spark samples the cut points, so the result is checkpointed: every later use, and every task
     that is run again, sees the same slices.
@@ -41,7 +43,9 @@ def range_slices(df: DataFrame, order_by: Order) -> DataFrame:
     return materialize(df.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()))
 
 
-def running_total(df: DataFrame, group_by: Sequence[str], order_by: Order, weight: Column) -> DataFrame:
+def running_total(
+    df: DataFrame, group_by: Sequence[str], order_by: Order, weight: Column
+) -> DataFrame:
     """Add ``before``, the weight of the group's earlier rows, and ``total``, that of them all.
 
     Each range slice is summed on its own and shifted by the weight of the slices ahead of it. A
@@ -51,39 +55,42 @@ def running_total(df: DataFrame, group_by: Sequence[str], order_by: Order, weigh
     # Structs compare null fields as equal, so a null is a group like any other in the join.
     group = F.struct(F.lit(0), *group_by)
     sliced = range_slices(df, [*group_by, *order_by]).withColumn("_group", group)
-    sizes = sliced.groupBy("_group", SLICE).agg(F.sum(weight).alias("_size"))
-    slices = Window.partitionBy("_group").orderBy(SLICE)
-    everything = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = sizes.select(
-        "_group",
-        SLICE,
-        (F.sum("_size").over(slices) - F.col("_size")).alias("_offset"),
-        F.sum("_size").over(everything).alias("total"),
-    )
-    so_far = (
-        Window.partitionBy("_group", SLICE)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    summed = sliced.withColumn("_within", F.sum(weight).over(so_far) - weight)
-    return summed.join(offsets, ["_group", SLICE]).select(
-        *df.columns, (F.col("_offset") + F.col("_within")).alias("before"), "total"
-    )
-
-
-def number_rows(df: DataFrame, group_by: Sequence[str], order_by: Order, name: str = "pos", start: int = 0) -> DataFrame:
+    summed = _sum_in_order(sliced, ["_group", SLICE], order_by, weight)
+    if sliced.rdd.getNumPartitions() > 1:
+        sizes = sliced.groupBy("_group", SLICE).agg(F.sum(weight).alias("_size"))
+        ahead = _sum_in_order(sizes, ["_group"], [SLICE], F.col("_size"))
+        within = summed.withColumnRenamed("before", "_within").drop("total")
+        joined = within.join(ahead, ["_group", SLICE])
+        summed = joined.withColumn("before", F.col("before") + F.col("_within"))
+    return summed.select(*df.columns, "before", "total")
+
+
+def number_rows(
+    df: DataFrame, group_by: Sequence[str], order_by: Order, name: str = "pos", start: int = 0
+) -> DataFrame:
     """Number each group's rows without gaps from ``start``; ``total`` is the group's size."""
     counted = running_total(df, group_by, order_by, F.lit(1))
     return counted.select(*df.columns, (F.col("before") + start).alias(name), "total")
 
 
-def cut_into_batches(df: DataFrame, group_by: Sequence[str], order_by: Order, size: int, offset: int = 0) -> DataFrame:
-    """Add ``pos`` from 0 and the ``batch_start`` of batches of ``size`` that begin at ``offset``.
+def cut_into_batches(
+    df: DataFrame, group_by: Sequence[str], order_by: Order, size: int, offset: int = 0
+) -> DataFrame:
+    """Number the rows, and add the ``batch_start`` of batches of ``size`` from ``offset`` on.
 
     Rows ahead of ``offset`` belong to no batch and are left out.
     """
     if size < 1 or offset < 0:
         raise ValueError("the batch size must be positive and the offset not negative")
     pos = F.col("pos")
-    numbered = number_rows(df, group_by, order_by).drop("total").where(pos >= offset)
+    numbered = number_rows(df, group_by, order_by).where(pos >= offset)
     return numbered.withColumn("batch_start", pos - (pos - offset) % size)
+
+
+def _sum_in_order(df: DataFrame, keys: list[str], order_by: Order, weight: Column) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(*order_by)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return df.withColumns(
+        {"before": F.sum(weight).over(so_far) - weight, "total": F.sum(weight).over(whole)}
+    )

@@ -47,7 +47,9 @@ def pairwise_stats(df: DataFrame, group: str, columns: Sequence[str], count: str
     )
 
 
-def pairwise_bins(df: DataFrame, group: str, columns: Sequence[str], n_bins: int = 10) -> DataFrame:
+def pairwise_bins(
+    df: DataFrame, group: str, columns: Sequence[str], count: str, n_bins: int = 10
+) -> DataFrame:
     """Per group and pair of columns, the counts on a grid shared by all groups. Reads twice."""
     ranges = _value_ranges(df, columns)
 
@@ -56,8 +58,8 @@ def pairwise_bins(df: DataFrame, group: str, columns: Sequence[str], n_bins: int
         return _equal_width_bin(F.col(name), F.lit(low), F.lit(high), F.lit(n_bins))
 
     pairs = df.select(group, _column_pairs(columns, bin_of))
-    cells = pairs.withColumnsRenamed({"x": "x_bin", "y": "y_bin"})
-    return cells.groupBy(*cells.columns).agg(F.count("*").alias("n_ads"))
+    cells = pairs.dropna(subset=["x", "y"]).withColumnsRenamed({"x": "x_bin", "y": "y_bin"})
+    return cells.groupBy(*cells.columns).agg(F.count("*").alias(count))
 
 
 def histograms(df: DataFrame, columns: Sequence[str], bin_counts: Sequence[int]) -> DataFrame:
@@ -132,7 +134,9 @@ def term_prices(ads: DataFrame, matches: dict[str, Column], terms: Sequence[str]
     )
     # Decimal sums, so that the difference of two large ones is exact.
     logprices = F.log10("price").cast("decimal(16, 14)") * F.col("count")
-    sums = prices.groupBy("way", "term").agg(F.sum("count").alias("n"), F.sum(logprices).alias("sum"))
+    sums = prices.groupBy("way", "term").agg(
+        F.sum("count").alias("n"), F.sum(logprices).alias("sum")
+    )
     totals = sums.where(F.col("term").isNull()).drop("term").toDF("way", "n_all", "sum_all")
     medians = exact_quantiles(prices, ["way", "term"], "price", {"median_price_with": 0.5}, "count")
     n_with = F.coalesce("n", F.lit(0))
@@ -155,7 +159,9 @@ def term_prices(ads: DataFrame, matches: dict[str, Column], terms: Sequence[str]
     )
 
 
-def distinct_estimates(df: DataFrame, group: str, columns: dict[str, str], lg_k: int = 14) -> DataFrame:
+def distinct_estimates(
+    df: DataFrame, group: str, columns: dict[str, str], lg_k: int = 14
+) -> DataFrame:
     """Row counts and estimated distinct counts per group, plus a row that ``is_total``.
 
     ``columns`` maps result names to columns. The total merges the groups' HyperLogLog sketches,
@@ -179,7 +185,9 @@ def distinct_estimates(df: DataFrame, group: str, columns: dict[str, str], lg_k:
         *(F.hll_union_agg(name).alias(name) for name in columns),
     )
     both = total.unionByName(sketches.withColumn("is_total", F.lit(False)))
-    return both.withColumns({name: F.hll_sketch_estimate(name) for name in columns})
+    # A sketch that was never merged also draws on the order in which its values came.
+    merged = {name: F.hll_union(name, name) for name in columns}
+    return both.withColumns({name: F.hll_sketch_estimate(merged[name]) for name in columns})
 
 
 def _column_pairs(columns: Sequence[str], value_of: Callable[[str], Column]) -> Column:

@@ -15,6 +15,7 @@ FIELDS = ("breed", "age", "inches", "gender", "color", "price")
 NUMBER_FIELDS = ("age", "inches", "price")
 FORM_NUMBER = r"[0-9]{1,9}(?:\.[0-9]+)?"
 
+SCENARIO_FIELDS = ("age", "inches", "gender")
 SCENARIO_AGES = range(1, 20, 2)
 SCENARIO_HEIGHT_STEPS = range(-8, 9, 2)
 
@@ -45,7 +46,8 @@ def validate(
 
     def typed(name: str) -> Column:
         text = F.when(F.col(name) != "", F.col(name)).otherwise(presets[name])
-        return (parse(F.trim(text), FORM_NUMBER, "double") if name in NUMBER_FIELDS else text).alias(name)
+        value = parse(F.trim(text), FORM_NUMBER, "double") if name in NUMBER_FIELDS else text
+        return value.alias(name)
 
     checks = {
         "bad_age": F.col("age") <= form.max_age,
@@ -57,7 +59,8 @@ def validate(
     }
     faults = (F.when(~passed.eqNullSafe(True), fault) for fault, passed in checks.items())
     filled = requests.select("request_id", *map(typed, FIELDS), F.struct(*FIELDS).alias("raw"))
-    return filled.select("request_id", F.coalesce(*faults, F.lit(OK)).alias("status"), *FIELDS, "raw")
+    status = F.coalesce(*faults, F.lit(OK)).alias("status")
+    return filled.select("request_id", status, *FIELDS, "raw")
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def with_scenarios(requests: DataFrame) -> DataFrame:
     """Each request itself and its variants in age, gender and height, by ``scenario_no``."""
 
     def scenario(kind: str, **changed: Column) -> Column:
-        fields = (changed.get(name, F.col(name)).alias(name) for name in ("age", "inches", "gender"))
+        fields = (changed.get(name, F.col(name)).alias(name) for name in SCENARIO_FIELDS)
         return F.struct(F.lit(kind).alias("kind"), *fields)
 
     whole_inches = F.floor("inches").cast("double")
@@ -85,4 +88,4 @@ def with_scenarios(requests: DataFrame) -> DataFrame:
         *(scenario("height", inches=whole_inches + step) for step in SCENARIO_HEIGHT_STEPS),
     )
     expanded = requests.select("*", F.posexplode(scenarios).alias("scenario_no", "scenario"))
-    return expanded.drop("age", "inches", "gender").select("*", "scenario.*").drop("scenario")
+    return expanded.drop(*SCENARIO_FIELDS).select("*", "scenario.*").drop("scenario")

@@ -23,7 +23,7 @@ def hash_split(df: DataFrame, key: str, test_share: float = 0.1, n_folds: int =
 
 
 def shuffle_split(df: DataFrame, key: str, test_share: float = 0.1, seed: int = 1) -> DataFrame:
-    """Add ``pos``, a seeded shuffle from 1, and a ``subset`` with an exact test share, rounded up."""
+    """Add ``pos``, a seeded shuffle from 1, and a ``subset`` whose test size is rounded up."""
     share = _as_fraction(test_share)
     drawn = df.withColumn("_draw", seeded_draw(key, seed))
     is_test = (F.col("pos") - 1) * share.denominator < F.col("total") * share.numerator

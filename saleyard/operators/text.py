@@ -12,20 +12,29 @@ from pyspark.sql import functions as F
 
 from saleyard.operators.joins import lookup
 from saleyard.operators.ordering import rank_few
+from saleyard.session import materialize, spread_by
 
 
 def learn_vocabulary(documents: DataFrame) -> DataFrame:
-    """Per term: ``n_occurrences``, the ``n_ads`` that have it, and the smoothed ``idf``."""
-    n_documents = documents.count()
-    # Each ad lists its distinct terms and then all its tokens, so one pass counts both.
-    listed = documents.withColumn("terms", F.array_distinct("tokens")).select(
-        F.size("terms").alias("n_terms"), F.posexplode(F.concat("terms", "tokens")).alias("place", "term")
+    """Per term: ``n_occurrences``, the ``n_ads`` that have it, and the smoothed ``idf``.
+
+    Each ad lists its distinct terms, a null that stands for the ad itself, and then all its
+    tokens. One pass thus counts the ads per term, all ads, and the occurrences.
+    """
+    once = F.array_append(F.array_distinct("tokens"), F.lit(None))
+    listed = documents.withColumn("once", once).select(
+        F.size("once").alias("n_once"),
+        F.posexplode(F.concat("once", "tokens")).alias("place", "term"),
     )
-    is_token = F.col("place") >= F.col("n_terms")
-    counts = listed.groupBy("term").agg(
-        F.count_if(is_token).alias("n_occurrences"), F.count_if(~is_token).alias("n_ads")
+    is_token = F.col("place") >= F.col("n_once")
+    counts = materialize(
+        listed.groupBy("term").agg(
+            F.count_if(is_token).alias("n_occurrences"), F.count_if(~is_token).alias("n_ads")
+        )
     )
-    return counts.withColumn("idf", F.log((1 + n_documents) / (1 + F.col("n_ads"))) + 1)
+    n_documents = sum(row.n_ads for row in counts.where(F.isnull("term")).collect())
+    idf = F.log((1 + n_documents) / (1 + F.col("n_ads"))) + 1
+    return counts.dropna(subset="term").withColumn("idf", idf)
 
 
 def most_frequent(vocabulary: DataFrame, size: int) -> DataFrame:
@@ -45,7 +54,7 @@ def tfidf(
     """
     kept = [name for name in documents.columns if name != "tokens"]
     # Shuffled as whole documents, after which counting and scaling stay within each task.
-    words = documents.repartition("id").select(*kept, F.explode("tokens").alias("term"))
+    words = spread_by(documents, "id").select(*kept, F.explode("tokens").alias("term"))
     known = lookup(words, vocabulary.select("term", "idf", *carry), ["term"], "inner")
     counts = known.groupBy(*kept, "term", "idf", *carry).agg(F.count("*").alias("tf"))
     raw = (1 + F.log("tf") if damped else F.col("tf")) * F.col("idf")
@@ -76,7 +85,7 @@ def chi2_scores(documents: DataFrame, weights: DataFrame, label: str) -> DataFra
     return weights.groupBy("term").agg(total.alias("total_weight"), chi2.alias("chi2"))
 
 
-def frequent_terms(documents: DataFrame, min_share: float = 0.005, error: float = 0.001) -> DataFrame:
+def frequent_terms(documents: DataFrame, min_share: float, error: float) -> DataFrame:
     """The terms with at least ``min_share`` of all tokens, from one frequent-items sketch.
 
     Counts are off by at most ``error`` of all tokens, and so may admit terms that much rarer.

@@ -8,7 +8,7 @@ from saleyard.session import materialize
 
 
 def number_pages(pages: DataFrame) -> DataFrame:
-    """Per page, ``first_page_id``, ``page_no`` and ``is_last``; the first two null if broken off."""
+    """Per page: ``is_last``, and ``first_page_id`` and ``page_no`` unless its walk is broken."""
     links = materialize(pages.select("page_id", "prev_page_id", "search_key").distinct())
     followed = links.select(F.col("prev_page_id").alias("page_id"), F.lit(False).alias("is_last"))
     return (
@@ -34,7 +34,7 @@ def _trace_to_start(links: DataFrame) -> DataFrame:
         previous.isNotNull().cast("bigint").alias("hops"),
         previous.isNull().alias("arrived"),
     )
-    small = fits_broadcast(state)
+    small, n_tasks = fits_broadcast(state), max(links.rdd.getNumPartitions(), 1)
     n_arrived = 0
     while True:
         n_pages, now_arrived = state.agg(F.count("*"), F.count_if(arrived)).first()
@@ -45,7 +45,7 @@ def _trace_to_start(links: DataFrame) -> DataFrame:
         jumped = lookup(state.where(~arrived).drop("arrived"), anchors, ["anchor"], "inner", small)
         hops = F.col("hops") + F.col("more_hops")
         moved = state.where(arrived).union(jumped.select("page_id", "next_anchor", hops, "arrived"))
-        state = materialize(moved.hint("rebalance"))
+        state = materialize(moved.coalesce(n_tasks))
     return state.where(arrived).select(
         "page_id", F.col("anchor").alias("first_page_id"), (F.col("hops") + 1).alias("page_no")
     )

@@ -28,6 +28,12 @@ def breed_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.breed_routes(ads, read_breeds(spark, data_dir))
 
 
+def height_notations(spark: SparkSession, data_dir: str, *, bounds: Bounds = Bounds()) -> DataFrame:
+    """Show how sellers write heights, and how many ads each notation loses to the models."""
+    ads = cleaning.first_versions(inputs.cleaned_ads(spark, data_dir))
+    return audit.height_notations(ads, bounds)
+
+
 def batch_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how long each stored batch took and how many of its rows turned out usable."""
     ads = read_table(spark, data_dir, "scraped_ads")

@@ -12,6 +12,7 @@ from saleyard.models.validation import out_of_fold
 from saleyard.operators import evaluation, profile
 from saleyard.operators.encoding import build_vocabulary, encode
 from saleyard.operators.splits import hash_split, held_out_rows, training_rows
+from saleyard.plans import inputs
 from saleyard.sources import outputs
 from saleyard.sources.tables import read_table
 
@@ -25,6 +26,7 @@ DEFAULTS = {
     "body_type": "unknown",
 }
 TEXT_COLUMNS = ("drive", "extra", "fuel", "title_stat", "transmission", "body_type")
+MEASURES = ("odometer", "model_year", "price")
 
 FEATURES = FeatureSet(
     key="listing_id",
@@ -46,8 +48,8 @@ def prepare_car_listings(
     """Fill the gaps in the listings, encode their categories, and write table and vocabularies."""
     folder = outputs.output_dir(spark, out_dir)
     listings = read_table(spark, data_dir, "car_listings").fillna(dict(defaults))
-    text_codes = build_vocabulary(listings, TEXT_COLUMNS).withColumn("code", F.col("code").cast("int"))
-    texts = outputs.store(text_codes, f"{folder}/car_vocabularies", ["feature"])
+    texts = build_vocabulary(listings, TEXT_COLUMNS).withColumn("code", F.col("code").cast("int"))
+    texts = outputs.store(texts, f"{folder}/car_vocabularies", ["feature"])
     miles = outputs.store(build_vocabulary(listings, ["odometer"]), f"{folder}/odometer_vocabulary")
     encoded = encode(encode(listings, texts, TEXT_COLUMNS), miles, ["odometer"])
     coded = (*TEXT_COLUMNS, "odometer")
@@ -59,7 +61,7 @@ def car_holdout_validation(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, settings: Boosting = SETTINGS
 ) -> DataFrame:
     """Fit the car price model on 70% of the listings, estimate the rest, and report the fit."""
-    folder = outputs.output_dir(spark, out_dir)
+    folder = inputs.workspace(spark, data_dir, out_dir, ["car_listings"])
     listings = _priced_listings(spark, data_dir, folder)
     scored = fit_model(training_rows(listings), FEATURES, settings).score(held_out_rows(listings))
     estimates = scored.select("listing_id", "price", F.col("prediction").alias("estimate"))
@@ -85,15 +87,47 @@ def car_cross_validation(
     return evaluation.pooled_fold_metrics(stored, "n_listings")
 
 
+def car_estimate_bins(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    high: float = 30_000.0,
+    n_bins: int = 30,
+) -> DataFrame:
+    """Count the test listings on a grid of price against estimate, to show where the model errs.
+
+    Both axes run evenly from 0 to ``high`` dollars; the outer bins take what lies beyond.
+    """
+    folder = inputs.workspace(spark, data_dir, out_dir, ["car_listings"])
+    path = inputs.product_of(car_holdout_validation, spark, data_dir, folder, "car_test_estimates")
+    axis = evaluation.Axis(0.0, high, n_bins, logarithmic=False)
+    return evaluation.grid_counts(outputs.load(spark, path), axis, "n_listings")
+
+
 def car_pairwise_stats(spark: SparkSession, data_dir: str, *, max_price: int = 80_000) -> DataFrame:
     """Relate mileage, model year and price within each body type, without the extreme prices."""
+    listings = _ordinary_listings(spark, data_dir, max_price)
+    return profile.pairwise_stats(listings, "body_type", MEASURES, "n_listings")
+
+
+def car_pairwise_bins(
+    spark: SparkSession, data_dir: str, *, max_price: int = 80_000, n_bins: int = 10
+) -> DataFrame:
+    """Reduce the scatter plots of mileage, model year and price to grid counts, by body type."""
+    listings = _ordinary_listings(spark, data_dir, max_price)
+    return profile.pairwise_bins(listings, "body_type", MEASURES, "n_listings", n_bins)
+
+
+def _ordinary_listings(spark: SparkSession, data_dir: str, max_price: int) -> DataFrame:
     listings = read_table(spark, data_dir, "car_listings").fillna(DEFAULTS)
-    ordinary = listings.where(F.col("price").isNull() | (F.col("price") <= max_price))
-    measures = ["odometer", "model_year", "price"]
-    return profile.pairwise_stats(ordinary, "body_type", measures, "n_listings")
+    return listings.where(F.col("price").isNull() | (F.col("price") <= max_price))
 
 
-def _priced_listings(spark: SparkSession, data_dir: str, folder: str, n_folds: int = 3) -> DataFrame:
+def _priced_listings(
+    spark: SparkSession, data_dir: str, folder: str, n_folds: int = 3
+) -> DataFrame:
     priced = prepare_car_listings(spark, data_dir, out_dir=folder).dropna(subset="price")
     # A missing category may say something about the price, so it gets a code of its own.
-    return hash_split(priced.fillna(-1, list(FEATURES.categories)), "listing_id", TEST_SHARE, n_folds)
+    coded = priced.fillna(-1, list(FEATURES.categories))
+    return hash_split(coded, "listing_id", TEST_SHARE, n_folds)

@@ -58,7 +58,7 @@ def retry_ids(
     )
     batches = cut_into_batches(candidates, [], ["ad_id"], batch_size, start_offset)
     path = f"{outputs.output_dir(spark, out_dir)}/retry_ids"
-    return outputs.store(batches.orderBy("batch_start", "pos"), path)
+    return outputs.store(batches.drop("total").orderBy("batch_start", "pos"), path)
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +72,5 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each search page along its Next links; a page without a number shows a broken crawl."""
+    """Number each search page along its Next links; one without a number shows a broken crawl."""
     return walks.number_pages(read_table(spark, data_dir, "listing_pages"))

@@ -37,14 +37,14 @@ def description_tfidf(
 
 def top_terms(spark: SparkSession, data_dir: str, *, size: int = 20) -> DataFrame:
     """Find the most frequent words of the training ads, the capped vocabulary of text features."""
-    documents = materialize(training_rows(_documents(spark, data_dir)))
+    documents = training_rows(_documents(spark, data_dir))
     return text.most_frequent(text.learn_vocabulary(documents), size)
 
 
 def top_term_tfidf(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, size: int = 20
 ) -> DataFrame:
-    """Build compact text features, damped TF-IDF over the top words, and write the subsets apart."""
+    """Build compact text features, damped TF-IDF over the top words, written per subset."""
     weights = _top_term_weights(materialize(_documents(spark, data_dir)), size)
     path = f"{outputs.output_dir(spark, out_dir)}/top_term_features"
     return outputs.store(weights.select(*WEIGHT_COLUMNS), path, ["subset"])
@@ -59,7 +59,7 @@ def select_terms_chi2(
     size: int = 20,
     n_selected: int = 10,
 ) -> DataFrame:
-    """Pick the top words that best tell price classes apart, and write the features for just them."""
+    """Pick the top words that best tell price classes apart, and write the features for them."""
     price_class = text.price_class("price", class_bounds).alias("price_class")
     documents = materialize(_documents(spark, data_dir, price_class))
     weights = materialize(_top_term_weights(documents, size))
@@ -79,8 +79,9 @@ def text_price_model(
     documents = materialize(_documents(spark, data_dir, "price", "logprice"))
     model = fit_text_model(training_rows(documents), "logprice", settings)
     saved = outputs.replace(spark, f"{outputs.output_dir(spark, out_dir)}/text_model", model.write)
-    scored = read_text_model(spark, saved).score(held_out_rows(documents)).dropna(subset="prediction")
-    return scored.select("id", "n_terms", "price", to_dollars("prediction").alias("estimate"))
+    scored = read_text_model(spark, saved).score(held_out_rows(documents))
+    estimate = to_dollars("prediction").alias("estimate")
+    return scored.dropna(subset="prediction").select("id", "n_terms", "price", estimate)
 
 
 def approx_top_terms(

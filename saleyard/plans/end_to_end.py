@@ -48,7 +48,8 @@ def pages_to_quotes(
     for stage in (extract, clean, train, quote):
         outputs.publish(spark, f"{stages}/{stage.__name__}", stage)
 
-    quotes, rejects = (spark.read.parquet(f"{stages}/quote/{name}") for name in ("quotes", "rejects"))
+    quotes = spark.read.parquet(f"{stages}/quote/quotes")
+    rejects = spark.read.parquet(f"{stages}/quote/rejects")
     n_ads = F.lit(read_model(spark, f"{stages}/train").n_rows).cast("bigint")
     return quotes.unionByName(rejects, allowMissingColumns=True).select(
         "request_id", "status", n_ads.alias("n_training_ads"), "estimate", "verdict"

@@ -1,4 +1,4 @@
-"""Jobs that look into estimates: where they err, whether they are biased, which ads are bargains."""
+"""Jobs that look into estimates: where they err, their bias, and which ads are bargains."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from saleyard.functions import pricing
 from saleyard.operators import evaluation
 from saleyard.operators.comparables import estimate_from_comparables
-from saleyard.operators.evaluation import FEATURE_VALUE
+from saleyard.operators.evaluation import FEATURE_VALUE, Axis
 from saleyard.operators.ordering import top_per_group
+from saleyard.operators.quantiles import exact_medians
 from saleyard.plans import inputs
 from saleyard.plans.training import train_price_model
 from saleyard.plans.validating import holdout_estimates, out_of_fold_estimates
@@ -21,9 +22,8 @@ BREAKDOWN_FEATURES = ("age", "gender", "inches", "color", "breed", "breed_group"
 
 def baseline_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each ad by the median of comparable ads in the other folds: the mark to beat."""
-    return _baseline(spark, data_dir).select(
-        "id", "fold", "basis", "n_comparables", "price", "estimate", "abs_error", "rel_error", "verdict"
-    )
+    figures = ("price", "estimate", "abs_error", "rel_error", "verdict")
+    return _baseline(spark, data_dir).select("id", "fold", "basis", "n_comparables", *figures)
 
 
 def error_metrics(
@@ -35,8 +35,9 @@ def error_metrics(
     estimate: str = "estimate",
     fold: str = "fold",
 ) -> DataFrame:
-    """Report errors and calibration per fold for a Parquet table of estimates, or the baseline's."""
-    return evaluation.fold_metrics(_estimates(spark, data_dir, estimates_dir), price, estimate, fold)
+    """Report errors and calibration per fold for a table of estimates, or the baseline's."""
+    scored = _estimates(spark, data_dir, estimates_dir)
+    return evaluation.fold_metrics(scored, price, estimate, fold)
 
 
 def error_by_feature(
@@ -100,17 +101,30 @@ def model_calibration(
 
 
 def estimate_vs_actual_bins(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    out_dir: str | None = None,
-    low: float = 200.0,
-    high: float = 500_000.0,
-    n_bins: int = 25,
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, axis: Axis = Axis()
 ) -> DataFrame:
     """Reduce the cloud of out-of-fold estimates against prices to counts on logarithmic axes."""
     estimates = out_of_fold_estimates(spark, data_dir, inputs.workspace(spark, data_dir, out_dir))
-    return evaluation.log_grid_counts(estimates, low, high, n_bins)
+    return evaluation.grid_counts(estimates, axis, "n_ads")
+
+
+def model_vs_baseline(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Show per breed group whether the model beats the median price of comparable ads.
+
+    Both estimate every ad from the other folds. The errors are relative to the price.
+    """
+    estimates = out_of_fold_estimates(spark, data_dir, inputs.workspace(spark, data_dir, out_dir))
+    n_folds = (estimates.agg(F.max("fold")).first()[0] or 0) + 1
+    ads = estimates.withColumn("model_error", pricing.rel_error()).drop("estimate")
+    both = estimate_from_comparables(ads, n_folds).withColumnRenamed("rel_error", "baseline_error")
+    counts = both.groupBy("breed_group").agg(
+        F.count("*").alias("n_ads"),
+        F.count_if(F.col("model_error") < F.col("baseline_error")).alias("n_model_closer"),
+    )
+    medians = exact_medians(both, ["breed_group"], ["model_error", "baseline_error"])
+    return counts.join(medians, "breed_group")
 
 
 def best_deals(
@@ -128,8 +142,8 @@ def best_deals(
 
 
 def _baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimate_from_comparables(inputs.split_frame(spark, data_dir))
+    return estimate_from_comparables(inputs.split_frame(spark, data_dir, None))
 
 
 def _estimates(spark: SparkSession, data_dir: str, estimates_dir: str | None) -> DataFrame:
-    return spark.read.parquet(estimates_dir) if estimates_dir else _baseline(spark, data_dir)
+    return outputs.load(spark, estimates_dir) if estimates_dir else _baseline(spark, data_dir)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from saleyard.functions.draws import uniform_draw
 from saleyard.functions.pricing import to_dollars
 from saleyard.models import explain
-from saleyard.models.tree_model import AD_FEATURES
 from saleyard.operators.requests import SCENARIO_AGES, SCENARIO_HEIGHT_STEPS, Form
 from saleyard.plans import inputs
 from saleyard.plans.training import saved_price_model
@@ -37,7 +36,7 @@ def partial_dependence(
     """Show how the mean predicted price of all ads moves with each of the top features."""
     model = saved_price_model(spark, data_dir, out_dir, model_dir)
     top = explain.importances(model).where(F.col("pos") <= n_features).collect()
-    ads = _feature_rows(spark, data_dir)
+    ads = materialize(inputs.frame(spark, data_dir, out_dir))
     curves = explain.dependence_curves(model, ads, [row.feature for row in top], ads)
     return curves.withColumnsRenamed({"n_rows": "n_ads", "mean_prediction": "mean_logprice"})
 
@@ -53,7 +52,7 @@ def sampled_partial_dependence(
 ) -> DataFrame:
     """Approximate the curves of all features from a sample of about ``sample_size`` ads."""
     model = saved_price_model(spark, data_dir, out_dir, model_dir)
-    ads = _feature_rows(spark, data_dir)
+    ads = materialize(inputs.frame(spark, data_dir, out_dir))
     sample = ads.where(uniform_draw("id", seed) * ads.count() < sample_size)
     curves = explain.dependence_curves(model, ads, model.features.names, sample)
     return curves.withColumnsRenamed({"n_rows": "n_sampled", "mean_prediction": "mean_logprice"})
@@ -65,7 +64,7 @@ def partial_dependence_surface(
     """Show how age and height together move the mean predicted price, on the form's own grid."""
     model = saved_price_model(spark, data_dir, out_dir, model_dir)
     axes = ("age", "inches")
-    dependence = explain.PartialDependence(model, inputs.model_ads(spark, data_dir), [axes])
+    dependence = explain.PartialDependence(model, inputs.frame(spark, data_dir, out_dir), [axes])
     heights = [int(Form().inches) + step for step in SCENARIO_HEIGHT_STEPS]
     points = product(SCENARIO_AGES, heights) if dependence.n_rows else []
     surface = local_table(spark, points, "age int, inches int").withColumns(
@@ -75,7 +74,3 @@ def partial_dependence_surface(
         }
     )
     return surface.withColumn("typical_price", to_dollars("mean_logprice"))
-
-
-def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(inputs.model_ads(spark, data_dir).select("id", *AD_FEATURES.names))

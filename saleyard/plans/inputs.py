@@ -1,6 +1,7 @@
 """The derived tables that many jobs start from, and the workspace in which jobs meet."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,24 +12,32 @@ from saleyard.sources import outputs
 from saleyard.sources.tables import fingerprint, read_table
 from saleyard.sources.term_lists import read_breed_names, read_breeds, read_words
 
-MODEL_INPUTS = ("scraped_ads", "breeds", "breed_groups")
+logger = logging.getLogger(__name__)
 
+AD_TABLES = ("scraped_ads", "breeds", "breed_groups")
 
-def workspace(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
-    """Where model jobs publish and later jobs find their products.
+# No model looks at ``sold``; it tells which ads can still be a deal.
+STORED_FRAME_COLUMNS = (*cleaning.FRAME_COLUMNS, "sold")
+
+
+def workspace(
+    spark: SparkSession, data_dir: str, out_dir: str | None, tables: Sequence[str] = AD_TABLES
+) -> str:
+    """Where model jobs publish, and where later jobs find their models and estimates.
 
     Without ``out_dir`` it is a folder of this application that is tied to the present files of the
     input tables, so a model is never applied to other data by accident.
     """
     if out_dir:
         return out_dir
-    return f"{shared_dir(spark)}/workspace-{fingerprint(spark, data_dir, MODEL_INPUTS) % 2**64:x}"
+    return f"{shared_dir(spark)}/workspace-{fingerprint(spark, data_dir, tables) % 2**64:x}"
 
 
 def product_of(job: Callable, spark: SparkSession, data_dir: str, folder: str, name: str) -> str:
     """The path of something that ``job`` publishes in a workspace; runs the job if it has not."""
     path = f"{folder}/{name}"
     if outputs.latest_version(spark, path) is None:
+        logger.info("there is no %s yet, so %s runs first", path, job.__name__)
         job(spark, data_dir, out_dir=folder)
     return path
 
@@ -43,10 +52,18 @@ def model_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.model_ads(cleaned_ads(spark, data_dir))
 
 
-def split_frame(spark: SparkSession, data_dir: str, n_folds: int = 3) -> DataFrame:
-    """The model frame with ``sold``, ``subset`` and ``fold``, checkpointed for repeated reading."""
-    frame = model_ads(spark, data_dir).select(*cleaning.FRAME_COLUMNS, "sold")
-    return materialize(hash_split(frame, "id", n_folds=n_folds))
+def frame(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    """The table that the ``model_frame`` job wrote to ``out_dir``, or else the same made anew."""
+    published = out_dir and outputs.latest_version(spark, f"{out_dir}/model_frame")
+    ads = spark.read.parquet(published) if published else model_ads(spark, data_dir)
+    return ads.select(*STORED_FRAME_COLUMNS)
+
+
+def split_frame(
+    spark: SparkSession, data_dir: str, out_dir: str | None, n_folds: int = 3
+) -> DataFrame:
+    """The :func:`frame` with ``subset`` and ``fold``, checkpointed for repeated reading."""
+    return materialize(hash_split(frame(spark, data_dir, out_dir), "id", n_folds=n_folds))
 
 
 def parsed_pages(

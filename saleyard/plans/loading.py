@@ -5,10 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from saleyard.operators import extraction, merging
 from saleyard.plans import inputs
 from saleyard.session import materialize, spread
-from saleyard.sources import csv_batches, outputs, text_files
+from saleyard.sources import ad_store, csv_batches, outputs, text_files
 from saleyard.sources.bad_ids import parse_bad_ids
 from saleyard.sources.tables import read_table
 
+# The tables that hold whole files, and the extension of those files.
+ARCHIVES = {"csv_files": ".csv", "bad_id_files": ".txt"}
+
 
 def load_csv_batches(
     spark: SparkSession,
@@ -16,7 +19,7 @@ def load_csv_batches(
     *,
     out_dir: str | None = None,
     files_dir: str | None = None,
-    pattern: str = "*",
+    pattern: str = "*.csv",
 ) -> DataFrame:
     """Read a folder of CSV batches with differing headers into the typed table ``csv_ads``.
 
@@ -25,7 +28,8 @@ def load_csv_batches(
     """
     folder = outputs.output_dir(spark, out_dir)
     files = _files(spark, data_dir, "csv_files", files_dir, pattern)
-    parsed = materialize(csv_batches.parse_batches(files))
+    # Small files make many small tasks; rebalancing keeps them from making many small outputs.
+    parsed = materialize(csv_batches.parse_batches(files).hint("rebalance"))
     outputs.store(csv_batches.malformed_records(parsed), f"{folder}/csv_quarantine")
     return outputs.store(csv_batches.loaded_records(parsed), f"{folder}/csv_ads")
 
@@ -36,14 +40,14 @@ def load_bad_ids(
     *,
     out_dir: str | None = None,
     files_dir: str | None = None,
-    pattern: str = "*",
+    pattern: str = "*.txt",
 ) -> DataFrame:
     """Read the bad-id files, in which ids and error messages are mixed, into table ``bad_ids``.
 
     Without ``files_dir`` the archived files of table ``bad_id_files`` are laid out and read.
     """
     lines = parse_bad_ids(_files(spark, data_dir, "bad_id_files", files_dir, pattern))
-    return outputs.store(lines, f"{outputs.output_dir(spark, out_dir)}/bad_ids")
+    return outputs.store(lines.hint("rebalance"), f"{outputs.output_dir(spark, out_dir)}/bad_ids")
 
 
 def concat_ad_sources(
@@ -66,18 +70,19 @@ def merge_extracted_ads(
 ) -> DataFrame:
     """Upsert the ads of new pages into table ``merged_ads``, in which first versions stay.
 
-    The table starts from the stored batches. Each merge publishes a new version of it, so readers
-    see the table before the merge or after it, and never a mix.
+    The table starts from the stored batches. A merge appears all at once, so readers see the table
+    before it or after it, and never a mix. The result tells for every ad what happened to it.
     """
     folder = outputs.output_dir(spark, out_dir)
     path = f"{folder}/merged_ads"
-    if outputs.latest_version(spark, path) is None:
-        outputs.store(merging.one_row_per_ad(read_table(spark, data_dir, "scraped_ads")), path)
+    ad_store.add_part(merging.one_row_per_ad(read_table(spark, data_dir, "scraped_ads")), path, 0)
     parsed = materialize(inputs.parsed_pages(spark, data_dir))
     outputs.store(extraction.quarantined_pages(parsed), f"{folder}/page_quarantine")
-    merged = merging.upsert_first_versions(outputs.load(spark, path), extraction.readable_ads(parsed))
-    stored = outputs.store(merged, path)
-    return stored.select("ad_id", "outcome", "breed", "price", "height", "age", "sold")
+
+    extracted, part = extraction.readable_ads(parsed), outputs.next_part(spark, path)
+    ad_store.add_part(merging.merge_changes(ad_store.read_ads(spark, path), extracted), path, part)
+    merged = merging.mark_ignored(ad_store.read_ads(spark, path), extracted)
+    return merged.select("ad_id", "outcome", "breed", "price", "height", "age", "sold")
 
 
 def _files(
@@ -85,5 +90,6 @@ def _files(
 ) -> DataFrame:
     if files_dir:
         return text_files.read_files(spark, files_dir, pattern)
-    folder = text_files.unpack(read_table(spark, data_dir, archive), outputs.output_dir(spark, None))
+    rows = read_table(spark, data_dir, archive)
+    folder = text_files.unpack(rows, outputs.scratch_dir(spark), ARCHIVES[archive])
     return text_files.original_names(text_files.read_files(spark, folder, pattern))

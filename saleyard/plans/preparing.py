@@ -24,7 +24,12 @@ def clean_ads(
     batches_dir: str | None = None,
     exact_skills: bool = False,
 ) -> DataFrame:
-    """Clean a folder of stored batches, by default ``scraped_ads``, into the ``cleaned`` dataset."""
+    """Clean a folder of stored batches, by default ``scraped_ads``, into dataset ``cleaned``.
+
+    Rows without an id, a price or an age are dropped. Height, breed, gender and text are
+    normalized, and keywords and skills are flagged. Repeated rows stay. A rerun replaces the
+    dataset whole.
+    """
     ads = spread(read_ad_batches(spark, batches_dir or table_path(data_dir, "scraped_ads")))
     breeds, words = read_breeds(spark, data_dir), read_words(spark, data_dir)
     folder = outputs.replace(
@@ -44,15 +49,19 @@ def clean_funnel(spark: SparkSession, data_dir: str, *, bounds: Bounds = Bounds(
 def model_frame(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, bounds: Bounds = Bounds()
 ) -> DataFrame:
-    """Reduce the stored ads to one plausible row per ad, written as table ``model_frame``."""
+    """Reduce the stored ads to one plausible row per ad, written as table ``model_frame``.
+
+    Model jobs that are given the same ``out_dir`` start from this table, and so share its bounds.
+    """
     ads = cleaning.model_ads(inputs.cleaned_ads(spark, data_dir), bounds)
     path = f"{outputs.output_dir(spark, out_dir)}/model_frame"
-    return outputs.store(ads.select(*cleaning.FRAME_COLUMNS), path)
+    stored = outputs.store(ads.select(*inputs.STORED_FRAME_COLUMNS), path)
+    return stored.select(*cleaning.FRAME_COLUMNS)
 
 
 def encode_features(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Turn the model ads' categories into alphabetical codes, reusing stored vocabularies."""
-    frame = materialize(inputs.model_ads(spark, data_dir).select(*cleaning.FRAME_COLUMNS))
+    frame = materialize(inputs.frame(spark, data_dir, out_dir))
     vocabulary = stored_vocabulary(frame, outputs.output_dir(spark, out_dir))
     return with_codes(frame, vocabulary).select("id", *CODED_FEATURES, "logprice")
 
@@ -74,8 +83,7 @@ def shuffle_split(
     seed: int = 1,
 ) -> DataFrame:
     """Shuffle the model ads, cut off a test set of an exact share, and write the sets apart."""
-    ads = inputs.model_ads(spark, data_dir).select(*cleaning.FRAME_COLUMNS)
-    shuffled = splits.shuffle_split(ads, "id", test_share, seed)
+    shuffled = splits.shuffle_split(inputs.frame(spark, data_dir, out_dir), "id", test_share, seed)
     path = f"{outputs.output_dir(spark, out_dir)}/shuffled_ads"
     return outputs.store(shuffled, path, ["subset"]).select("id", "pos", "subset", "price")
 
@@ -96,8 +104,8 @@ def write_cleaned(
     spark = ads.sparkSession
     cleaned = cleaning.with_hits(cleaning.clean(ads, breeds), words, exact_skills)
     flagged = cleaned.select(*cleaning.CLEAN_COLUMNS)
-    flagged = cleaning.with_flags(flagged, "keyword_hits", cleaning.flag_names("kw_", words.keyword))
-    flagged = cleaning.with_flags(flagged, "skill_hits", cleaning.flag_names("sk_", words.skill))
+    flagged = cleaning.with_flags(flagged, "keyword_hits", cleaning.keyword_flags(words))
+    flagged = cleaning.with_flags(flagged, "skill_hits", cleaning.skill_flags(words))
     flagged.write.parquet(f"{folder}/table")
     as_text = as_csv_columns(read_cleaned(spark, folder))
     as_text.write.csv(f"{folder}/csv", header=True, **outputs.CSV_DIALECT)

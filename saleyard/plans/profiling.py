@@ -21,11 +21,12 @@ def breed_counts(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     """Publish the number of ads per breed as a lookup file, and return it as read back."""
     ads = cleaning.first_versions(inputs.cleaned_ads(spark, data_dir))
     # Cleaned breeds come from the breed list, which bounds the size of the ranking.
-    counts, order = ads.groupBy("breed").agg(F.count("*").alias("n_ads")), [F.desc("n_ads"), "breed"]
+    counts = ads.groupBy("breed").agg(F.count("*").alias("n_ads"))
+    order = [F.desc("n_ads"), "breed"]
     path = f"{outputs.output_dir(spark, out_dir)}/breed_counts"
     written = outputs.store_ranking(rank_few(counts, order), path)
     reader = spark.read.options(multiLine=True, **outputs.CSV_DIALECT)
-    return rank_few(reader.csv(written, schema="breed string, n_ads bigint"), order)
+    return rank_few(reader.csv(written, schema="breed string, n_ads bigint").fillna(""), order)
 
 
 def price_by_breed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,8 @@ def pairwise_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairwise_bins(spark: SparkSession, data_dir: str, *, n_bins: int = 10) -> DataFrame:
     """Reduce the scatter plots of age, height and log price to counts on a grid, by gender."""
-    return profile.pairwise_bins(_measures(spark, data_dir, "gender"), "gender", MEASURES, n_bins)
+    ads = _measures(spark, data_dir, "gender")
+    return profile.pairwise_bins(ads, "gender", MEASURES, "n_ads", n_bins)
 
 
 def density_by_gender(spark: SparkSession, data_dir: str, *, n_points: int = 100) -> DataFrame:

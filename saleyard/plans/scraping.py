@@ -15,6 +15,9 @@ from saleyard.sources import batch_store, outputs
 from saleyard.sources.schemas import EXTRACTED_ADS, ddl
 from saleyard.sources.tables import read_table
 
+# However long a search is, its batches are stored in this many steps at most.
+MAX_COMMITS = 32
+
 
 def ad_page_cells(
     spark: SparkSession, data_dir: str, *, layout: PageLayout = PageLayout()
@@ -63,26 +66,18 @@ def scrape_batches(
     """Store each search's ads in batches of ascending ids, and count what each batch holds.
 
     An ad without a readable page is kept as a shell row and noted as a bad id. No ``searches``
-    means all. Batches are written side by side, ``batches_per_commit`` of each search at a time,
-    and a restart neither parses nor writes the finished ones again.
+    means all. Batches are written side by side, at least ``batches_per_commit`` of each search at a
+    time, and a restart neither parses nor writes the finished ones again.
     """
     path = f"{outputs.output_dir(spark, out_dir)}/batches"
-    ad = ["search_key", "ad_id"]
     pages = read_table(spark, data_dir, "ad_pages")
     if searches:
         pages = pages.where(F.col("search_key").isin(list(searches)))
-    ids = pages.select(*ad).distinct()
-    pending = cut_into_batches(ids, ["search_key"], ["ad_id"], batch_size, start_offset)
-    pages = spread(pages)
-    if outputs.next_part(spark, path) > 0:
-        done = batch_store.read_batches(spark, path).withColumnRenamed("src_id", "ad_id")
-        pending = materialize(pending.join(done, ad, "left_anti"))
-        pages = lookup(pages, pending.select(*ad), ad, "inner")
-
-    rows = extraction.best_attempts(extraction.parse_pages(pages)).join(pending, ad)
-    commit = F.floor(F.col("batch_start") / (batch_size * batches_per_commit))
-    rows = rows.withColumn("commit", commit).withColumnRenamed("ad_id", "src_id")
-    staged = outputs.store(rows, outputs.output_dir(spark, None), partition_by=["commit"])
+    rows = _unstored_batches(pages, path, batch_size, start_offset)
+    n_batches = F.ceil(F.col("total") / batch_size)
+    at_a_time = F.greatest(F.lit(batches_per_commit), F.ceil(n_batches / MAX_COMMITS))
+    rows = rows.withColumn("commit", F.floor(F.col("batch_start") / batch_size / at_a_time))
+    staged = outputs.store(rows, outputs.scratch_dir(spark), partition_by=["commit"])
     for (number,) in sorted(staged.select("commit").distinct().collect()):
         batch_store.add_batches(staged.where(F.col("commit") == number), path)
 
@@ -110,3 +105,17 @@ def write_extraction(parsed: DataFrame, folder: str) -> None:
 def read_extracted_ads(spark: SparkSession, folder: str) -> DataFrame:
     """The ads in a folder of :func:`write_extraction`, under their declared schema."""
     return spark.read.schema(ddl(EXTRACTED_ADS)).parquet(f"{folder}/ads")
+
+
+def _unstored_batches(pages: DataFrame, path: str, size: int, offset: int) -> DataFrame:
+    """The best attempt at each ad that is not yet stored at ``path``, with its batch."""
+    spark, ad = pages.sparkSession, ["search_key", "ad_id"]
+    ids = pages.select(*ad).distinct()
+    pending = cut_into_batches(ids, ["search_key"], ["ad_id"], size, offset)
+    pages = spread(pages)
+    if outputs.next_part(spark, path) > 0:
+        done = batch_store.read_batches(spark, path).withColumnRenamed("src_id", "ad_id")
+        pending = materialize(pending.join(done, ad, "left_anti"))
+        pages = lookup(pages, pending.select(*ad), ad, "inner")
+    attempts = extraction.best_attempts(extraction.parse_pages(pages))
+    return attempts.join(pending, ad).withColumnRenamed("ad_id", "src_id")

@@ -32,7 +32,7 @@ def validate_requests(
 def encode_requests(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Encode the accepted requests with the stored vocabularies, naming values that they lack."""
     folder = outputs.output_dir(spark, out_dir)
-    vocabulary = stored_vocabulary(inputs.model_ads(spark, data_dir), folder)
+    vocabulary = stored_vocabulary(inputs.frame(spark, data_dir, out_dir), folder)
     coded = with_codes(_accepted(spark, data_dir), vocabulary)
     missing = (F.when(F.isnull(f"{name}_code"), name) for name in sorted(AD_FEATURES.categories))
     encoded = materialize(coded.withColumn("unseen", F.concat_ws(",", *missing)))
@@ -74,12 +74,10 @@ def what_if_prices(
 ) -> DataFrame:
     """Price every scenario of the quotable requests, and write one record of curves for each."""
     model = saved_price_model(spark, data_dir, out_dir, model_dir)
-    columns = ["request_id", "scenario_no", "kind", "age", "gender", "inches", "estimate"]
-    priced = quoting.price_scenarios(model, _accepted(spark, data_dir))
-    scenarios = materialize(priced.select(*columns, "price"))
+    priced = materialize(quoting.price_scenarios(model, _accepted(spark, data_dir)))
     path = f"{outputs.output_dir(spark, out_dir)}/price_curves"
-    outputs.store(quoting.price_curves(scenarios), path)
-    return scenarios.select(*columns)
+    outputs.store(quoting.price_curves(priced), path)
+    return priced.select("request_id", F.inline("scenarios"))
 
 
 def write_answers(model: TreeModel, validated: DataFrame, folder: str) -> None:

@@ -2,7 +2,7 @@
 SELECT
     row_no, batch_id, search_key, scraped_at, id, breed,
     coalesce(breed_group, 'Other') AS breed_group,
-    price, log10(price) AS logprice, color, age, zip,
+    price, log10(price) AS logprice, color, age, zip, height,
     CASE WHEN measured > 0 THEN measured END AS inches,
     temperament, warmblood, sold, soldhere,
     CASE

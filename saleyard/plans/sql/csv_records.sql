@@ -1,7 +1,9 @@
 -- Every record of every CSV file, as a map from header to text. Malformed records have no map.
 WITH raw_records AS (
     SELECT file_name, generate_subscripts(records, 1) - 1 AS record_no, unnest(records) AS raw
-    FROM (SELECT file_name, regexp_extract_all(body, '("[^"]*"?|[^"\r\n])+') AS records FROM csv_files)
+    FROM (
+        SELECT file_name, regexp_extract_all(body, '("[^"]*"?|[^"\r\n])+') AS records FROM csv_files
+    )
 ),
 split_records AS (
     SELECT

@@ -64,9 +64,9 @@ def stream_csv_batches(
         files = text_files.watch_files(spark, landing_dir, "*.csv", arrivals.FILES_PER_PORTION)
     else:
         archive = read_table(spark, data_dir, "csv_files")
-        folder = text_files.unpack(archive, delivery.table("replay"))
+        folder = text_files.unpack(archive, delivery.table("replay"), ".csv")
         at_a_time = arrivals.files_per_portion(archive.count())
-        files = text_files.original_names(text_files.watch_files(spark, folder, "*", at_a_time))
+        files = text_files.original_names(text_files.watch_files(spark, folder, "*.csv", at_a_time))
     return ingest.load_csv_files(files, delivery)
 
 
@@ -128,7 +128,8 @@ def stream_quotes(
     delivery = _delivery(spark, out_dir, "stream_quotes", every)
     submitted = _arriving(spark, data_dir, "price_requests", landing_dir, delivery)
     breed_names, words = read_breed_names(spark, data_dir), read_words(spark, data_dir)
-    return scoring.answer_requests(requests.validate(submitted, breed_names, words), model, delivery)
+    validated = requests.validate(submitted, breed_names, words)
+    return scoring.answer_requests(validated, model, delivery)
 
 
 def _delivery(spark: SparkSession, out_dir: str | None, job: str, every: str | None) -> Delivery:

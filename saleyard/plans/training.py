@@ -28,15 +28,15 @@ def train_price_model(
 ) -> DataFrame:
     """Fit and save the ``price_model``, and write every ad's estimate and error to ``scored_ads``.
 
-    It learns from the dataset that ``clean_ads`` wrote to ``cleaned_dir``, or else straight from
-    the stored batches. The ads are scored by the model as read back from its folder.
+    It learns from the dataset that ``clean_ads`` wrote to ``cleaned_dir``, or else from the model
+    frame. The ads are scored by the model as read back from its folder.
     """
     folder = inputs.workspace(spark, data_dir, out_dir)
     if cleaned_dir:
-        cleaned = read_cleaned(spark, outputs.current(spark, cleaned_dir))
+        ads = cleaning.model_ads(read_cleaned(spark, outputs.current(spark, cleaned_dir)))
     else:
-        cleaned = inputs.cleaned_ads(spark, data_dir)
-    frame = materialize(cleaning.model_ads(cleaned).select(*cleaning.FRAME_COLUMNS))
+        ads = inputs.frame(spark, data_dir, out_dir)
+    frame = materialize(ads.select(*cleaning.FRAME_COLUMNS))
     saved = fit_model(frame, AD_FEATURES, settings).save(f"{folder}/price_model")
     estimated = with_estimates(read_model(spark, saved), frame)
     scored = estimated.select(*frame.columns, "estimate", *pricing.errors())
@@ -51,11 +51,11 @@ def train_skill_model(
     out_dir: str | None = None,
     settings: Boosting = Boosting(),
 ) -> DataFrame:
-    """Fit and save the wider ``skill_model``, which also has a flag per skill, and score the ads."""
+    """Fit and save the wider ``skill_model``, with a flag per skill, and score the ads."""
     folder = outputs.output_dir(spark, out_dir)
     words = read_words(spark, data_dir)
     ads = cleaning.with_hits(inputs.model_ads(spark, data_dir), words)
-    flags = cleaning.flag_names("sk_", words.skill)
+    flags = cleaning.skill_flags(words)
     frame = materialize(ads.select(*cleaning.FRAME_COLUMNS, "skill_hits"))
     frame = cleaning.with_flags(frame, "skill_hits", flags)
     features = replace(AD_FEATURES, flags=tuple(flags.values()))

@@ -13,12 +13,12 @@ from saleyard.models.forest import Forest
 from saleyard.models.quoting import with_estimates
 from saleyard.models.tree_model import AD_FEATURES, Learner, fit_model, load_model
 from saleyard.models.validation import out_of_fold
-from saleyard.operators import cleaning, evaluation, extraction
+from saleyard.operators import cleaning, evaluation, extraction, splits
 from saleyard.operators.ordering import rank_few
 from saleyard.operators.splits import TEST, TRAIN, held_out_rows, training_rows
 from saleyard.plans import inputs
 from saleyard.plans.training import saved_price_model
-from saleyard.session import run_concurrently
+from saleyard.session import materialize, run_concurrently
 from saleyard.sources import outputs
 from saleyard.sources.tables import local_table
 from saleyard.sources.term_lists import read_breeds
@@ -39,7 +39,7 @@ def validate_holdout(
 ) -> DataFrame:
     """Fit on the training ads, predict the test ads, and report R2 against their own prices."""
     folder = inputs.workspace(spark, data_dir, out_dir)
-    frame = inputs.split_frame(spark, data_dir)
+    frame = inputs.split_frame(spark, data_dir, out_dir)
     model = fit_model(training_rows(frame), AD_FEATURES, settings)
     model.save(f"{folder}/holdout_model")
     scored = with_estimates(model, held_out_rows(frame)).dropna(subset="prediction")
@@ -72,7 +72,8 @@ def validate_saved_model(
             statistics.rmse(F.col("estimate"), price).alias("rmse"),
         )
 
-    return figures("stored", inputs.model_ads(spark, data_dir)).union(figures("pages", new_ads))
+    stored_ads = inputs.frame(spark, data_dir, out_dir)
+    return figures("stored", stored_ads).union(figures("pages", new_ads))
 
 
 def out_of_fold_prices(
@@ -85,8 +86,10 @@ def out_of_fold_prices(
 ) -> DataFrame:
     """Estimate every ad's price by a model that never saw it, next to its readable features."""
     path = f"{inputs.workspace(spark, data_dir, out_dir)}/out_of_fold_estimates"
-    stored = outputs.store(_estimate_by_fold(spark, data_dir, settings, n_folds), path)
-    return stored.select("id", "fold", "age", "gender", "inches", "color", "breed", "price", "estimate")
+    frame = inputs.split_frame(spark, data_dir, out_dir, n_folds)
+    stored = outputs.store(_estimate_by_fold(frame, settings, n_folds), path)
+    features = ("age", "gender", "inches", "color", "breed")
+    return stored.select("id", "fold", *features, "price", "estimate")
 
 
 def cross_validate_boosting(
@@ -108,10 +111,33 @@ def cross_validate_forest(
 ) -> DataFrame:
     """Report a random forest's errors over the same folds, as the alternative to boosting."""
     path = f"{outputs.output_dir(spark, out_dir)}/forest_estimates"
-    estimates = outputs.store(_estimate_by_fold(spark, data_dir, settings, n_folds), path)
+    frame = inputs.split_frame(spark, data_dir, out_dir, n_folds)
+    estimates = outputs.store(_estimate_by_fold(frame, settings, n_folds), path)
     return evaluation.fold_metrics(estimates).drop(*evaluation.LINE_FIGURES)
 
 
+def cross_validate_shuffled(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    n_folds: int = 3,
+    test_share: float = 0.1,
+    seed: int = 1,
+    settings: Boosting = Boosting(),
+) -> DataFrame:
+    """Cross-validate on equal folds of shuffled ads, keeping a test set out of it altogether.
+
+    This is the form to tune settings with: the test ads of ``shuffle_split`` stay untouched for the
+    final check, and another ``seed`` shows how much the figures owe to the luck of the folds.
+    """
+    shuffled = splits.shuffle_split(inputs.frame(spark, data_dir, out_dir), "id", test_share, seed)
+    training = training_rows(shuffled).withColumnRenamed("pos", "shuffled_pos")
+    frame = materialize(splits.contiguous_folds(training, "shuffled_pos", n_folds))
+    path = f"{outputs.output_dir(spark, out_dir)}/shuffled_fold_estimates"
+    return evaluation.fold_metrics(outputs.store(_estimate_by_fold(frame, settings, n_folds), path))
+
+
 def compare_model_settings(
     spark: SparkSession,
     data_dir: str,
@@ -125,7 +151,7 @@ def compare_model_settings(
     restart fits only those that have not.
     """
     folder = f"{outputs.output_dir(spark, out_dir)}/settings"
-    frame = inputs.split_frame(spark, data_dir)
+    frame = inputs.split_frame(spark, data_dir, out_dir)
 
     def errors_of(name: str) -> DataFrame:
         published = outputs.publish(
@@ -143,7 +169,7 @@ def boosting_error_curve(
     """Trace the holdout model's training and test error tree by tree, to see how many it needs."""
     folder = inputs.workspace(spark, data_dir, out_dir)
     path = inputs.product_of(validate_holdout, spark, data_dir, folder, "holdout_model")
-    model, frame = load_model(spark, path), inputs.split_frame(spark, data_dir)
+    model, frame = load_model(spark, path), inputs.split_frame(spark, data_dir, out_dir)
     train = explain.staged_rmse(model, training_rows(frame))
     test = explain.staged_rmse(model, held_out_rows(frame))
     best = test.index(min(test)) + 1 if test else None
@@ -166,10 +192,7 @@ def holdout_estimates(spark: SparkSession, data_dir: str, folder: str) -> DataFr
     return outputs.load(spark, path)
 
 
-def _estimate_by_fold(
-    spark: SparkSession, data_dir: str, learner: Learner, n_folds: int
-) -> DataFrame:
-    frame = inputs.split_frame(spark, data_dir, n_folds)
+def _estimate_by_fold(frame: DataFrame, learner: Learner, n_folds: int) -> DataFrame:
     scored = out_of_fold(frame, AD_FEATURES, learner, n_folds)
     return scored.select(*frame.columns, pricing.to_dollars("prediction").alias("estimate"))
 
@@ -179,7 +202,8 @@ def _try_settings(frame: DataFrame, settings: Boosting, folder: str) -> None:
     predictions = held_out_rows(scored).select("id", "price", "logprice", "prediction", "estimate")
     predictions.write.parquet(f"{folder}/test_predictions")
     actual = {name: F.when(F.col("subset") == name, F.col("logprice")) for name in (TRAIN, TEST)}
+    predicted = F.col("prediction")
     scored.agg(
         *(F.count(actual[name]).alias(f"n_{name}") for name in actual),
-        *(statistics.rmse(F.col("prediction"), actual[name]).alias(f"{name}_rmse") for name in actual),
+        *(statistics.rmse(predicted, actual[name]).alias(f"{name}_rmse") for name in actual),
     ).write.parquet(f"{folder}/errors")

@@ -1,19 +1,27 @@
 """The Spark session, its shared folder, and helpers that shape how a job is executed."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 4
 
+DEFAULT_CONF = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    builder = SparkSession.builder.appName("saleyard").config(map=defaults | (conf or {}))
+    builder = SparkSession.builder.appName("saleyard").config(map=DEFAULT_CONF | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -37,6 +45,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors within the block. Its lineage stays, to rebuild lost parts."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan ahead of costly per-row work.
 
@@ -46,6 +63,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def spread_by(df: DataFrame, key: str) -> DataFrame:
+    """Partition by a unique key ahead of a step that multiplies the rows.
+
+    The number of partitions is spelled out, as Spark would size them by the rows that go in.
+    """
+    spark = df.sparkSession
+    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def run_concurrently(spark: SparkSession, job: Callable, arguments: Iterable) -> list:
     """Submit ``job(argument)`` for each argument side by side; results keep their order."""
     shared_dir(spark)

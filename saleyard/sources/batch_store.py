@@ -26,18 +26,19 @@ def add_batches(rows: DataFrame, path: str) -> None:
     spark, folders = rows.sparkSession, ["search", "batch"]
     placed = rows.withColumns({"search": search_folder(), "batch": F.col("batch_start")})
     batches = placed.repartition(*folders).sortWithinPartitions(*folders, "src_id")
-    bad_ids = batches.where(F.col("reason").isNotNull()).withColumnRenamed("src_id", "ad_id")
+    bad = batches.where(F.col("reason").isNotNull()).withColumnRenamed("src_id", "ad_id")
     as_csv = as_batch_file(batches, *folders).write.format("csv")
     writers = {
         "ads": batches.select(*BATCH_ROWS, *folders).write.format("parquet"),
         "csv": as_csv.options(header=True, **outputs.CSV_DIALECT),
-        "bad_ids": bad_ids.select("search_key", "ad_id", "reason", *folders).write.format("parquet"),
+        "bad_ids": bad.select("search_key", "ad_id", "reason", *folders).write.format("parquet"),
     }
 
     def write(part: str) -> None:
-        run_concurrently(
-            spark, lambda kind: writers[kind].save(f"{part}/kind={kind}", partitionBy=folders), writers
-        )
+        def write_kind(kind: str) -> None:
+            writers[kind].save(f"{part}/kind={kind}", partitionBy=folders)
+
+        run_concurrently(spark, write_kind, writers)
 
     outputs.publish(spark, f"{path}/part={outputs.next_part(spark, path)}", write)
 

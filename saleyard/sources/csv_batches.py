@@ -31,37 +31,30 @@ _ITEM = r"""(?:'[^']*+'|"[^"]*+")"""
 _LIST = rf"\A\[ *+(?:{_ITEM}(?: *+, *+{_ITEM})*+)?+ *+\]\z"
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per record of ``(file_name, body)`` rows, numbered from 1 after the header."""
-    lines = files.select("file_name", F.regexp_extract_all("body", F.lit(_RECORD), 0).alias("lines"))
-    header = F.transform(_fields(F.get("lines", 0)), _unquote)
-    places = (
-        F.array_position("header", CSV_HEADERS.get(name, name)).cast("int").alias(name)
-        for name in CSV_FIELDS
-    )
-    return (
-        lines.withColumn("header", header)
-        .select("file_name", "lines", F.size("header").alias("width"), F.struct(*places).alias("places"))
-        .select("file_name", "width", "places", F.posexplode_outer("lines").alias("record_no", "raw"))
-        .where(F.col("record_no") > 0)
-        .withColumns({"record_no": F.col("record_no").cast("bigint"), "fields": _fields(F.col("raw"))})
-    )
-
-
 def parse_batches(files: DataFrame) -> DataFrame:
-    """Every record with its typed columns, or as ``malformed`` text if its field count is off."""
+    """The records of ``(file_name, body)`` rows, typed, and numbered from 1 in ``record_no``.
+
+    A record with a wrong field count has its text in ``malformed``. Each file also gives a row
+    numbered 0, so that one without records still shows. Needs no shuffle, so it suits a stream.
+    """
 
     def text(name: str) -> Column:
         return _unquote(F.get("fields", F.col("places")[name] - 1)).alias(name)
 
     malformed = F.when(F.size("fields") != F.col("width"), F.col("raw")).alias("malformed")
-    texts = split_records(files).select("file_name", "record_no", malformed, *map(text, CSV_FIELDS))
+    records = _split_records(files)
+    texts = records.select("file_name", "record_no", malformed, *map(text, CSV_FIELDS))
     return texts.withColumns({name: _typed(F.col(name), kind) for name, kind in CSV_FIELDS.items()})
 
 
+def is_loaded() -> Column:
+    """Whether a row of :func:`parse_batches` is a well-formed record."""
+    return (F.col("record_no") > 0) & F.col("malformed").isNull()
+
+
 def loaded_records(parsed: DataFrame) -> DataFrame:
     """The well-formed records of :func:`parse_batches`."""
-    return parsed.where(F.col("malformed").isNull()).drop("malformed")
+    return parsed.where(is_loaded()).drop("malformed")
 
 
 def malformed_records(parsed: DataFrame) -> DataFrame:
@@ -92,6 +85,22 @@ def as_csv_columns(df: DataFrame) -> DataFrame:
     return df.withColumns({name: as_text(F.col(name), kind) for name, kind in special})
 
 
+def _split_records(files: DataFrame) -> DataFrame:
+    """Each record's ``fields``, with the header's ``width`` and the ``places`` of the columns."""
+    places = (
+        F.array_position("header", CSV_HEADERS.get(name, name)).cast("int").alias(name)
+        for name in CSV_FIELDS
+    )
+    return (
+        files.withColumn("records", F.regexp_extract_all("body", F.lit(_RECORD), 0))
+        .withColumn("header", F.transform(_fields(F.get("records", 0)), _unquote))
+        .withColumns({"width": F.size("header"), "places": F.struct(*places)})
+        .select("file_name", "width", "places", F.posexplode_outer("records").alias("no", "raw"))
+        .withColumn("record_no", F.coalesce("no", F.lit(0)).cast("bigint"))
+        .withColumn("fields", _fields(F.col("raw")))
+    )
+
+
 def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 

@@ -10,6 +10,7 @@ import json
 import logging
 import posixpath
 import re
+import threading
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
@@ -26,10 +27,18 @@ Writer = Callable[[str], None]
 # Standard CSV: quotes are doubled and white space is data.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Jobs that run side by side in one application take turns in claiming a version number.
+_NUMBERING = threading.Lock()
+
+
+def scratch_dir(spark: SparkSession) -> str:
+    """A new folder in the application's shared folder."""
+    return f"{shared_dir(spark)}/run-{uuid4().hex}"
+
 
 def output_dir(spark: SparkSession, out_dir: str | None) -> str:
-    """``out_dir`` if given, else a new folder in the application's shared folder."""
-    return out_dir or f"{shared_dir(spark)}/run-{uuid4().hex}"
+    """``out_dir`` if given, else a :func:`scratch_dir`."""
+    return out_dir or scratch_dir(spark)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -51,29 +60,16 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return absolute_uri(spark, path)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return sorted(match.getPath().toString() for match in file_system.globStatus(location) or ())
-
-
 def publish(spark: SparkSession, path: str, write: Writer) -> str:
     """Make the folder ``path`` with ``write`` unless it is there already, and return it."""
-    if exists(spark, path):
-        return path
-    hidden = f"_staging-{uuid4().hex}"
-    staging = posixpath.join(posixpath.dirname(path), hidden)
-    file_system, source = _locate(spark, staging)
-    write(staging)
-    # A rename onto a folder that has appeared meanwhile moves the source inside it.
-    if not file_system.rename(source, _locate(spark, path)[1]) or exists(spark, f"{path}/{hidden}"):
-        raise OSError(f"could not publish {path}; is another run writing to it?")
+    if not exists(spark, path):
+        _move_into_place(spark, _stage(posixpath.dirname(path), write), path)
     return path
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The folder with the current content of a replaceable output, if it was ever written."""
-    return max(glob(spark, f"{path}/v[0-9]*"), key=folder_number, default=None)
+    return max(_glob(spark, f"{path}/v[0-9]*[0-9]"), key=_folder_number, default=None)
 
 
 def current(spark: SparkSession, path: str) -> str:
@@ -86,9 +82,12 @@ def current(spark: SparkSession, path: str) -> str:
 
 def replace(spark: SparkSession, path: str, write: Writer) -> str:
     """Publish the next version of an output; until that succeeds the last one stays current."""
-    latest = latest_version(spark, path)
-    number = folder_number(latest) + 1 if latest else 1
-    return publish(spark, f"{path}/v{number:06d}", write)
+    staging = _stage(path, write)
+    with _NUMBERING:
+        latest = latest_version(spark, path)
+        version = f"{path}/v{_folder_number(latest) + 1 if latest else 1:06d}"
+        _move_into_place(spark, staging, version)
+    return version
 
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -99,8 +98,8 @@ def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFra
 
 
 def load(spark: SparkSession, path: str) -> DataFrame:
-    """Read the current version of a table written by :func:`store`."""
-    return spark.read.parquet(current(spark, path))
+    """Read the current version of a table written by :func:`store`, or any other Parquet table."""
+    return spark.read.parquet(latest_version(spark, path) or path)
 
 
 def store_ranking(ranked: DataFrame, path: str) -> str:
@@ -111,7 +110,7 @@ def store_ranking(ranked: DataFrame, path: str) -> str:
 
 def next_part(spark: SparkSession, path: str) -> int:
     """The number after the last part of an appended table; 0 for a new table."""
-    return max(map(folder_number, glob(spark, f"{path}/part=*")), default=-1) + 1
+    return max(map(_folder_number, _glob(spark, f"{path}/part=*")), default=-1) + 1
 
 
 def append_once(df: DataFrame, path: str, part: int, partition_by: Sequence[str] = ()) -> str:
@@ -153,8 +152,27 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-def folder_number(path: str) -> int:
-    """The number that the name of a version or part folder ends in."""
+def _stage(parent: str, write: Writer) -> str:
+    staging = posixpath.join(parent, f"_staging-{uuid4().hex}")
+    write(staging)
+    return staging
+
+
+def _move_into_place(spark: SparkSession, staging: str, path: str) -> None:
+    file_system, source = _locate(spark, staging)
+    renamed = file_system.rename(source, _locate(spark, path)[1])
+    # A rename onto a folder that has appeared meanwhile moves the source inside it.
+    if not renamed or exists(spark, f"{path}/{posixpath.basename(staging)}"):
+        raise OSError(f"could not publish {path}; is another run writing to it?")
+    logger.info("published %s", path)
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, location = _locate(spark, pattern)
+    return [match.getPath().toString() for match in file_system.globStatus(location) or ()]
+
+
+def _folder_number(path: str) -> int:
     return int(re.search(r"\d+$", path).group())
 
 

@@ -28,7 +28,8 @@ def read_ad_batches(spark: SparkSession, path: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> int:
     """A number that changes when a file of the named tables does. No file content is read."""
-    files = spark.read.load([table_path(data_dir, name) for name in names], "binaryFile", recursiveFileLookup=True)
+    paths = [table_path(data_dir, name) for name in names]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 

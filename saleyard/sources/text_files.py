@@ -15,6 +15,9 @@ from saleyard.sources import outputs
 # By default a file stream skips files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+# Stands before an extension that was added to a name. No escaped name contains it.
+_ADDED = "~"
+
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The files anywhere under a folder whose names match a glob, named by their relative path."""
@@ -27,14 +30,20 @@ def watch_files(spark: SparkSession, folder: str, pattern: str, max_files: int)
     return _whole_files(spark, reader.option("maxFileAge", ANY_FILE_AGE), folder, pattern)
 
 
-def unpack(archive: DataFrame, folder: str) -> str:
+def unpack(archive: DataFrame, folder: str, extension: str) -> str:
     """Lay out ``(file_name, body)`` rows as files in a new folder; the executors write them.
 
     Names come from the data, so they are escaped: none can leave the folder, hide its file from
-    Spark or be mistaken for a pattern. :func:`original_names` undoes that after reading.
+    Spark or be mistaken for a pattern, and all end in ``extension``. :func:`original_names` undoes
+    that after reading.
     """
-    spark = archive.sparkSession
-    files = archive.select(_escape(F.col("file_name")).alias("name"), F.col("body").cast("binary"))
+    spark, escaped = archive.sparkSession, _escape(F.col("file_name"))
+    marked = F.concat(escaped, F.lit(_ADDED + extension))
+    files = archive.select(
+        F.when(escaped.endswith(extension), escaped).otherwise(marked).alias("name"),
+        # Spark overlooks a file of no bytes, so an empty one gets an empty line.
+        F.when(F.col("body") != "", F.col("body")).otherwise("\n").cast("binary").alias("body"),
+    )
 
     def write(staging: str) -> None:
         # Hadoop's s3a scheme is plain s3 to Arrow.
@@ -57,7 +66,7 @@ def unpack(archive: DataFrame, folder: str) -> str:
 
 def original_names(files: DataFrame) -> DataFrame:
     """Restore the ``file_name`` of files read from a folder that :func:`unpack` made."""
-    return files.withColumn("file_name", F.url_decode("file_name"))
+    return files.withColumn("file_name", F.url_decode(F.substring_index("file_name", _ADDED, 1)))
 
 
 def _escape(name: Column) -> Column:

@@ -13,7 +13,10 @@ from saleyard.sources.tables import read_table, table_path
 from saleyard.sources.text_files import ANY_FILE_AGE
 
 FILES_PER_PORTION = 1000
-REPLAY_PORTIONS = 3
+
+# Every portion has a fixed cost, so a backfill of any size is done in a limited number of them.
+MIN_REPLAY_PORTIONS = 3
+MAX_REPLAY_PORTIONS = 50
 
 
 def watch_table(
@@ -30,17 +33,18 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, spare_folder: s
     A table of many files is streamed where it lies. One of too few is first split up into
     ``spare_folder``.
     """
-    stored = read_table(spark, data_dir, table)
+    stored, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     n_files = len(stored.inputFiles())
-    if n_files >= REPLAY_PORTIONS:
-        return watch_table(spark, table_path(data_dir, table), table, files_per_portion(n_files))
-    folder = outputs.publish(spark, spare_folder, stored.repartition(REPLAY_PORTIONS).write.parquet)
-    return watch_table(spark, folder, table, max_files=1)
+    if n_files < MIN_REPLAY_PORTIONS:
+        n_files = MIN_REPLAY_PORTIONS * max(stored.rdd.getNumPartitions(), 1)
+        folder = outputs.publish(spark, spare_folder, stored.repartition(n_files).write.parquet)
+    return watch_table(spark, folder, table, files_per_portion(n_files))
 
 
 def files_per_portion(n_files: int) -> int:
     """How many files to take at a time when playing back so many."""
-    return min(max(math.ceil(n_files / REPLAY_PORTIONS), 1), FILES_PER_PORTION)
+    n_portions = min(max(n_files // FILES_PER_PORTION, MIN_REPLAY_PORTIONS), MAX_REPLAY_PORTIONS)
+    return max(math.ceil(n_files / n_portions), 1)
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:

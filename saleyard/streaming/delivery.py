@@ -4,14 +4,23 @@ Spark hands a portion over again, under the same number, if a run stopped before
 Each table takes a portion as the part of that number, and ignores a part that it already has.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from saleyard.session import run_concurrently
+from saleyard.session import cached, run_concurrently
 from saleyard.sources import outputs
 
+# The streams remember every key they have met, which outgrows the executors' memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -34,21 +43,35 @@ class Delivery:
         """Pass each portion, cached, to ``handle``; resume after the last finished one."""
 
         def deliver(portion: DataFrame, number: int) -> None:
-            try:
+            with cached(portion):
                 # The stream's state moves on only if the portion is computed in full, which
                 # ``handle`` would skip for a portion that all tables have.
-                portion.persist().count()
+                portion.count()
                 handle(portion, number)
-            finally:
-                portion.unpersist()
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(deliver)
-        writer.start(checkpointLocation=self.table("progress")).awaitTermination()
+        with _defaults(stream.sparkSession, STATE_ON_DISK):
+            query = writer.start(checkpointLocation=self.table("progress"))
+        query.awaitTermination()
 
     def append(self, tables: Mapping[str, DataFrame], number: int) -> None:
         """Add a portion's rows to the named tables."""
-        spark = next(iter(tables.values())).sparkSession
-        run_concurrently(
-            spark, lambda name: outputs.append_once(tables[name], self.table(name), number), tables
-        )
+
+        def append_to(name: str) -> None:
+            outputs.append_once(tables[name], self.table(name), number)
+
+        run_concurrently(next(iter(tables.values())).sparkSession, append_to, tables)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open. A stream keeps those that it started with."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -12,11 +12,6 @@ from saleyard.sources.outputs import read_parts
 from saleyard.streaming.arrivals import first_arrivals
 from saleyard.streaming.delivery import Delivery
 
-LOAD_LOG = (
-    "file_name string, n_loaded bigint, n_malformed bigint, n_shell bigint, n_usable bigint, "
-    "max_price bigint"
-)
-
 
 def emit_new_ids(pages: DataFrame, seen: DataFrame, delivery: Delivery) -> DataFrame:
     """Append each listed id that is not in ``seen`` to table ``new_ids``, once across restarts."""
@@ -52,29 +47,24 @@ def extract_pages(pages: DataFrame, delivery: Delivery) -> tuple[DataFrame, Data
 
 def load_csv_files(files: DataFrame, delivery: Delivery) -> DataFrame:
     """Append records to ``ads`` or ``quarantine``, and a line per file to ``load_log``."""
+    parsed = csv_batches.parse_batches(files)
 
     def handle(portion: DataFrame, number: int) -> None:
-        parsed = csv_batches.parse_batches(portion).persist()
-        tables = {
-            "ads": csv_batches.loaded_records(parsed),
-            "quarantine": csv_batches.malformed_records(parsed),
+        records = {
+            "ads": csv_batches.loaded_records(portion),
+            "quarantine": csv_batches.malformed_records(portion),
         }
-        try:
-            delivery.append(tables, number)
-            delivery.append({"load_log": _load_log(portion, parsed)}, number)
-        finally:
-            parsed.unpersist()
+        delivery.append(records, number)
+        delivery.append({"load_log": _load_log(portion)}, number)
 
-    delivery.run(files, handle)
-    return read_parts(files.sparkSession, delivery.table("load_log"), LOAD_LOG)
+    delivery.run(parsed, handle)
+    return read_parts(files.sparkSession, delivery.table("load_log"), _load_log(parsed).schema)
 
 
-def _load_log(files: DataFrame, parsed: DataFrame) -> DataFrame:
-    loaded = F.col("record_no").isNotNull() & F.col("malformed").isNull()
+def _load_log(parsed: DataFrame) -> DataFrame:
+    loaded = csv_batches.is_loaded()
     usable = loaded & cleaning.is_usable()
-    # A blank row per file keeps the files without records in the log.
-    rows = parsed.unionByName(files.select("file_name"), allowMissingColumns=True)
-    return rows.groupBy("file_name").agg(
+    return parsed.groupBy("file_name").agg(
         F.count_if(loaded).alias("n_loaded"),
         F.count("malformed").alias("n_malformed"),
         F.count_if(loaded & F.col("id").isNull()).alias("n_shell"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from saleyard.models import quoting
 from saleyard.models.tree_model import TreeModel
+from saleyard.session import cached
 from saleyard.sources.outputs import read_parts
 from saleyard.sources.term_lists import Breeds
 from saleyard.streaming.arrivals import first_arrivals
@@ -20,9 +21,10 @@ def score_ads(ads: DataFrame, breeds: Breeds, model: TreeModel, delivery: Delive
     """Append each ``row_no`` once, to table ``scored`` or ``set_aside``; return both together."""
 
     def handle(portion: DataFrame, number: int) -> None:
-        appraised, scored = quoting.appraise_ads(model, portion), F.col("status") == quoting.SCORED
-        set_aside = appraised.where(~scored).drop("estimate", "verdict")
-        delivery.append({"scored": appraised.where(scored), "set_aside": set_aside}, number)
+        scored = F.col("status") == quoting.SCORED
+        with cached(quoting.appraise_ads(model, portion)) as appraised:
+            set_aside = appraised.where(~scored).drop("estimate", "verdict")
+            delivery.append({"scored": appraised.where(scored), "set_aside": set_aside}, number)
 
     delivery.run(first_arrivals(quoting.screen_ads(ads, breeds), "row_no"), handle)
     scored, set_aside = (
@@ -36,9 +38,9 @@ def answer_requests(validated: DataFrame, model: TreeModel, delivery: Delivery)
     """Append each request once, to table ``quotes`` or ``rejects``; return both together."""
 
     def handle(portion: DataFrame, number: int) -> None:
-        answers = quoting.answer_requests(model, portion)
-        tables = {"quotes": quoting.quotes_of(answers), "rejects": quoting.rejects_of(answers)}
-        delivery.append(tables, number)
+        with cached(quoting.answer_requests(model, portion)) as answers:
+            tables = {"quotes": quoting.quotes_of(answers), "rejects": quoting.rejects_of(answers)}
+            delivery.append(tables, number)
 
     delivery.run(first_arrivals(validated, "request_id"), handle)
     quotes, rejects = (

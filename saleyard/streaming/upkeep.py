@@ -1,51 +1,34 @@
 """Keeping derived tables current as ad rows arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from saleyard.operators import cleaning
 from saleyard.sources import outputs
+from saleyard.sources.keyed_table import KeyedTable
 from saleyard.sources.tables import local_table
 from saleyard.sources.term_lists import Breeds
 from saleyard.streaming.arrivals import first_arrivals
 from saleyard.streaming.delivery import Delivery
 
-# Ids are dealt to buckets in long runs, so the new ads of a portion touch few of them.
-N_BUCKETS = 1024
-IDS_PER_RUN = 2**20
-
 
 def maintain_model_frame(ads: DataFrame, breeds: Breeds, delivery: Delivery) -> DataFrame:
-    """Merge each portion into table ``first_versions``, and return the model frame that it holds.
+    """Merge each portion into table ``model_frame``, and return the ads that it holds.
 
-    The table keeps every ad's first cleaned row, plausible or not: an implausible one takes the
-    ad out of the frame and keeps its later versions out. A portion rewrites only the buckets that
-    it touches, and publishes them together with an index of where each bucket now lies. Rows that
+    The cleaned row with the least ``row_no`` decides. If it is plausible, it is upserted. If not,
+    the ad is deleted, and leaves a marker whose ``row_no`` keeps its later versions out. Rows that
     fail cleaning go to table ``set_aside``.
     """
-    spark, path = ads.sparkSession, delivery.table("first_versions")
-    bucket = F.pmod(F.floor(F.col("id") / IDS_PER_RUN), N_BUCKETS).alias("bucket")
-
-    def versions(rows: DataFrame) -> DataFrame:
-        return cleaning.clean(rows, breeds).select(*cleaning.FRAME_COLUMNS)
+    path = delivery.table("model_frame")
+    frame = KeyedTable(ads.sparkSession, path, "id", _frame_changes(ads, breeds).schema)
 
     def handle(portion: DataFrame, number: int) -> None:
-        def write(folder: str) -> None:
-            arrived, index = versions(portion), _read_index(spark, path)
-            touched = [f"bucket={row.bucket}" for row in arrived.select(bucket).distinct().collect()]
-            affected = {name: index[name] for name in touched if name in index}
-            both = _read_buckets(spark, path, affected, arrived.schema).union(arrived)
-            merged = cleaning.first_versions(both).select("*", bucket).hint("rebalance", "bucket")
-            merged.write.partitionBy("bucket").parquet(folder)
-            outputs.write_json(spark, f"{folder}/_index.json", index | dict.fromkeys(touched, number))
-
-        delivery.append({"set_aside": portion.where(~cleaning.is_usable().eqNullSafe(True))}, number)
-        outputs.publish(spark, f"{path}/part={number}", write)
+        unclean = portion.where(~cleaning.is_usable().eqNullSafe(True))
+        delivery.append({"set_aside": unclean}, number)
+        frame.merge(_frame_changes(portion, breeds), cleaning.first_versions, number)
 
     delivery.run(ads, handle)
-    stored = _read_buckets(spark, path, _read_index(spark, path), versions(ads).schema)
-    return cleaning.plausible_ads(stored)
+    return frame.read().where(~F.col("deleted")).select(*cleaning.FRAME_COLUMNS)
 
 
 def maintain_breed_summary(ads: DataFrame, breeds: Breeds, delivery: Delivery) -> DataFrame:
@@ -70,14 +53,12 @@ def maintain_breed_summary(ads: DataFrame, breeds: Breeds, delivery: Delivery) -
     return spark.read.parquet(written) if written else local_table(spark, [], summary.schema)
 
 
-def _read_index(spark: SparkSession, path: str) -> dict[str, int]:
-    """Per bucket, the part that holds its current rows."""
-    last = outputs.next_part(spark, path) - 1
-    return outputs.read_json(spark, f"{path}/part={last}/_index.json") if last >= 0 else {}
-
-
-def _read_buckets(
-    spark: SparkSession, path: str, index: dict[str, int], schema: StructType
-) -> DataFrame:
-    folders = [f"{path}/part={part}/{bucket}" for bucket, part in index.items()]
-    return spark.read.schema(schema).parquet(*folders) if folders else local_table(spark, [], schema)
+def _frame_changes(ads: DataFrame, breeds: Breeds) -> DataFrame:
+    """Per usable row, its frame columns, or just its keys and ``deleted`` if it is implausible."""
+    keys, deleted = ("id", "row_no"), F.col("deleted")
+    values = (name for name in cleaning.FRAME_COLUMNS if name not in keys)
+    return (
+        cleaning.fill_color(cleaning.clean(ads, breeds))
+        .withColumn("deleted", ~cleaning.is_plausible().eqNullSafe(True))
+        .select(*keys, *(F.when(~deleted, F.col(name)).alias(name) for name in values), deleted)
+    )

@@ -53,7 +53,8 @@ def _sorted_rows(table: pa.Table) -> list[dict]:
 def _differ(got: dict, wanted: dict, name: str) -> bool:
     left, right = _plain(got[name]), _plain(wanted[name])
     if isinstance(left, float) and isinstance(right, float):
-        return not math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return not (both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11))
     return left != right or type(left) is not type(right)
 
 
