@@ -53,13 +53,15 @@ JOB_MODULES = (
 
 def jobs() -> dict[str, Callable]:
     """All jobs by name: the public functions that need only a session and a data folder."""
-
-    def is_job(function: Callable) -> bool:
-        public = inspect.isfunction(function) and not function.__name__.startswith("_")
-        return public and inspect.getfullargspec(function).args == ["spark", "data_dir"]
-
-    members = (member for module in JOB_MODULES for member in vars(module).values())
-    return {job.__name__: job for job in filter(is_job, members)}
+    return {
+        name: function
+        for module in JOB_MODULES
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.getfullargspec(function).args == ["spark", "data_dir"]
+    }
 
 
 def build_parser() -> argparse.ArgumentParser:

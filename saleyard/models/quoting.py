@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from saleyard.functions import pricing
 from saleyard.models.tree_model import AD_FEATURES, TreeModel
 from saleyard.operators import cleaning
-from saleyard.operators.requests import OK, with_scenarios
+from saleyard.operators.requests import OK, scenario_changes, scenarios
 from saleyard.session import spread_by
 from saleyard.sources.term_lists import Breeds
 
@@ -37,14 +37,14 @@ def rejects_of(answers: DataFrame) -> DataFrame:
 
 def price_scenarios(model: TreeModel, requests: DataFrame) -> DataFrame:
     """Per request that the model can quote, the ordered list of its priced ``scenarios``."""
-    # Shuffled before they multiply, so that their scenarios need no shuffle to meet again.
-    by_request = spread_by(model.known_rows(requests), "request_id")
-    estimate = F.when(~F.col("unseen"), F.col("estimate")).alias("estimate")
-    scenario = F.struct("scenario_no", "kind", "age", "gender", "inches", estimate)
-    return (
-        with_estimates(model, with_scenarios(by_request))
-        .groupBy("request_id", "price")
-        .agg(F.sort_array(F.collect_list(scenario)).alias("scenarios"))
+
+    def priced(scenario: Column, prediction: Column) -> Column:
+        return scenario.withField("estimate", pricing.to_dollars(prediction))
+
+    variants = [changes for _, changes in scenario_changes()]
+    scored = model.score_variants(spread_by(requests, "request_id"), variants)
+    return scored.where(~F.col("unseen")).select(
+        "request_id", "price", F.zip_with(scenarios(), "predictions", priced).alias("scenarios")
     )
 
 

@@ -1,6 +1,7 @@
 """A fitted tree model: its features, category vocabulary and trees."""
 
 import operator
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, reduce
 
@@ -26,6 +27,9 @@ from saleyard.sources import outputs
 
 Learner = Boosting | Forest
 
+# Features to replace: a number by a constant or an expression, a category by a constant.
+Variant = Mapping[str, Column | float | str]
+
 AD_FEATURES = FeatureSet("id", "logprice", ("age", "inches"), ("gender", "color", "breed"))
 
 
@@ -70,17 +74,35 @@ class TreeModel:
         fitted = self.vocabulary.where(F.col("n_rows") > 0)
         return encode(df, fitted, self.features.categories, "level", self.small_vocabulary)
 
-    def known_rows(self, df: DataFrame) -> DataFrame:
-        """The rows whose categories the model has all been fitted on."""
-        return self.look_up(df).where(~self._is_unseen()).select(*df.columns)
-
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``prediction``, and ``unseen`` for rows with a category that no training row had."""
         predicted = trees.prediction(self.ensemble, self.inputs) if self.n_rows else F.lit(None)
-        scored = self.look_up(df).withColumns(
-            {"unseen": self._is_unseen(), "prediction": predicted.cast("double")}
-        )
-        return scored.drop(*(f"{name}_level" for name in self.features.categories))
+        return self._with_result(df, "prediction", predicted.cast("double"))
+
+    def score_variants(self, df: DataFrame, variants: Sequence[Variant]) -> DataFrame:
+        """Like :meth:`score`, with a list of ``predictions``: one for each variant of the row.
+
+        The rows do not multiply. A variant with an unseen category is predicted as null.
+        """
+        categories = self.features.categories
+        named = [value for each in variants for name, value in each.items() if name in categories]
+        fitted = self.vocabulary.where(F.col("value").isin(named) & (F.col("n_rows") > 0))
+        known = {(row.feature, row.value): row.level for row in fitted.collect()}
+
+        inputs, unseen = [], []
+        for number, variant in enumerate(variants):
+            levels = dict(zip(self.features.binned, self.levels))
+            for name, value in variant.items():
+                if name not in categories:
+                    levels[name] = F.lit(value)
+                elif (name, value) in known:
+                    levels[name] = F.lit(known[name, value])
+                else:
+                    unseen.append(number)
+            inputs.append(F.array(*levels.values(), *self.features.flags))
+        predicted = trees.predictions(self.ensemble, F.array(*inputs))
+        blanked = F.transform(predicted, lambda each, number: F.when(~number.isin(unseen), each))
+        return self._with_result(df, "predictions", blanked)
 
     def write(self, folder: str) -> None:
         """Write the vocabulary, with alphabetical codes, and ``model.json`` into a new folder."""
@@ -97,9 +119,10 @@ class TreeModel:
         """Make this the model at ``path``. A stop on the way leaves the earlier one in use."""
         return outputs.replace(self.vocabulary.sparkSession, path, self.write)
 
-    def _is_unseen(self) -> Column:
-        missing = (F.isnull(f"{name}_level") for name in self.features.categories)
-        return reduce(operator.or_, missing)
+    def _with_result(self, df: DataFrame, name: str, result: Column) -> DataFrame:
+        looked_up = [f"{category}_level" for category in self.features.categories]
+        unseen = reduce(operator.or_, map(F.isnull, looked_up))
+        return self.look_up(df).withColumns({"unseen": unseen, name: result}).drop(*looked_up)
 
 
 def read_model(spark: SparkSession, folder: str) -> TreeModel:

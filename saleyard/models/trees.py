@@ -83,15 +83,18 @@ def row_function(compute: Callable[[np.ndarray], np.ndarray], inputs: Column | s
 
 def prediction(ensemble: Ensemble, inputs: Column | str) -> Column:
     """The ensemble's prediction from the array column that holds its features."""
-    base, trees = ensemble.base, merge_equal_shapes(ensemble.trees)
+    return row_function(_predictor(ensemble), inputs)
 
-    def predict(x: np.ndarray) -> np.ndarray:
-        total = np.full(x.shape[1], base)
-        for shape, values in trees:
-            total += values.take(leaf_numbers(shape, x))
-        return total
 
-    return row_function(predict, inputs)
+def predictions(ensemble: Ensemble, variants: Column) -> Column:
+    """An array of predictions from an array of such feature arrays."""
+    predict = _predictor(ensemble)
+
+    @F.arrow_udf("array<double>")
+    def evaluate(batch: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(batch.offsets, predict(_to_numpy(batch.values)))
+
+    return evaluate(variants)
 
 
 def sum_over_rows(df: DataFrame, summarize: Callable[..., np.ndarray], size: int) -> np.ndarray:
@@ -125,6 +128,18 @@ def from_document(document: dict) -> Ensemble:
     return Ensemble(document["base"], trees, document["gains"])
 
 
+def _predictor(ensemble: Ensemble) -> Callable[[np.ndarray], np.ndarray]:
+    base, trees = ensemble.base, merge_equal_shapes(ensemble.trees)
+
+    def predict(x: np.ndarray) -> np.ndarray:
+        total = np.full(x.shape[1], base)
+        for shape, values in trees:
+            total += values.take(leaf_numbers(shape, x))
+        return total
+
+    return predict
+
+
 def _to_numpy(column: pa.Array) -> np.ndarray:
     """Numbers as a vector, and equally long lists as a matrix with one line per list position."""
     if pa.types.is_primitive(column.type):

@@ -3,7 +3,7 @@
 import math
 import operator
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate, count
@@ -164,12 +164,9 @@ def skill_flags(words: Words) -> dict[str, str]:
     return flag_names("sk_", words.skill)
 
 
-def with_flags(df: DataFrame, hits: str, names: dict[str, str]) -> DataFrame:
-    """Add a 0/1 column per term of ``names`` that tells whether it is in the list ``hits``."""
-    found = F.col(hits)
-    return df.withColumns(
-        {name: F.array_contains(found, term).cast("int") for term, name in names.items()}
-    )
+def with_flags(df: DataFrame, has: Callable[[str], Column], names: dict[str, str]) -> DataFrame:
+    """Add a 0/1 column per term of ``names`` that tells whether the row ``has`` the term."""
+    return df.withColumns({name: has(term).cast("int") for term, name in names.items()})
 
 
 def first_versions(cleaned: DataFrame) -> DataFrame:

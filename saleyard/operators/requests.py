@@ -15,7 +15,7 @@ FIELDS = ("breed", "age", "inches", "gender", "color", "price")
 NUMBER_FIELDS = ("age", "inches", "price")
 FORM_NUMBER = r"[0-9]{1,9}(?:\.[0-9]+)?"
 
-SCENARIO_FIELDS = ("age", "inches", "gender")
+SCENARIO_FIELDS = ("age", "gender", "inches")
 SCENARIO_AGES = range(1, 20, 2)
 SCENARIO_HEIGHT_STEPS = range(-8, 9, 2)
 
@@ -73,19 +73,22 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("status") != OK)
 
 
-def with_scenarios(requests: DataFrame) -> DataFrame:
-    """Each request itself and its variants in age, gender and height, by ``scenario_no``."""
+def scenario_changes() -> list[tuple[str, dict[str, Column | float | str]]]:
+    """The kind of each what-if scenario and what it changes in a request, in their order."""
+    whole_inches = F.floor("inches").cast("double")
+    return [
+        ("base", {}),
+        *(("age", {"age": float(age)}) for age in SCENARIO_AGES),
+        *(("gender", {"gender": gender}) for gender in GENDERS),
+        *(("height", {"inches": whole_inches + step}) for step in SCENARIO_HEIGHT_STEPS),
+    ]
 
-    def scenario(kind: str, **changed: Column) -> Column:
-        fields = (changed.get(name, F.col(name)).alias(name) for name in SCENARIO_FIELDS)
-        return F.struct(F.lit(kind).alias("kind"), *fields)
 
-    whole_inches = F.floor("inches").cast("double")
-    scenarios = F.array(
-        scenario("base"),
-        *(scenario("age", age=F.lit(float(age))) for age in SCENARIO_AGES),
-        *(scenario("gender", gender=F.lit(gender)) for gender in GENDERS),
-        *(scenario("height", inches=whole_inches + step) for step in SCENARIO_HEIGHT_STEPS),
-    )
-    expanded = requests.select("*", F.posexplode(scenarios).alias("scenario_no", "scenario"))
-    return expanded.drop(*SCENARIO_FIELDS).select("*", "scenario.*").drop("scenario")
+def scenarios() -> Column:
+    """A request's scenarios as a list of ``(scenario_no, kind, age, gender, inches)``."""
+
+    def scenario(number: int, kind: str, changes: dict) -> Column:
+        fields = (F.lit(changes.get(name, F.col(name))).alias(name) for name in SCENARIO_FIELDS)
+        return F.struct(F.lit(number).alias("scenario_no"), F.lit(kind).alias("kind"), *fields)
+
+    return F.array(*(scenario(number, *each) for number, each in enumerate(scenario_changes())))

@@ -1,5 +1,7 @@
 """Jobs that clean the stored ads and prepare them for modelling."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,8 +106,11 @@ def write_cleaned(
     spark = ads.sparkSession
     cleaned = cleaning.with_hits(cleaning.clean(ads, breeds), words, exact_skills)
     flagged = cleaned.select(*cleaning.CLEAN_COLUMNS)
-    flagged = cleaning.with_flags(flagged, "keyword_hits", cleaning.keyword_flags(words))
-    flagged = cleaning.with_flags(flagged, "skill_hits", cleaning.skill_flags(words))
+    for hits, names in (
+        ("keyword_hits", cleaning.keyword_flags(words)),
+        ("skill_hits", cleaning.skill_flags(words)),
+    ):
+        flagged = cleaning.with_flags(flagged, partial(F.array_contains, hits), names)
     flagged.write.parquet(f"{folder}/table")
     as_text = as_csv_columns(read_cleaned(spark, folder))
     as_text.write.csv(f"{folder}/csv", header=True, **outputs.CSV_DIALECT)

@@ -64,7 +64,9 @@ def refit_and_quote(
 
 def what_if_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each accepted request into its scenarios of other ages, genders and heights."""
-    return requests.with_scenarios(_accepted(spark, data_dir)).select(
+    scenarios = F.inline(requests.scenarios())
+    grid = _accepted(spark, data_dir).select("request_id", "breed", "color", scenarios)
+    return grid.select(
         "request_id", "scenario_no", "kind", "breed", "age", "inches", "gender", "color"
     )
 

@@ -1,5 +1,6 @@
 """Jobs that fit price models on all usable ads and save them."""
 
+import operator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,17 +54,15 @@ def train_skill_model(
 ) -> DataFrame:
     """Fit and save the wider ``skill_model``, with a flag per skill, and score the ads."""
     folder = outputs.output_dir(spark, out_dir)
-    words = read_words(spark, data_dir)
-    ads = cleaning.with_hits(inputs.model_ads(spark, data_dir), words)
-    flags = cleaning.skill_flags(words)
-    frame = materialize(ads.select(*cleaning.FRAME_COLUMNS, "skill_hits"))
-    frame = cleaning.with_flags(frame, "skill_hits", flags)
+    flags = cleaning.skill_flags(read_words(spark, data_dir))
+    ads = cleaning.with_flags(inputs.model_ads(spark, data_dir), F.col("skills").contains, flags)
+    frame = materialize(ads.select(*cleaning.FRAME_COLUMNS, *flags.values()))
     features = replace(AD_FEATURES, flags=tuple(flags.values()))
     model = read_model(spark, fit_model(frame, features, settings).save(f"{folder}/skill_model"))
     outputs.store_ranking(explain.importances(model), f"{folder}/skill_model_importances")
     return with_estimates(model, frame).select(
         "id",
-        F.size("skill_hits").alias("n_skills"),
+        F.aggregate(F.array(*features.flags), F.lit(0), operator.add).alias("n_skills"),
         "price",
         "estimate",
         pricing.rel_error().alias("rel_error"),

@@ -64,12 +64,13 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def spread_by(df: DataFrame, key: str) -> DataFrame:
-    """Partition by a unique key ahead of a step that multiplies the rows.
+    """Partition by a unique key ahead of a step that does much more work than its input suggests.
 
-    The number of partitions is spelled out, as Spark would size them by the rows that go in.
+    The number of partitions is spelled out, as Spark would merge them by the size of that input.
     """
-    spark = df.sparkSession
-    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    conf = df.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return df.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), key)
 
 
 def run_concurrently(spark: SparkSession, job: Callable, arguments: Iterable) -> list:

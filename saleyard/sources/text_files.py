@@ -15,6 +15,8 @@ from saleyard.sources import outputs
 # By default a file stream skips files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 # Stands before an extension that was added to a name. No escaped name contains it.
 _ADDED = "~"
 
@@ -79,8 +81,9 @@ def _escape(name: Column) -> Column:
 def _whole_files(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, pattern: str
 ) -> DataFrame:
-    files = reader.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = reader.format("binaryFile").schema(_BINARY_FILES)
+    files = reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     depth = len(re.findall(r"[^/]+", outputs.absolute_uri(spark, folder)))
     relative = F.regexp_replace("_metadata.file_path", rf"^(?:[^/]+/+){{{depth}}}", "")
     name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("file_name"), F.col("value").alias("body"))
+    return files.select(name.alias("file_name"), F.col("content").cast("string").alias("body"))

@@ -51,7 +51,7 @@ class Delivery:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(deliver)
-        with _defaults(stream.sparkSession, STATE_ON_DISK):
+        with _stream_defaults(stream.sparkSession):
             query = writer.start(checkpointLocation=self.table("progress"))
         query.awaitTermination()
 
@@ -65,8 +65,11 @@ class Delivery:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open. A stream keeps those that it started with."""
+    # Spark would start a task per file just to look up the sizes of a portion's files.
+    cores = str(spark.sparkContext.defaultParallelism)
+    settings = STATE_ON_DISK | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

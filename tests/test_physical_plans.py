@@ -66,10 +66,10 @@ def test_documents_are_shuffled_whole_and_their_words_never(spark, plan_of):
     assert "Exchange" not in found[found.index("Generate") :]
 
 
-def test_scenarios_are_never_shuffled(spark, awkward_dir, plan_of):
+def test_scenarios_are_priced_within_their_request_row(spark, awkward_dir, plan_of):
     ads = materialize(inputs.frame(spark, awkward_dir, None))
     model = fit_model(ads, learner=Boosting(n_trees=1))
     accepted = requests.accepted(inputs.validated_requests(spark, awkward_dir))
     found = steps(plan_of(quoting.price_scenarios(model, accepted)))
-    assert "Exchange" not in found[found.index("Generate") :]
-    assert found.count("ArrowEvalPython") == 1
+    assert "Exchange" not in found[found.index("ArrowEvalPython") :]
+    assert (found.count("ArrowEvalPython"), found.count("Generate")) == (1, 0)
