@@ -24,6 +24,9 @@ INCHES_PER_HAND = 4
 GENDERS = ("Gelding", "Mare", "Stallion")
 YOUNG_GENDERS = {"Filly": "Mare", "Colt": "Stallion"}
 
+# What ads count as if their source does not record gender at all.
+UNRECORDED_GENDER = "Gelding"
+
 
 def height_to_inches(height: Column) -> Column:
     """Inches from "15.2 hh" (15 hands and 2 inches) or "62.5 Inches"; null unless positive."""

@@ -7,7 +7,6 @@ from saleyard.functions import pricing
 from saleyard.models.tree_model import AD_FEATURES, TreeModel
 from saleyard.operators import cleaning
 from saleyard.operators.requests import OK, scenario_changes, scenarios
-from saleyard.session import spread_by
 from saleyard.sources.term_lists import Breeds
 
 QUOTED, SCORED, UNSEEN = "quoted", "scored", "unseen"
@@ -42,7 +41,7 @@ def price_scenarios(model: TreeModel, requests: DataFrame) -> DataFrame:
         return scenario.withField("estimate", pricing.to_dollars(prediction))
 
     variants = [changes for _, changes in scenario_changes()]
-    scored = model.score_variants(spread_by(requests, "request_id"), variants)
+    scored = model.score_variants(requests, variants)
     return scored.where(~F.col("unseen")).select(
         "request_id", "price", F.zip_with(scenarios(), "predictions", priced).alias("scenarios")
     )

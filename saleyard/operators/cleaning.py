@@ -97,11 +97,12 @@ def is_plausible(bounds: Bounds = Bounds()) -> Column:
 
 def normalize_ads(ads: DataFrame, breeds: Breeds) -> DataFrame:
     """Normalize every row, keeping other columns. The raw skills stay as ``skill_list``."""
+    gender = F.col("gender") if "gender" in ads.columns else F.lit(normalize.UNRECORDED_GENDER)
     return ads.withColumns(
         {
             "breed": normalize.canonical_breed(F.col("breed"), F.col("breed_str"), breeds.names),
             "inches": normalize.height_to_inches(F.col("height")),
-            "gender": normalize.canonical_gender(F.col("gender")),
+            "gender": normalize.canonical_gender(gender),
             "logprice": F.log10("price"),
             "skill_list": F.col("skills"),
             "skills": normalize.join_skills(F.col("skills")),

@@ -93,6 +93,7 @@ def parse_pages(pages: DataFrame, layout: PageLayout = PageLayout()) -> DataFram
             "fetch_id",
             "ad_id",
             "search_key",
+            "fetched_at",
             "reason",
             F.when(~readable, F.col("html")).alias("html"),
             *(F.when(readable, fields[name]).alias(name) for name in AD_FIELDS),

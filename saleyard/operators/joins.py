@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 1000
-SALTS = 256
+SALTS = 1000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -35,6 +35,7 @@ def lookup(
     key = F.xxhash64(*(F.col(name).cast("string") for name in on))
     frequent = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count")).take(HOT_KEYS)
     n_salts = F.when(key.isin([row.key for row in frequent]), SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    # Salted by where a row lies rather than by its content, so that exact copies spread as well.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -47,7 +47,7 @@ def most_frequent(vocabulary: DataFrame, size: int) -> DataFrame:
 def tfidf(
     documents: DataFrame, vocabulary: DataFrame, damped: bool = False, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per document and term of a stored vocabulary in it, with ``tf`` and ``weight``.
+    """One row per stored document and term of a stored vocabulary, with ``tf`` and ``weight``.
 
     A document's squared weights sum to 1. ``damped`` weighs by 1 + ln(tf) instead of tf. Other
     columns of the documents are kept, as are the vocabulary columns named in ``carry``.

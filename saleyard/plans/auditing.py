@@ -11,41 +11,70 @@ from saleyard.sources.term_lists import read_breed_names, read_breeds, read_word
 
 
 def price_outliers(spark: SparkSession, data_dir: str, *, bounds: Bounds = Bounds()) -> DataFrame:
-    """List the ads that the models' price band shuts out, so that someone can look at them."""
+    """List the ads that the models' price band shuts out, so that someone can look at them.
+
+    One row per ad whose first usable version lies outside the band, on the low or the high side.
+    Token prices and typing errors end up here.
+    """
     ads = cleaning.first_versions(inputs.cleaned_ads(spark, data_dir))
     return audit.price_outliers(ads.select("id", "row_no", "breed", "price"), bounds)
 
 
 def dimension_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the breeds, colors, genders and skills of the raw ads with the lists, both ways."""
+    """Compare the breeds, colors, genders and skills of the raw ads with the lists, both ways.
+
+    One row per kind and term, matched exactly, with its number of ads. Terms found only in the data
+    are candidates for the lists; terms found only in a list are choices that no model has seen.
+    """
     ads = read_table(spark, data_dir, "scraped_ads")
     return audit.list_coverage(ads, read_breed_names(spark, data_dir), read_words(spark, data_dir))
 
 
 def breed_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how raw breed names become listed breeds, to find gaps and doubtful matches."""
+    """Show how raw breed names become listed breeds, to find gaps and doubtful matches.
+
+    One row per raw name, resulting breed and route: the name is listed, a listed breed occurs in
+    the raw cell, or neither. The second route takes the first listed breed even if a longer one
+    fits.
+    """
     ads = read_table(spark, data_dir, "scraped_ads")
     return audit.breed_routes(ads, read_breeds(spark, data_dir))
 
 
 def height_notations(spark: SparkSession, data_dir: str, *, bounds: Bounds = Bounds()) -> DataFrame:
-    """Show how sellers write heights, and how many ads each notation loses to the models."""
+    """Show how sellers write heights, and how many ads each notation loses to the models.
+
+    One row per notation, with every digit shown as 9, over each ad's first usable version. A common
+    notation with few readable ads is worth a new cleaning rule.
+    """
     ads = cleaning.first_versions(inputs.cleaned_ads(spark, data_dir))
     return audit.height_notations(ads, bounds)
 
 
 def batch_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how long each stored batch took and how many of its rows turned out usable."""
+    """Report how long each stored batch took and how many of its rows turned out usable.
+
+    One row per search and batch: its distinct rows, repeats and shells, and the rows that reach the
+    cleaned data and the model frame. A poor batch points at trouble during its download.
+    """
     ads = read_table(spark, data_dir, "scraped_ads")
     return audit.batch_yield(ads, read_breeds(spark, data_dir))
 
 
 def repeated_ad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the later prices and sales that are lost by keeping only each ad's first row."""
+    """Show the later prices and sales that are lost by keeping only each ad's first row.
+
+    One row per ad with several usable versions: how often its price changed from one version to the
+    next, where it ended, and whether the ad was sold after the first.
+    """
     return audit.version_changes(inputs.cleaned_ads(spark, data_dir))
 
 
 def approx_distinct_ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different ads and postal codes each search covered, and all together."""
+    """Estimate how many different ads and postal codes each search covered, and all together.
+
+    One row per search and a total row, in which shared ads count once. Row counts are exact. The
+    distinct counts come from sketches, usually within 2%, and need no shuffle of the ids.
+    """
     ads = read_table(spark, data_dir, "scraped_ads").where(F.col("id").isNotNull())
     return profile.distinct_estimates(ads, "search_key", {"n_ids": "id", "n_zips": "zip"})

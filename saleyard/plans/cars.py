@@ -45,7 +45,11 @@ def prepare_car_listings(
     out_dir: str | None = None,
     defaults: Mapping[str, int | str] = DEFAULTS,
 ) -> DataFrame:
-    """Fill the gaps in the listings, encode their categories, and write table and vocabularies."""
+    """Fill the gaps in the listings, encode their categories, and write table and vocabularies.
+
+    One row per listing. A code is the value's place in ascending order, for the odometer too.
+    Columns without a default keep their nulls.
+    """
     folder = outputs.output_dir(spark, out_dir)
     listings = read_table(spark, data_dir, "car_listings").fillna(dict(defaults))
     texts = build_vocabulary(listings, TEXT_COLUMNS).withColumn("code", F.col("code").cast("int"))
@@ -60,7 +64,11 @@ def prepare_car_listings(
 def car_holdout_validation(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, settings: Boosting = SETTINGS
 ) -> DataFrame:
-    """Fit the car price model on 70% of the listings, estimate the rest, and report the fit."""
+    """Fit the car price model on 70% of the listings, estimate the rest, and report the fit.
+
+    One row per priced test listing. Unlike the horse models, this one is fitted on dollars. A
+    missing number counts as lower than any other.
+    """
     folder = inputs.workspace(spark, data_dir, out_dir, ["car_listings"])
     listings = _priced_listings(spark, data_dir, folder)
     scored = fit_model(training_rows(listings), FEATURES, settings).score(held_out_rows(listings))
@@ -78,7 +86,11 @@ def car_cross_validation(
     n_folds: int = 3,
     settings: Boosting = SETTINGS,
 ) -> DataFrame:
-    """Cross-validate the car price model within its training listings."""
+    """Cross-validate the car price model within its training listings.
+
+    One row per fold, with RMSE and the line of estimate on price, and a row "all" with the folds'
+    mean RMSE and the line over all their estimates.
+    """
     folder = outputs.output_dir(spark, out_dir)
     listings = training_rows(_priced_listings(spark, data_dir, folder, n_folds))
     scored = out_of_fold(listings, FEATURES, settings, n_folds)
@@ -106,7 +118,10 @@ def car_estimate_bins(
 
 
 def car_pairwise_stats(spark: SparkSession, data_dir: str, *, max_price: int = 80_000) -> DataFrame:
-    """Relate mileage, model year and price within each body type, without the extreme prices."""
+    """Relate mileage, model year and price within each body type, without the extreme prices.
+
+    One row per body type and pair of columns, over the listings that have both values.
+    """
     listings = _ordinary_listings(spark, data_dir, max_price)
     return profile.pairwise_stats(listings, "body_type", MEASURES, "n_listings")
 
@@ -114,7 +129,10 @@ def car_pairwise_stats(spark: SparkSession, data_dir: str, *, max_price: int = 8
 def car_pairwise_bins(
     spark: SparkSession, data_dir: str, *, max_price: int = 80_000, n_bins: int = 10
 ) -> DataFrame:
-    """Reduce the scatter plots of mileage, model year and price to grid counts, by body type."""
+    """Reduce the scatter plots of mileage, model year and price to grid counts, by body type.
+
+    One row per body type, pair of columns and occupied grid cell, without the extreme prices.
+    """
     listings = _ordinary_listings(spark, data_dir, max_price)
     return profile.pairwise_bins(listings, "body_type", MEASURES, "n_listings", n_bins)
 

@@ -1,10 +1,11 @@
 """Jobs that steer a crawl: which ads to fetch, and how well earlier runs covered the site."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saleyard.operators import crawl, walks
 from saleyard.operators.ordering import cut_into_batches, number_rows
-from saleyard.session import spread
+from saleyard.session import materialize, spread
 from saleyard.sources import outputs
 from saleyard.sources.bad_ids import parse_bad_ids
 from saleyard.sources.batch_store import search_folder
@@ -16,6 +17,9 @@ def collect_new_ids(
 ) -> DataFrame:
     """Find the listed ads that no run has seen, give each to one search, and mark them seen.
 
+    One row per new ad, numbered from 1 within its search. An ad that several searches list goes to
+    the alphabetically first, so it is fetched only once.
+
     A run adds one part to ``id_lists``, with a sorted list per search, and then the same part to
     ``seen_ids``. If it stops between the two, the next run finds the lists and finishes them.
     """
@@ -48,21 +52,28 @@ def retry_ids(
 ) -> DataFrame:
     """Plan the batches of a retry run over the ads that failed or were taken on and never read.
 
-    Table ``retry_ids`` is written in batch order, so a filter on ``batch_start`` reads one batch
-    without a folder being needed for each.
+    One row per such ad, with the evidence for it and its place in ascending order. Table
+    ``retry_batches`` has a row per batch with its sorted ids, ready to hand to a crawler.
     """
     candidates = crawl.retry_candidates(
         ads=read_table(spark, data_dir, "scraped_ads"),
         seen=read_table(spark, data_dir, "seen_ids"),
         bad_ids=parse_bad_ids(read_table(spark, data_dir, "bad_id_files")),
     )
-    batches = cut_into_batches(candidates, [], ["ad_id"], batch_size, start_offset)
-    path = f"{outputs.output_dir(spark, out_dir)}/retry_ids"
-    return outputs.store(batches.drop("total").orderBy("batch_start", "pos"), path)
+    planned = materialize(cut_into_batches(candidates, [], ["ad_id"], batch_size, start_offset))
+    # A list holds ``batch_size`` ids at most.
+    ids = F.sort_array(F.collect_list("ad_id")).alias("ad_ids")
+    path = f"{outputs.output_dir(spark, out_dir)}/retry_batches"
+    outputs.store(planned.groupBy("batch_start").agg(ids), path)
+    return planned.drop("total")
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per search the listed ads that are shared, seen, stored, fetched or still missing."""
+    """Count per search the listed ads that are shared, seen, stored, fetched or still missing.
+
+    One row per search. An ad is missing if it is neither stored nor has a downloaded page, under
+    whichever search; many missing ads mean that fetching lags behind listing.
+    """
     return crawl.coverage(
         pages=spread(read_table(spark, data_dir, "listing_pages")),
         seen=read_table(spark, data_dir, "seen_ids"),
@@ -72,5 +83,9 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each search page along its Next links; one without a number shows a broken crawl."""
+    """Number each search page along its Next links; one without a number shows a broken crawl.
+
+    One row per page, with the first page of its walk, its number from 1, and whether any page
+    follows it. Only the links count. Pages behind a lost page or on a cycle get no number.
+    """
     return walks.number_pages(read_table(spark, data_dir, "listing_pages"))

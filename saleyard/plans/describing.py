@@ -22,7 +22,11 @@ WEIGHT_COLUMNS = ("id", "term", "subset", "tf", "weight")
 def description_tfidf(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Weigh the words of all descriptions by TF-IDF, learned on the training ads and saved."""
+    """Weigh the words of all descriptions by TF-IDF, learned on the training ads and saved.
+
+    One row per ad and known word in it; an ad's squared weights sum to 1. Test ads are weighed like
+    any later ad, and shape neither the vocabulary nor the idf.
+    """
     folder = outputs.output_dir(spark, out_dir)
     documents = materialize(_documents(spark, data_dir))
     learned = text.learn_vocabulary(training_rows(documents))
@@ -36,7 +40,11 @@ def description_tfidf(
 
 
 def top_terms(spark: SparkSession, data_dir: str, *, size: int = 20) -> DataFrame:
-    """Find the most frequent words of the training ads, the capped vocabulary of text features."""
+    """Find the most frequent words of the training ads, the capped vocabulary of text features.
+
+    One row per word, ranked by occurrences, with its number of ads and its idf. Stop words do not
+    count.
+    """
     documents = training_rows(_documents(spark, data_dir))
     return text.most_frequent(text.learn_vocabulary(documents), size)
 
@@ -44,7 +52,11 @@ def top_terms(spark: SparkSession, data_dir: str, *, size: int = 20) -> DataFram
 def top_term_tfidf(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, size: int = 20
 ) -> DataFrame:
-    """Build compact text features, damped TF-IDF over the top words, written per subset."""
+    """Build compact text features, damped TF-IDF over the top words, written per subset.
+
+    One row per ad and top word in it. A word's count enters as 1 + ln(count), so repeating it adds
+    little.
+    """
     weights = _top_term_weights(materialize(_documents(spark, data_dir)), size)
     path = f"{outputs.output_dir(spark, out_dir)}/top_term_features"
     return outputs.store(weights.select(*WEIGHT_COLUMNS), path, ["subset"])
@@ -59,7 +71,11 @@ def select_terms_chi2(
     size: int = 20,
     n_selected: int = 10,
 ) -> DataFrame:
-    """Pick the top words that best tell price classes apart, and write the features for them."""
+    """Pick the top words that best tell price classes apart, and write the features for them.
+
+    One row per top word. Its chi-squared score measures how far its weight among the training ads
+    strays from being spread over the classes in proportion to their sizes.
+    """
     price_class = text.price_class("price", class_bounds).alias("price_class")
     documents = materialize(_documents(spark, data_dir, price_class))
     weights = materialize(_top_term_weights(documents, size))
@@ -75,7 +91,11 @@ def select_terms_chi2(
 def text_price_model(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, settings: Ridge = Ridge()
 ) -> DataFrame:
-    """Learn prices from the description alone, save the model, and estimate the test ads."""
+    """Learn prices from the description alone, save the model, and estimate the test ads.
+
+    One row per test ad. The model is a ridge regression on the TF-IDF weights, and its accuracy
+    shows how much of a price the seller's words give away.
+    """
     documents = materialize(_documents(spark, data_dir, "price", "logprice"))
     model = fit_text_model(training_rows(documents), "logprice", settings)
     saved = outputs.replace(spark, f"{outputs.output_dir(spark, out_dir)}/text_model", model.write)
@@ -87,12 +107,20 @@ def text_price_model(
 def approx_top_terms(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.005, error: float = 0.001
 ) -> DataFrame:
-    """Find the frequent description words with a sketch, as candidates for the keyword list."""
+    """Find the frequent description words with a sketch, as candidates for the keyword list.
+
+    One row per word with about ``min_share`` of all tokens or more. No such word is missed, and the
+    counts are off by at most ``error`` of all tokens.
+    """
     return text.frequent_terms(_documents(spark, data_dir), min_share, error)
 
 
 def keyword_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the prices of the ads that mention each keyword with those of the rest."""
+    """Compare the prices of the ads that mention each keyword with those of the rest.
+
+    One row per keyword, also one that no model ad mentions. A mention may be part of a longer word,
+    just as for the keyword flags, so this shows what each flag is worth.
+    """
     words = read_words(spark, data_dir)
     ads = cleaning.with_hits(inputs.model_ads(spark, data_dir), words)
     figures = profile.term_prices(ads, {"mention": F.col("keyword_hits")}, words.keyword)
@@ -100,7 +128,11 @@ def keyword_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skill_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and price each skill, both by the loose flag and by exact list membership."""
+    """Count and price each skill, both by the loose flag and by exact list membership.
+
+    One row per listed skill. The flag is also set by a longer skill that contains the name, and the
+    two sets of figures show how much that blurs it.
+    """
     words = read_words(spark, data_dir)
     ads = cleaning.with_hits(inputs.model_ads(spark, data_dir), words)
     matches = {"flagged": F.col("skill_hits"), "exact": cleaning.whole_items(F.col("skill_hits"))}
@@ -117,5 +149,8 @@ def _documents(spark: SparkSession, data_dir: str, *extra: Column | str) -> Data
 
 
 def _top_term_weights(documents: DataFrame, size: int) -> DataFrame:
-    vocabulary = text.most_frequent(text.learn_vocabulary(training_rows(documents)), size)
-    return text.tfidf(documents, materialize(vocabulary), damped=True)
+    top = materialize(text.most_frequent(text.learn_vocabulary(training_rows(documents)), size))
+    # Other words play no part, so they are dropped before the documents are shuffled.
+    terms = [row.term for row in top.collect()]
+    reduced = documents.withColumn("tokens", F.filter("tokens", lambda token: token.isin(terms)))
+    return text.tfidf(reduced, top, damped=True)

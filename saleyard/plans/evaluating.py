@@ -21,7 +21,11 @@ BREAKDOWN_FEATURES = ("age", "gender", "inches", "color", "breed", "breed_group"
 
 
 def baseline_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each ad by the median of comparable ads in the other folds: the mark to beat."""
+    """Estimate each ad by the median of comparable ads in the other folds: the mark to beat.
+
+    One row per model ad, with errors and verdict. Comparable ads have the same breed and gender;
+    where there are none, all ads of the other folds stand in.
+    """
     figures = ("price", "estimate", "abs_error", "rel_error", "verdict")
     return _baseline(spark, data_dir).select("id", "fold", "basis", "n_comparables", *figures)
 
@@ -35,7 +39,11 @@ def error_metrics(
     estimate: str = "estimate",
     fold: str = "fold",
 ) -> DataFrame:
-    """Report errors and calibration per fold for a table of estimates, or the baseline's."""
+    """Report errors and calibration per fold for a table of estimates, or the baseline's.
+
+    One row per fold and a row for their unweighted mean. ``price``, ``estimate`` and ``fold`` name
+    the columns of the table in ``estimates_dir``, so any model can be judged in the same way.
+    """
     scored = _estimates(spark, data_dir, estimates_dir)
     return evaluation.fold_metrics(scored, price, estimate, fold)
 
@@ -70,7 +78,11 @@ def approx_error_by_feature(
     features: Sequence[str] = BREAKDOWN_FEATURES,
     rank_error: float = 0.01,
 ) -> DataFrame:
-    """Give approximate median errors per feature value, the cheap form of the breakdown."""
+    """Give approximate median errors per feature value, the cheap form of the breakdown.
+
+    One row per feature and value, as in ``error_by_feature``. Each median's rank is off by at most
+    ``rank_error`` of the value's ads.
+    """
     scored = _estimates(spark, data_dir, estimates_dir)
     return evaluation.approx_median_error_by_feature(scored, features, rank_error)
 
@@ -78,7 +90,11 @@ def approx_error_by_feature(
 def model_error_by_feature(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Rank each feature's values by how far the price model misses their ads."""
+    """Rank each feature's values by how far the price model misses their ads.
+
+    One row per feature and value, with the exact median relative error on the ads that the model
+    was fitted on. Age and height are grouped by whole years and inches.
+    """
     folder = inputs.workspace(spark, data_dir, out_dir)
     path = inputs.product_of(train_price_model, spark, data_dir, folder, "scored_ads")
     medians = evaluation.median_error_by_feature(outputs.load(spark, path), BREAKDOWN_FEATURES)
@@ -88,7 +104,11 @@ def model_error_by_feature(
 def model_calibration(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Regress estimated on actual prices, out of fold and on the test ads, to show bias."""
+    """Regress estimated on actual prices, out of fold and on the test ads, to show bias.
+
+    One row for each of the two. A slope below 1 means that cheap horses are overestimated and dear
+    ones underestimated. The line is null where fewer than three ads or equal values leave it open.
+    """
     folder = inputs.workspace(spark, data_dir, out_dir)
     sources = {"cv": out_of_fold_estimates, "test": holdout_estimates}
 
@@ -103,7 +123,11 @@ def model_calibration(
 def estimate_vs_actual_bins(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, axis: Axis = Axis()
 ) -> DataFrame:
-    """Reduce the cloud of out-of-fold estimates against prices to counts on logarithmic axes."""
+    """Reduce the cloud of out-of-fold estimates against prices to counts on logarithmic axes.
+
+    One row per occupied cell, with its ads and how many of them are overestimated. A good model
+    keeps the counts near the diagonal.
+    """
     estimates = out_of_fold_estimates(spark, data_dir, inputs.workspace(spark, data_dir, out_dir))
     return evaluation.grid_counts(estimates, axis, "n_ads")
 
@@ -130,7 +154,11 @@ def model_vs_baseline(
 def best_deals(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, per_group: int = 10
 ) -> DataFrame:
-    """List per breed group the unsold ads priced furthest below their out-of-fold estimate."""
+    """List per breed group the unsold ads priced furthest below their out-of-fold estimate.
+
+    Up to ``per_group`` rows per group, ranked by the saving in dollars. No ad's own price shapes
+    its estimate. Table ``verdicts`` has the estimate and the verdict for every ad.
+    """
     folder = inputs.workspace(spark, data_dir, out_dir)
     estimates = out_of_fold_estimates(spark, data_dir, folder)
     judged = estimates.select("id", "breed_group", "breed", "sold", "price", "estimate")

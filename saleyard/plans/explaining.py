@@ -19,7 +19,10 @@ from saleyard.sources.tables import local_table
 def feature_importances(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Rank the price model's features by the error they remove, and write the ranking as text."""
+    """Rank the price model's features by the error they remove, and write the ranking as text.
+
+    One row per feature, with its share of the squared error that all splits save.
+    """
     ranking = explain.importances(saved_price_model(spark, data_dir, out_dir, model_dir))
     outputs.store_ranking(ranking, f"{outputs.output_dir(spark, out_dir)}/importances")
     return ranking
@@ -33,7 +36,11 @@ def partial_dependence(
     model_dir: str | None = None,
     n_features: int = 2,
 ) -> DataFrame:
-    """Show how the mean predicted price of all ads moves with each of the top features."""
+    """Show how the mean predicted price of all ads moves with each of the top features.
+
+    One row per feature and grid point: the mean predicted log price if every ad had that value and
+    kept its other features. A category's grid is all its values.
+    """
     model = saved_price_model(spark, data_dir, out_dir, model_dir)
     top = explain.importances(model).where(F.col("pos") <= n_features).collect()
     ads = materialize(inputs.frame(spark, data_dir, out_dir))
@@ -50,7 +57,11 @@ def sampled_partial_dependence(
     sample_size: int = 10_000,
     seed: int = 1,
 ) -> DataFrame:
-    """Approximate the curves of all features from a sample of about ``sample_size`` ads."""
+    """Approximate the curves of all features from a sample of about ``sample_size`` ads.
+
+    The rows are like those of ``partial_dependence``, and the grids still come from all ads. The
+    sample follows from the ids and ``seed``, so a rerun draws the same.
+    """
     model = saved_price_model(spark, data_dir, out_dir, model_dir)
     ads = materialize(inputs.frame(spark, data_dir, out_dir))
     sample = ads.where(uniform_draw("id", seed) * ads.count() < sample_size)
@@ -61,7 +72,11 @@ def sampled_partial_dependence(
 def partial_dependence_surface(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Show how age and height together move the mean predicted price, on the form's own grid."""
+    """Show how age and height together move the mean predicted price, on the form's own grid.
+
+    One row per pair of age and height, averaged over all ads with their own gender, color and
+    breed. It is the market-wide form of a request's what-if curves.
+    """
     model = saved_price_model(spark, data_dir, out_dir, model_dir)
     axes = ("age", "inches")
     dependence = explain.PartialDependence(model, inputs.frame(spark, data_dir, out_dir), [axes])

@@ -53,7 +53,11 @@ def load_bad_ids(
 def concat_ad_sources(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store batches, CSV records and page ads as one table ``all_ads``, and count their shares."""
+    """Store batches, CSV records and page ads as one table ``all_ads``, and count their shares.
+
+    Nothing is dropped or merged, and columns that a source lacks are null. The result has a row per
+    origin and one for all, and tells how many ads only that origin knows.
+    """
     records = csv_batches.parse_batches(spread(read_table(spark, data_dir, "csv_files")))
     sources = {
         "stored": read_table(spark, data_dir, "scraped_ads"),

@@ -11,8 +11,9 @@ from saleyard.operators.cleaning import Bounds
 from saleyard.plans import inputs
 from saleyard.session import materialize, spread
 from saleyard.sources import outputs
+from saleyard.sources.batch_store import read_ad_batches
 from saleyard.sources.csv_batches import as_csv_columns
-from saleyard.sources.tables import read_ad_batches, read_table, table_path
+from saleyard.sources.tables import read_table, table_path
 from saleyard.sources.term_lists import Breeds, Words, read_breed_names, read_breeds, read_words
 
 CODED_FEATURES = ("age", "gender_code", "inches", "color_code", "breed_code")
@@ -43,7 +44,11 @@ def clean_ads(
 
 
 def clean_funnel(spark: SparkSession, data_dir: str, *, bounds: Bounds = Bounds()) -> DataFrame:
-    """Count the rows that survive each step from the stored batches to the model frame."""
+    """Count the rows that survive each step from the stored batches to the model frame.
+
+    One row per step, in order, with the rows left and the rows lost. A sudden loss at one step
+    points at the field that the crawler has begun to misread.
+    """
     breeds = Breeds(read_breed_names(spark, data_dir))
     return cleaning.funnel(read_table(spark, data_dir, "scraped_ads"), breeds, bounds)
 
@@ -62,7 +67,11 @@ def model_frame(
 
 
 def encode_features(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Turn the model ads' categories into alphabetical codes, reusing stored vocabularies."""
+    """Turn the model ads' categories into alphabetical codes, reusing stored vocabularies.
+
+    One row per ad. Stored vocabularies never change, so codes keep their meaning from run to run; a
+    value that came up since then gets a null code.
+    """
     frame = materialize(inputs.frame(spark, data_dir, out_dir))
     vocabulary = stored_vocabulary(frame, outputs.output_dir(spark, out_dir))
     return with_codes(frame, vocabulary).select("id", *CODED_FEATURES, "logprice")
@@ -71,7 +80,11 @@ def encode_features(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 def split_ads(
     spark: SparkSession, data_dir: str, *, test_share: float = 0.1, n_folds: int = 3
 ) -> DataFrame:
-    """Give each model ad a lasting place in the training or test set and in a fold."""
+    """Give each model ad a lasting place in the training or test set and in a fold.
+
+    Both follow from a hash of the ad's id, so an ad keeps its place as the data grows and results
+    of different runs can be compared. The shares are met approximately.
+    """
     ads = inputs.model_ads(spark, data_dir).select("id")
     return splits.hash_split(ads, "id", test_share, n_folds)
 
@@ -84,14 +97,22 @@ def shuffle_split(
     test_share: float = 0.1,
     seed: int = 1,
 ) -> DataFrame:
-    """Shuffle the model ads, cut off a test set of an exact share, and write the sets apart."""
+    """Shuffle the model ads, cut off a test set of an exact share, and write the sets apart.
+
+    One row per ad, with its place from 1 in an order that only the ids and ``seed`` decide. The
+    first places make the test set.
+    """
     shuffled = splits.shuffle_split(inputs.frame(spark, data_dir, out_dir), "id", test_share, seed)
     path = f"{outputs.output_dir(spark, out_dir)}/shuffled_ads"
     return outputs.store(shuffled, path, ["subset"]).select("id", "pos", "subset", "price")
 
 
 def contiguous_folds(spark: SparkSession, data_dir: str, *, n_folds: int = 3) -> DataFrame:
-    """Cut the model ads, in load order, into consecutive folds of nearly equal size."""
+    """Cut the model ads, in load order, into consecutive folds of nearly equal size.
+
+    One row per ad, with its place from 0 and its fold. Unlike random folds, these show whether a
+    model carries over from one stretch of the crawl to another.
+    """
     ads = inputs.model_ads(spark, data_dir).select("id", "row_no")
     return splits.contiguous_folds(ads, "row_no", n_folds).drop("row_no")
 

@@ -18,7 +18,11 @@ MEASURES = ("age", "inches", "logprice")
 
 
 def breed_counts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Publish the number of ads per breed as a lookup file, and return it as read back."""
+    """Publish the number of ads per breed as a lookup file, and return it as read back.
+
+    One row per cleaned breed, the most common first. Each ad counts once, and no model filter
+    applies.
+    """
     ads = cleaning.first_versions(inputs.cleaned_ads(spark, data_dir))
     # Cleaned breeds come from the breed list, which bounds the size of the ranking.
     counts = ads.groupBy("breed").agg(F.count("*").alias("n_ads"))
@@ -30,7 +34,11 @@ def breed_counts(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
 
 
 def price_by_breed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the asking prices of all cleaned rows per breed."""
+    """Summarize the asking prices of all cleaned rows per breed.
+
+    One row per breed, with an exact median. Repeats and extreme prices all count, so the gap
+    between mean and median shows what the models' price band guards against.
+    """
     breed = ["breed", "breed_group"]
     rows = materialize(inputs.cleaned_ads(spark, data_dir).select(*breed, "id", "price"))
     summary = profile.group_summary(rows, breed, "price", F.count_distinct("id").alias("n_ads"))
@@ -39,7 +47,11 @@ def price_by_breed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the raw asking prices of female and other horses, before any cleaning."""
+    """Compare the raw asking prices of female and other horses, before any cleaning.
+
+    Two rows at most. A horse is female if its raw gender mentions a mare or a filly. Unknown prices
+    count as 0, and their number is given.
+    """
     ads = read_table(spark, data_dir, "scraped_ads").where(F.col("price") >= 0)
     rows = ads.withColumn("is_female", is_female(F.col("gender")))
     unpriced = F.count_if(F.col("price") == 0).alias("n_unpriced")
@@ -55,7 +67,11 @@ def approx_price_quantiles(
     percents: Sequence[int] = (5, 25, 50, 75, 95),
     rank_error: float = 0.01,
 ) -> DataFrame:
-    """Give price quantiles per breed from mergeable sketches, for data too large to sort."""
+    """Give price quantiles per breed from mergeable sketches, for data too large to sort.
+
+    One row per breed of the model ads and percent. Each price is that of a real ad, whose rank is
+    off by at most ``rank_error`` of the breed's ads.
+    """
     quantiles = sketch_quantile("price", [percent / 100 for percent in percents], rank_error)
     points = F.arrays_zip(F.lit(list(percents)).alias("pct"), F.col("price"))
     return (
@@ -68,25 +84,41 @@ def approx_price_quantiles(
 
 
 def pairwise_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate age, height and log price to one another within each gender."""
+    """Relate age, height and log price to one another within each gender.
+
+    One row per gender and pair of columns, with means, sample covariance and Pearson's correlation
+    over the model ads.
+    """
     return profile.pairwise_stats(inputs.model_ads(spark, data_dir), "gender", MEASURES, "n_ads")
 
 
 def pairwise_bins(spark: SparkSession, data_dir: str, *, n_bins: int = 10) -> DataFrame:
-    """Reduce the scatter plots of age, height and log price to counts on a grid, by gender."""
+    """Reduce the scatter plots of age, height and log price to counts on a grid, by gender.
+
+    One row per gender, pair of columns and occupied grid cell. All genders share the same axes, so
+    their plots can be laid over each other.
+    """
     ads = _measures(spark, data_dir, "gender")
     return profile.pairwise_bins(ads, "gender", MEASURES, "n_ads", n_bins)
 
 
 def density_by_gender(spark: SparkSession, data_dir: str, *, n_points: int = 100) -> DataFrame:
-    """Compute smooth density curves of age, height and log price for each gender."""
+    """Compute smooth density curves of age, height and log price for each gender.
+
+    One row per gender, column and grid point of a Gaussian kernel estimate over all model ads. A
+    column with a single value has no curve.
+    """
     return profile.densities(_measures(spark, data_dir, "gender"), "gender", MEASURES, n_points)
 
 
 def ad_histograms(
     spark: SparkSession, data_dir: str, *, bin_counts: Sequence[int] = (10, 50)
 ) -> DataFrame:
-    """Compute plain and cumulative histograms of price, log price, age and height."""
+    """Compute plain and cumulative histograms of price, log price, age and height.
+
+    One row per column, number of bins and bin, empty bins included. The bins divide the range of
+    the model ads evenly.
+    """
     ads = _measures(spark, data_dir, "price")
     return profile.histograms(ads, ads.columns, bin_counts)
 

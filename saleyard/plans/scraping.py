@@ -18,11 +18,23 @@ from saleyard.sources.tables import read_table
 # However long a search is, its batches are stored in this many steps at most.
 MAX_COMMITS = 32
 
+# What the columns of a download are called in a stored batch.
+STORED_AS = {
+    "fetch_id": "row_no",
+    "batch_start": "batch_id",
+    "fetched_at": "scraped_at",
+    "ad_id": "src_id",
+}
+
 
 def ad_page_cells(
     spark: SparkSession, data_dir: str, *, layout: PageLayout = PageLayout()
 ) -> DataFrame:
-    """Show the raw text found for each field of each page, to check the layout against the site."""
+    """Show the raw text found for each field of each page, to check the layout against the site.
+
+    One row per download and field, with the sale status. The fields lie at fixed positions in
+    ``layout``, so a change to the site shows here first. Pages that lack a cell give no rows.
+    """
     return extraction.field_cells(spread(read_table(spark, data_dir, "ad_pages")), layout)
 
 
@@ -33,7 +45,11 @@ def extract_ads(
     out_dir: str | None = None,
     layout: PageLayout = PageLayout(),
 ) -> DataFrame:
-    """Parse the ad pages into typed ads; pages that can't be read go to a quarantine."""
+    """Parse the ad pages into typed ads; pages that can't be read go to a quarantine.
+
+    One row per readable download. Age counts up to the day of the download. An unreadable price
+    becomes 0 and an unreadable temperament 11; the height stays text until cleaning.
+    """
     parsed = inputs.parsed_pages(spark, data_dir, layout)
     path = f"{outputs.output_dir(spark, out_dir)}/extracted"
     folder = outputs.replace(spark, path, lambda staging: write_extraction(parsed, staging))
@@ -47,8 +63,13 @@ def quarantine_ad_pages(
     out_dir: str | None = None,
     layout: PageLayout = PageLayout(),
 ) -> DataFrame:
-    """List the ad pages that can't be read and why. The stored table has the raw pages too."""
-    unreadable = extraction.quarantined_pages(inputs.parsed_pages(spark, data_dir, layout))
+    """List the ad pages that can't be read and why. The stored table has the raw pages too.
+
+    One row per such download. The reason is the first that applies of no_html, no_table, no_status,
+    short_table, bad_place, bad_birth and bad_height.
+    """
+    parsed = extraction.parse_pages(spread(read_table(spark, data_dir, "ad_pages")), layout)
+    unreadable = extraction.one_per_fetch(extraction.quarantined_pages(parsed))
     path = f"{outputs.output_dir(spark, out_dir)}/page_quarantine"
     return outputs.store(unreadable, path).drop("html")
 
@@ -76,14 +97,14 @@ def scrape_batches(
     rows = _unstored_batches(pages, path, batch_size, start_offset)
     n_batches = F.ceil(F.col("total") / batch_size)
     at_a_time = F.greatest(F.lit(batches_per_commit), F.ceil(n_batches / MAX_COMMITS))
-    rows = rows.withColumn("commit", F.floor(F.col("batch_start") / batch_size / at_a_time))
+    rows = rows.withColumn("commit", F.floor(F.col("batch_id") / batch_size / at_a_time))
     staged = outputs.store(rows, outputs.scratch_dir(spark), partition_by=["commit"])
     for (number,) in sorted(staged.select("commit").distinct().collect()):
         batch_store.add_batches(staged.where(F.col("commit") == number), path)
 
     return (
         batch_store.read_batches(spark, path)
-        .groupBy("search_key", "batch_start")
+        .groupBy("search_key", F.col("batch_id").alias("batch_start"))
         .agg(
             F.min("src_id").alias("first_id"),
             F.max("src_id").alias("last_id"),
@@ -118,4 +139,4 @@ def _unstored_batches(pages: DataFrame, path: str, size: int, offset: int) -> Da
         pending = materialize(pending.join(done, ad, "left_anti"))
         pages = lookup(pages, pending.select(*ad), ad, "inner")
     attempts = extraction.best_attempts(extraction.parse_pages(pages))
-    return attempts.join(pending, ad).withColumnRenamed("ad_id", "src_id")
+    return attempts.join(pending, ad).withColumnsRenamed(STORED_AS)

@@ -10,7 +10,7 @@ from saleyard.operators import cleaning, requests
 from saleyard.plans import inputs
 from saleyard.plans.preparing import CODED_FEATURES, stored_vocabulary, with_codes
 from saleyard.plans.training import saved_price_model
-from saleyard.session import materialize
+from saleyard.session import materialize, spread
 from saleyard.sources import outputs
 
 
@@ -21,7 +21,11 @@ def validate_requests(
     out_dir: str | None = None,
     form: requests.Form = requests.Form(),
 ) -> DataFrame:
-    """Type and check the price requests, and write the accepted and the rejected ones apart."""
+    """Type and check the price requests, and write the accepted and the rejected ones apart.
+
+    One row per request. Empty fields take the form's presets. The status is "ok" or names the first
+    field that is no number, out of range or not on its list.
+    """
     folder = outputs.output_dir(spark, out_dir)
     validated = materialize(inputs.validated_requests(spark, data_dir, form))
     outputs.store(requests.accepted(validated), f"{folder}/accepted_requests")
@@ -30,7 +34,11 @@ def validate_requests(
 
 
 def encode_requests(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Encode the accepted requests with the stored vocabularies, naming values that they lack."""
+    """Encode the accepted requests with the stored vocabularies, naming values that they lack.
+
+    One row per accepted request. An unknown value gets a null code and is never added, so requests
+    shift no code. Such requests are also written to ``unseen_requests``.
+    """
     folder = outputs.output_dir(spark, out_dir)
     vocabulary = stored_vocabulary(inputs.frame(spark, data_dir, out_dir), folder)
     coded = with_codes(_accepted(spark, data_dir), vocabulary)
@@ -43,7 +51,12 @@ def encode_requests(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 def quote_requests(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Price the accepted requests with the saved model and judge their asking prices."""
+    """Price the accepted requests with the saved model and judge their asking prices.
+
+    One row per accepted request: a good deal if the estimate reaches the asking price, and by how
+    many dollars. A request with a category that the model never saw is "unseen" and gets no
+    estimate. Quotes and rejects are written together under ``answers``.
+    """
     model = saved_price_model(spark, data_dir, out_dir, model_dir)
     validated = inputs.validated_requests(spark, data_dir)
     path = f"{outputs.output_dir(spark, out_dir)}/answers"
@@ -54,7 +67,11 @@ def quote_requests(
 def refit_and_quote(
     spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()
 ) -> DataFrame:
-    """Fit a fresh model and price all accepted requests, also those with categories no ad has."""
+    """Fit a fresh model and price all accepted requests, also those with categories no ad has.
+
+    One row per accepted request. A new category is priced like an average one, and marked. No saved
+    model is read or changed.
+    """
     accepted = materialize(_accepted(spark, data_dir))
     frame = materialize(inputs.model_ads(spark, data_dir).select(*cleaning.FRAME_COLUMNS))
     model = fit_model(frame, AD_FEATURES, settings, also_encode=accepted)
@@ -63,7 +80,11 @@ def refit_and_quote(
 
 
 def what_if_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand each accepted request into its scenarios of other ages, genders and heights."""
+    """Expand each accepted request into its scenarios of other ages, genders and heights.
+
+    23 rows per request: the request itself, ten ages, three genders and nine heights around its
+    own. Each changes one field only. Any model can score them.
+    """
     scenarios = F.inline(requests.scenarios())
     grid = _accepted(spark, data_dir).select("request_id", "breed", "color", scenarios)
     return grid.select(
@@ -74,9 +95,14 @@ def what_if_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def what_if_prices(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Price every scenario of the quotable requests, and write one record of curves for each."""
+    """Price every scenario of the quotable requests, and write one record of curves for each.
+
+    One row per scenario of ``what_if_grid``, which shows a buyer what a younger or taller horse
+    would cost. A gender that the model never saw has no estimate.
+    """
     model = saved_price_model(spark, data_dir, out_dir, model_dir)
-    priced = materialize(quoting.price_scenarios(model, _accepted(spark, data_dir)))
+    accepted = spread(materialize(_accepted(spark, data_dir)))
+    priced = materialize(quoting.price_scenarios(model, accepted))
     path = f"{outputs.output_dir(spark, out_dir)}/price_curves"
     outputs.store(quoting.price_curves(priced), path)
     return priced.select("request_id", F.inline("scenarios"))

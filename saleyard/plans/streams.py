@@ -25,7 +25,11 @@ def stream_new_ids(
     landing_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Emit each newly listed ad once as search pages arrive, remembering ids across restarts."""
+    """Emit each newly listed ad once as search pages arrive, remembering ids across restarts.
+
+    Table ``seen_ids`` is the memory at the start. An ad stays with a search of the first portion
+    that lists it. The result is all ids emitted so far.
+    """
     delivery = _delivery(spark, out_dir, "stream_new_ids", every)
     pages = _arriving(spark, data_dir, "listing_pages", landing_dir, delivery)
     return ingest.emit_new_ids(pages, read_table(spark, data_dir, "seen_ids"), delivery)
@@ -39,7 +43,11 @@ def stream_extract_ads(
     landing_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Parse ad pages as they arrive, sending ads to one table and unreadable pages to another."""
+    """Parse ad pages as they arrive, sending ads to one table and unreadable pages to another.
+
+    The result is both tables together: one row per download, however often it arrives, with "ad" or
+    the reason for its quarantine as outcome.
+    """
     delivery = _delivery(spark, out_dir, "stream_extract_ads", every)
     pages = _arriving(spark, data_dir, "ad_pages", landing_dir, delivery)
     ads, quarantine = ingest.extract_pages(pages, delivery)
@@ -58,7 +66,11 @@ def stream_csv_batches(
     landing_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Take in CSV batch files as they land, each exactly once, and return the load log."""
+    """Take in CSV batch files as they land, each exactly once, and return the load log.
+
+    The log has one row per file, with its loaded, malformed, shell and usable records. A copy under
+    another name is a file of its own.
+    """
     delivery = _delivery(spark, out_dir, "stream_csv_batches", every)
     if landing_dir:
         files = text_files.watch_files(spark, landing_dir, "*.csv", arrivals.FILES_PER_PORTION)
@@ -78,7 +90,11 @@ def stream_model_frame(
     landing_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the model frame current as ad rows arrive, also when an earlier version comes late."""
+    """Keep the model frame current as ad rows arrive, also when an earlier version comes late.
+
+    After every portion the stored table equals what ``model_frame`` gives for all rows so far, so a
+    model can be fitted on it at any time.
+    """
     delivery = _delivery(spark, out_dir, "stream_model_frame", every)
     ads = _arriving(spark, data_dir, "scraped_ads", landing_dir, delivery)
     return upkeep.maintain_model_frame(ads, read_breeds(spark, data_dir), delivery)
@@ -92,7 +108,11 @@ def stream_breed_counts(
     landing_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep running counts and price levels per breed as ad rows arrive."""
+    """Keep running counts and price levels per breed as ad rows arrive.
+
+    One row per cleaned breed. Every reading of an ad counts, but a row that is delivered again does
+    not.
+    """
     delivery = _delivery(spark, out_dir, "stream_breed_counts", every)
     ads = _arriving(spark, data_dir, "scraped_ads", landing_dir, delivery)
     return upkeep.maintain_breed_summary(ads, read_breeds(spark, data_dir), delivery)
@@ -107,7 +127,11 @@ def stream_score_ads(
     every: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Clean and price ads as they arrive with the saved model, setting unusable rows aside."""
+    """Clean and price ads as they arrive with the saved model, setting unusable rows aside.
+
+    One row per ``row_no``. Its status is "unclean" if cleaning drops it, "filtered" if it is
+    implausible, "unseen" if the model lacks one of its categories, and else "scored".
+    """
     model = saved_price_model(spark, data_dir, out_dir, model_dir)
     delivery = _delivery(spark, out_dir, "stream_score_ads", every)
     ads = _arriving(spark, data_dir, "scraped_ads", landing_dir, delivery)
@@ -123,7 +147,11 @@ def stream_quotes(
     every: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Check and price requests as they arrive with the saved model, answering each exactly once."""
+    """Check and price requests as they arrive with the saved model, answering each exactly once.
+
+    One row per request: the answer of ``quote_requests``, or the status with which it was rejected.
+    A bad request never stops the stream.
+    """
     model = saved_price_model(spark, data_dir, out_dir, model_dir)
     delivery = _delivery(spark, out_dir, "stream_quotes", every)
     submitted = _arriving(spark, data_dir, "price_requests", landing_dir, delivery)

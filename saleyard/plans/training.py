@@ -52,7 +52,11 @@ def train_skill_model(
     out_dir: str | None = None,
     settings: Boosting = Boosting(),
 ) -> DataFrame:
-    """Fit and save the wider ``skill_model``, with a flag per skill, and score the ads."""
+    """Fit and save the wider ``skill_model``, with a flag per skill, and score the ads.
+
+    One row per model ad. The model is kept apart from the price model, since the price form does
+    not ask for skills. The written importances tell which skills move prices.
+    """
     folder = outputs.output_dir(spark, out_dir)
     flags = cleaning.skill_flags(read_words(spark, data_dir))
     ads = cleaning.with_flags(inputs.model_ads(spark, data_dir), F.col("skills").contains, flags)

@@ -37,7 +37,11 @@ def validate_holdout(
     out_dir: str | None = None,
     settings: Boosting = Boosting(),
 ) -> DataFrame:
-    """Fit on the training ads, predict the test ads, and report R2 against their own prices."""
+    """Fit on the training ads, predict the test ads, and report R2 against their own prices.
+
+    One row per test ad, with its predicted log price and the estimate in dollars. A category that
+    no training ad has is treated like an average one.
+    """
     folder = inputs.workspace(spark, data_dir, out_dir)
     frame = inputs.split_frame(spark, data_dir, out_dir)
     model = fit_model(training_rows(frame), AD_FEATURES, settings)
@@ -56,7 +60,11 @@ def validate_holdout(
 def validate_saved_model(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Check the saved model, without refitting, on the stored ads and on newly extracted ones."""
+    """Check the saved model, without refitting, on the stored ads and on newly extracted ones.
+
+    One row for each of the two. Ads with a category that the model never saw are counted and not
+    scored. A gap between the rows says that the model is due for a refit.
+    """
     model = saved_price_model(spark, data_dir, out_dir, model_dir)
     extracted = extraction.readable_ads(inputs.parsed_pages(spark, data_dir))
     new_rows = extracted.withColumnRenamed("fetch_id", "row_no")
@@ -84,7 +92,11 @@ def out_of_fold_prices(
     n_folds: int = 3,
     settings: Boosting = Boosting(),
 ) -> DataFrame:
-    """Estimate every ad's price by a model that never saw it, next to its readable features."""
+    """Estimate every ad's price by a model that never saw it, next to its readable features.
+
+    One row per model ad. Each fold is estimated by a model fitted on the others. The estimates are
+    written, and the jobs that report on them or look for deals read them from there.
+    """
     path = f"{inputs.workspace(spark, data_dir, out_dir)}/out_of_fold_estimates"
     frame = inputs.split_frame(spark, data_dir, out_dir, n_folds)
     stored = outputs.store(_estimate_by_fold(frame, settings, n_folds), path)
@@ -95,7 +107,11 @@ def out_of_fold_prices(
 def cross_validate_boosting(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Report the errors of the out-of-fold estimates, per fold and on average."""
+    """Report the errors of the out-of-fold estimates, per fold and on average.
+
+    One row per fold and a row for their unweighted mean. Median errors and RMSE are on the dollar
+    scale, and R2 is on the log scale that the model is fitted on.
+    """
     folder = inputs.workspace(spark, data_dir, out_dir)
     estimates = out_of_fold_estimates(spark, data_dir, folder)
     return evaluation.fold_metrics(estimates).drop(*evaluation.LINE_FIGURES)
@@ -109,7 +125,11 @@ def cross_validate_forest(
     n_folds: int = 3,
     settings: Forest = Forest(),
 ) -> DataFrame:
-    """Report a random forest's errors over the same folds, as the alternative to boosting."""
+    """Report a random forest's errors over the same folds, as the alternative to boosting.
+
+    The rows and figures are those of ``cross_validate_boosting``. The estimates behind them are
+    written to ``forest_estimates``.
+    """
     path = f"{outputs.output_dir(spark, out_dir)}/forest_estimates"
     frame = inputs.split_frame(spark, data_dir, out_dir, n_folds)
     estimates = outputs.store(_estimate_by_fold(frame, settings, n_folds), path)
@@ -166,7 +186,11 @@ def compare_model_settings(
 def boosting_error_curve(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Trace the holdout model's training and test error tree by tree, to see how many it needs."""
+    """Trace the holdout model's training and test error tree by tree, to see how many it needs.
+
+    One row per number of trees, with both RMSEs of the log price. The row with the lowest test
+    error is marked; trees beyond it only fit noise.
+    """
     folder = inputs.workspace(spark, data_dir, out_dir)
     path = inputs.product_of(validate_holdout, spark, data_dir, folder, "holdout_model")
     model, frame = load_model(spark, path), inputs.split_frame(spark, data_dir, out_dir)

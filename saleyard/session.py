@@ -22,7 +22,10 @@ DEFAULT_CONF = {
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("saleyard").config(map=DEFAULT_CONF | (conf or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,7 +36,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="saleyard-"))
     return context.getCheckpointDir()
@@ -63,14 +66,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
-def spread_by(df: DataFrame, key: str) -> DataFrame:
-    """Partition by a unique key ahead of a step that does much more work than its input suggests.
+def spread_by(stored: DataFrame, key: str) -> DataFrame:
+    """Partition stored rows by a unique key, ahead of a step that multiplies them.
 
-    The number of partitions is spelled out, as Spark would merge them by the size of that input.
+    The number of partitions is spelled out, as Spark would merge them by the size of the input.
     """
-    conf = df.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return df.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), key)
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(max(cores, stored.rdd.getNumPartitions()), key)
 
 
 def run_concurrently(spark: SparkSession, job: Callable, arguments: Iterable) -> list:
@@ -79,3 +81,7 @@ def run_concurrently(spark: SparkSession, job: Callable, arguments: Iterable) ->
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), each) for each in arguments]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

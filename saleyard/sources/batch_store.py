@@ -2,6 +2,7 @@
 
 Each batch is there in three kinds: typed ``ads``, the same as ``csv``, and its ``bad_ids``. A part
 holds whole batches in all three kinds and appears at once, so a batch is complete or absent.
+The typed rows have the columns of table ``scraped_ads``, so they can be cleaned as they are.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from saleyard.session import run_concurrently
 from saleyard.sources import outputs
-from saleyard.sources.csv_batches import CSV_FIELDS, as_batch_file
-from saleyard.sources.schemas import Schema, ddl
+from saleyard.sources.csv_batches import as_batch_file
+from saleyard.sources.schemas import TABLES, check_schema, ddl
 from saleyard.sources.tables import local_table
 
-BATCH_ROWS: Schema = {"search_key": "string", "batch_start": "bigint", **CSV_FIELDS}
+BATCH_ROWS = TABLES["scraped_ads"]
 
 
 def search_folder(search_key: Column | str = "search_key") -> Column:
@@ -24,7 +25,7 @@ def search_folder(search_key: Column | str = "search_key") -> Column:
 def add_batches(rows: DataFrame, path: str) -> None:
     """Store whole batches as one part. ``rows`` has ``BATCH_ROWS`` and a ``reason`` if bad."""
     spark, folders = rows.sparkSession, ["search", "batch"]
-    placed = rows.withColumns({"search": search_folder(), "batch": F.col("batch_start")})
+    placed = rows.withColumns({"search": search_folder(), "batch": F.col("batch_id")})
     batches = placed.repartition(*folders).sortWithinPartitions(*folders, "src_id")
     bad = batches.where(F.col("reason").isNotNull()).withColumnRenamed("src_id", "ad_id")
     as_csv = as_batch_file(batches, *folders).write.format("csv")
@@ -52,3 +53,10 @@ def read_batches(spark: SparkSession, path: str, search_key: str | None = None)
     if search_key is not None:
         stored = stored.where(F.coalesce("search", F.lit("")) == search_folder(F.lit(search_key)))
     return stored.select(*BATCH_ROWS)
+
+
+def read_ad_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Read this store, or any folder of Parquet batches after checking their schema."""
+    if outputs.exists(spark, f"{path}/part=0/kind=ads"):
+        return read_batches(spark, path)
+    return check_schema(spark.read.parquet(path, mergeSchema=True), BATCH_ROWS)

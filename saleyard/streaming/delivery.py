@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleyard.session import cached, run_concurrently
 from saleyard.sources import outputs
+from saleyard.sources.tables import local_table
 
-# The streams remember every key they have met, which outgrows the executors' memory.
-STATE_ON_DISK = {
+Step = Callable[[DataFrame], DataFrame]
+
+STREAM_DEFAULTS = {
+    # The streams remember every key they have met, which outgrows the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark would start a task per file just to look up the sizes of a portion's files.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 
@@ -40,39 +45,46 @@ class Delivery:
     def run(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
-        """Pass each portion, cached, to ``handle``; resume after the last finished one."""
-
-        def deliver(portion: DataFrame, number: int) -> None:
-            with cached(portion):
-                # The stream's state moves on only if the portion is computed in full, which
-                # ``handle`` would skip for a portion that all tables have.
-                portion.count()
-                handle(portion, number)
-
+        """Pass each portion and its number to ``handle``; resume after the last finished one."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(deliver)
+        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
         with _stream_defaults(stream.sparkSession):
             query = writer.start(checkpointLocation=self.table("progress"))
         query.awaitTermination()
 
-    def append(self, tables: Mapping[str, DataFrame], number: int) -> None:
-        """Add a portion's rows to the named tables."""
+    def route(
+        self, stream: DataFrame, tables: Mapping[str, Step], prepare: Step = lambda rows: rows
+    ) -> dict[str, DataFrame]:
+        """Append to each table what its step picks from a portion; return the whole tables.
 
-        def append_to(name: str) -> None:
-            outputs.append_once(tables[name], self.table(name), number)
+        ``prepare`` is work on a portion that all tables share, and is done once.
+        """
+        spark = stream.sparkSession
 
-        run_concurrently(next(iter(tables.values())).sparkSession, append_to, tables)
+        def handle(portion: DataFrame, number: int) -> None:
+            def append_to(name: str) -> None:
+                outputs.append_once(tables[name](rows), self.table(name), number)
+
+            with cached(prepare(portion)) as rows:
+                # The stream's state moves on only if the portion is computed in full, which
+                # appending would skip for a portion that all tables have.
+                rows.count()
+                run_concurrently(spark, append_to, tables)
+
+        self.run(stream, handle)
+        no_rows = prepare(local_table(spark, [], stream.schema))
+        return {
+            name: outputs.read_parts(spark, self.table(name), pick(no_rows).schema)
+            for name, pick in tables.items()
+        }
 
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open. A stream keeps those that it started with."""
-    # Spark would start a task per file just to look up the sizes of a portion's files.
-    cores = str(spark.sparkContext.defaultParallelism)
-    settings = STATE_ON_DISK | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, settings[key])
+        spark.conf.set(key, STREAM_DEFAULTS[key])
     try:
         yield
     finally:

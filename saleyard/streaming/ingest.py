@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from saleyard.operators import cleaning, crawl, extraction
 from saleyard.sources import csv_batches
-from saleyard.sources.outputs import read_parts
 from saleyard.streaming.arrivals import first_arrivals
 from saleyard.streaming.delivery import Delivery
 
@@ -17,48 +16,30 @@ def emit_new_ids(pages: DataFrame, seen: DataFrame, delivery: Delivery) -> DataF
     """Append each listed id that is not in ``seen`` to table ``new_ids``, once across restarts."""
     listed = first_arrivals(crawl.listed_ids(pages), "ad_id")
 
-    def handle(portion: DataFrame, number: int) -> None:
+    def unseen(portion: DataFrame) -> DataFrame:
         # The large seen set is first cut down to the portion's ids, which spares shuffling it
         # whenever Spark finds the cached portion small enough to broadcast.
-        known = seen.join(portion, "ad_id", "left_semi")
-        delivery.append({"new_ids": portion.join(known, "ad_id", "left_anti")}, number)
+        return portion.join(seen.join(portion, "ad_id", "left_semi"), "ad_id", "left_anti")
 
-    delivery.run(listed, handle)
-    return read_parts(pages.sparkSession, delivery.table("new_ids"), listed.schema)
+    return delivery.route(listed, {"new_ids": unseen})["new_ids"]
 
 
 def extract_pages(pages: DataFrame, delivery: Delivery) -> tuple[DataFrame, DataFrame]:
     """Append each download once, to table ``ads`` or to table ``quarantine``; return the two."""
     parsed = first_arrivals(extraction.parse_pages(pages), "fetch_id")
-
-    def tables(rows: DataFrame) -> dict[str, DataFrame]:
-        return {
-            "ads": extraction.readable_ads(rows),
-            "quarantine": extraction.quarantined_pages(rows),
-        }
-
-    delivery.run(parsed, lambda portion, number: delivery.append(tables(portion), number))
-    ads, quarantine = (
-        read_parts(pages.sparkSession, delivery.table(name), table.schema)
-        for name, table in tables(parsed).items()
-    )
-    return ads, quarantine
+    tables = {"ads": extraction.readable_ads, "quarantine": extraction.quarantined_pages}
+    stored = delivery.route(parsed, tables)
+    return stored["ads"], stored["quarantine"]
 
 
 def load_csv_files(files: DataFrame, delivery: Delivery) -> DataFrame:
     """Append records to ``ads`` or ``quarantine``, and a line per file to ``load_log``."""
-    parsed = csv_batches.parse_batches(files)
-
-    def handle(portion: DataFrame, number: int) -> None:
-        records = {
-            "ads": csv_batches.loaded_records(portion),
-            "quarantine": csv_batches.malformed_records(portion),
-        }
-        delivery.append(records, number)
-        delivery.append({"load_log": _load_log(portion)}, number)
-
-    delivery.run(parsed, handle)
-    return read_parts(files.sparkSession, delivery.table("load_log"), _load_log(parsed).schema)
+    tables = {
+        "ads": csv_batches.loaded_records,
+        "quarantine": csv_batches.malformed_records,
+        "load_log": _load_log,
+    }
+    return delivery.route(csv_batches.parse_batches(files), tables)["load_log"]
 
 
 def _load_log(parsed: DataFrame) -> DataFrame:

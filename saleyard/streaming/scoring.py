@@ -1,50 +1,32 @@
 """Pricing ads and requests as they arrive, with a model that was saved beforehand."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleyard.models import quoting
 from saleyard.models.tree_model import TreeModel
-from saleyard.session import cached
-from saleyard.sources.outputs import read_parts
 from saleyard.sources.term_lists import Breeds
 from saleyard.streaming.arrivals import first_arrivals
 from saleyard.streaming.delivery import Delivery
 
-APPRAISAL = "row_no bigint, id bigint, price bigint, status string, estimate double, verdict string"
-QUOTE = (
-    "request_id bigint, status string, price double, estimate double, verdict string, amount bigint"
-)
-
 
 def score_ads(ads: DataFrame, breeds: Breeds, model: TreeModel, delivery: Delivery) -> DataFrame:
     """Append each ``row_no`` once, to table ``scored`` or ``set_aside``; return both together."""
-
-    def handle(portion: DataFrame, number: int) -> None:
-        scored = F.col("status") == quoting.SCORED
-        with cached(quoting.appraise_ads(model, portion)) as appraised:
-            set_aside = appraised.where(~scored).drop("estimate", "verdict")
-            delivery.append({"scored": appraised.where(scored), "set_aside": set_aside}, number)
-
-    delivery.run(first_arrivals(quoting.screen_ads(ads, breeds), "row_no"), handle)
-    scored, set_aside = (
-        read_parts(ads.sparkSession, delivery.table(name), APPRAISAL)
-        for name in ("scored", "set_aside")
-    )
-    return scored.union(set_aside)
+    screened = first_arrivals(quoting.screen_ads(ads, breeds), "row_no")
+    is_scored = F.col("status") == quoting.SCORED
+    tables = {
+        "scored": lambda rows: rows.where(is_scored),
+        "set_aside": lambda rows: rows.where(~is_scored).drop("estimate", "verdict"),
+    }
+    stored = delivery.route(screened, tables, partial(quoting.appraise_ads, model))
+    return stored["scored"].unionByName(stored["set_aside"], allowMissingColumns=True)
 
 
 def answer_requests(validated: DataFrame, model: TreeModel, delivery: Delivery) -> DataFrame:
     """Append each request once, to table ``quotes`` or ``rejects``; return both together."""
-
-    def handle(portion: DataFrame, number: int) -> None:
-        with cached(quoting.answer_requests(model, portion)) as answers:
-            tables = {"quotes": quoting.quotes_of(answers), "rejects": quoting.rejects_of(answers)}
-            delivery.append(tables, number)
-
-    delivery.run(first_arrivals(validated, "request_id"), handle)
-    quotes, rejects = (
-        read_parts(validated.sparkSession, delivery.table(name), QUOTE)
-        for name in ("quotes", "rejects")
-    )
-    return quotes.union(rejects)
+    unanswered = first_arrivals(validated, "request_id")
+    tables = {"quotes": quoting.quotes_of, "rejects": quoting.rejects_of}
+    stored = delivery.route(unanswered, tables, partial(quoting.answer_requests, model))
+    return stored["quotes"].unionByName(stored["rejects"].drop("raw"), allowMissingColumns=True)

@@ -24,7 +24,7 @@ def maintain_model_frame(ads: DataFrame, breeds: Breeds, delivery: Delivery) ->
 
     def handle(portion: DataFrame, number: int) -> None:
         unclean = portion.where(~cleaning.is_usable().eqNullSafe(True))
-        delivery.append({"set_aside": unclean}, number)
+        outputs.append_once(unclean, delivery.table("set_aside"), number)
         frame.merge(_frame_changes(portion, breeds), cleaning.first_versions, number)
 
     delivery.run(ads, handle)
@@ -46,7 +46,7 @@ def maintain_breed_summary(ads: DataFrame, breeds: Breeds, delivery: Delivery) -
 
     def handle(current: DataFrame, _number: int) -> None:
         # One row per listed breed, so one file.
-        outputs.replace(spark, path, current.coalesce(1).write.parquet)
+        outputs.replace(spark, path, current.repartition(1).write.parquet)
 
     delivery.run(summary, handle, mode="complete")
     written = outputs.latest_version(spark, path)

@@ -1,4 +1,4 @@
-"""Conditions of a real deployment that tests bring about: large tables and sudden stops."""
+"""Conditions of a real deployment that tests bring about: large tables, stops and losses."""
 
 from contextlib import contextmanager
 from pathlib import Path
@@ -46,6 +46,15 @@ def stopped_at(folder: str):
         yield
 
 
+def lose_executor(spark) -> None:
+    """Forget what an executor takes with it when it is lost: shuffle output and cached rows."""
+    context = spark.sparkContext._jsc
+    env = context.sc().env()
+    env.mapOutputTracker().removeOutputsOnHost(env.blockManager().blockManagerId().host())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
 def file_times(folder: str) -> dict[Path, int]:
     """When each file under a folder was last written, to tell that none has been touched."""
     files = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -7,10 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from saleyard.operators import encoding, joins, ordering, splits, walks
+from saleyard.operators import cleaning, encoding, joins, ordering, splits, walks
 from saleyard.operators.quantiles import exact_quantiles
 from saleyard.session import materialize
-from saleyard.sources.tables import local_table
+from saleyard.sources.tables import local_table, read_table
+from saleyard.sources.term_lists import Breeds
+from tests.conditions import lose_executor
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +36,16 @@ def test_a_hot_group_spreads_over_several_slices(skewed, as_if_large):
     assert hot.select(ordering.SLICE).distinct().count() > 1
 
 
+def test_numbers_survive_the_loss_of_an_executor(spark, as_if_large):
+    # These keys come out differently each time that they are computed.
+    unrepeatable = spark.range(500).select(F.expr("reflect('java.util.UUID', 'randomUUID') AS key"))
+    numbered = ordering.number_rows(unrepeatable, [], ["key"])
+    before = sorted(numbered.collect())
+    lose_executor(spark)
+    assert sorted(numbered.collect()) == before
+    assert [row.pos for row in before] == list(range(500))
+
+
 def test_batches_begin_at_the_offset(spark):
     batches = ordering.cut_into_batches(spark.range(8), [], ["id"], size=3, offset=1)
     starts = dict(batches.select("id", "batch_start").collect())
@@ -112,3 +124,9 @@ def test_shuffle_split_is_exact_and_follows_the_seed_alone(spark, as_if_large):
 def test_senseless_splits_are_refused(spark, settings):
     with pytest.raises(ValueError):
         splits.hash_split(spark.range(1), "id", **settings)
+
+
+def test_ads_from_a_source_without_gender_count_as_geldings(spark, awkward_dir):
+    ads = read_table(spark, awkward_dir, "scraped_ads").drop("gender")
+    genders = cleaning.clean(ads, Breeds(())).select("gender").distinct()
+    assert genders.collect() == [("Gelding",)]

@@ -11,9 +11,10 @@ from saleyard import session
 from saleyard.operators.ordering import first_per_key
 from saleyard.plans import loading
 from saleyard.sources import csv_batches, outputs, term_lists, text_files
+from saleyard.sources.batch_store import read_ad_batches
 from saleyard.sources.keyed_table import KEYS_PER_RUN, KeyedTable
 from saleyard.sources.schemas import SchemaMismatch
-from saleyard.sources.tables import fingerprint, local_table, read_ad_batches, read_table
+from saleyard.sources.tables import fingerprint, local_table, read_table
 from tests import builders
 from tests.conditions import stopped_at
 

@@ -48,10 +48,10 @@ def test_new_ids_survive_a_stop_between_the_two_writes(spark, awkward_dir, out_d
     assert spark.read.parquet(f"{out_dir}/seen_ids").count() == 6 + len(new)
 
 
-def test_retry_batches_follow_size_and_offset(spark, awkward_dir):
-    planned = crawling.retry_ids(spark, awkward_dir, batch_size=2, start_offset=1)
-    batches = dict(planned.select("ad_id", "batch_start").collect())
-    assert batches == {900: 1, 901: 1, 8000: 3, 8001: 3, 10**17: 5}
+def test_retry_batches_follow_size_and_offset(spark, awkward_dir, out_dir):
+    crawling.retry_ids(spark, awkward_dir, out_dir=out_dir, batch_size=2, start_offset=1)
+    batches = dict(outputs.load(spark, f"{out_dir}/retry_batches").collect())
+    assert batches == {1: [900, 901], 3: [8000, 8001], 5: [10**17]}
 
 
 def test_field_positions_are_configuration(spark, tmp_path):
@@ -92,6 +92,7 @@ def test_scraping_goes_on_after_the_last_finished_batch(spark, tmp_path, out_dir
     ]
     assert file_times(f"{path}/part=0") == finished
     assert batch_store.read_batches(spark, path, "0/1").count() == 1
+    assert preparing.clean_ads(spark, data_dir, batches_dir=path).count() == 5
 
     bad_ids = spark.read.option("basePath", path).parquet(f"{path}/part=*/kind=bad_ids")
     assert bad_ids.select("batch", "ad_id", "reason").collect() == [(2, 3, "no_html")]
