@@ -9,9 +9,11 @@ price model. Here trees are added in a few blocks instead, each of three steps:
 3. Those sums determine ordinary boosting steps exactly. A step takes the shape that lowers the
    error most and moves each leaf by the learning rate times its mean residual; the shared-row
    counts then tell what is left in all other leaves, without a look at the rows.
+
+Early trees could not choose the shapes that later blocks found. So if all shapes fit into one
+aggregation and no rows are sampled, the steps are finally retaken from the start among them all.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -33,9 +35,12 @@ from saleyard.models.trees import (
 )
 from saleyard.session import cached
 
-# The size of a block's forest. Its leaves bound the shared-row counts, at 8 MB.
+# The size of a block's forest.
 SHAPES_PER_BLOCK = 64
 LEAVES_PER_BLOCK = 1024
+
+# Bounds the shared-row counts of any one aggregation, at 13 MB.
+MAX_LEAVES = 1280
 MAX_DEPTH = 10
 
 
@@ -73,19 +78,19 @@ class Boosting:
 
     def fit(self, cells: Cells) -> Ensemble:
         """Boost from the mean label. Residuals are derived anew, so lineage never grows."""
-        trees: list[Tree] = []
-        gains = np.zeros(cells.n_features)
+        fitted = start = Ensemble(cells.mean_label, [], [0.0] * cells.n_features)
         blocks = np.array_split(range(self.n_trees), min(self.blocks, self.n_trees))
         seeds = np.random.default_rng(self.seed).integers(2**31, size=len(blocks)).tolist()
         for block_no, block in enumerate(blocks):
             sample, n_rows = self._sample(cells, block_no)
-            so_far = prediction(Ensemble(cells.mean_label, trees, []), "bins")
-            residual = on_grid(F.col("label") - so_far).alias("label")
-            with cached(sample.select("bins", "weight", residual)) as residuals:
+            with cached(_residuals(sample, fitted)) as residuals:
                 shapes = self._candidates(residuals, n_rows, seeds[block_no])
-                overlaps, sums = _leaf_statistics(residuals, shapes)
-            trees += self._steps(len(block), shapes, overlaps, sums, gains)
-        return Ensemble(cells.mean_label, trees, gains.tolist())
+                fitted = self._add_trees(fitted, len(block), shapes, residuals)
+
+        found = list(dict.fromkeys(tree.shape for tree in fitted.trees))
+        if len(blocks) > 1 and self.subsample == 1 and _leaf_offsets(found)[-1] <= MAX_LEAVES:
+            return self._add_trees(start, self.n_trees, found, _residuals(cells.table, start))
+        return fitted
 
     def _sample(self, cells: Cells, block_no: int) -> tuple[DataFrame, int]:
         """The cells that a block is fitted on, and the number of rows that they stand for."""
@@ -114,24 +119,26 @@ class Boosting:
         )
         return list(dict.fromkeys(tree.shape for tree in grown))
 
-    def _steps(
-        self,
-        n_steps: int,
-        shapes: list[Shape],
-        overlaps: np.ndarray,
-        sums: np.ndarray,
-        gains: np.ndarray,
-    ) -> Iterator[Tree]:
-        """Yield the next trees, keeping ``sums`` current and adding to the features' ``gains``."""
-        starts = _leaf_offsets(shapes)
-        sizes = np.maximum(overlaps.diagonal(), 1)
+    def _add_trees(
+        self, so_far: Ensemble, n_steps: int, shapes: list[Shape], residuals: DataFrame
+    ) -> Ensemble:
+        """Take boosting steps among the shapes, after one pass over the ensemble's residuals."""
+        overlaps, sums = _leaf_statistics(residuals, shapes)
+        starts, sizes = _leaf_offsets(shapes), np.maximum(overlaps.diagonal(), 1)
+        trees, gains = list(so_far.trees), np.array(so_far.gains)
         for _ in range(n_steps):
             best = int(np.add.reduceat(sums**2 / sizes, starts[:-1]).argmax())
             leaves = slice(starts[best], starts[best + 1])
             _credit_splits(shapes[best], sizes[leaves], sums[leaves], gains)
             values = self.learning_rate * sums[leaves] / sizes[leaves]
             sums -= values @ overlaps[leaves]
-            yield Tree(shapes[best], values)
+            trees.append(Tree(shapes[best], values))
+        return Ensemble(so_far.base, trees, gains.tolist())
+
+
+def _residuals(cells: DataFrame, ensemble: Ensemble) -> DataFrame:
+    predicted = prediction(ensemble, "bins") if ensemble.trees else F.lit(ensemble.base)
+    return cells.select("bins", "weight", on_grid(F.col("label") - predicted).alias("label"))
 
 
 def _leaf_offsets(shapes: list[Shape]) -> np.ndarray:

@@ -46,10 +46,11 @@ def add_batches(rows: DataFrame, path: str) -> None:
 
 def read_batches(spark: SparkSession, path: str, search_key: str | None = None) -> DataFrame:
     """The stored rows of all batches as one dataset, or just those of one search."""
-    if outputs.next_part(spark, path) == 0:
+    folders = [f"{path}/part={part}/kind=ads" for part in range(outputs.next_part(spark, path))]
+    if not folders:
         return local_table(spark, [], ddl(BATCH_ROWS))
     reader = spark.read.schema(ddl(BATCH_ROWS | {"search": "string"})).option("basePath", path)
-    stored = reader.parquet(f"{path}/part=*/kind=ads")
+    stored = reader.parquet(*folders)
     if search_key is not None:
         stored = stored.where(F.coalesce("search", F.lit("")) == search_folder(F.lit(search_key)))
     return stored.select(*BATCH_ROWS)

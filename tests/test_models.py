@@ -84,6 +84,19 @@ def test_boosting_in_blocks_is_about_as_accurate_as_tree_by_tree(market, trainin
     assert rmse(model.score(held_out)) < 1.05 * rmse(tree_by_tree)
 
 
+def test_every_tree_has_the_best_of_all_shapes_that_were_found(model, training):
+    x, y = inputs_and_labels(model, training)
+    leaves = {shape: trees.leaf_numbers(shape, x) for shape, _ in model.ensemble.trees}
+    residual = y - y.mean()
+    for chosen, values in model.ensemble.trees:
+        saved = {
+            shape: np.sum(np.bincount(numbers, residual) ** 2 / np.bincount(numbers))
+            for shape, numbers in leaves.items()
+        }
+        assert saved[chosen] == pytest.approx(max(saved.values()), rel=1e-4)
+        residual = residual - values[leaves[chosen]]
+
+
 def test_a_fit_does_not_depend_on_how_the_rows_are_divided(spark, training, model):
     with planned_as_if_large(spark):
         other = fit_model(training.repartition(7).sortWithinPartitions("y"), FEATURES, SETTINGS)
