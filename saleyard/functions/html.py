@@ -44,7 +44,7 @@ _ENDS_CELL = frozenset(
 
 
 def input_values(html: Column, name: str) -> Column:
-    """The ``value`` of every input element with the given ``name``, in page order."""
+    """The ``value`` of every input element with the given ``name``, as written and in order."""
 
     def attribute(attributes: Column, key: str) -> Column:
         value = F.regexp_extract(attributes, _attribute_pattern(key), 1)

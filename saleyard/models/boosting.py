@@ -35,13 +35,14 @@ from saleyard.models.trees import (
 )
 from saleyard.session import cached
 
+MAX_DEPTH = 10
+
 # The size of a block's forest.
 SHAPES_PER_BLOCK = 64
-LEAVES_PER_BLOCK = 1024
+LEAVES_PER_BLOCK = 2**MAX_DEPTH
 
 # Bounds the shared-row counts of any one aggregation, at 13 MB.
 MAX_LEAVES = 1280
-MAX_DEPTH = 10
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ class Boosting:
     def layout(self) -> CellLayout:
         """Fine bins, and as few lots as can make up the ``subsample``."""
         n_lots = Fraction(self.subsample).limit_denominator(100).denominator
-        return CellLayout(max_bins=128, n_lots=n_lots, max_cells_per_task=250_000, seed=self.seed)
+        return CellLayout(max_bins=128, n_lots=n_lots, cells_per_task=250_000, seed=self.seed)
 
     def fit(self, cells: Cells) -> Ensemble:
         """Boost from the mean label. Residuals are derived anew, so lineage never grows."""

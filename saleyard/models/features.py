@@ -27,6 +27,9 @@ PRIOR_ROWS = 5
 SMALL_FIT_TASKS = 8
 MIN_CELLS_PER_TASK = 6_000
 
+# Spark ML sends every task's statistics for a node to one reducer, so beyond this tasks grow.
+MAX_FIT_TASKS = 10_000
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -59,7 +62,7 @@ class CellLayout:
 
     max_bins: int
     n_lots: int
-    max_cells_per_task: int
+    cells_per_task: int
     seed: int
 
 
@@ -145,4 +148,5 @@ def merge_into_cells(
 
 def _task_count(n_cells: int, layout: CellLayout) -> int:
     for_speed = min(SMALL_FIT_TASKS, n_cells // MIN_CELLS_PER_TASK)
-    return max(1, for_speed, math.ceil(n_cells / layout.max_cells_per_task))
+    for_memory = min(MAX_FIT_TASKS, math.ceil(n_cells / layout.cells_per_task))
+    return max(1, for_speed, for_memory)

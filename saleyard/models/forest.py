@@ -29,7 +29,7 @@ class Forest:
     @property
     def layout(self) -> CellLayout:
         """Small tasks, since Spark ML keeps a sample count per cell and tree."""
-        return CellLayout(max_bins=32, n_lots=8, max_cells_per_task=20_000, seed=self.seed)
+        return CellLayout(max_bins=32, n_lots=8, cells_per_task=20_000, seed=self.seed)
 
     def fit(self, cells: Cells) -> Ensemble:
         """Grow all trees together, in one pass over the cells per level of depth."""

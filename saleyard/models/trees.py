@@ -1,5 +1,6 @@
 """Regression trees as plain data, and their evaluation on Arrow batches."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -8,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# About this many partial sums meet in one place, however many tasks there are.
+FAN_IN = 16
+
 
 class Split(NamedTuple):
     """Rows go to ``high`` if their feature reaches the threshold, and to ``low`` otherwise."""
@@ -110,7 +114,8 @@ def sum_over_rows(df: DataFrame, summarize: Callable[..., np.ndarray], size: int
         yield pa.record_batch({"total": [total.tobytes()]})
 
     totals = df.mapInArrow(per_task, "total binary").rdd.map(lambda row: np.frombuffer(row.total))
-    return np.zeros(size) + totals.treeAggregate(0.0, np.add, np.add)
+    depth = math.ceil(math.log(totals.getNumPartitions() + 2, FAN_IN))
+    return np.zeros(size) + totals.treeAggregate(0.0, np.add, np.add, depth)
 
 
 def to_document(ensemble: Ensemble) -> dict:

@@ -61,5 +61,5 @@ def sketch_quantile(value: str, fraction: float | list[float], rank_error: float
     """An aggregate for values whose rank is off by at most ``rank_error`` of the group's size."""
     if not 0 < rank_error < 1:
         raise ValueError("rank_error must lie between 0 and 1")
-    # Half of the allowance is kept in reserve for the whole-number ranks of merged sketches.
-    return F.percentile_approx(value, fraction, math.ceil(2 / rank_error))
+    # Most of the allowance is kept in reserve for the whole-number ranks of merged sketches.
+    return F.percentile_approx(value, fraction, math.ceil(10 / rank_error))

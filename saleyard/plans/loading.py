@@ -23,8 +23,9 @@ def load_csv_batches(
 ) -> DataFrame:
     """Read a folder of CSV batches with differing headers into the typed table ``csv_ads``.
 
-    Records with a wrong field count go to ``csv_quarantine``. Without ``files_dir`` the archived
-    files of table ``csv_files`` are laid out and read.
+    One row per record, shells and repeats included. Columns are matched by header, and a field
+    that is empty or not of its type is null. Records with a wrong field count go to
+    ``csv_quarantine``. Without ``files_dir`` the files in ``csv_files`` are laid out and read.
     """
     folder = outputs.output_dir(spark, out_dir)
     files = _files(spark, data_dir, "csv_files", files_dir, pattern)
@@ -44,7 +45,8 @@ def load_bad_ids(
 ) -> DataFrame:
     """Read the bad-id files, in which ids and error messages are mixed, into table ``bad_ids``.
 
-    Without ``files_dir`` the archived files of table ``bad_id_files`` are laid out and read.
+    One row per line that is not empty: an id, or else a reason. Search and batch come from the
+    file's name. Without ``files_dir`` the files in ``bad_id_files`` are laid out and read.
     """
     lines = parse_bad_ids(_files(spark, data_dir, "bad_id_files", files_dir, pattern))
     return outputs.store(lines.hint("rebalance"), f"{outputs.output_dir(spark, out_dir)}/bad_ids")

@@ -58,7 +58,8 @@ def model_frame(
 ) -> DataFrame:
     """Reduce the stored ads to one plausible row per ad, written as table ``model_frame``.
 
-    Model jobs that are given the same ``out_dir`` start from this table, and so share its bounds.
+    An ad's first usable row decides; a later one never stands in for it. Jobs on the price model
+    that are given the same ``out_dir`` start from this table, and so share its bounds.
     """
     ads = cleaning.model_ads(inputs.cleaned_ads(spark, data_dir), bounds)
     path = f"{outputs.output_dir(spark, out_dir)}/model_frame"

@@ -23,11 +23,24 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("saleyard").config(map=DEFAULT_CONF | (conf or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    fill_in_settings(spark, {})
     return spark
 
 
+def fill_in_settings(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    """Set those of the defaults that the session leaves open, and return their names.
+
+    A local session also gets a shuffle partition per core in place of Spark's 200.
+    """
+    if _is_local(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults = defaults | {"spark.sql.shuffle.partitions": cores}
+    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, defaults[key])
+    return left_open
+
+
 def shared_dir(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``, visible to all executors.
 

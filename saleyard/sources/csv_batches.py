@@ -25,7 +25,7 @@ CSV_HEADERS = {
 # A quote counts only at the start of a field; one that is never closed runs to the end.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"?'
+_QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
 
 _ITEM = r"""(?:'[^']*+'|"[^"]*+")"""
 _LIST = rf"\A\[ *+(?:{_ITEM}(?: *+, *+{_ITEM})*+)?+ *+\]\z"
@@ -106,8 +106,9 @@ def _fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    inner, trailing = (F.regexp_extract(field, _QUOTED, group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), trailing)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def _typed(text: Column, kind: str) -> Column:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saleyard.session import cached, run_concurrently
+from saleyard.session import cached, fill_in_settings, run_concurrently
 from saleyard.sources import outputs
 from saleyard.sources.tables import local_table
 
@@ -81,12 +81,10 @@ class Delivery:
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A stream keeps those that it started with."""
-    unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STREAM_DEFAULTS[key])
+    """The defaults hold only within the block; a stream keeps those that it started with."""
+    filled_in = fill_in_settings(spark, STREAM_DEFAULTS)
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled_in:
             spark.conf.unset(key)

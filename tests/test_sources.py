@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from pathlib import Path
 from unittest import mock
 
@@ -33,6 +34,20 @@ def test_csv_fields_come_back_as_a_csv_writer_got_them(spark):
     assert [(row.src_id, row.description) for row in records] == list(enumerate(texts))
 
 
+def test_scrambled_text_is_read_as_a_csv_reader_reads_it(spark):
+    draw, pieces = random.Random(1), ['"', '""', ",", ",", "\n", "\r\n", "a", " ", "\\", "é"]
+    bodies = {"color,zip,desc\n" + "".join(draw.choices(pieces, k=20)) for _ in range(3000)}
+    expected = {
+        (body, number, *(field or None for field in record))
+        for body in bodies
+        for number, record in enumerate(filter(None, csv.reader(io.StringIO(body, newline=""))))
+        if number > 0 and len(record) == 3
+    }
+    parsed = csv_batches.parse_batches(local_table(spark, zip(bodies, bodies), FILES))
+    columns = ["file_name", "record_no", "color", "zip", "description"]
+    assert set(csv_batches.loaded_records(parsed).select(columns).collect()) == expected
+
+
 def test_malformed_records_keep_their_number_and_text(spark):
     parsed = parse(spark, ',id,desc\n1,1\n\n2,2,5" tall\n3,3,a,b\n4,"cut\nshort')
     loaded = csv_batches.loaded_records(parsed).select("record_no", "description")
