@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleyard.operators.joins import fits_broadcast
 from saleyard.session import materialize
 
 Order = Sequence[Column | str]
@@ -44,25 +45,38 @@ def range_slices(df: DataFrame, order_by: Order) -> DataFrame:
 
 
 def running_total(
-    df: DataFrame, group_by: Sequence[str], order_by: Order, weight: Column
+    df: DataFrame,
+    group_by: Sequence[str],
+    order_by: Order,
+    weight: Column,
+    only_at: Sequence[Column] = (),
 ) -> DataFrame:
     """Add ``before``, the weight of the group's earlier rows, and ``total``, that of them all.
 
     Each range slice is summed on its own and shifted by the weight of the slices ahead of it. A
     large group thus spreads over many tasks, and only one row per slice of it meets in one.
     The order must be unique within a group.
+
+    A caller that looks just for the rows at certain running totals names these in ``only_at``, in
+    terms of ``total``. Slices that hold none of them may then be left out.
     """
     # Structs compare null fields as equal, so a null is a group like any other in the join.
-    group = F.struct(F.lit(0), *group_by)
+    group, run = F.struct(F.lit(0), *group_by), ["_group", SLICE]
     sliced = range_slices(df, [*group_by, *order_by]).withColumn("_group", group)
-    summed = _sum_in_order(sliced, ["_group", SLICE], order_by, weight)
-    if sliced.rdd.getNumPartitions() > 1:
-        sizes = sliced.groupBy("_group", SLICE).agg(F.sum(weight).alias("_size"))
-        ahead = _sum_in_order(sizes, ["_group"], [SLICE], F.col("_size"))
-        within = summed.withColumnRenamed("before", "_within").drop("total")
-        joined = within.join(ahead, ["_group", SLICE])
-        summed = joined.withColumn("before", F.col("before") + F.col("_within"))
-    return summed.select(*df.columns, "before", "total")
+    if sliced.rdd.getNumPartitions() <= 1:
+        return _sum_in_order(sliced, run, order_by, weight).drop(*run)
+
+    before, size = F.col("before"), F.col("_size")
+    sizes = sliced.groupBy(*run).agg(F.sum(weight).alias("_size"))
+    offsets = _sum_in_order(sizes, ["_group"], [SLICE], size)
+    if only_at:
+        wanted = F.exists(F.array(*only_at), lambda at: (before <= at) & (at < before + size))
+        offsets = materialize(offsets.where(wanted))
+        if fits_broadcast(offsets):
+            sliced = sliced.join(F.broadcast(offsets), run, "left_semi")
+    within = _sum_in_order(sliced, run, order_by, weight).withColumnRenamed("before", "_within")
+    joined = within.drop("total").join(offsets, run)
+    return joined.select(*df.columns, (before + F.col("_within")).alias("before"), "total")
 
 
 def number_rows(

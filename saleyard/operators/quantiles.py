@@ -29,19 +29,20 @@ def exact_quantiles(
         .groupBy(*group_by, value)
         .agg(F.sum(weight or F.lit(1)).alias("_n"))
     )
-    ranked = running_total(counts, group_by, [value], F.col("_n"))
+    ranks = {name: (F.col("total") - 1) * fraction for name, fraction in fractions.items()}
+    neighbors = [whole(rank) for rank in ranks.values() for whole in (F.floor, F.ceil)]
+    ranked = running_total(counts, group_by, [value], F.col("_n"), only_at=neighbors)
 
     def value_at(rank: Column) -> Column:
         return F.max(F.when(F.col("before") <= rank, F.col(value).cast("double")))
 
-    def quantile(fraction: float) -> Column:
-        rank = (F.col("total") - 1) * fraction
+    def quantile(rank: Column) -> Column:
         low, high = value_at(F.floor(rank)), value_at(F.ceil(rank))
         return low + (high - low) * F.max(rank - F.floor(rank))
 
     return ranked.groupBy(*group_by).agg(
         F.max("total").alias("n_values"),
-        *(quantile(fraction).alias(name) for name, fraction in fractions.items()),
+        *(quantile(rank).alias(name) for name, rank in ranks.items()),
     )
 
 

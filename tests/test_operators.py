@@ -46,13 +46,21 @@ def test_numbers_survive_the_loss_of_an_executor(spark, as_if_large):
     assert [row.pos for row in before] == list(range(500))
 
 
+def test_a_rank_is_looked_for_in_its_own_slice_only(spark, as_if_large):
+    middle = [F.col("total") / 2]
+    found = ordering.running_total(spark.range(1000), [], ["id"], F.lit(1), middle).collect()
+    assert (500, 500, 1000) in found and len(found) < 400
+
+
 def test_batches_begin_at_the_offset(spark):
     batches = ordering.cut_into_batches(spark.range(8), [], ["id"], size=3, offset=1)
     starts = dict(batches.select("id", "batch_start").collect())
     assert starts == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 4, 7: 7}
 
 
-def test_exact_quantiles_equal_numpy(skewed, as_if_large):
+@pytest.mark.parametrize("broadcast_limit", [-1, joins.MAX_BROADCAST_BYTES])
+def test_exact_quantiles_equal_numpy(skewed, as_if_large, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
     fractions = {"least": 0.0, "low": 0.05, "middle": 0.5, "most": 1.0}
     values = skewed.toPandas().fillna({"key": ""}).dropna().groupby("key").value
     found = exact_quantiles(skewed, ["key"], "value", fractions).collect()
