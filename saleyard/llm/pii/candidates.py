@@ -14,6 +14,7 @@ from saleyard.llm.spans import let, scan
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 CONTEXT_CHARS = 32
+MAX_FEATURE = 99
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,7 @@ def propose(text: Column) -> Column:
 
 
 def features(match: Column) -> Column:
-    """The numbers from which the model judges a match: its format first, then its context."""
+    """Counts and flags, up to ``MAX_FEATURE``, of a match's format and then of its context."""
     kind, value, before, after = (match[name] for name in ("kind", "value", "before", "after"))
     counted = (r"\d", r"\p{L}", r"\p{Lu}", r"[\p{L}\d]+", " ", r"\.", "-", r"[(\[{]")
     numbers = [
@@ -129,7 +130,7 @@ def features(match: Column) -> Column:
         _ends_near(before, HARMLESS_CUES),
         before.rlike(r"""[:=] ?["']?\z"""),
     ]
-    return F.array(*(number.cast("double") for number in numbers))
+    return F.array(*(F.least(number.cast("int"), F.lit(MAX_FEATURE)) for number in numbers))
 
 
 def _locate(run: Column) -> Column:

@@ -59,7 +59,7 @@ _JOINTS = (" ", ": ", " is ", " number ", ' = "', "=", " no. ")
 _TAILS = ("", ".", " and so on.", ", then", '" was given', "\nNext line", ")", "!!")
 
 
-def generated_examples(spark: SparkSession, n_texts: int = 8000, seed: int = 1) -> DataFrame:
+def generated_examples(spark: SparkSession, n_texts: int = 6000, seed: int = 1) -> DataFrame:
     """Sentences of one invented value each: a ``text`` and its ``spans`` of personal data."""
 
     def draw(*salts: Column) -> Column:
@@ -74,7 +74,7 @@ def generated_examples(spark: SparkSession, n_texts: int = 8000, seed: int = 1)
         return F.coalesce(F.substring(letters, at, F.lit(1)), sign)
 
     schema = "array<struct<format string, cues array<string>, kind string>>"
-    rows = spark.range(n_texts, numPartitions=2).select(
+    rows = spark.range(n_texts, numPartitions=4).select(
         "id", F.inline(F.array(pick(_constant(_cases(), schema), "case")))
     )
     cue = F.concat(pick(F.col("cues"), "cue"), pick(F.lit(list(_JOINTS)), "joint"))

@@ -1,34 +1,38 @@
-"""Boosted trees that judge candidate spans: fitted by Spark ML, applied as a SQL expression."""
+"""Boosted trees that judge candidate spans: fitted on a sample, applied as a SQL expression."""
 
 import json
 from dataclasses import dataclass, replace
 from statistics import median_high
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleyard.llm.pii.candidates import KINDS, features, propose
+from saleyard.llm.pii.candidates import KINDS, MAX_FEATURE, features, propose
 from saleyard.llm.pii.examples import generated_examples
 from saleyard.llm.spans import let
 from saleyard.session import materialize
-from saleyard.sources import outputs
 
 _STEPS = 100
-_TREES = "array<array<struct<feature int, at_most double, low int, high int, value double>>>"
+_MIN_GAIN = 0.1
+_NODE_FIELDS = ("feature", "at_most", "low", "high", "value")
+_TREES = "array<array<struct<feature int, at_most int, low int, high int, value double>>>"
 
 
 @dataclass(frozen=True)
 class Training:
-    """The trees, the share of texts held out for calibration, and a miss's cost in false alarms."""
+    """The trees, and the most candidates that they are fitted on.
+
+    Thresholds come from all candidates of the held-out texts, where a miss costs as much as
+    ``miss_cost`` false alarms.
+    """
 
     n_trees: int = 20
     depth: int = 6
     rate: float = 0.4
+    max_candidates: int = 50_000
     held_out_percent: int = 25
     miss_cost: float = 2.0
-    seed: int = 1
 
 
 @dataclass(frozen=True)
@@ -53,7 +57,7 @@ class SpanModel:
             trees = F.from_json(F.lit(json.dumps(self.trees)), _TREES)
             return F.aggregate(trees, F.lit(0.0), lambda total, t: total + leaf_value(t, known))
 
-        return 1 / (1 + F.exp(-2 * let(numbers, margin)))
+        return 1 / (1 + F.exp(-let(numbers, margin)))
 
     def threshold(self, kind: Column) -> Column:
         """The probability from which a candidate of this kind is redacted."""
@@ -63,7 +67,7 @@ class SpanModel:
 
 def default_model(spark: SparkSession) -> SpanModel:
     """Fit a model on generated sentences. Marked texts of the corpus itself make a better one."""
-    return fit_span_model(generated_examples(spark))
+    return fit_span_model(materialize(generated_examples(spark)))
 
 
 def fit_span_model(marked: DataFrame, training: Training = Training()) -> SpanModel:
@@ -84,25 +88,18 @@ def fit_span_model(marked: DataFrame, training: Training = Training()) -> SpanMo
             match["kind"].alias("kind"),
             features(match).alias("numbers"),
             F.coalesce(F.exists("spans", is_match), F.lit(False)).cast("int").alias("label"),
-            (F.pmod(F.xxhash64("text"), 100) < training.held_out_percent).alias("held_out"),
+            F.xxhash64("text").alias("draw"),
         )
     )
-    seen = candidates.where(~F.col("held_out"))
-    if seen.isEmpty():
+    held_out = F.pmod("draw", 100) < training.held_out_percent
+    seen = candidates.where(~held_out).orderBy("draw", "numbers", "label")
+    sample = seen.select("numbers", "label").take(training.max_candidates)
+    if not sample:
         raise ValueError("the marked texts hold no candidates to learn from")
-    booster = GBTClassifier(
-        maxIter=training.n_trees,
-        maxDepth=training.depth,
-        stepSize=training.rate,
-        maxBins=64,
-        checkpointInterval=-1,
-        seed=training.seed,
-    )
-    fitted = booster.fit(seen.select(array_to_vector(F.col("numbers")).alias("features"), "label"))
-    model = SpanModel(_read_trees(marked.sparkSession, fitted), training.depth, {})
+    model = SpanModel(_boost(*map(np.array, zip(*sample)), training), training.depth, {})
 
     step = F.floor(model.probability(F.col("numbers")) * _STEPS).alias("step")
-    counts = candidates.where("held_out").groupBy("kind", step, "label").count().collect()
+    counts = candidates.where(held_out).groupBy("kind", step, "label").count().collect()
     thresholds = {
         kind: _cheapest_threshold([row[1:] for row in counts if row.kind == kind], training)
         for kind in KINDS
@@ -110,25 +107,40 @@ def fit_span_model(marked: DataFrame, training: Training = Training()) -> SpanMo
     return replace(model, thresholds=thresholds)
 
 
-def _read_trees(spark: SparkSession, fitted: GBTClassificationModel) -> list[list[dict]]:
-    folder, weights = outputs.scratch_dir(spark), fitted.treeWeights
-    fitted.save(folder)
-    trees = [[] for _ in weights]
-    for row in sorted(spark.read.parquet(f"{folder}/data").collect()):
-        node, split = row.nodeData, row.nodeData.split
-        is_leaf = node.leftChild < 0
-        trees[row.treeID].append(
-            {
-                "feature": 0 if is_leaf else split.featureIndex,
-                "at_most": 0.0 if is_leaf else split.leftCategoriesOrThreshold[0],
-                "low": node.id if is_leaf else node.leftChild,
-                "high": node.id if is_leaf else node.rightChild,
-                "value": round(node.prediction * weights[row.treeID], 6),
-            }
-        )
+def _boost(x: np.ndarray, y: np.ndarray, training: Training) -> list[list[dict]]:
+    """Gradient boosting for the logistic loss, with a Newton step in each leaf."""
+    margins, trees = np.zeros(len(y)), []
+    for _ in range(training.n_trees):
+        p = 1 / (1 + np.exp(-margins))
+        slope, curvature, nodes, pending = y - p, p * (1 - p), [], [(np.arange(len(y)), 0)]
+        for number, (rows, depth) in enumerate(pending):
+            split = depth < training.depth and _best_split(x[rows], slope[rows], curvature[rows])
+            if split:
+                low = x[rows, split[0]] <= split[1]
+                nodes.append((*split, len(pending), len(pending) + 1, 0.0))
+                pending += [(rows[low], depth + 1), (rows[~low], depth + 1)]
+            else:
+                value = round(training.rate * slope[rows].sum() / (curvature[rows].sum() + 1), 6)
+                nodes.append((0, 0, number, number, value))
+                margins[rows] += value
+        trees.append([dict(zip(_NODE_FIELDS, node)) for node in nodes])
     return trees
 
 
+def _best_split(x: np.ndarray, slope: np.ndarray, curvature: np.ndarray) -> tuple[int, int] | None:
+    """The feature and the greatest value of the low side, if any split is worth making."""
+    n_features, n_values = x.shape[1], MAX_FEATURE + 1
+    cells = (x + np.arange(n_features) * n_values).ravel()
+    g, h = (
+        np.bincount(cells, each.repeat(n_features), n_features * n_values)
+        .reshape(n_features, n_values)
+        .cumsum(axis=1)
+        for each in (slope, curvature)
+    )
+    merit = g**2 / (h + 1) + (g[:, -1:] - g) ** 2 / (h[:, -1:] - h + 1)
+    return divmod(int(merit.argmax()), n_values) if merit.max() > merit[0, -1] + _MIN_GAIN else None
+
+
 def _cheapest_threshold(counts: list[tuple[int, int, int]], training: Training) -> float:
     def cost(cut: int) -> float:
         misses = sum(n for step, label, n in counts if label and step < cut)
