@@ -108,7 +108,7 @@ def _train_round(texts: DataFrame, model: MaskedModel, training: Training) -> Ma
     def descend(some: Iterator[list[bytes]]) -> np.ndarray:
         start, n_steps = shared.value, 0
         weights, gradient = start.weights.copy(), np.empty_like(start.weights)
-        squares = np.full_like(weights, 0.01 * training.batch_tokens)
+        squares = np.ones_like(weights)
         for chunk in some:
             stream = _encode(start, chunk)[0]
             for batch in _batches(stream, training.batch_tokens, start.network.reach):
