@@ -7,10 +7,12 @@ out slightly above zero for equal values.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+GRID_STEPS = 2**20
+
 
 def on_grid(value: Column) -> Column:
     """Snap to multiples of 2^-20. Their sums are exact up to 2^33, whatever the order of adding."""
-    return F.rint(value * 2**20) / 2**20
+    return F.rint(value * GRID_STEPS) / GRID_STEPS
 
 
 def varies(value: Column) -> Column:

@@ -43,7 +43,6 @@ def terms_in(text: Column, terms: Iterable[str]) -> Column:
     return F.filter(literal_array(terms), lambda term: F.contains(text, term))
 
 
-def tokens(text: Column, stop_words: Iterable[str] = ()) -> Column:
-    """Runs of two or more Unicode letters, numbers and underscores, without the stop words."""
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}_]{2,}"), 0)
-    return F.filter(words, lambda word: ~word.isin(list(stop_words)))
+def tokens(text: Column) -> Column:
+    """Runs of two or more Unicode letters, numbers and underscores."""
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}_]{2,}"), 0)

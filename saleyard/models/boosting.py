@@ -1,19 +1,18 @@
-"""Gradient-boosted trees for squared error, in a number of passes that does not grow per tree.
+"""Gradient-boosted trees for squared error, in far fewer passes than there are trees.
 
 Spark ML's ``GBTRegressor`` passes over the data once per level of every tree: 2000 times for the
-price model. Here trees are added in a few blocks instead, each of three steps:
+price model. Here rows that agree in all bins are first merged into weighted *cells*, whose number
+stops growing with the data. Trees are then added in blocks, each of three steps:
 
-1. Spark ML grows a forest on the current residuals. Its varied trees are the candidate shapes.
-2. One aggregation sums the residuals in every candidate leaf and counts the rows that any two
+1. One search over all cells finds a shape for every tree of the block, on the current residuals.
+2. One aggregation sums the residuals in every leaf of these shapes and counts the rows that any two
    leaves share. Its size depends on the number of leaves, not on the data.
-3. Those sums determine ordinary boosting steps exactly. A step takes the shape that lowers the
-   error most and moves each leaf by the learning rate times its mean residual; the shared-row
-   counts then tell what is left in all other leaves, without a look at the rows.
-
-Early trees could not choose the shapes that later blocks found. So if all shapes fit into one
-aggregation and no rows are sampled, the steps are finally retaken from the start among them all.
+3. Those sums determine ordinary boosting steps exactly. A step moves each leaf of its shape by the
+   learning rate times its mean residual; the shared-row counts then tell what is left in all other
+   leaves, without a look at the rows.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -21,9 +20,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleyard.functions.statistics import on_grid
-from saleyard.models.features import CellLayout, Cells
-from saleyard.models.forest import grow_trees
+from saleyard.functions.draws import seeded_draw
+from saleyard.functions.statistics import GRID_STEPS, on_grid
+from saleyard.models.features import SMALL_FIT_TASKS, BinnedRows
+from saleyard.models.split_search import search_shapes
 from saleyard.models.trees import (
     Ensemble,
     Shape,
@@ -31,26 +31,26 @@ from saleyard.models.trees import (
     count_leaves,
     leaf_numbers,
     prediction,
+    predictor,
     sum_over_rows,
 )
-from saleyard.session import cached
+from saleyard.session import materialize
 
 MAX_DEPTH = 10
 
-# The size of a block's forest.
-SHAPES_PER_BLOCK = 64
-LEAVES_PER_BLOCK = 2**MAX_DEPTH
+# Steps 2 and 3 take the trees of a block in runs of so many leaves: 8 MB of shared-row counts.
+LEAVES_PER_RUN = 2**MAX_DEPTH
 
-# Bounds the shared-row counts of any one aggregation, at 13 MB.
-MAX_LEAVES = 1280
+MIN_LOTS = 20
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Boosting settings. More ``blocks`` search for splits more often, and take more passes.
+    """Boosting settings. Fewer ``trees_per_search`` fit more closely, and take more passes.
 
-    With ``subsample`` below 1 each tree is fitted on that share of the rows. The share moves on
-    from block to block, so that all rows take their turn.
+    With ``subsample`` below 1 the rows are dealt at random into lots, and every tree draws that
+    share of the lots anew, for its splits, its leaf sizes and its values. Without it all shapes of
+    a run were found on the same rows, and each step takes the one that lowers the error most.
     """
 
     n_trees: int = 1000
@@ -58,12 +58,13 @@ class Boosting:
     min_leaf_rows: int = 2
     learning_rate: float = 0.1
     subsample: float = 1.0
-    blocks: int = 5
+    trees_per_search: int = 100
+    number_bins: int = 128
     seed: int = 1
 
     def __post_init__(self):
-        if min(self.n_trees, self.min_leaf_rows, self.blocks) < 1:
-            raise ValueError("n_trees, min_leaf_rows and blocks must be at least 1")
+        if min(self.n_trees, self.min_leaf_rows, self.trees_per_search, self.number_bins) < 1:
+            raise ValueError("the numbers of trees, leaf rows and bins must be at least 1")
         if not 0 < self.learning_rate <= 1:
             raise ValueError("learning_rate must be above 0 and at most 1")
         if not 0.01 <= self.subsample <= 1:
@@ -71,102 +72,84 @@ class Boosting:
         if not 1 <= self.depth <= MAX_DEPTH:
             raise ValueError(f"depth must be from 1 to {MAX_DEPTH}")
 
-    @property
-    def layout(self) -> CellLayout:
-        """Fine bins, and as few lots as can make up the ``subsample``."""
-        n_lots = Fraction(self.subsample).limit_denominator(100).denominator
-        return CellLayout(max_bins=128, n_lots=n_lots, cells_per_task=250_000, seed=self.seed)
-
-    def fit(self, cells: Cells) -> Ensemble:
-        """Boost from the mean label. Residuals are derived anew, so lineage never grows."""
-        fitted = start = Ensemble(cells.mean_label, [], [0.0] * cells.n_features)
-        blocks = np.array_split(range(self.n_trees), min(self.blocks, self.n_trees))
-        seeds = np.random.default_rng(self.seed).integers(2**31, size=len(blocks)).tolist()
-        for block_no, block in enumerate(blocks):
-            sample, n_rows = self._sample(cells, block_no)
-            with cached(_residuals(sample, fitted)) as residuals:
-                shapes = self._candidates(residuals, n_rows, seeds[block_no])
-                fitted = self._add_trees(fitted, len(block), shapes, residuals)
-
-        found = list(dict.fromkeys(tree.shape for tree in fitted.trees))
-        if len(blocks) > 1 and self.subsample == 1 and _leaf_offsets(found)[-1] <= MAX_LEAVES:
-            return self._add_trees(start, self.n_trees, found, _residuals(cells.table, start))
-        return fitted
-
-    def _sample(self, cells: Cells, block_no: int) -> tuple[DataFrame, int]:
-        """The cells that a block is fitted on, and the number of rows that they stand for."""
-        n_lots = self.layout.n_lots
-        if n_lots == 1:
-            return cells.table, cells.n_rows
-        n_drawn = round(self.subsample * n_lots)
-        sample = cells.table.where(F.pmod(F.col("lot") - block_no * n_drawn, n_lots) < n_drawn)
-        return sample, int(sample.agg(F.sum("weight")).first()[0] or 0)
-
-    def _candidates(self, residuals: DataFrame, n_rows: int, seed: int) -> list[Shape]:
-        """Distinct shapes that fit the residuals; each sees other cells and features."""
-        if n_rows == 0:
-            return [0]
-        grown, _ = grow_trees(
-            residuals,
-            n_rows,
-            self.min_leaf_rows,
-            numTrees=min(SHAPES_PER_BLOCK, LEAVES_PER_BLOCK // 2**self.depth),
-            maxDepth=self.depth,
-            maxBins=self.layout.max_bins,
-            bootstrap=False,
-            subsamplingRate=0.5,
-            featureSubsetStrategy="onethird",
-            seed=seed,
+    def samples(self) -> np.ndarray:
+        """For each tree, which lots it is fitted on. A row's lot follows from its key."""
+        share = Fraction(self.subsample).limit_denominator(100)
+        n_lots = 1 if share == 1 else share.denominator * math.ceil(MIN_LOTS / share.denominator)
+        drawn = np.tile(np.arange(n_lots) < int(share * n_lots), (self.n_trees, 1))
+        return np.random.default_rng(self.seed).permuted(drawn, axis=1)
+
+    def fit(self, rows: BinnedRows) -> Ensemble:
+        """Boost from the mean label. Residuals are checkpointed per block, so lineage never grows."""
+        samples, generator = self.samples(), np.random.default_rng([self.seed, 1])
+        cells = self._merge_into_cells(rows, samples.shape[1])
+        run = LEAVES_PER_RUN // 2**self.depth
+        trees, gains = [], np.zeros(len(rows.n_bins))
+        for block in np.split(samples, range(0, self.n_trees, self.trees_per_search)[1:]):
+            cells, added = materialize(cells), []
+            shapes = search_shapes(cells, rows.n_bins, block, self.depth, self.min_leaf_rows, generator)
+            for at in range(0, len(block), run):
+                added += self._steps(cells, added, shapes[at : at + run], block[at : at + run], gains)
+            trees += added
+            residual = F.col("label") - prediction(Ensemble(0.0, added, []), "bins")
+            cells = cells.withColumn("label", on_grid(residual))
+        return Ensemble(rows.mean_label, trees, gains.tolist())
+
+    def _merge_into_cells(self, rows: BinnedRows, n_lots: int) -> DataFrame:
+        lot = F.pmod(seeded_draw("key", self.seed), n_lots).alias("lot")
+        cells = rows.table.groupBy("bins", lot).agg(
+            F.count("*").cast("double").alias("weight"), on_grid(F.avg("label")).alias("label")
         )
-        return list(dict.fromkeys(tree.shape for tree in grown))
-
-    def _add_trees(
-        self, so_far: Ensemble, n_steps: int, shapes: list[Shape], residuals: DataFrame
-    ) -> Ensemble:
-        """Take boosting steps among the shapes, after one pass over the ensemble's residuals."""
-        overlaps, sums = _leaf_statistics(residuals, shapes)
-        starts, sizes = _leaf_offsets(shapes), np.maximum(overlaps.diagonal(), 1)
-        trees, gains = list(so_far.trees), np.array(so_far.gains)
-        for _ in range(n_steps):
-            best = int(np.add.reduceat(sums**2 / sizes, starts[:-1]).argmax())
-            leaves = slice(starts[best], starts[best + 1])
-            _credit_splits(shapes[best], sizes[leaves], sums[leaves], gains)
+        # Spark would merge a small table into one task.
+        n_tasks = rows.task_count(250_000)
+        return cells.repartition(n_tasks) if n_tasks <= SMALL_FIT_TASKS else cells
+
+    def _steps(
+        self,
+        cells: DataFrame,
+        earlier: list[Tree],
+        shapes: list[Shape],
+        samples: np.ndarray,
+        gains: np.ndarray,
+    ) -> list[Tree]:
+        """A tree for each sample, after one pass over what the ``earlier`` trees leave over."""
+        may_choose = samples.all()
+        shapes = list(dict.fromkeys(shapes)) if may_choose else shapes
+        overlaps, sums = _leaf_statistics(cells, earlier, shapes, samples)
+        starts, sizes, trees = _leaf_offsets(shapes), np.maximum(overlaps.diagonal(), 1), []
+        for step in range(len(samples)):
+            chosen = np.add.reduceat(sums**2 / sizes, starts[:-1]).argmax() if may_choose else step
+            leaves = slice(starts[chosen], starts[chosen + 1])
+            _credit_splits(shapes[chosen], sizes[leaves], sums[leaves], gains)
             values = self.learning_rate * sums[leaves] / sizes[leaves]
             sums -= values @ overlaps[leaves]
-            trees.append(Tree(shapes[best], values))
-        return Ensemble(so_far.base, trees, gains.tolist())
-
-
-def _residuals(cells: DataFrame, ensemble: Ensemble) -> DataFrame:
-    predicted = prediction(ensemble, "bins") if ensemble.trees else F.lit(ensemble.base)
-    return cells.select("bins", "weight", on_grid(F.col("label") - predicted).alias("label"))
+            trees.append(Tree(shapes[chosen], values))
+        return trees
 
 
 def _leaf_offsets(shapes: list[Shape]) -> np.ndarray:
     return np.cumsum([0, *map(count_leaves, shapes)])
 
 
-def _leaf_statistics(residuals: DataFrame, shapes: list[Shape]) -> tuple[np.ndarray, np.ndarray]:
-    """The rows shared by every two leaves of the shapes, and the residual sum of every leaf."""
-    starts = _leaf_offsets(shapes)
+def _leaf_statistics(
+    cells: DataFrame, earlier: list[Tree], shapes: list[Shape], samples: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that any two leaves share, and each leaf's residual sum, in the later one's sample."""
+    starts, predict = _leaf_offsets(shapes), predictor(Ensemble(0.0, earlier, []))
     n_leaves = starts[-1]
 
-    def summarize(x: np.ndarray, weight: np.ndarray, residual: np.ndarray) -> np.ndarray:
+    def summarize(x: np.ndarray, lot: np.ndarray, weight: np.ndarray, label: np.ndarray):
+        residual = np.rint((label - predict(x)) * GRID_STEPS) / GRID_STEPS
         leaves = np.array([start + leaf_numbers(shape, x) for start, shape in zip(starts, shapes)])
-        weights = np.tile(weight, (len(shapes), 1))
-        # Per shape, its leaves against those of the shapes from it on; the rest is symmetric.
-        counts = (
-            np.bincount(
-                ((leaves[no] - starts[no]) * n_leaves + leaves[no:]).ravel(),
-                weights[no:].ravel(),
-                minlength=count_leaves(shape) * n_leaves,
-            )
-            for no, shape in enumerate(shapes)
-        )
-        sums = np.bincount(leaves.ravel(), (weights * residual).ravel(), minlength=n_leaves)
-        return np.concatenate([*counts, sums])
-
-    totals = sum_over_rows(residuals, summarize, (n_leaves + 1) * n_leaves).reshape(-1, n_leaves)
+        counts, sums = [], []
+        for no, (size, sample) in enumerate(zip(np.diff(starts), samples)):
+            own, drawn = leaves[no] - starts[no], weight * sample[lot]
+            pairs = (own * n_leaves + leaves[: no + 1]).ravel()
+            counts.append(np.bincount(pairs, np.tile(drawn, no + 1), size * n_leaves))
+            sums.append(np.bincount(own, drawn * residual, size))
+        return np.concatenate([*counts, *sums])
+
+    totals = sum_over_rows(cells, summarize, (n_leaves + 1) * n_leaves).reshape(-1, n_leaves)
     return np.maximum(totals[:-1], totals[:-1].T), totals[-1]
 
 

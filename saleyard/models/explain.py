@@ -1,6 +1,6 @@
 """What a tree model has learned: importances, partial dependence and its error tree by tree."""
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -79,6 +79,10 @@ class PartialDependence:
 
     def at(self, targets: tuple[str, ...], levels: Sequence[Column]) -> Column:
         """The mean prediction with the targets set to the given levels."""
+        return trees.row_function(self.curve(targets), F.array(*levels))
+
+    def curve(self, targets: tuple[str, ...]) -> Callable[[np.ndarray], np.ndarray]:
+        """The function from points, given as a line of levels per target, to mean predictions."""
         base, shapes, weights = self._base, self._shapes, self._leaf_weights[targets]
         numbers = [self._names.index(name) for name in targets]
 
@@ -86,7 +90,7 @@ class PartialDependence:
             passing = _passing(shapes, dict(zip(numbers, points)), points.shape[1])
             return sum(map(np.multiply, weights, passing), np.full(points.shape[1], base))
 
-        return trees.row_function(evaluate, F.array(*levels))
+        return evaluate
 
 
 def dependence_curves(

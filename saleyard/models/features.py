@@ -2,9 +2,8 @@
 
 Every feature gets a numeric *level*. A number is its own level. A category's level is the mean
 label of its rows, so one threshold can part cheap categories from dear ones however many there
-are. Levels are cut into bins, and rows that agree in all bins are merged into one weighted
-*cell*. Squared-error trees learn the same from the cells as from the binned rows, and the number
-of cells stops growing with the data.
+are. Levels are then numbered as *bins*. Every category has a bin of its own, and so has every value
+of a number, unless it has more values than the learner has bins for numbers.
 """
 
 import math
@@ -15,20 +14,19 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleyard.functions.draws import seeded_draw
+from saleyard.functions.draws import uniform_draw
 from saleyard.functions.statistics import on_grid
-from saleyard.operators.ordering import running_total
-from saleyard.session import materialize
+from saleyard.operators.ordering import running_total, top_per_group
 
 # A category's level is pulled toward the overall mean as if by this many average rows.
 PRIOR_ROWS = 5
 
-# A small fit still gets this many tasks, as long as each has enough cells to be worth starting.
-SMALL_FIT_TASKS = 8
-MIN_CELLS_PER_TASK = 6_000
+# Levels are nudged by up to this share, so that categories of equal means can still be parted.
+TIE_BREAK = 1e-9
 
-# Spark ML sends every task's statistics for a node to one reducer, so beyond this tasks grow.
-MAX_FIT_TASKS = 10_000
+# A small fit still gets this many tasks, as long as each has enough rows to be worth starting.
+SMALL_FIT_TASKS = 8
+MIN_ROWS_PER_TASK = 6_000
 
 
 @dataclass(frozen=True)
@@ -53,44 +51,47 @@ class FeatureSet:
 
 
 @dataclass(frozen=True)
-class CellLayout:
-    """How a learner wants its cells.
+class BinnedRows:
+    """Training rows as their ``key``, an array of ``bins``, and the ``label`` less its mean."""
 
-    One that samples rows has them dealt at random into ``n_lots``. Only rows of the same lot are
-    merged, so that drawing cells amounts to drawing rows.
-    """
+    table: DataFrame
+    n_bins: list[int]
+    n_rows: int
+    mean_label: float
 
-    max_bins: int
-    n_lots: int
-    cells_per_task: int
-    seed: int
+    def task_count(self, rows_per_task: int) -> int:
+        """How many tasks should share the rows, if none may have more than ``rows_per_task``."""
+        for_speed = min(SMALL_FIT_TASKS, self.n_rows // MIN_ROWS_PER_TASK)
+        return max(for_speed, math.ceil(self.n_rows / rows_per_task))
 
 
-@dataclass(frozen=True)
-class Cells:
-    """Merged training rows: an array of ``bins``, the ``lot``, ``weight`` and mean ``label``."""
+def value_counts(rows: DataFrame, features: FeatureSet) -> DataFrame:
+    """Per ``feature`` and category ``value`` or number ``level``: ``n_rows`` and the label ``total``.
 
-    table: DataFrame
-    n_features: int
-    n_rows: int
-    mean_label: float
+    Rows without a label only add their values.
+    """
 
+    def entry(name: str, value: Column, level: Column) -> Column:
+        return F.struct(F.lit(name).alias("feature"), value.alias("value"), level.alias("level"))
 
-def category_levels(rows: DataFrame, features: FeatureSet, mean_label: float) -> DataFrame:
-    """``(feature, value, n_rows, level)`` per category. Rows without a label only add values."""
-    labelled = rows.select(*features.categories, on_grid(F.col(features.label)).alias("_label"))
-    n_rows, total = F.count("_label"), F.coalesce(F.sum("_label"), F.lit(0.0))
+    entries = F.array(
+        *(entry(name, F.lit(None), number_level(name)) for name in features.numbers),
+        *(entry(name, F.col(name), F.lit(None).cast("double")) for name in features.categories),
+    )
     return (
-        labelled.unpivot("_label", list(features.categories), "feature", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("feature", "value")
-        .agg(
-            n_rows.alias("n_rows"),
-            ((total + PRIOR_ROWS * mean_label) / (n_rows + PRIOR_ROWS)).alias("level"),
-        )
+        rows.select(F.inline(entries), on_grid(F.col(features.label)).alias("label"))
+        .groupBy("feature", "value", "level")
+        .agg(F.count("label").alias("n_rows"), F.coalesce(F.sum("label"), F.lit(0)).alias("total"))
     )
 
 
+def category_levels(counts: DataFrame, mean_label: float) -> DataFrame:
+    """``(feature, value, n_rows, level)`` for each category among the :func:`value_counts`."""
+    mean = (F.col("total") + PRIOR_ROWS * mean_label) / (F.col("n_rows") + PRIOR_ROWS)
+    level = mean + (1 + F.abs(mean)) * TIE_BREAK * uniform_draw("value", 0)
+    return counts.dropna(subset="value").select("feature", "value", "n_rows", level.alias("level"))
+
+
 def number_level(name: str) -> Column:
     """A number as a level; null and NaN lie below all others."""
     lowest = F.lit(-math.inf)
@@ -98,55 +99,42 @@ def number_level(name: str) -> Column:
 
 
 def bin_edges(
-    rows: DataFrame, features: FeatureSet, levels: DataFrame, max_bins: int
+    counts: DataFrame, features: FeatureSet, vocabulary: DataFrame, number_bins: int
 ) -> list[list[float]]:
-    """Per feature, the least level of each bin but the first. Bins hold similar shares of rows."""
-    numbers = rows.select(*(number_level(name).alias(name) for name in features.numbers))
-    counts = (
-        numbers.unpivot([], list(features.numbers), "feature", "level")
-        .withColumn("n_rows", F.lit(1))
-        .unionByName(levels.where(F.col("n_rows") > 0).drop("value"))
-        .groupBy("feature", "level")
-        .agg(F.sum("n_rows").alias("n_rows"))
-    )
-    ranked = running_total(counts, ["feature"], ["level"], F.col("n_rows"))
-    middle = (F.col("before") + F.col("n_rows") / 2) / F.col("total")
-    bins = ranked.groupBy("feature", F.floor(middle * max_bins)).agg(F.min("level").alias("least"))
-    least: dict[str, list[float]] = {name: [] for name in features.binned}
-    for row in bins.where(F.col("least") < math.inf).collect():
-        least[row.feature].append(row.least)
+    """Per feature, the least level of each bin but the first, from stored :func:`value_counts`.
+
+    A number with more than ``number_bins`` values gets bins of similar shares of the rows.
+    """
+    fitted = F.col("n_rows") > 0
+    numbers = counts.where(fitted & F.col("level").isNotNull())
+    lowest = top_per_group(numbers, ["feature"], ["level"], number_bins + 1)
+    levels = lowest.unionByName(vocabulary.where(fitted), allowMissingColumns=True)
+    least = _levels_by_feature(levels)
+    if dense := [name for name in features.numbers if len(least.get(name, [])) > number_bins]:
+        many = numbers.where(F.col("feature").isin(dense))
+        ranked = running_total(many, ["feature"], ["level"], F.col("n_rows"))
+        middle = (F.col("before") + F.col("n_rows") / 2) / F.col("total")
+        bins = ranked.groupBy("feature", F.floor(middle * number_bins))
+        least |= _levels_by_feature(bins.agg(F.min("level").alias("level")))
+    inner = ([each for each in least.get(name, [])[1:] if each < math.inf] for name in features.binned)
     # A constant feature gets an edge that nothing reaches, as binning needs at least one.
-    edges = [sorted(values)[1:] or [sys.float_info.max] for values in least.values()]
-    return edges + [[1.0]] * len(features.flags)
+    return [edges or [sys.float_info.max] for edges in inner] + [[1.0]] * len(features.flags)
 
 
-def merge_into_cells(
-    rows: DataFrame,
-    features: FeatureSet,
-    levels: list[Column],
-    edges: list[list[float]],
-    layout: CellLayout,
+def bin_rows(
+    rows: DataFrame, features: FeatureSet, levels: list[Column], edges: list[list[float]]
 ) -> DataFrame:
-    """The checkpointed table of :class:`Cells`, given the levels of the binned features."""
+    """Add the array ``bins``, given the levels of the binned features."""
     inputs = [f"_level_{number}" for number in range(len(levels))]
     outputs = [f"_bin_{number}" for number in range(len(levels))]
     splits = [[-math.inf, *inner, math.inf] for inner in edges[: len(levels)]]
     bucketizer = Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=outputs)
     binned = bucketizer.transform(rows.withColumns(dict(zip(inputs, levels))))
-    bins = F.array(*outputs, *features.flags).cast("array<tinyint>")
-    lot = F.pmod(seeded_draw(features.key, layout.seed), layout.n_lots)
-    merged = materialize(
-        binned.groupBy(bins.alias("bins"), lot.alias("lot")).agg(
-            F.count("*").cast("double").alias("weight"),
-            F.avg(on_grid(F.col(features.label))).alias("label"),
-        )
-    )
-    # Spark ML samples by position, so a fixed layout makes a fit independent of the input's order.
-    laid_out = merged.repartition(_task_count(merged.count(), layout), "bins", "lot")
-    return materialize(laid_out.sortWithinPartitions("bins", "lot"))
+    return binned.withColumn("bins", F.array(*outputs, *features.flags).cast("array<int>"))
 
 
-def _task_count(n_cells: int, layout: CellLayout) -> int:
-    for_speed = min(SMALL_FIT_TASKS, n_cells // MIN_CELLS_PER_TASK)
-    for_memory = min(MAX_FIT_TASKS, math.ceil(n_cells / layout.cells_per_task))
-    return max(1, for_speed, for_memory)
+def _levels_by_feature(levels: DataFrame) -> dict[str, list[float]]:
+    found: dict[str, list[float]] = {}
+    for feature, level in sorted(set(levels.select("feature", "level").collect())):
+        found.setdefault(feature, []).append(level)
+    return found

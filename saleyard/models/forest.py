@@ -1,20 +1,20 @@
-"""Random forests, grown by Spark ML on the merged cells."""
+"""Random forests, grown by Spark ML on bootstrap samples of the rows."""
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleyard.models.features import CellLayout, Cells
+from saleyard.models.features import BinnedRows
 from saleyard.models.trees import Ensemble, Shape, Split, Tree
+from saleyard.session import materialize
+from saleyard.sources import outputs
 
-# Spark ML shows its trees to Python only as text: a line per node, each split followed by its
-# low side and then its high side.
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+# Spark ML looks for a feature's values in a sample of the square of this many rows.
+MIN_SPLIT_POINTS = 1024
 
 
 @dataclass(frozen=True)
@@ -24,67 +24,62 @@ class Forest:
     n_trees: int = 1000
     depth: int = 2
     min_leaf_rows: int = 2
+    number_bins: int = 64
     seed: int = 1
 
-    @property
-    def layout(self) -> CellLayout:
-        """Small tasks, since Spark ML keeps a sample count per cell and tree."""
-        return CellLayout(max_bins=32, n_lots=8, cells_per_task=20_000, seed=self.seed)
-
-    def fit(self, cells: Cells) -> Ensemble:
-        """Grow all trees together, in one pass over the cells per level of depth."""
-        # Fitted around the mean, so that a tree whose sample came out empty predicts the mean.
-        centered = cells.table.withColumn("label", F.col("label") - cells.mean_label)
-        grown, importances = grow_trees(
-            centered,
-            cells.n_rows,
-            self.min_leaf_rows,
+    def fit(self, rows: BinnedRows) -> Ensemble:
+        """Grow all trees together, in one pass over the rows per level of depth."""
+        spark = rows.table.sparkSession
+        # Spark ML draws by position, and keeps a count per row and tree. So the rows get a fixed
+        # layout, whatever the order of the input, in small tasks.
+        ordered = rows.table.repartition(rows.task_count(20_000), "key").sortWithinPartitions("key")
+        vectors = materialize(ordered).withColumn("features", array_to_vector(F.col("bins")))
+        fitted = _Regressor(
             numTrees=self.n_trees,
             maxDepth=self.depth,
-            maxBins=self.layout.max_bins,
+            minInstancesPerNode=self.min_leaf_rows,
+            maxBins=max(MIN_SPLIT_POINTS, *rows.n_bins),
             featureSubsetStrategy="all",
             seed=self.seed,
-        )
+        ).fit(vectors)
+        with outputs.temporary_dir(spark) as folder:
+            fitted.save(folder)
+            grown = _read_trees(spark.read.parquet(f"{folder}/data"), self.n_trees)
         trees = [Tree(shape, values / self.n_trees) for shape, values in grown]
-        return Ensemble(cells.mean_label, trees, importances)
+        return Ensemble(rows.mean_label, trees, fitted.featureImportances.toArray().tolist())
 
 
-def grow_trees(
-    cells: DataFrame, n_rows: int, min_leaf_rows: int, **params
-) -> tuple[list[Tree], list[float]]:
-    """The trees and importances of Spark ML's forest, on cells that stand for ``n_rows`` rows."""
-    regressor = _UnwrappedRegressor(weightCol="weight", **params)
-    if n_rows < 2 * min_leaf_rows:
-        regressor.setMaxDepth(0)
-    else:
-        regressor.setMinWeightFractionPerNode((min_leaf_rows - 0.5) / n_rows)
-    vectors = cells.select(array_to_vector(F.col("bins")).alias("features"), "label", "weight")
-    text, importances = regressor.describe_fit(vectors)
-    return _read_trees(text, regressor.getNumTrees()), importances
+class _Model(RandomForestRegressionModel):
+    """Leaves the trees in the JVM: wrapping each of them for Python takes longer than the fit."""
 
+    trees = None
 
-class _UnwrappedRegressor(RandomForestRegressor):
-    """Leaves the fitted forest in the JVM: wrapping each tree for Python takes as long as a fit."""
 
-    def describe_fit(self, vectors: DataFrame) -> tuple[str, list[float]]:
-        forest = self._fit_java(vectors)
-        return forest.toDebugString(), list(forest.featureImportances().toArray())
+class _Regressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> _Model:
+        return _Model(java_model)
 
 
-def _read_trees(text: str, n_trees: int) -> list[Tree]:
-    nodes = _NODE.finditer(text)
+def _read_trees(node_table: DataFrame, n_trees: int) -> list[Tree]:
+    flat = node_table.select(
+        "treeID",
+        *(f"nodeData.{name}" for name in ("id", "prediction", "leftChild", "rightChild")),
+        "nodeData.split.featureIndex",
+        F.get("nodeData.split.leftCategoriesOrThreshold", 0),
+    )
+    nodes = {row[:2]: row[2:] for row in flat.collect()}
 
-    def read(values: list[float]) -> Shape:
-        feature, at_most, value = next(nodes).groups()
-        if value is None:
-            next_bin = int(float(at_most)) + 1
-            return Split(int(feature), next_bin, read(values), read(values))
-        values.append(float(value))
+    def read(tree: int, node: int, values: list[float]) -> Shape:
+        value, low, high, feature, at_most = nodes[tree, node]
+        if low >= 0:
+            sides = read(tree, low, values), read(tree, high, values)
+            return Split(feature, int(at_most) + 1, *sides)
+        values.append(value)
         return len(values) - 1
 
     trees = []
-    for _ in range(n_trees):
+    for tree in range(n_trees):
         values: list[float] = []
-        shape = read(values)
+        shape = read(tree, 0, values)
         trees.append(Tree(shape, np.array(values)))
     return trees

@@ -1,7 +1,9 @@
-"""A ridge regression of log price on the TF-IDF weights of the description."""
+"""A ridge regression of log price on the hashed TF-IDF weights of the description."""
 
+import logging
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from saleyard.functions.statistics import on_grid
-from saleyard.operators.ordering import number_rows
 from saleyard.operators.text import learn_vocabulary, tfidf
 from saleyard.session import materialize
 from saleyard.sources import outputs
 from saleyard.sources.tables import local_table
 
-MAX_SLOTS = 2**20
+logger = logging.getLogger(__name__)
+
+MAX_SLOTS = 2**22
 
 # Coefficients are kept to these decimals; further ones depend on the order in which tasks end.
 DECIMALS = 5
@@ -25,17 +28,19 @@ DECIMALS = 5
 class Ridge:
     """``penalty`` weighs the squared coefficients against the sum of squared errors.
 
-    Up to ``max_slots`` terms have a coefficient each. More terms share them, so no term is dropped
-    and the regression's size is bounded whatever the vocabulary.
+    At every size of vocabulary a term's coefficient is that of its hash among ``n_slots``, so the
+    regression has a fixed size. The fit ends when a pass gains less than ``tolerance``, and says so
+    if ``max_passes`` were not enough for that.
     """
 
     penalty: float = 3.0
-    max_slots: int = 2**18
-    max_passes: int = 25
+    n_slots: int = 2**18
+    tolerance: float = 1e-6
+    max_passes: int = 200
 
     def __post_init__(self):
-        if not 1 <= self.max_slots <= MAX_SLOTS:
-            raise ValueError(f"max_slots must be from 1 to {MAX_SLOTS}")
+        if not 1 <= self.n_slots <= MAX_SLOTS:
+            raise ValueError(f"n_slots must be from 1 to {MAX_SLOTS}")
 
 
 @dataclass(frozen=True)
@@ -44,21 +49,33 @@ class TextModel:
 
     terms: DataFrame
     intercept: float | None
-
-    def score(self, documents: DataFrame) -> DataFrame:
-        """Add ``n_terms``, the known terms of a document, and the ``prediction``."""
-        weights = tfidf(documents.select("id", "tokens"), self.terms, carry=["coefficient"])
-        effects = weights.groupBy("id").agg(
-            F.count("*").alias("n_terms"),
-            F.sum(on_grid(F.col("weight") * F.col("coefficient"))).alias("effect"),
-        )
-        scored = documents.join(effects, "id", "left").fillna(0, ["n_terms", "effect"])
+    n_passes: int = 0
+    converged: bool = True
+
+    def weigh(self, documents: DataFrame) -> DataFrame:
+        """Per document and known term, its ``tf``, ``weight`` and ``coefficient``."""
+        return tfidf(documents.select("id", "tokens"), self.terms, carry=["coefficient"])
+
+    def score(self, documents: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+        """Add the ``prediction``, and of the known terms ``n_terms``, ``n_known`` and ``weight_sum``.
+
+        ``weights`` is the result of :meth:`weigh`, if that has been stored already.
+        """
+        sums = {
+            "n_terms": F.count("*"),
+            "n_known": F.sum("tf"),
+            "weight_sum": F.sum("weight"),
+            "effect": F.sum(on_grid(F.col("weight") * F.col("coefficient"))),
+        }
+        by_document = (self.weigh(documents) if weights is None else weights).groupBy("id")
+        effects = by_document.agg(*(value.alias(name) for name, value in sums.items()))
+        scored = documents.join(effects, "id", "left").fillna(0, list(sums))
         return scored.withColumn("prediction", F.col("effect") + self.intercept).drop("effect")
 
     def write(self, folder: str) -> None:
-        """Write the terms as Parquet and the intercept as JSON into a new folder."""
+        """Write the terms as Parquet and the other fields as JSON into a new folder."""
         self.terms.write.parquet(f"{folder}/terms")
-        document = {"intercept": self.intercept}
+        document = {name: value for name, value in vars(self).items() if name != "terms"}
         outputs.write_json(self.terms.sparkSession, f"{folder}/model.json", document)
 
 
@@ -70,9 +87,9 @@ def read_text_model(spark: SparkSession, folder: str) -> TextModel:
 
 def fit_text_model(documents: DataFrame, label: str, settings: Ridge = Ridge()) -> TextModel:
     """Learn vocabulary, idf and coefficients from stored documents."""
-    ranked = number_rows(learn_vocabulary(documents), [], [F.desc("n_ads"), "term"])
-    slot = (F.col("pos") % settings.max_slots).cast("int").alias("slot")
-    vocabulary = materialize(ranked.select("term", "idf", slot))
+    spark = documents.sparkSession
+    slot = F.pmod(F.xxhash64("term"), settings.n_slots).cast("int").alias("slot")
+    vocabulary = learn_vocabulary(documents).select("term", "idf", slot)
     n_documents, label_spread = documents.agg(F.count("*"), F.stddev_samp(label)).first()
     if n_documents == 0:
         return TextModel(vocabulary.select("term", "idf", F.lit(0.0).alias("coefficient")), None)
@@ -82,36 +99,42 @@ def fit_text_model(documents: DataFrame, label: str, settings: Ridge = Ridge())
         regParam=settings.penalty * (label_spread or 0.0) / n_documents,
         standardization=False,
         solver="l-bfgs",
+        tol=settings.tolerance,
         maxIter=settings.max_passes,
-    ).fit(_labelled_vectors(documents, label, vocabulary, settings.max_slots))
-
-    by_slot = enumerate(regression.coefficients.toArray().round(DECIMALS).tolist())
-    coefficients = local_table(documents.sparkSession, by_slot, "slot int, coefficient double")
-    terms = vocabulary.join(F.broadcast(coefficients), "slot").drop("slot")
-    return TextModel(materialize(terms), round(regression.intercept, DECIMALS))
+    )
+    with outputs.temporary_dir(spark) as folder:
+        _labelled_vectors(documents, label, vocabulary, settings.n_slots).write.parquet(folder)
+        schema = StructType().add("label", "double").add("features", VectorUDT())
+        fitted = regression.fit(spark.read.schema(schema).parquet(folder))
+        n_passes = fitted.summary.totalIterations
+    converged = n_passes < settings.max_passes
+    if not converged:
+        logger.warning("the text model has not converged after %d passes", n_passes)
+
+    values = fitted.coefficients.toArray().round(DECIMALS)
+    by_slot = ((int(at), values[at]) for at in np.flatnonzero(values))
+    coefficients = local_table(spark, by_slot, "slot int, coefficient double")
+    terms = vocabulary.join(F.broadcast(coefficients), "slot", "left").drop("slot").fillna(0.0)
+    return TextModel(materialize(terms), round(fitted.intercept, DECIMALS), n_passes, converged)
 
 
 def _labelled_vectors(
-    documents: DataFrame, label: str, vocabulary: DataFrame, max_slots: int
+    documents: DataFrame, label: str, vocabulary: DataFrame, n_slots: int
 ) -> DataFrame:
-    """A written table with each document's ``label`` and its weights as a sparse ML vector."""
-    spark, n_terms = documents.sparkSession, vocabulary.count()
+    """Each document's ``label``, and its ``features`` in the fields of a stored sparse ML vector.
+
+    Writing these and reading them back as vectors spares a Python UDF.
+    """
     weights = tfidf(documents.select("id", "tokens"), vocabulary, carry=["slot"])
-    if n_terms > max_slots:
-        weights = weights.groupBy("id", "slot").agg(F.sum("weight").alias("weight"))
-    entries = weights.groupBy("id").agg(
+    by_slot = weights.groupBy("id", "slot").agg(F.sum("weight").alias("weight"))
+    entries = by_slot.groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("entries")
     )
-    # The fields in which Spark ML stores a sparse vector; writing them spares a Python UDF.
     vector = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
-        F.lit(min(max(n_terms, 1), max_slots)).alias("size"),
+        F.lit(n_slots).alias("size"),
         F.coalesce("entries.slot", F.array()).alias("indices"),
         F.coalesce("entries.weight", F.array()).alias("values"),
     )
     labels = documents.select("id", F.col(label).cast("double").alias("label"))
-    folder = outputs.scratch_dir(spark)
-    vectors = labels.join(entries, "id", "left").select("label", vector.alias("features"))
-    vectors.write.parquet(folder)
-    schema = StructType().add("label", "double").add("features", VectorUDT())
-    return spark.read.schema(schema).parquet(folder)
+    return labels.join(entries, "id", "left").select("label", vector.alias("features"))

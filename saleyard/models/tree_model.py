@@ -12,12 +12,13 @@ from saleyard.functions.statistics import on_grid
 from saleyard.models import trees
 from saleyard.models.boosting import Boosting
 from saleyard.models.features import (
-    Cells,
+    BinnedRows,
     FeatureSet,
     bin_edges,
+    bin_rows,
     category_levels,
-    merge_into_cells,
     number_level,
+    value_counts,
 )
 from saleyard.models.forest import Forest
 from saleyard.operators.encoding import assign_codes, encode
@@ -115,9 +116,9 @@ class TreeModel:
         }
         outputs.write_json(self.vocabulary.sparkSession, f"{folder}/model.json", document)
 
-    def save(self, path: str) -> str:
+    def save(self, path: str, source: str | None = None) -> str:
         """Make this the model at ``path``. A stop on the way leaves the earlier one in use."""
-        return outputs.replace(self.vocabulary.sparkSession, path, self.write)
+        return outputs.replace(self.vocabulary.sparkSession, path, self.write, source)
 
     def _with_result(self, df: DataFrame, name: str, result: Column) -> DataFrame:
         looked_up = [f"{category}_level" for category in self.features.categories]
@@ -152,18 +153,26 @@ def fit_model(
     learner: Learner = Boosting(),
     also_encode: DataFrame | None = None,
 ) -> TreeModel:
-    """Fit trees to the rows that have a label. They are read four times, so store them first.
+    """Fit trees to the rows that have a label. They are read twice, so store them first.
 
     The categories of ``also_encode`` enter the vocabulary but have no part in the fit.
     """
-    rows = rows.dropna(subset=features.label)
-    model = _without_trees(rows, features, also_encode)
+    known = rows = rows.dropna(subset=features.label)
+    if also_encode is not None:
+        known = rows.unionByName(also_encode.select(*features.categories), allowMissingColumns=True)
+    counts = materialize(value_counts(known, features))
+    model = _without_trees(counts, features)
     if model.n_rows == 0:
         return model
 
-    edges = bin_edges(rows, features, model.vocabulary, learner.layout.max_bins)
-    table = merge_into_cells(model.look_up(rows), features, model.levels, edges, learner.layout)
-    fitted = learner.fit(Cells(table, len(features.names), model.n_rows, model.mean_label))
+    edges = bin_edges(counts, features, model.vocabulary, learner.number_bins)
+    table = bin_rows(model.look_up(rows), features, model.levels, edges).select(
+        F.col(features.key).alias("key"),
+        "bins",
+        on_grid(F.col(features.label) - model.mean_label).alias("label"),
+    )
+    n_bins = [len(inner) + 1 for inner in edges]
+    fitted = learner.fit(BinnedRows(table, n_bins, model.n_rows, model.mean_label))
 
     def least_level(feature: int, bin_no: int) -> float:
         return edges[feature][bin_no - 1]
@@ -175,16 +184,11 @@ def fit_model(
     return replace(model, ensemble=fitted._replace(trees=on_levels))
 
 
-def _without_trees(
-    rows: DataFrame, features: FeatureSet, also_encode: DataFrame | None
-) -> TreeModel:
+def _without_trees(counts: DataFrame, features: FeatureSet) -> TreeModel:
     """A model that has learned its vocabulary, and predicts the mean label."""
-    label = on_grid(F.col(features.label))
-    n_rows, mean_label = rows.agg(F.count("*"), F.coalesce(F.avg(label), F.lit(0.0))).first()
-    known = rows.select(*features.categories, features.label)
-    if also_encode is not None:
-        unlabelled = also_encode.select(*features.categories)
-        known = known.unionByName(unlabelled, allowMissingColumns=True)
-    vocabulary = materialize(category_levels(known, features, mean_label))
+    every_row_once = counts.where(F.col("feature") == features.binned[0])
+    n_rows, total = every_row_once.agg(F.sum("n_rows"), F.sum("total")).first()
+    mean_label = total / n_rows if n_rows else 0.0
+    vocabulary = category_levels(counts, mean_label)
     ensemble = trees.Ensemble(mean_label, [], [0.0] * len(features.names))
-    return TreeModel(features, vocabulary, fits_broadcast(vocabulary), n_rows, ensemble)
+    return TreeModel(features, vocabulary, fits_broadcast(vocabulary), n_rows or 0, ensemble)

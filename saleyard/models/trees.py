@@ -75,6 +75,19 @@ def merge_equal_shapes(trees: Sequence[Tree]) -> list[Tree]:
     return [Tree(*item) for item in merged.items()]
 
 
+def predictor(ensemble: Ensemble) -> Callable[[np.ndarray], np.ndarray]:
+    """The function from the features of many rows, ``x[f]``, to their predictions."""
+    base, trees = ensemble.base, merge_equal_shapes(ensemble.trees)
+
+    def predict(x: np.ndarray) -> np.ndarray:
+        total = np.full(x.shape[1], base)
+        for shape, values in trees:
+            total += values.take(leaf_numbers(shape, x))
+        return total
+
+    return predict
+
+
 def row_function(compute: Callable[[np.ndarray], np.ndarray], inputs: Column | str) -> Column:
     """A double column that NumPy computes from an array column, a batch of rows at a time."""
 
@@ -87,12 +100,12 @@ def row_function(compute: Callable[[np.ndarray], np.ndarray], inputs: Column | s
 
 def prediction(ensemble: Ensemble, inputs: Column | str) -> Column:
     """The ensemble's prediction from the array column that holds its features."""
-    return row_function(_predictor(ensemble), inputs)
+    return row_function(predictor(ensemble), inputs)
 
 
 def predictions(ensemble: Ensemble, variants: Column) -> Column:
     """An array of predictions from an array of such feature arrays."""
-    predict = _predictor(ensemble)
+    predict = predictor(ensemble)
 
     @F.arrow_udf("array<double>")
     def evaluate(batch: pa.Array) -> pa.Array:
@@ -113,9 +126,11 @@ def sum_over_rows(df: DataFrame, summarize: Callable[..., np.ndarray], size: int
             total += summarize(*map(_to_numpy, batch.columns)).ravel()
         yield pa.record_batch({"total": [total.tobytes()]})
 
-    totals = df.mapInArrow(per_task, "total binary").rdd.map(lambda row: np.frombuffer(row.total))
-    depth = math.ceil(math.log(totals.getNumPartitions() + 2, FAN_IN))
-    return np.zeros(size) + totals.treeAggregate(0.0, np.add, np.add, depth)
+    totals = df.mapInArrow(per_task, "total binary")
+    depth = math.ceil(math.log(totals.rdd.getNumPartitions() + 2, FAN_IN))
+    if depth == 1:
+        return sum((np.frombuffer(each.as_buffer()) for each in totals.toArrow()[0]), np.zeros(size))
+    return totals.rdd.map(lambda row: np.frombuffer(row.total)).treeReduce(np.add, depth)
 
 
 def to_document(ensemble: Ensemble) -> dict:
@@ -133,18 +148,6 @@ def from_document(document: dict) -> Ensemble:
     return Ensemble(document["base"], trees, document["gains"])
 
 
-def _predictor(ensemble: Ensemble) -> Callable[[np.ndarray], np.ndarray]:
-    base, trees = ensemble.base, merge_equal_shapes(ensemble.trees)
-
-    def predict(x: np.ndarray) -> np.ndarray:
-        total = np.full(x.shape[1], base)
-        for shape, values in trees:
-            total += values.take(leaf_numbers(shape, x))
-        return total
-
-    return predict
-
-
 def _to_numpy(column: pa.Array) -> np.ndarray:
     """Numbers as a vector, and equally long lists as a matrix with one line per list position."""
     if pa.types.is_primitive(column.type):

@@ -12,10 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleyard.functions import normalize
-from saleyard.functions.strings import or_empty, terms_in
+from saleyard.functions.strings import literal_array, or_empty, terms_in
 from saleyard.operators.ordering import first_per_key
 from saleyard.sources.term_lists import Breeds, Words
 
+# The sources of ads in load order, and the columns that rows have where sources are combined.
+ORIGINS = ("stored", "csv", "pages")
+ORIGIN_COLUMNS = ("origin", "file_name")
+
 CLEAN_COLUMNS = (
     "row_no",
     "id",
@@ -171,8 +175,11 @@ def with_flags(df: DataFrame, has: Callable[[str], Column], names: dict[str, str
 
 
 def first_versions(cleaned: DataFrame) -> DataFrame:
-    """One row per ad: the one that was loaded first."""
-    return first_per_key(cleaned, ["id"], ["row_no"])
+    """One row per ad: the first by ``row_no``, and ahead of that by origin and file if given."""
+    order = [F.col("row_no")]
+    if "origin" in cleaned.columns:
+        order[:0] = [F.array_position(literal_array(ORIGINS), F.col("origin")), F.col("file_name")]
+    return first_per_key(cleaned, ["id"], order)
 
 
 def fill_color(cleaned: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from saleyard.functions import pricing, statistics
+from saleyard.operators.joins import join_groups
 from saleyard.operators.ordering import number_rows
 from saleyard.operators.quantiles import exact_medians, exact_quantiles, sketch_quantile
 from saleyard.session import materialize
@@ -55,7 +56,7 @@ def fold_metrics(
     )
     medians = exact_medians(rows, ["fold"], ["abs_error", "rel_error"])
     figures = (*FOLD_FIGURES, *LINE_FIGURES)
-    folds = materialize(moments.join(medians, "fold").select("fold", "n_ads", *figures))
+    folds = materialize(join_groups(moments, medians, ["fold"]).select("fold", "n_ads", *figures))
     mean = folds.agg(
         F.lit("mean"), F.coalesce(F.sum("n_ads"), F.lit(0)), *(F.avg(name) for name in figures)
     )

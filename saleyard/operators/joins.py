@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -16,24 +16,36 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join two aggregates of the same groups, of which null is one like any other."""
+    group = F.struct(*on).alias("_group")
+    return left.select("*", group).join(right.select("*", group).drop(*on), "_group").drop("_group")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
     small: bool | None = None,
+    frequency: Column | None = None,
 ) -> DataFrame:
     """Left or inner join of ``rows`` to a stored or checkpointed ``table`` with unique keys.
 
     A table measured to be small is broadcast; pass ``small`` if :func:`fits_broadcast` has been
     asked already. A larger one is shuffled with the most frequent keys of ``rows`` salted, after
-    which no unsalted key holds more than a thousandth of the rows.
+    which no unsalted key holds more than a thousandth of the rows. If the table itself can rank its
+    keys by ``frequency``, that spares a pass over the rows.
     """
     if fits_broadcast(table) if small is None else small:
         return rows.join(F.broadcast(table), list(on), how)
 
     key = F.xxhash64(*(F.col(name).cast("string") for name in on))
-    frequent = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count")).take(HOT_KEYS)
+    if frequency is None:
+        counts = rows.groupBy(key.alias("key")).count()
+    else:
+        counts = table.select(key.alias("key"), frequency.alias("count"))
+    frequent = counts.orderBy(F.desc("count")).take(HOT_KEYS)
     n_salts = F.when(key.isin([row.key for row in frequent]), SALTS).otherwise(1)
     # Salted by where a row lies rather than by its content, so that exact copies spread as well.
     salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)

@@ -1,5 +1,6 @@
 """Reproducible training sets, test sets and folds."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +15,14 @@ TRAIN, TEST = "train", "test"
 def hash_split(df: DataFrame, key: str, test_share: float = 0.1, n_folds: int = 3) -> DataFrame:
     """Add ``subset`` and ``fold`` from the key alone, so new rows never move old ones."""
     share, draw = _as_fraction(test_share), md5_draw(key)
+    # Remainders by two numbers with a common factor go together, which would leave folds without
+    # training rows. The fold is then taken from the digits that the subset has not used.
+    entangled = math.gcd(_checked_folds(n_folds), share.denominator) > 1
+    fold_draw = F.floor(draw / share.denominator) if entangled else draw
     return df.withColumns(
         {
             "subset": _subset(draw % share.denominator < share.numerator),
-            "fold": (draw % _checked_folds(n_folds)).cast("int"),
+            "fold": (fold_draw % n_folds).cast("int"),
         }
     )
 

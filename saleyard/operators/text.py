@@ -10,10 +10,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleyard.operators.joins import lookup
+from saleyard.operators.joins import fits_broadcast, lookup
 from saleyard.operators.ordering import rank_few
 from saleyard.session import materialize, spread_by
 
+MAX_INLINE_STOP_WORDS = 2000
+
+
+def drop_stop_words(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Take the distinct values of ``term`` out of the tokens: in place if few, else by a join."""
+    listed = [row.term for row in stop_words.take(MAX_INLINE_STOP_WORDS + 1)]
+    if len(listed) <= MAX_INLINE_STOP_WORDS:
+        return documents.withColumn("tokens", F.filter("tokens", lambda word: ~word.isin(listed)))
+    kept = [name for name in documents.columns if name != "tokens"]
+    words = documents.select(*kept, F.explode_outer("tokens").alias("term"))
+    marked = lookup(words, materialize(stop_words.withColumn("stop", F.lit(True))), ["term"])
+    tokens = F.collect_list(F.when(F.isnull("stop"), F.col("term"))).alias("tokens")
+    return marked.groupBy(*kept).agg(tokens).select(*documents.columns)
+
 
 def learn_vocabulary(documents: DataFrame) -> DataFrame:
     """Per term: ``n_occurrences``, the ``n_ads`` that have it, and the smoothed ``idf``.
@@ -53,10 +67,12 @@ def tfidf(
     columns of the documents are kept, as are the vocabulary columns named in ``carry``.
     """
     kept = [name for name in documents.columns if name != "tokens"]
-    # Shuffled as whole documents, after which counting and scaling stay within each task.
-    words = spread_by(documents, "id").select(*kept, F.explode("tokens").alias("term"))
-    known = lookup(words, vocabulary.select("term", "idf", *carry), ["term"], "inner")
-    counts = known.groupBy(*kept, "term", "idf", *carry).agg(F.count("*").alias("tf"))
+    entries = vocabulary.select("term", "idf", *carry)
+    small = fits_broadcast(entries)
+    # A broadcast join leaves a document's terms together, so shuffling it whole beforehand is all
+    # that scaling needs. Otherwise its counted terms are shuffled to the vocabulary and back.
+    counted = _count_terms(spread_by(documents, "id") if small else documents, kept)
+    counts = lookup(counted, entries, ["term"], "inner", small, frequency=-F.col("idf"))
     raw = (1 + F.log("tf") if damped else F.col("tf")) * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("id")))
     return counts.select(*kept, "term", *carry, "tf", (raw / length).alias("weight"))
@@ -101,3 +117,16 @@ def frequent_terms(documents: DataFrame, min_share: float, error: float) -> Data
     )
     terms = sketch.select(F.inline("top").alias("term", "n_occurrences"), "n_tokens")
     return terms.where(F.col("n_occurrences") >= F.col("n_tokens") * (min_share - error / 2))
+
+
+def _count_terms(documents: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """A row per document and distinct token, with its ``tf``, counted within the document's row."""
+    tokens, cuts = F.col("tokens"), F.col("cuts")
+    places = F.sequence(F.lit(0), F.size(tokens))
+    changes = F.filter(places, lambda i: ~F.get(tokens, i - 1).eqNullSafe(F.get(tokens, i)))
+    runs = F.transform(
+        F.slice(cuts, 2, F.size(cuts)),
+        lambda end, k: F.struct(tokens[cuts[k]], (end - cuts[k]).cast("bigint")),
+    )
+    ordered = documents.withColumn("tokens", F.sort_array(tokens)).withColumn("cuts", changes)
+    return ordered.select(*kept, F.inline(runs).alias("term", "tf"))

@@ -73,7 +73,8 @@ def car_holdout_validation(
     listings = _priced_listings(spark, data_dir, folder)
     scored = fit_model(training_rows(listings), FEATURES, settings).score(held_out_rows(listings))
     estimates = scored.select("listing_id", "price", F.col("prediction").alias("estimate"))
-    stored = outputs.store(estimates, f"{folder}/car_test_estimates")
+    source = inputs.source(spark, data_dir, folder, ["car_listings"])
+    stored = outputs.store(estimates, f"{folder}/car_test_estimates", source=source)
     outputs.report(evaluation.fit_summary(stored, [], "n_listings"), f"{folder}/car_test_report")
     return stored
 
@@ -112,7 +113,8 @@ def car_estimate_bins(
     Both axes run evenly from 0 to ``high`` dollars; the outer bins take what lies beyond.
     """
     folder = inputs.workspace(spark, data_dir, out_dir, ["car_listings"])
-    path = inputs.product_of(car_holdout_validation, spark, data_dir, folder, "car_test_estimates")
+    job, name = car_holdout_validation, "car_test_estimates"
+    path = inputs.product_of(job, spark, data_dir, folder, name, ["car_listings"])
     axis = evaluation.Axis(0.0, high, n_bins, logarithmic=False)
     return evaluation.grid_counts(outputs.load(spark, path), axis, "n_listings")
 

@@ -14,7 +14,7 @@ from saleyard.operators.splits import hash_split, held_out_rows, training_rows
 from saleyard.plans import inputs
 from saleyard.session import materialize
 from saleyard.sources import outputs
-from saleyard.sources.term_lists import read_words
+from saleyard.sources.term_lists import read_stop_words, read_words
 
 WEIGHT_COLUMNS = ("id", "term", "subset", "tf", "weight")
 
@@ -96,14 +96,49 @@ def text_price_model(
     One row per test ad. The model is a ridge regression on the TF-IDF weights, and its accuracy
     shows how much of a price the seller's words give away.
     """
+    folder = inputs.workspace(spark, data_dir, out_dir, inputs.AD_AND_WORD_TABLES)
+    source = inputs.source(spark, data_dir, folder, inputs.AD_AND_WORD_TABLES)
     documents = materialize(_documents(spark, data_dir, "price", "logprice"))
     model = fit_text_model(training_rows(documents), "logprice", settings)
-    saved = outputs.replace(spark, f"{outputs.output_dir(spark, out_dir)}/text_model", model.write)
+    saved = outputs.replace(spark, f"{folder}/text_model", model.write, source)
     scored = read_text_model(spark, saved).score(held_out_rows(documents))
     estimate = to_dollars("prediction").alias("estimate")
     return scored.dropna(subset="prediction").select("id", "n_terms", "price", estimate)
 
 
+def apply_text_model(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Weigh and price the descriptions of newly extracted ads with the saved text model.
+
+    One row per plausible ad of the downloaded pages, which change neither vocabulary nor model. A
+    growing share of unknown tokens says that the model is due for a refit. The weights and the
+    estimates are written.
+    """
+    if not model_dir:
+        tables = inputs.AD_AND_WORD_TABLES
+        shared = inputs.workspace(spark, data_dir, out_dir, tables)
+        model_dir = inputs.product_of(text_price_model, spark, data_dir, shared, "text_model", tables)
+    model = read_text_model(spark, outputs.current(spark, model_dir))
+    folder = outputs.output_dir(spark, out_dir)
+    ads = inputs.page_ads(spark, data_dir).withColumnRenamed("row_no", "fetch_id")
+    documents = materialize(_tokenized(ads, data_dir, "fetch_id", "price"))
+    weights = outputs.store(model.weigh(documents), f"{folder}/page_description_weights")
+    scored = model.score(documents, weights).dropna(subset="prediction")
+    n_tokens = F.size("tokens").cast("bigint")
+    estimates = scored.select(
+        "id",
+        "fetch_id",
+        n_tokens.alias("n_tokens"),
+        (n_tokens - F.col("n_known")).alias("n_unknown"),
+        "n_terms",
+        "weight_sum",
+        "price",
+        to_dollars("prediction").alias("estimate"),
+    )
+    return outputs.store(estimates, f"{folder}/page_text_estimates")
+
+
 def approx_top_terms(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.005, error: float = 0.001
 ) -> DataFrame:
@@ -144,8 +179,13 @@ def skill_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str, *extra: Column | str) -> DataFrame:
-    words = tokens(F.col("description"), read_words(spark, data_dir).stop).alias("tokens")
-    return hash_split(inputs.model_ads(spark, data_dir), "id").select("id", "subset", words, *extra)
+    ads = hash_split(inputs.model_ads(spark, data_dir), "id")
+    return _tokenized(ads, data_dir, "subset", *extra)
+
+
+def _tokenized(ads: DataFrame, data_dir: str, *extra: Column | str) -> DataFrame:
+    documents = ads.select("id", tokens(F.col("description")).alias("tokens"), *extra)
+    return text.drop_stop_words(documents, read_stop_words(ads.sparkSession, data_dir))
 
 
 def _top_term_weights(documents: DataFrame, size: int) -> DataFrame:

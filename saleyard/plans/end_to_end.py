@@ -1,20 +1,101 @@
-"""The whole chain from raw ad pages to priced requests, as one restartable job."""
+"""Whole chains of jobs, each behind one entry point."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleyard.functions import statistics
 from saleyard.models.boosting import Boosting
+from saleyard.models.quoting import with_estimates
 from saleyard.models.tree_model import AD_FEATURES, fit_model, read_model
 from saleyard.operators import cleaning
+from saleyard.operators.joins import lookup
+from saleyard.operators.splits import TEST, hash_split, training_rows
 from saleyard.plans import inputs
-from saleyard.plans.preparing import read_cleaned, write_cleaned
-from saleyard.plans.scraping import read_extracted_ads, write_extraction
+from saleyard.plans.crawling import collect_new_ids
+from saleyard.plans.preparing import clean_all_sources, read_cleaned, write_cleaned
+from saleyard.plans.scraping import (
+    AD,
+    plan_batches,
+    read_extracted_ads,
+    store_batches,
+    write_extraction,
+)
 from saleyard.plans.serving import write_answers
-from saleyard.session import materialize
-from saleyard.sources import outputs
+from saleyard.session import materialize, run_concurrently, spread
+from saleyard.sources import batch_store, outputs
+from saleyard.sources.tables import fingerprint, read_table
 from saleyard.sources.term_lists import read_breeds, read_words
 
 
+def listings_to_ads(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    batch_size: int = 1000,
+    batches_per_commit: int = 100,
+) -> DataFrame:
+    """Run a collection round: from search pages to new ids, and from their pages to stored batches.
+
+    One row per ad that the rounds in ``out_dir`` have stored, with "ad" as outcome, or the reason
+    why it is only a shell. Any downloaded page of an ad counts, whichever search fetched it. The
+    batches are cut from the written id lists, so a restart finds all ids that are marked as seen
+    and not yet stored.
+    """
+    folder = outputs.output_dir(spark, out_dir)
+    path = f"{folder}/batches"
+    new_ids = collect_new_ids(spark, data_dir, out_dir=folder)
+    listed = outputs.read_parts(spark, f"{folder}/id_lists", new_ids.schema)
+    planned = plan_batches(listed.select(*AD).distinct(), path, batch_size)
+    pages = spread(read_table(spark, data_dir, "ad_pages")).drop("search_key")
+    wanted = lookup(pages, planned.select(*AD), ["ad_id"], "inner")
+    store_batches(planned, wanted, path, batch_size * batches_per_commit)
+
+    stored = batch_store.read_batches(spark, path).withColumnRenamed("src_id", "ad_id")
+    return stored.join(batch_store.read_bad_ids(spark, path), AD, "left").select(
+        "ad_id",
+        "search_key",
+        F.col("batch_id").alias("batch_start"),
+        F.coalesce("reason", F.lit("ad")).alias("outcome"),
+        F.col("row_no").alias("fetch_id"),
+        *("breed", "price", "age", "height", "sold"),
+    )
+
+
+def sources_to_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    sources: Sequence[str] = cleaning.ORIGINS,
+    settings: Boosting = Boosting(),
+) -> DataFrame:
+    """Clean any of the three sources together, test a price model on them, and save the final one.
+
+    One row per ad of the combined frame of ``clean_all_sources``. A trial model, fitted on the
+    training ads, gives the test ads their ``test_estimate`` and is reported with its R2. The final
+    model sees all ads, is saved as ``price_model``, and gives ``estimate``. A rerun makes all anew.
+    """
+    folder = outputs.output_dir(spark, out_dir)
+    clean_all_sources(spark, data_dir, out_dir=folder, sources=sources)
+    frame = hash_split(outputs.load(spark, f"{folder}/model_frame"), "id")
+    trial, final = run_concurrently(
+        spark, lambda ads: fit_model(ads, AD_FEATURES, settings), [training_rows(frame), frame]
+    )
+    saved = read_model(spark, final.save(f"{folder}/price_model"))
+
+    test_estimate = F.when(F.col("subset") == TEST, F.col("estimate")).alias("test_estimate")
+    tried = with_estimates(trial, frame).select(*frame.columns, test_estimate)
+    columns = ("id", "origin", "subset", "price", "test_estimate", "estimate")
+    scored = outputs.store(with_estimates(saved, tried).select(*columns), f"{folder}/source_estimates")
+    r2 = statistics.r2(F.log10("test_estimate"), F.log10("price")).alias("r2")
+    tested = scored.dropna(subset="test_estimate").agg(F.count("*").alias("n_ads"), r2)
+    outputs.report(tested, f"{folder}/trial_report")
+    return scored
+
+
 def pages_to_quotes(
     spark: SparkSession,
     data_dir: str,
@@ -24,33 +105,41 @@ def pages_to_quotes(
 ) -> DataFrame:
     """Extract ads from pages, clean them, fit a model on them, and answer every price request.
 
-    Each stage reads what the one before it published under ``stages``. A restart with the same
-    ``out_dir`` skips the published stages; what a stopped stage had half written stays hidden.
+    Each stage reads what the one before it published under ``stages``. A rerun with the same
+    ``out_dir`` starts at the first stage that is missing or whose tables or settings have changed,
+    so new requests are answered without a new fit.
     """
-    stages = f"{outputs.output_dir(spark, out_dir)}/stages"
+    stages, done = f"{outputs.output_dir(spark, out_dir)}/stages", {}
 
     def extract(folder: str) -> None:
         write_extraction(inputs.parsed_pages(spark, data_dir), folder)
 
     def clean(folder: str) -> None:
-        ads = read_extracted_ads(spark, f"{stages}/extract").withColumnRenamed("fetch_id", "row_no")
+        ads = read_extracted_ads(spark, done[extract]).withColumnRenamed("fetch_id", "row_no")
         write_cleaned(ads, read_breeds(spark, data_dir), read_words(spark, data_dir), folder)
 
     def train(folder: str) -> None:
-        ads = cleaning.model_ads(read_cleaned(spark, f"{stages}/clean"))
+        ads = cleaning.model_ads(read_cleaned(spark, done[clean]))
         frame = materialize(ads.select(*cleaning.FRAME_COLUMNS))
         fit_model(frame, AD_FEATURES, settings).write(folder)
 
     def quote(folder: str) -> None:
-        model = read_model(spark, f"{stages}/train")
+        model = read_model(spark, done[train])
         write_answers(model, inputs.validated_requests(spark, data_dir), folder)
 
-    for stage in (extract, clean, train, quote):
-        outputs.publish(spark, f"{stages}/{stage.__name__}", stage)
+    own_inputs = {
+        extract: fingerprint(spark, data_dir, ["ad_pages"]),
+        clean: fingerprint(spark, data_dir, ["breeds", "breed_groups", "word_lists"]),
+        train: settings,
+        quote: fingerprint(spark, data_dir, ["price_requests"]),
+    }
+    source = ""
+    for stage, own in own_inputs.items():
+        source += f"{own};"
+        done[stage] = outputs.refresh(spark, f"{stages}/{stage.__name__}", stage, source)
 
-    quotes = spark.read.parquet(f"{stages}/quote/quotes")
-    rejects = spark.read.parquet(f"{stages}/quote/rejects")
-    n_ads = F.lit(read_model(spark, f"{stages}/train").n_rows).cast("bigint")
+    quotes, rejects = (spark.read.parquet(f"{done[quote]}/{name}") for name in ("quotes", "rejects"))
+    n_ads = F.lit(read_model(spark, done[train]).n_rows).cast("bigint")
     return quotes.unionByName(rejects, allowMissingColumns=True).select(
         "request_id", "status", n_ads.alias("n_training_ads"), "estimate", "verdict"
     )

@@ -9,6 +9,7 @@ from saleyard.functions import pricing
 from saleyard.operators import evaluation
 from saleyard.operators.comparables import estimate_from_comparables
 from saleyard.operators.evaluation import FEATURE_VALUE, Axis
+from saleyard.operators.joins import join_groups
 from saleyard.operators.ordering import top_per_group
 from saleyard.operators.quantiles import exact_medians
 from saleyard.plans import inputs
@@ -59,12 +60,14 @@ def error_by_feature(
 ) -> DataFrame:
     """Break the error of a table of estimates, or the baseline's, down by feature value.
 
-    The stored table has a folder per feature, in which the values are sorted, worst first.
+    The stored table has a folder per feature, in which the values are sorted, worst first. Null is a
+    value like any other, so every ad counts once under each feature.
     """
     scored = _estimates(spark, data_dir, estimates_dir)
     medians = evaluation.median_error_by_feature(scored, features, error)
     values = evaluation.by_feature_value(scored, features, ["price", "estimate"])
-    figures = medians.join(values.groupBy(*FEATURE_VALUE).agg(evaluation.n_over()), FEATURE_VALUE)
+    overestimated = values.groupBy(*FEATURE_VALUE).agg(evaluation.n_over())
+    figures = join_groups(medians, overestimated, FEATURE_VALUE)
     ordered = figures.orderBy("feature", F.desc(f"median_{error}"), "feature_value")
     path = f"{outputs.output_dir(spark, out_dir)}/error_by_feature"
     return outputs.store(ordered, path, ["feature"])

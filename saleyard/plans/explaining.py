@@ -1,16 +1,18 @@
-"""Jobs that show what drives the saved price model."""
+"""Jobs that show what drives the saved price models."""
 
 from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleyard.functions.draws import uniform_draw
 from saleyard.functions.pricing import to_dollars
 from saleyard.models import explain
+from saleyard.models.tree_model import load_model
 from saleyard.operators.requests import SCENARIO_AGES, SCENARIO_HEIGHT_STEPS, Form
 from saleyard.plans import inputs
-from saleyard.plans.training import saved_price_model
+from saleyard.plans.training import saved_price_model, train_skill_model
 from saleyard.session import materialize
 from saleyard.sources import outputs
 from saleyard.sources.tables import local_table
@@ -43,7 +45,7 @@ def partial_dependence(
     """
     model = saved_price_model(spark, data_dir, out_dir, model_dir)
     top = explain.importances(model).where(F.col("pos") <= n_features).collect()
-    ads = materialize(inputs.frame(spark, data_dir, out_dir))
+    ads = materialize(inputs.frame(spark, data_dir, out_dir).select(*model.features.names))
     curves = explain.dependence_curves(model, ads, [row.feature for row in top], ads)
     return curves.withColumnsRenamed({"n_rows": "n_ads", "mean_prediction": "mean_logprice"})
 
@@ -63,7 +65,7 @@ def sampled_partial_dependence(
     sample follows from the ids and ``seed``, so a rerun draws the same.
     """
     model = saved_price_model(spark, data_dir, out_dir, model_dir)
-    ads = materialize(inputs.frame(spark, data_dir, out_dir))
+    ads = materialize(inputs.frame(spark, data_dir, out_dir).select("id", *model.features.names))
     sample = ads.where(uniform_draw("id", seed) * ads.count() < sample_size)
     curves = explain.dependence_curves(model, ads, model.features.names, sample)
     return curves.withColumnsRenamed({"n_rows": "n_sampled", "mean_prediction": "mean_logprice"})
@@ -89,3 +91,40 @@ def partial_dependence_surface(
         }
     )
     return surface.withColumn("typical_price", to_dollars("mean_logprice"))
+
+
+def explain_skill_model(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Rank all features of the saved skill model, and show how each skill moves the price.
+
+    One row per feature, of kind "base" or "skill". A skill also has the number of ads that name it,
+    and the mean predicted log price of all ads if every one had it and if none had. The ranking is
+    written as text.
+    """
+    if not model_dir:
+        tables = inputs.AD_AND_WORD_TABLES
+        folder = inputs.workspace(spark, data_dir, out_dir, tables)
+        model_dir = inputs.product_of(train_skill_model, spark, data_dir, folder, "skill_model", tables)
+    model, (ads, flags) = load_model(spark, model_dir), inputs.skill_frame(spark, data_dir)
+    skills = {flag: skill for skill, flag in flags.items()}
+    dependence = explain.PartialDependence(model, ads, [(flag,) for flag in model.features.flags])
+    n_flagged = ads.agg(F.count("*"), *(F.sum(flag).alias(flag) for flag in skills)).first()
+
+    def describe(name: str, importance: float) -> tuple:
+        if name not in skills:
+            return "base", name, importance, None, None, None
+        on, off = dependence.curve((name,))(np.array([[1, 0]])).tolist()
+        return "skill", skills[name], importance, n_flagged[name], on, off
+
+    shares = explain.importances(model).collect() if dependence.n_rows else []
+    lines = sorted((describe(*row[:2]) for row in shares), key=lambda line: (-line[2], *line[:2]))
+    ranking = local_table(
+        spark,
+        [(*line[:3], pos, *line[3:]) for pos, line in enumerate(lines, start=1)],
+        "kind string, feature string, importance double, pos int, n_flagged bigint, "
+        "mean_logprice_on double, mean_logprice_off double",
+    )
+    path = f"{outputs.output_dir(spark, out_dir)}/skill_ranking"
+    outputs.store_ranking(ranking.select("feature", "importance", "pos"), path)
+    return ranking

@@ -1,9 +1,12 @@
 """The derived tables that many jobs start from, and the workspace in which jobs meet."""
 
+import json
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saleyard.operators import cleaning, extraction, requests
 from saleyard.operators.splits import hash_split
@@ -15,11 +18,16 @@ from saleyard.sources.term_lists import read_breed_names, read_breeds, read_word
 logger = logging.getLogger(__name__)
 
 AD_TABLES = ("scraped_ads", "breeds", "breed_groups")
+AD_AND_WORD_TABLES = (*AD_TABLES, "word_lists")
 
 # No model looks at ``sold``; it tells which ads can still be a deal.
 STORED_FRAME_COLUMNS = (*cleaning.FRAME_COLUMNS, "sold")
 
 
+class StaleFrame(RuntimeError):
+    """A written model frame no longer matches the tables that it was made from."""
+
+
 def workspace(
     spark: SparkSession, data_dir: str, out_dir: str | None, tables: Sequence[str] = AD_TABLES
 ) -> str:
@@ -33,11 +41,31 @@ def workspace(
     return f"{shared_dir(spark)}/workspace-{fingerprint(spark, data_dir, tables) % 2**64:x}"
 
 
-def product_of(job: Callable, spark: SparkSession, data_dir: str, folder: str, name: str) -> str:
-    """The path of something that ``job`` publishes in a workspace; runs the job if it has not."""
+def source(
+    spark: SparkSession, data_dir: str, folder: str | None, tables: Sequence[str] = AD_TABLES
+) -> str:
+    """Names the data that a model job starts from: its input files, and any written model frame."""
+    published = folder and outputs.latest_version(spark, f"{folder}/model_frame")
+    return f"{fingerprint(spark, data_dir, tables)} {posixpath.basename(published or '')}"
+
+
+def product_of(
+    job: Callable,
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    name: str,
+    tables: Sequence[str] = AD_TABLES,
+) -> str:
+    """The path of something that ``job`` publishes in a workspace.
+
+    The job runs first if it is not there, or if it names another :func:`source` than the present.
+    """
     path = f"{folder}/{name}"
-    if outputs.latest_version(spark, path) is None:
-        logger.info("there is no %s yet, so %s runs first", path, job.__name__)
+    version = outputs.latest_version(spark, path)
+    made_from = version and outputs.source_of(spark, version)
+    if not version or (made_from and made_from != source(spark, data_dir, folder, tables)):
+        logger.info("there is no current %s, so %s runs first", path, job.__name__)
         job(spark, data_dir, out_dir=folder)
     return path
 
@@ -52,11 +80,39 @@ def model_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.model_ads(cleaned_ads(spark, data_dir))
 
 
+def store_frame(ads: DataFrame, data_dir: str, folder: str, tables: Sequence[str]) -> DataFrame:
+    """Publish the ads as the ``model_frame`` of a folder, noting the files that they came from."""
+    made_from = [list(tables), fingerprint(ads.sparkSession, data_dir, tables)]
+    return outputs.store(ads, f"{folder}/model_frame", source=json.dumps(made_from))
+
+
 def frame(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    """The table that the ``model_frame`` job wrote to ``out_dir``, or else the same made anew."""
+    """The ``model_frame`` that was written to ``out_dir``, or else the stored ads' made anew.
+
+    A written frame is refused once the tables behind it have changed.
+    """
     published = out_dir and outputs.latest_version(spark, f"{out_dir}/model_frame")
-    ads = spark.read.parquet(published) if published else model_ads(spark, data_dir)
-    return ads.select(*STORED_FRAME_COLUMNS)
+    if not published:
+        return model_ads(spark, data_dir).select(*STORED_FRAME_COLUMNS)
+    if made_from := outputs.source_of(spark, published):
+        tables, files = json.loads(made_from)
+        if files != fingerprint(spark, data_dir, tables):
+            raise StaleFrame(f"{published} was made from other data; run its job again")
+    return spark.read.parquet(published).select(*STORED_FRAME_COLUMNS)
+
+
+def skill_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, str]]:
+    """The stored ads' frame with a flag per skill, checkpointed, and each skill's flag name."""
+    flags = cleaning.skill_flags(read_words(spark, data_dir))
+    ads = cleaning.with_flags(model_ads(spark, data_dir), F.col("skills").contains, flags)
+    return materialize(ads.select(*cleaning.FRAME_COLUMNS, *flags.values())), flags
+
+
+def page_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One plausible row per ad of the downloaded pages, with the ``fetch_id`` as ``row_no``."""
+    extracted = extraction.readable_ads(parsed_pages(spark, data_dir))
+    rows = extracted.withColumnRenamed("fetch_id", "row_no")
+    return cleaning.model_ads(cleaning.clean(rows, read_breeds(spark, data_dir)))
 
 
 def split_frame(

@@ -1,23 +1,27 @@
 """Jobs that clean the stored ads and prepare them for modelling."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleyard.functions.normalize import UNRECORDED_GENDER
 from saleyard.models.tree_model import AD_FEATURES
-from saleyard.operators import cleaning, encoding, splits
+from saleyard.operators import cleaning, encoding, extraction, merging, splits
 from saleyard.operators.cleaning import Bounds
 from saleyard.plans import inputs
 from saleyard.session import materialize, spread
-from saleyard.sources import outputs
+from saleyard.sources import csv_batches, outputs
 from saleyard.sources.batch_store import read_ad_batches
-from saleyard.sources.csv_batches import as_csv_columns
 from saleyard.sources.tables import read_table, table_path
 from saleyard.sources.term_lists import Breeds, Words, read_breed_names, read_breeds, read_words
 
 CODED_FEATURES = ("age", "gender_code", "inches", "color_code", "breed_code")
 
+# The input table of each origin of ads.
+SOURCE_TABLES = dict(zip(cleaning.ORIGINS, ("scraped_ads", "csv_files", "ad_pages")))
+
 
 def clean_ads(
     spark: SparkSession,
@@ -43,6 +47,47 @@ def clean_ads(
     return read_cleaned(spark, folder).select(*cleaning.CLEAN_COLUMNS)
 
 
+def clean_all_sources(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    sources: Sequence[str] = cleaning.ORIGINS,
+    bounds: Bounds = Bounds(),
+) -> DataFrame:
+    """Clean stored batches, CSV batches and raw pages together, and keep each ad's first version.
+
+    ``sources`` names any of "stored", "csv" and "pages", which is also their load order. Within
+    them rows count by ``row_no``, by file name and record, and by ``fetch_id``; that number is the
+    ``source_no``. Ads from files without a gender column count as geldings. One row per ad tells
+    where its first usable row came from, and whether that is plausible enough to be ``in_model``.
+
+    Dataset ``cleaned`` is replaced whole, with the quarantines beside its tables. The plausible ads
+    become the ``model_frame`` from which jobs with the same ``out_dir`` start.
+    """
+    if not sources or not set(sources) <= set(SOURCE_TABLES):
+        raise ValueError(f"sources must be one or more of {', '.join(SOURCE_TABLES)}")
+    folder = outputs.output_dir(spark, out_dir)
+    breeds, words = read_breeds(spark, data_dir), read_words(spark, data_dir)
+    place = (*cleaning.ORIGIN_COLUMNS, F.col("row_no").alias("source_no"))
+    details = ("len_desc", "keyword_hits", "skill_hits")
+
+    def write(staging: str) -> None:
+        loaded = {name: _load_source(spark, data_dir, name, staging) for name in set(sources)}
+        write_cleaned(merging.concat_sources(loaded), breeds, words, staging)
+        first = cleaning.fill_color(cleaning.first_versions(read_cleaned(spark, staging)))
+        in_model = cleaning.is_plausible(bounds).eqNullSafe(True).alias("in_model")
+        ads = first.select(*place, *inputs.STORED_FRAME_COLUMNS, *details, in_model)
+        ads.write.parquet(f"{staging}/first_versions")
+
+    cleaned = outputs.replace(spark, f"{folder}/cleaned", write)
+    ads = spark.read.parquet(f"{cleaned}/first_versions")
+    tables = sorted({"breeds", "breed_groups", *(SOURCE_TABLES[name] for name in sources)})
+    inputs.store_frame(ads.where("in_model").drop(*details, "in_model"), data_dir, folder, tables)
+    values = (name for name in cleaning.FRAME_COLUMNS if name not in ("id", "row_no"))
+    return ads.select("id", *place, *values, *details, "in_model")
+
+
 def clean_funnel(spark: SparkSession, data_dir: str, *, bounds: Bounds = Bounds()) -> DataFrame:
     """Count the rows that survive each step from the stored batches to the model frame.
 
@@ -62,8 +107,8 @@ def model_frame(
     that are given the same ``out_dir`` start from this table, and so share its bounds.
     """
     ads = cleaning.model_ads(inputs.cleaned_ads(spark, data_dir), bounds)
-    path = f"{outputs.output_dir(spark, out_dir)}/model_frame"
-    stored = outputs.store(ads.select(*inputs.STORED_FRAME_COLUMNS), path)
+    frame, folder = ads.select(*inputs.STORED_FRAME_COLUMNS), outputs.output_dir(spark, out_dir)
+    stored = inputs.store_frame(frame, data_dir, folder, inputs.AD_TABLES)
     return stored.select(*cleaning.FRAME_COLUMNS)
 
 
@@ -73,7 +118,8 @@ def encode_features(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     One row per ad. Stored vocabularies never change, so codes keep their meaning from run to run; a
     value that came up since then gets a null code.
     """
-    frame = materialize(inputs.frame(spark, data_dir, out_dir))
+    ads = inputs.frame(spark, data_dir, out_dir)
+    frame = materialize(ads.select("id", *AD_FEATURES.names, "logprice"))
     vocabulary = stored_vocabulary(frame, outputs.output_dir(spark, out_dir))
     return with_codes(frame, vocabulary).select("id", *CODED_FEATURES, "logprice")
 
@@ -127,14 +173,15 @@ def write_cleaned(
     """
     spark = ads.sparkSession
     cleaned = cleaning.with_hits(cleaning.clean(ads, breeds), words, exact_skills)
-    flagged = cleaned.select(*cleaning.CLEAN_COLUMNS)
+    origin = [name for name in cleaning.ORIGIN_COLUMNS if name in ads.columns]
+    flagged = cleaned.select(*origin, *cleaning.CLEAN_COLUMNS)
     for hits, names in (
         ("keyword_hits", cleaning.keyword_flags(words)),
         ("skill_hits", cleaning.skill_flags(words)),
     ):
         flagged = cleaning.with_flags(flagged, partial(F.array_contains, hits), names)
     flagged.write.parquet(f"{folder}/table")
-    as_text = as_csv_columns(read_cleaned(spark, folder))
+    as_text = csv_batches.as_csv_columns(read_cleaned(spark, folder))
     as_text.write.csv(f"{folder}/csv", header=True, **outputs.CSV_DIALECT)
     outputs.report(cleaning.filter_counts(ads), f"{folder}/row_counts")
 
@@ -160,3 +207,17 @@ def with_codes(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add ``gender_code``, ``color_code`` and ``breed_code``."""
     codes = vocabulary.withColumn("code", F.col("code").cast("int"))
     return encoding.encode(df, codes, AD_FEATURES.categories)
+
+
+def _load_source(spark: SparkSession, data_dir: str, origin: str, folder: str) -> DataFrame:
+    """A source's ads, with their place in it as ``row_no``. What can't be read goes to the folder."""
+    rows = spread(read_table(spark, data_dir, SOURCE_TABLES[origin]))
+    if origin == "csv":
+        parsed = materialize(csv_batches.parse_batches(rows, {"gender": UNRECORDED_GENDER}))
+        csv_batches.malformed_records(parsed).write.parquet(f"{folder}/csv_quarantine")
+        return csv_batches.loaded_records(parsed).withColumnRenamed("record_no", "row_no")
+    if origin == "pages":
+        parsed = materialize(extraction.one_per_fetch(extraction.parse_pages(rows)))
+        extraction.quarantined_pages(parsed).write.parquet(f"{folder}/page_quarantine")
+        return extraction.readable_ads(parsed).withColumnRenamed("fetch_id", "row_no")
+    return rows

@@ -15,8 +15,10 @@ from saleyard.sources import batch_store, outputs
 from saleyard.sources.schemas import EXTRACTED_ADS, ddl
 from saleyard.sources.tables import read_table
 
-# However long a search is, its batches are stored in this many steps at most.
-MAX_COMMITS = 32
+AD = ["search_key", "ad_id"]
+
+# The reason noted for an ad of which no page was downloaded.
+NO_PAGE = "no_page"
 
 # What the columns of a download are called in a stored batch.
 STORED_AS = {
@@ -82,25 +84,23 @@ def scrape_batches(
     searches: Sequence[str] = (),
     batch_size: int = 1000,
     start_offset: int = 0,
-    batches_per_commit: int = 1000,
+    batches_per_commit: int = 100,
 ) -> DataFrame:
     """Store each search's ads in batches of ascending ids, and count what each batch holds.
 
     An ad without a readable page is kept as a shell row and noted as a bad id. No ``searches``
-    means all. Batches are written side by side, at least ``batches_per_commit`` of each search at a
-    time, and a restart neither parses nor writes the finished ones again.
+    means all. Batches are written side by side, ``batches_per_commit`` of each search at a time. A
+    rerun neither parses nor changes the finished ones; ads whose pages came late get new batches.
     """
     path = f"{outputs.output_dir(spark, out_dir)}/batches"
     pages = read_table(spark, data_dir, "ad_pages")
     if searches:
         pages = pages.where(F.col("search_key").isin(list(searches)))
-    rows = _unstored_batches(pages, path, batch_size, start_offset)
-    n_batches = F.ceil(F.col("total") / batch_size)
-    at_a_time = F.greatest(F.lit(batches_per_commit), F.ceil(n_batches / MAX_COMMITS))
-    rows = rows.withColumn("commit", F.floor(F.col("batch_id") / batch_size / at_a_time))
-    staged = outputs.store(rows, outputs.scratch_dir(spark), partition_by=["commit"])
-    for (number,) in sorted(staged.select("commit").distinct().collect()):
-        batch_store.add_batches(staged.where(F.col("commit") == number), path)
+    planned = plan_batches(pages.select(*AD).distinct(), path, batch_size, start_offset)
+    pages = spread(pages)
+    if start_offset or outputs.next_part(spark, path) > 0:
+        pages = lookup(pages, planned.select(*AD), AD, "inner")
+    store_batches(planned, pages, path, batch_size * batches_per_commit)
 
     return (
         batch_store.read_batches(spark, path)
@@ -128,15 +128,36 @@ def read_extracted_ads(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ddl(EXTRACTED_ADS)).parquet(f"{folder}/ads")
 
 
-def _unstored_batches(pages: DataFrame, path: str, size: int, offset: int) -> DataFrame:
-    """The best attempt at each ad that is not yet stored at ``path``, with its batch."""
-    spark, ad = pages.sparkSession, ["search_key", "ad_id"]
-    ids = pages.select(*ad).distinct()
-    pending = cut_into_batches(ids, ["search_key"], ["ad_id"], size, offset)
-    pages = spread(pages)
+def plan_batches(ids: DataFrame, path: str, size: int, offset: int = 0) -> DataFrame:
+    """Give a ``batch_start`` to each distinct search and ad that is not yet stored at ``path``.
+
+    The first ``offset`` ids of a search are left out. New batches follow the search's last stored
+    one. So a restart cuts the same batches as an unbroken run, and a late id reopens none.
+    """
+    spark, search = ids.sparkSession, ["search_key"]
+    planned = cut_into_batches(ids, search, ["ad_id"], size, offset)
     if outputs.next_part(spark, path) > 0:
         done = batch_store.read_batches(spark, path).withColumnRenamed("src_id", "ad_id")
-        pending = materialize(pending.join(done, ad, "left_anti"))
-        pages = lookup(pages, pending.select(*ad), ad, "inner")
+        ends = materialize(done.groupBy(*search).agg((F.max("batch_id") + size).alias("end")))
+        pending = planned.select(*AD).join(done, AD, "left_anti")
+        recut = lookup(cut_into_batches(pending, search, ["ad_id"], size), ends, search)
+        shift = F.coalesce("end", F.lit(offset))
+        planned = recut.withColumn("batch_start", F.col("batch_start") + shift)
+    return materialize(planned.select(*AD, "batch_start"))
+
+
+def store_batches(planned: DataFrame, pages: DataFrame, path: str, ids_per_commit: int) -> None:
+    """Store the best attempt at each planned ad, from pages that are labelled with its search.
+
+    One step takes the batches that start within ``ids_per_commit`` places, of all searches.
+    """
+    if ids_per_commit < 1:
+        raise ValueError("a commit must hold at least one batch")
     attempts = extraction.best_attempts(extraction.parse_pages(pages))
-    return attempts.join(pending, ad).withColumnsRenamed(STORED_AS)
+    reason = F.when(F.isnull("fetch_id"), NO_PAGE).otherwise(F.col("reason"))
+    commit = F.floor(F.col("batch_start") / ids_per_commit)
+    rows = planned.join(attempts, AD, "left").withColumns({"reason": reason, "commit": commit})
+    with outputs.temporary_dir(pages.sparkSession) as folder:
+        staged = outputs.store(rows.withColumnsRenamed(STORED_AS), folder, ["commit"])
+        for (number,) in sorted(staged.select("commit").distinct().collect()):
+            batch_store.add_batches(staged.where(F.col("commit") == number), path)

@@ -16,7 +16,6 @@ from saleyard.plans import inputs
 from saleyard.plans.preparing import read_cleaned
 from saleyard.session import materialize
 from saleyard.sources import outputs
-from saleyard.sources.term_lists import read_words
 
 
 def train_price_model(
@@ -34,14 +33,15 @@ def train_price_model(
     """
     folder = inputs.workspace(spark, data_dir, out_dir)
     if cleaned_dir:
-        ads = cleaning.model_ads(read_cleaned(spark, outputs.current(spark, cleaned_dir)))
+        cleaned = read_cleaned(spark, outputs.current(spark, cleaned_dir))
+        ads, source = cleaning.model_ads(cleaned), None
     else:
-        ads = inputs.frame(spark, data_dir, out_dir)
+        ads, source = inputs.frame(spark, data_dir, out_dir), inputs.source(spark, data_dir, folder)
     frame = materialize(ads.select(*cleaning.FRAME_COLUMNS))
-    saved = fit_model(frame, AD_FEATURES, settings).save(f"{folder}/price_model")
+    saved = fit_model(frame, AD_FEATURES, settings).save(f"{folder}/price_model", source)
     estimated = with_estimates(read_model(spark, saved), frame)
     scored = estimated.select(*frame.columns, "estimate", *pricing.errors())
-    stored = outputs.store(scored, f"{folder}/scored_ads")
+    stored = outputs.store(scored, f"{folder}/scored_ads", source=source)
     return stored.select("id", "price", "estimate", "abs_error", "rel_error")
 
 
@@ -57,12 +57,12 @@ def train_skill_model(
     One row per model ad. The model is kept apart from the price model, since the price form does
     not ask for skills. The written importances tell which skills move prices.
     """
-    folder = outputs.output_dir(spark, out_dir)
-    flags = cleaning.skill_flags(read_words(spark, data_dir))
-    ads = cleaning.with_flags(inputs.model_ads(spark, data_dir), F.col("skills").contains, flags)
-    frame = materialize(ads.select(*cleaning.FRAME_COLUMNS, *flags.values()))
+    folder = inputs.workspace(spark, data_dir, out_dir, inputs.AD_AND_WORD_TABLES)
+    source = inputs.source(spark, data_dir, folder, inputs.AD_AND_WORD_TABLES)
+    frame, flags = inputs.skill_frame(spark, data_dir)
     features = replace(AD_FEATURES, flags=tuple(flags.values()))
-    model = read_model(spark, fit_model(frame, features, settings).save(f"{folder}/skill_model"))
+    saved = fit_model(frame, features, settings).save(f"{folder}/skill_model", source)
+    model = read_model(spark, saved)
     outputs.store_ranking(explain.importances(model), f"{folder}/skill_model_importances")
     return with_estimates(model, frame).select(
         "id",

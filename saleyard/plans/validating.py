@@ -1,7 +1,8 @@
 """Jobs that measure price models on ads which they were not fitted on."""
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from saleyard.functions import pricing, statistics
 from saleyard.models import explain
 from saleyard.models.boosting import Boosting
+from saleyard.models.features import FeatureSet
 from saleyard.models.forest import Forest
 from saleyard.models.quoting import with_estimates
 from saleyard.models.tree_model import AD_FEATURES, Learner, fit_model, load_model
 from saleyard.models.validation import out_of_fold
-from saleyard.operators import cleaning, evaluation, extraction, splits
+from saleyard.operators import evaluation, splits
 from saleyard.operators.ordering import rank_few
 from saleyard.operators.splits import TEST, TRAIN, held_out_rows, training_rows
 from saleyard.plans import inputs
@@ -21,7 +23,6 @@ from saleyard.plans.training import saved_price_model
 from saleyard.session import materialize, run_concurrently
 from saleyard.sources import outputs
 from saleyard.sources.tables import local_table
-from saleyard.sources.term_lists import read_breeds
 
 SETTINGS_IN_USE = {
     "shallow": Boosting(),
@@ -29,6 +30,10 @@ SETTINGS_IN_USE = {
     "deep": Boosting(n_trees=500, depth=6, min_leaf_rows=13, learning_rate=0.02, subsample=0.7),
 }
 
+# In a list of features, this name stands for the flags of all skills.
+ALL_SKILLS = "skills"
+FEATURE_SETS = {"base": AD_FEATURES.names, "skills": (*AD_FEATURES.names, ALL_SKILLS)}
+
 
 def validate_holdout(
     spark: SparkSession,
@@ -43,14 +48,16 @@ def validate_holdout(
     no training ad has is treated like an average one.
     """
     folder = inputs.workspace(spark, data_dir, out_dir)
+    source = inputs.source(spark, data_dir, folder)
     frame = inputs.split_frame(spark, data_dir, out_dir)
     model = fit_model(training_rows(frame), AD_FEATURES, settings)
-    model.save(f"{folder}/holdout_model")
+    model.save(f"{folder}/holdout_model", source)
     scored = with_estimates(model, held_out_rows(frame)).dropna(subset="prediction")
     predicted = F.col("prediction").alias("pred_logprice")
     stored = outputs.store(
         scored.select("id", "price", "logprice", predicted, "estimate"),
         f"{folder}/holdout_estimates",
+        source=source,
     )
     r2 = statistics.r2(F.col("pred_logprice"), F.col("logprice")).alias("r2")
     outputs.report(stored.agg(F.count("*").alias("n_ads"), r2), f"{folder}/holdout_report")
@@ -66,9 +73,6 @@ def validate_saved_model(
     scored. A gap between the rows says that the model is due for a refit.
     """
     model = saved_price_model(spark, data_dir, out_dir, model_dir)
-    extracted = extraction.readable_ads(inputs.parsed_pages(spark, data_dir))
-    new_rows = extracted.withColumnRenamed("fetch_id", "row_no")
-    new_ads = cleaning.model_ads(cleaning.clean(new_rows, read_breeds(spark, data_dir)))
     logprice, price = (F.when(~F.col("unseen"), F.col(name)) for name in ("logprice", "price"))
 
     def figures(dataset: str, ads: DataFrame) -> DataFrame:
@@ -80,7 +84,7 @@ def validate_saved_model(
             statistics.rmse(F.col("estimate"), price).alias("rmse"),
         )
 
-    stored_ads = inputs.frame(spark, data_dir, out_dir)
+    stored_ads, new_ads = inputs.frame(spark, data_dir, out_dir), inputs.page_ads(spark, data_dir)
     return figures("stored", stored_ads).union(figures("pages", new_ads))
 
 
@@ -97,9 +101,10 @@ def out_of_fold_prices(
     One row per model ad. Each fold is estimated by a model fitted on the others. The estimates are
     written, and the jobs that report on them or look for deals read them from there.
     """
-    path = f"{inputs.workspace(spark, data_dir, out_dir)}/out_of_fold_estimates"
+    folder = inputs.workspace(spark, data_dir, out_dir)
+    path, source = f"{folder}/out_of_fold_estimates", inputs.source(spark, data_dir, folder)
     frame = inputs.split_frame(spark, data_dir, out_dir, n_folds)
-    stored = outputs.store(_estimate_by_fold(frame, settings, n_folds), path)
+    stored = outputs.store(_estimate_by_fold(frame, settings, n_folds), path, source=source)
     features = ("age", "gender", "inches", "color", "breed")
     return stored.select("id", "fold", *features, "price", "estimate")
 
@@ -136,6 +141,35 @@ def cross_validate_forest(
     return evaluation.fold_metrics(estimates).drop(*evaluation.LINE_FIGURES)
 
 
+def cross_validate_skill_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS,
+    n_folds: int = 3,
+    settings: Boosting = Boosting(),
+) -> DataFrame:
+    """Cross-validate the skill model against the base model, to see if skills help on unseen ads.
+
+    Per model, the rows of ``cross_validate_boosting``, all over the same folds. A feature set names
+    columns of the model frame, and "skills" for all skill flags. The estimates behind the figures
+    are written to ``feature_set_estimates/<model>``.
+    """
+    folder = f"{outputs.output_dir(spark, out_dir)}/feature_set_estimates"
+    ads, flags = inputs.skill_frame(spark, data_dir)
+    frame = splits.hash_split(ads, "id", n_folds=n_folds)
+
+    def figures(name: str) -> DataFrame:
+        features = _named_features(frame, flags, feature_sets[name])
+        scored = _estimate_by_fold(frame, settings, n_folds, features)
+        stored = outputs.store(scored.select("id", "fold", "price", "estimate"), f"{folder}/{name}")
+        metrics = evaluation.fold_metrics(stored).drop(*evaluation.LINE_FIGURES)
+        return metrics.where(F.col("n_ads") > 0).select(F.lit(name).alias("model"), "*")
+
+    return reduce(DataFrame.union, run_concurrently(spark, figures, feature_sets))
+
+
 def cross_validate_shuffled(
     spark: SparkSession,
     data_dir: str,
@@ -167,16 +201,16 @@ def compare_model_settings(
 ) -> DataFrame:
     """Fit each set of boosting settings on the training ads and rank them by their test error.
 
-    Each publishes its test predictions and its errors together under ``settings/<name>``, and a
-    restart fits only those that have not.
+    Each publishes its test predictions and its errors together under ``settings/<name>``. A rerun
+    fits only those that are missing there, or were fitted on other data or with other values.
     """
     folder = f"{outputs.output_dir(spark, out_dir)}/settings"
+    data = inputs.source(spark, data_dir, out_dir)
     frame = inputs.split_frame(spark, data_dir, out_dir)
 
     def errors_of(name: str) -> DataFrame:
-        published = outputs.publish(
-            spark, f"{folder}/{name}", lambda path: _try_settings(frame, candidates[name], path)
-        )
+        fit = partial(_try_settings, frame, candidates[name])
+        published = outputs.refresh(spark, f"{folder}/{name}", fit, f"{data} {candidates[name]}")
         return spark.read.parquet(f"{published}/errors").select(F.lit(name).alias("setting"), "*")
 
     errors = reduce(DataFrame.union, run_concurrently(spark, errors_of, candidates))
@@ -216,8 +250,21 @@ def holdout_estimates(spark: SparkSession, data_dir: str, folder: str) -> DataFr
     return outputs.load(spark, path)
 
 
-def _estimate_by_fold(frame: DataFrame, learner: Learner, n_folds: int) -> DataFrame:
-    scored = out_of_fold(frame, AD_FEATURES, learner, n_folds)
+def _named_features(frame: DataFrame, flags: dict[str, str], names: Sequence[str]) -> FeatureSet:
+    types = dict(frame.dtypes)
+    columns = [name for name in names if name != ALL_SKILLS]
+    return replace(
+        AD_FEATURES,
+        numbers=tuple(name for name in columns if types[name] != "string"),
+        categories=tuple(name for name in columns if types[name] == "string"),
+        flags=tuple(flags.values()) if ALL_SKILLS in names else (),
+    )
+
+
+def _estimate_by_fold(
+    frame: DataFrame, learner: Learner, n_folds: int, features: FeatureSet = AD_FEATURES
+) -> DataFrame:
+    scored = out_of_fold(frame, features, learner, n_folds)
     return scored.select(*frame.columns, pricing.to_dollars("prediction").alias("estimate"))
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from saleyard.session import run_concurrently
 from saleyard.sources import outputs
 from saleyard.sources.csv_batches import as_batch_file
-from saleyard.sources.schemas import TABLES, check_schema, ddl
+from saleyard.sources.schemas import TABLES, Schema, check_schema, ddl
 from saleyard.sources.tables import local_table
 
 BATCH_ROWS = TABLES["scraped_ads"]
+BAD_IDS: Schema = {"search_key": "string", "ad_id": "bigint", "reason": "string"}
 
 
 def search_folder(search_key: Column | str = "search_key") -> Column:
@@ -32,7 +33,7 @@ def add_batches(rows: DataFrame, path: str) -> None:
     writers = {
         "ads": batches.select(*BATCH_ROWS, *folders).write.format("parquet"),
         "csv": as_csv.options(header=True, **outputs.CSV_DIALECT),
-        "bad_ids": bad.select("search_key", "ad_id", "reason", *folders).write.format("parquet"),
+        "bad_ids": bad.select(*BAD_IDS, *folders).write.format("parquet"),
     }
 
     def write(part: str) -> None:
@@ -46,18 +47,29 @@ def add_batches(rows: DataFrame, path: str) -> None:
 
 def read_batches(spark: SparkSession, path: str, search_key: str | None = None) -> DataFrame:
     """The stored rows of all batches as one dataset, or just those of one search."""
-    folders = [f"{path}/part={part}/kind=ads" for part in range(outputs.next_part(spark, path))]
-    if not folders:
-        return local_table(spark, [], ddl(BATCH_ROWS))
-    reader = spark.read.schema(ddl(BATCH_ROWS | {"search": "string"})).option("basePath", path)
-    stored = reader.parquet(*folders)
+    stored = _read_kind(spark, path, "ads", BATCH_ROWS | {"search": "string"})
     if search_key is not None:
         stored = stored.where(F.coalesce("search", F.lit("")) == search_folder(F.lit(search_key)))
     return stored.select(*BATCH_ROWS)
 
 
+def read_bad_ids(spark: SparkSession, path: str) -> DataFrame:
+    """The ids of all shell rows, each with its ``reason``."""
+    return _read_kind(spark, path, "bad_ids", BAD_IDS).select(*BAD_IDS)
+
+
 def read_ad_batches(spark: SparkSession, path: str) -> DataFrame:
     """Read this store, or any folder of Parquet batches after checking their schema."""
     if outputs.exists(spark, f"{path}/part=0/kind=ads"):
         return read_batches(spark, path)
-    return check_schema(spark.read.parquet(path, mergeSchema=True), BATCH_ROWS)
+    batches = spark.read.parquet(path, mergeSchema=True)
+    if "origin" in batches.columns:
+        raise ValueError(f"{path} mixes sources that row_no does not order; use clean_all_sources")
+    return check_schema(batches, BATCH_ROWS)
+
+
+def _read_kind(spark: SparkSession, path: str, kind: str, schema: Schema) -> DataFrame:
+    folders = [f"{path}/part={part}/kind={kind}" for part in range(outputs.next_part(spark, path))]
+    if not folders:
+        return local_table(spark, [], ddl(schema))
+    return spark.read.schema(ddl(schema)).option("basePath", path).parquet(*folders)

@@ -5,6 +5,8 @@ varies by file, and a record's number is its key. So files are read whole, which
 allows, and cut into records and fields by regular expressions in the JVM.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,15 +33,20 @@ _ITEM = r"""(?:'[^']*+'|"[^"]*+")"""
 _LIST = rf"\A\[ *+(?:{_ITEM}(?: *+, *+{_ITEM})*+)?+ *+\]\z"
 
 
-def parse_batches(files: DataFrame) -> DataFrame:
+def parse_batches(files: DataFrame, if_absent: Mapping[str, str] | None = None) -> DataFrame:
     """The records of ``(file_name, body)`` rows, typed, and numbered from 1 in ``record_no``.
 
     A record with a wrong field count has its text in ``malformed``. Each file also gives a row
     numbered 0, so that one without records still shows. Needs no shuffle, so it suits a stream.
+    A column that a file's header lacks is null, or has the text that ``if_absent`` gives for it.
     """
 
     def text(name: str) -> Column:
-        return _unquote(F.get("fields", F.col("places")[name] - 1)).alias(name)
+        place = F.col("places")[name]
+        value = _unquote(F.get("fields", place - 1))
+        if name in (if_absent or {}):
+            value = F.when(place == 0, if_absent[name]).otherwise(value)
+        return value.alias(name)
 
     malformed = F.when(F.size("fields") != F.col("width"), F.col("raw")).alias("malformed")
     records = _split_records(files)

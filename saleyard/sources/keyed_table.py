@@ -1,63 +1,66 @@
-"""Upserts into plain Parquet: ``part=N/bucket=B``, with an index in every part.
+"""Upserts into plain Parquet: a snapshot and the changes since, each in a ``part=N``.
 
-A change rewrites only the buckets that it touches. They are published as one part, together with
-an index that says in which part each bucket now lies, so readers see all of a change or none.
+A change writes only its own rows, and readers pick among the versions of a key. Once the changes
+hold as many rows as the snapshot, the next part is a new snapshot. So all the snapshots together
+cost at most twice the rows that ever arrived, however large the table and however small the changes.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from saleyard.sources import outputs
 from saleyard.sources.tables import local_table
 
-# Keys are dealt to buckets in long runs, so that newly issued keys touch few of them.
-N_BUCKETS = 1024
-KEYS_PER_RUN = 2**20
+
+class _Tally(NamedTuple):
+    """Noted in each part: where the last snapshot is, its rows, and the rows written since."""
+
+    snapshot: int = 0
+    snapshot_rows: int = 0
+    changed_rows: int = 0
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at ``path``, which has one row per value of the whole-number column ``key``."""
+    """The table at ``path``. From any rows, ``choose`` picks the one that holds for each key."""
 
     spark: SparkSession
     path: str
-    key: str
     schema: StructType
+    choose: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
         """The current rows; none before the first change."""
-        return self._read_buckets(self._index())
+        return self.choose(self._versions())
 
-    def merge(
-        self, arrived: DataFrame, choose: Callable[[DataFrame], DataFrame], part: int
-    ) -> None:
-        """Keep what ``choose`` picks among stored and arrived rows. A part is applied only once."""
-        bucket = F.pmod(F.floor(F.col(self.key) / KEYS_PER_RUN), N_BUCKETS).alias("bucket")
+    def merge(self, arrived: DataFrame, part: int) -> None:
+        """Apply the rows, all at once, as the next part from 0. Repeating a part changes nothing."""
 
         def write(folder: str) -> None:
-            index = self._index()
-            touched = [str(row.bucket) for row in arrived.select(bucket).distinct().collect()]
-            stored = self._read_buckets({name: index[name] for name in touched if name in index})
-            merged = choose(stored.unionByName(arrived)).select("*", bucket)
-            # Unlike a repartition, a rebalance splits a large bucket over many tasks.
-            merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
-            index |= dict.fromkeys(touched, part)
-            outputs.write_json(self.spark, f"{folder}/_index.json", index)
+            tally = self._tally()
+            is_snapshot = tally.changed_rows >= tally.snapshot_rows
+            rows = self._versions().unionByName(arrived) if is_snapshot else arrived
+            self.choose(rows).write.parquet(folder)
+            n_rows = self.spark.read.schema(self.schema).parquet(folder).count()
+            changed = tally._replace(changed_rows=tally.changed_rows + n_rows)
+            tally = _Tally(part, n_rows) if is_snapshot else changed
+            outputs.write_json(self.spark, f"{folder}/_tally.json", tally._asdict())
 
         outputs.publish(self.spark, f"{self.path}/part={part}", write)
 
-    def _index(self) -> dict[str, int]:
+    def _tally(self) -> _Tally:
         last = outputs.next_part(self.spark, self.path) - 1
         if last < 0:
-            return {}
-        return outputs.read_json(self.spark, f"{self.path}/part={last}/_index.json")
+            return _Tally()
+        return _Tally(**outputs.read_json(self.spark, f"{self.path}/part={last}/_tally.json"))
 
-    def _read_buckets(self, index: dict[str, int]) -> DataFrame:
-        if not index:
+    def _versions(self) -> DataFrame:
+        parts = range(self._tally().snapshot, outputs.next_part(self.spark, self.path))
+        if not parts:
             return local_table(self.spark, [], self.schema)
-        folders = (f"{self.path}/part={part}/bucket={bucket}" for bucket, part in index.items())
+        folders = (f"{self.path}/part={part}" for part in parts)
         return self.spark.read.schema(self.schema).parquet(*folders)

@@ -1,9 +1,10 @@
 """All-or-nothing writes on the cluster's file system.
 
 Output is written to a hidden staging folder and renamed into place, so a folder that can be
-seen is complete. Nothing is ever overwritten or deleted. An output that is *replaced* gains a
-new version folder (``v000001``, ``v000002``, ...), of which readers take the last. An output
-that is *appended to* gains a ``part=N`` folder, and readers take them all.
+seen is complete. No output is ever overwritten or deleted. One that is *replaced* gains a new
+version folder (``v000001``, ``v000002``, ...), of which readers take the last; a version may name
+its *source*, the data and settings that it was made from. An output that is *appended to* gains a
+``part=N`` folder, and readers take them all.
 """
 
 import json
@@ -11,7 +12,8 @@ import logging
 import posixpath
 import re
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,17 @@ def scratch_dir(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/run-{uuid4().hex}"
 
 
+@contextmanager
+def temporary_dir(spark: SparkSession) -> Iterator[str]:
+    """A new :func:`scratch_dir` that is removed again, with its content, after the block."""
+    folder = scratch_dir(spark)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def output_dir(spark: SparkSession, out_dir: str | None) -> str:
     """``out_dir`` if given, else a :func:`scratch_dir`."""
     return out_dir or scratch_dir(spark)
@@ -80,9 +93,11 @@ def current(spark: SparkSession, path: str) -> str:
     return folder
 
 
-def replace(spark: SparkSession, path: str, write: Writer) -> str:
+def replace(spark: SparkSession, path: str, write: Writer, source: str | None = None) -> str:
     """Publish the next version of an output; until that succeeds the last one stays current."""
     staging = _stage(path, write)
+    if source is not None:
+        write_json(spark, f"{staging}/_source.json", {"source": source})
     with _NUMBERING:
         latest = latest_version(spark, path)
         version = f"{path}/v{_folder_number(latest) + 1 if latest else 1:06d}"
@@ -90,10 +105,26 @@ def replace(spark: SparkSession, path: str, write: Writer) -> str:
     return version
 
 
-def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def source_of(spark: SparkSession, version: str) -> str | None:
+    """The source that a version was published with, if any."""
+    note = f"{version}/_source.json"
+    return read_json(spark, note)["source"] if exists(spark, note) else None
+
+
+def refresh(spark: SparkSession, path: str, write: Writer, source: str) -> str:
+    """The current version of an output if it is from this source, and else a new one."""
+    latest = latest_version(spark, path)
+    if latest and source_of(spark, latest) == source:
+        return latest
+    return replace(spark, path, write, source)
+
+
+def store(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), source: str | None = None
+) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df``, and return it as read from there."""
     spark = df.sparkSession
-    folder = replace(spark, path, df.write.partitionBy(*partition_by).parquet)
+    folder = replace(spark, path, df.write.partitionBy(*partition_by).parquet, source)
     return spark.read.schema(df.schema).parquet(folder).select(*df.columns)
 
 

@@ -1,17 +1,18 @@
 """The hand-kept lists of breeds and words that cleaning and validation compare ads with.
 
-They are configuration rather than data: every keyword and skill becomes a column. They are
-read behind a size check and compiled into expressions, so applying them costs no join.
+Most are configuration rather than data: every keyword and skill becomes a column, and breeds,
+colors and genders are the choices of the price form. They are compiled into expressions, so
+applying them costs no join. Stop words may be generated in any number, and stay a table.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from saleyard.functions.normalize import UNKNOWN_BREED, is_listed
 from saleyard.sources.tables import read_table
 
-MAX_LIST_ENTRIES = 20_000
-
 
 @dataclass(frozen=True)
 class Breeds:
@@ -29,33 +30,30 @@ class Words:
     skill: tuple[str, ...] = ()
     color: tuple[str, ...] = ()
     gender: tuple[str, ...] = ()
-    stop: tuple[str, ...] = ()
 
 
 def read_breed_names(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
     """The distinct listed breeds, highest priority first."""
-    rows = _entries(read_table(spark, data_dir, "breeds"))
+    rows = sorted(read_table(spark, data_dir, "breeds").collect())
     return tuple(dict.fromkeys(row.breed for row in rows))
 
 
 def read_breeds(spark: SparkSession, data_dir: str) -> Breeds:
-    """The listed breeds together with their groups."""
-    groups = _entries(read_table(spark, data_dir, "breed_groups"))
-    return Breeds(read_breed_names(spark, data_dir), dict(groups))
+    """The listed breeds together with their groups. Groups of unlisted breeds are not fetched."""
+    names = read_breed_names(spark, data_dir)
+    in_use = is_listed(F.col("breed"), [*names, UNKNOWN_BREED])
+    return Breeds(names, dict(read_table(spark, data_dir, "breed_groups").where(in_use).collect()))
 
 
 def read_words(spark: SparkSession, data_dir: str) -> Words:
-    """The keyword, skill, color, gender and stop word lists."""
-    rows = _entries(read_table(spark, data_dir, "word_lists"))
-
-    def terms(kind: str) -> tuple[str, ...]:
-        return tuple(dict.fromkeys(row.term for row in rows if row.kind == kind))
-
-    return Words(terms("keyword"), terms("skill"), terms("color"), terms("gender"), terms("stop"))
+    """The keyword, skill, color and gender lists."""
+    kinds = [each.name for each in fields(Words)]
+    listed = read_table(spark, data_dir, "word_lists").where(F.col("kind").isin(kinds))
+    rows = sorted(listed.collect())
+    return Words(*(tuple(dict.fromkeys(r.term for r in rows if r.kind == kind)) for kind in kinds))
 
 
-def _entries(table: DataFrame) -> list[Row]:
-    rows = table.take(MAX_LIST_ENTRIES + 1)
-    if len(rows) > MAX_LIST_ENTRIES:
-        raise ValueError(f"the list of {table.columns} has over {MAX_LIST_ENTRIES} entries")
-    return sorted(rows)
+def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct stop words, in ``term``."""
+    listed = read_table(spark, data_dir, "word_lists")
+    return listed.where(F.col("kind") == "stop").select("term").distinct()

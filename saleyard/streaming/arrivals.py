@@ -34,7 +34,7 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, spare_folder: s
     ``spare_folder``.
     """
     stored, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    n_files = len(stored.inputFiles())
+    n_files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).count()
     if n_files < MIN_REPLAY_PORTIONS:
         n_files = MIN_REPLAY_PORTIONS * max(stored.rdd.getNumPartitions(), 1)
         folder = outputs.publish(spark, spare_folder, stored.repartition(n_files).write.parquet)
@@ -48,14 +48,18 @@ def files_per_portion(n_files: int) -> int:
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Let one row per non-null key through, however late or often the key returns.
+    """Let one row per key through, however late or often the key returns.
 
     There is no watermark, so nothing is dropped for being late; the state holds the keys only.
-    Spark shuffles every row to its key's task, so repeats are thinned out ahead of that.
     """
+    return stream.dropDuplicates([key])
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def thin_out(stream: DataFrame, key: str) -> DataFrame:
+    """Drop most repeats of a hot key before :func:`first_arrivals` sends them all to one task."""
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(firsts, stream.schema)

@@ -65,10 +65,7 @@ class Delivery:
             def append_to(name: str) -> None:
                 outputs.append_once(tables[name](rows), self.table(name), number)
 
-            with cached(prepare(portion)) as rows:
-                # The stream's state moves on only if the portion is computed in full, which
-                # appending would skip for a portion that all tables have.
-                rows.count()
+            with computed(prepare(portion)) as rows:
                 run_concurrently(spark, append_to, tables)
 
         self.run(stream, handle)
@@ -79,6 +76,17 @@ class Delivery:
         }
 
 
+@contextmanager
+def computed(portion: DataFrame) -> Iterator[DataFrame]:
+    """The portion, computed in full and cached within the block.
+
+    Only then does a stream's state move on; appending would skip a portion that a table has.
+    """
+    with cached(portion) as rows:
+        rows.count()
+        yield rows
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """The defaults hold only within the block; a stream keeps those that it started with."""

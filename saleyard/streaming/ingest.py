@@ -7,21 +7,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleyard.operators import cleaning, crawl, extraction
-from saleyard.sources import csv_batches
-from saleyard.streaming.arrivals import first_arrivals
-from saleyard.streaming.delivery import Delivery
+from saleyard.sources import csv_batches, outputs
+from saleyard.streaming.arrivals import first_arrivals, thin_out
+from saleyard.streaming.delivery import Delivery, computed
 
 
 def emit_new_ids(pages: DataFrame, seen: DataFrame, delivery: Delivery) -> DataFrame:
-    """Append each listed id that is not in ``seen`` to table ``new_ids``, once across restarts."""
-    listed = first_arrivals(crawl.listed_ids(pages), "ad_id")
+    """Append each listed id that is not in ``seen`` to table ``new_ids``, once across restarts.
 
-    def unseen(portion: DataFrame) -> DataFrame:
-        # The large seen set is first cut down to the portion's ids, which spares shuffling it
-        # whenever Spark finds the cached portion small enough to broadcast.
-        return portion.join(seen.join(portion, "ad_id", "left_semi"), "ad_id", "left_anti")
+    The seen ids enter the stream's own memory with its first portion, as rows without a search.
+    Later portions therefore never read them.
+    """
+    spark, path = pages.sparkSession, delivery.table("new_ids")
+    at_start = outputs.publish(spark, delivery.table("seen_at_start"), seen.write.parquet)
+    remembered = spark.readStream.schema(seen.schema).parquet(at_start)
+    listed = thin_out(crawl.listed_ids(pages), "ad_id")
+    unmet = first_arrivals(listed.unionByName(remembered, allowMissingColumns=True), "ad_id")
 
-    return delivery.route(listed, {"new_ids": unseen})["new_ids"]
+    def handle(portion: DataFrame, number: int) -> None:
+        with computed(portion.dropna(subset="search_key")) as new:
+            if number == 0:
+                new = new.join(spark.read.schema(seen.schema).parquet(at_start), "ad_id", "anti")
+            outputs.append_once(new, path, number)
+
+    delivery.run(unmet, handle)
+    return outputs.read_parts(spark, path, listed.schema)
 
 
 def extract_pages(pages: DataFrame, delivery: Delivery) -> tuple[DataFrame, DataFrame]:

@@ -17,15 +17,15 @@ def maintain_model_frame(ads: DataFrame, breeds: Breeds, delivery: Delivery) ->
 
     The cleaned row with the least ``row_no`` decides. If it is plausible, it is upserted. If not,
     the ad is deleted, and leaves a marker whose ``row_no`` keeps its later versions out. Rows that
-    fail cleaning go to table ``set_aside``.
+    fail cleaning go to table ``set_aside``. A portion costs about what it holds.
     """
-    path = delivery.table("model_frame")
-    frame = KeyedTable(ads.sparkSession, path, "id", _frame_changes(ads, breeds).schema)
+    path, schema = delivery.table("model_frame"), _frame_changes(ads, breeds).schema
+    frame = KeyedTable(ads.sparkSession, path, schema, cleaning.first_versions)
 
     def handle(portion: DataFrame, number: int) -> None:
         unclean = portion.where(~cleaning.is_usable().eqNullSafe(True))
         outputs.append_once(unclean, delivery.table("set_aside"), number)
-        frame.merge(_frame_changes(portion, breeds), cleaning.first_versions, number)
+        frame.merge(_frame_changes(portion, breeds), number)
 
     delivery.run(ads, handle)
     return frame.read().where(~F.col("deleted")).select(*cleaning.FRAME_COLUMNS)

@@ -14,7 +14,7 @@ from saleyard.sources.tables import table_path
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 1}) as connection:
         for table in TABLES:
             connection.read_parquet(table_path(data_dir, table)).create_view(table)
         return connection.sql(statement).to_arrow_table()

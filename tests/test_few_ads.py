@@ -16,6 +16,8 @@ N_ROWS = {
     "car_holdout_validation": (0, 0),
     "train_skill_model": (0, 1),
     "cross_validate_forest": (1, 1),
+    "cross_validate_skill_model": (0, 0),
+    "sources_to_model": (0, 1),
     "cross_validate_shuffled": (1, 1),
     "compare_model_settings": (3, 3),
     "refit_and_quote": (1, 1),
@@ -32,6 +34,8 @@ N_ROWS = {
     "model_vs_baseline": (0, 0),
     "best_deals": (0, 0),
     "feature_importances": (5, 5),
+    "explain_skill_model": (0, 11),
+    "apply_text_model": (0, 0),
     "partial_dependence": (0, 2),
     "sampled_partial_dependence": (0, 5),
     "partial_dependence_surface": (0, 90),

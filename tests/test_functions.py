@@ -60,8 +60,8 @@ def test_birth_cell(check):
 
 
 def test_tokens(check):
-    cases = {"über-x2 and a_b, 𝒜 ½½": ["über", "x2", "a_b", "½½"], "a b and": [], "": []}
-    check(lambda text: strings.tokens(text, ["and"]), cases)
+    cases = {"über-x2 and a_b, 𝒜 ½½": ["über", "x2", "and", "a_b", "½½"], "a b": [], "": []}
+    check(strings.tokens, cases)
 
 
 def test_input_values(check):

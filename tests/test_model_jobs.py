@@ -3,23 +3,28 @@
 Estimates are checked by their accuracy, and every figure derived from them against pandas.
 """
 
+import re
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from saleyard.cli import jobs
 from saleyard.models.boosting import Boosting
 from saleyard.models.tree_model import load_model
-from saleyard.plans import end_to_end, preparing, serving, training, validating
+from saleyard.plans import end_to_end, inputs, preparing, serving, training, validating
 from saleyard.sources import outputs
+from tests.awkward import awkward_tables
+from tests.builders import ad, request, write_rows, write_tables
 from tests.compare import assert_same_rows, stated
 from tests.conditions import file_times, stopped_at
 
 FEATURES = ["age", "gender", "inches", "color", "breed"]
-QUICK = Boosting(n_trees=20, blocks=1)
+QUICK = Boosting(n_trees=20)
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +70,14 @@ def rmse(errors):
     return np.sqrt(np.mean(errors**2))
 
 
+def assert_ranking_file(folder, ranking):
+    (path,) = Path(folder, "v000001").glob("*.csv")
+    lines = pd.read_csv(path, names=["feature", "importance"])
+    ranked = ranking.sort_values("pos")
+    assert list(lines.importance) == approx(list(ranked.importance))
+    return list(lines.feature), list(ranked.feature)
+
+
 def assert_fold_report(report, estimates, least_r2):
     report = report.set_index("fold")
     for fold, scored in estimates.groupby("fold"):
@@ -96,6 +109,49 @@ def test_train_skill_model(run, sample_dir, ads):
     assert list(scored.n_skills) == list(hits[scored.id])
 
 
+def test_cross_validate_skill_model(run, written):
+    report = run("cross_validate_skill_model").set_index("model")
+    for name in ("base", "skills"):
+        assert_fold_report(report.loc[name], written(f"feature_set_estimates/{name}"), least_r2=0.5)
+    base = written("feature_set_estimates/base")
+    assert len(base.merge(run("out_of_fold_prices"))) == len(base)
+    mean_r2 = report.query("fold == 'mean'").r2
+    assert mean_r2["skills"] > mean_r2["base"] + 0.01
+
+
+def test_explain_skill_model(spark, run, sample_dir, workspace, ads):
+    run("train_skill_model")
+    saved = file_times(f"{workspace}/skill_model")
+    ranking = run("explain_skill_model")
+    assert file_times(f"{workspace}/skill_model") == saved
+    assert set(ranking.feature[ranking.kind == "base"]) == set(FEATURES)
+    assert ranking.importance.sum() == approx(1)
+    in_file, ranked = assert_ranking_file(f"{workspace}/skill_ranking", ranking)
+    assert in_file == ranked
+    assert_ranking_file(f"{workspace}/skill_model_importances", ranking)
+
+    skills = ranking.query("n_flagged >= 100").sort_values("pos")
+    flags = [ads.skills.str.contains(skill, regex=False) for skill in skills.feature]
+    assert list(skills.n_flagged) == [flag.sum() for flag in flags]
+    actual = [ads.logprice[flag].mean() - ads.logprice[~flag].mean() for flag in flags]
+    assert np.corrcoef(skills.mean_logprice_on - skills.mean_logprice_off, actual)[0, 1] > 0.7
+
+    top, (frame, names) = skills.iloc[0], inputs.skill_frame(spark, sample_dir)
+    all_flagged = frame.withColumn(names[top.feature], F.lit(1))
+    scored = load_model(spark, f"{workspace}/skill_model").score(all_flagged)
+    assert top.mean_logprice_on == approx(scored.agg(F.avg("prediction")).first()[0])
+
+
+def test_sources_to_model(spark, sample_dir, out_dir, ads):
+    scored = end_to_end.sources_to_model(spark, sample_dir, out_dir=out_dir).toPandas()
+    assert set(scored.id[scored.origin == "stored"]) == set(ads.id) and scored.origin.nunique() == 3
+    assert list(scored.test_estimate.notna()) == list(scored.subset == "test")
+    tested = scored.assign(estimate=scored.test_estimate).dropna()
+    assert r2(scored) > r2(tested) > 0.5
+    assert outputs.load(spark, f"{out_dir}/trial_report").first().r2 == approx(r2(tested))
+    assert load_model(spark, f"{out_dir}/price_model").n_rows == len(scored)
+
+
 def test_validate_holdout(run, written, ads):
     scored = run("validate_holdout")
     assert set(scored.id) == set(ads.id[ads.subset == "test"])
@@ -202,7 +258,9 @@ def test_best_deals(run, written, ads):
     assert len(written("verdicts")) == len(ads)
 
 
-def test_feature_importances(run):
+def test_feature_importances(run, workspace):
+    in_file, ranked = assert_ranking_file(f"{workspace}/importances", run("feature_importances"))
+    assert in_file == ranked
     ranking = run("feature_importances").set_index("feature")
     assert set(ranking.index) == set(FEATURES) and ranking.importance.sum() == approx(1)
     assert max(ranking.pos["age"], ranking.pos["breed"]) < ranking.pos["gender"]
@@ -222,7 +280,9 @@ def test_sampled_partial_dependence(spark, run, sample_dir, workspace):
     sampled = job(spark, sample_dir, out_dir=workspace, sample_size=1500, seed=3).toPandas()
     assert set(sampled.feature) == set(FEATURES)
     assert sampled.n_sampled.unique() == approx([1500], rel=0.1)
-    both = sampled.merge(run("partial_dependence"), on=["feature", "grid_no"])
+    exact = jobs()["partial_dependence"](spark, sample_dir, out_dir=workspace, n_features=5)
+    both = sampled.merge(exact.toPandas(), on=["feature", "grid_no"])
+    assert len(both) == len(sampled)
     assert 0 < abs(both.mean_logprice_x - both.mean_logprice_y).max() < 0.03
 
 
@@ -275,6 +335,24 @@ def test_text_price_model(run, sample_dir, ads):
     assert list(scored.n_terms) == list(n_terms.reindex(scored.id, fill_value=0))
 
 
+def test_apply_text_model(run, written, sample_dir, workspace):
+    run("text_price_model")
+    saved = file_times(f"{workspace}/text_model")
+    scored = run("apply_text_model").set_index("id")
+    assert file_times(f"{workspace}/text_model") == saved and r2(scored) > 0.15
+    assert len(written("page_description_weights")) == scored.n_terms.sum()
+
+    idf = stated(sample_dir, "training_vocabulary").to_pandas().set_index("term").idf
+    stop_words = set(pd.read_parquet(f"{sample_dir}/word_lists.parquet").query("kind == 'stop'").term)
+    texts = stated(sample_dir, "extract_ads").to_pandas().set_index("fetch_id").description
+    for row in scored.itertuples():
+        words = re.findall(r"\w{2,}", texts[row.fetch_id].lower())
+        counts = pd.Series([word for word in words if word not in stop_words]).value_counts()
+        raw = (counts * idf.reindex(counts.index)).dropna()
+        expected = counts.sum(), counts.drop(raw.index).sum(), len(raw), (raw / np.linalg.norm(raw)).sum()
+        assert (row.n_tokens, row.n_unknown, row.n_terms, row.weight_sum) == approx(expected)
+
+
 def test_car_holdout_validation(run, written):
     scored = run("car_holdout_validation")
     error = rmse(scored.estimate - scored.price)
@@ -305,23 +383,51 @@ def test_a_model_folder_is_trained_from_cleaned_data_and_quoted_from(spark, awkw
     assert set(quotes.toPandas().query("status == 'unseen'").request_id) == set(unseen.request_id)
 
 
-def test_finished_settings_are_not_fitted_again(spark, awkward_dir, out_dir):
-    def compare():
-        options = {"out_dir": out_dir, "candidates": {"b": QUICK, "a": QUICK}}
-        return validating.compare_model_settings(spark, awkward_dir, **options)
+def test_settings_are_fitted_again_only_if_they_or_the_data_have_changed(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, **awkward_tables())
 
-    with stopped_at("settings/b"):
+    def compare(b=QUICK):
+        options = {"out_dir": out_dir, "candidates": {"b": b, "a": QUICK}}
+        return validating.compare_model_settings(spark, data_dir, **options)
+
+    with stopped_at("settings/b/v000001"):
         compare()
     finished = file_times(f"{out_dir}/settings/a")
     assert dict(compare().select("setting", "pos").collect()) == {"a": 1, "b": 2}
+    assert compare(Boosting(n_trees=1)).select("train_rmse").distinct().count() == 2
     assert file_times(f"{out_dir}/settings/a") == finished
+    write_tables(tmp_path)
+    assert {row.n_train for row in compare().collect()} == {0}
+
+
+def test_a_saved_model_is_replaced_once_its_ads_have_changed(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, scraped_ads=[ad(1, 1)])
+    training.train_price_model(spark, data_dir, out_dir=out_dir, settings=QUICK)
+    assert training.saved_price_model(spark, data_dir, out_dir).n_rows == 1
+    assert outputs.current(spark, f"{out_dir}/price_model").endswith("v000001")
+    write_tables(tmp_path)
+    assert training.saved_price_model(spark, data_dir, out_dir).n_rows == 0
+
+
+def test_the_chain_repeats_just_the_stages_that_a_change_reaches(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, price_requests=[request(1)])
+
+    def answered_and_versions(settings):
+        answers = end_to_end.pages_to_quotes(spark, data_dir, out_dir=out_dir, settings=settings)
+        stages = (Path(out_dir, "stages", name) for name in ("extract", "clean", "train", "quote"))
+        return answers.count(), [len(list(stage.glob("v*"))) for stage in stages]
+
+    assert answered_and_versions(QUICK) == (1, [1, 1, 1, 1])
+    write_rows(tmp_path / "price_requests.parquet", "price_requests", [request(1), request(2)])
+    assert answered_and_versions(QUICK) == (2, [1, 1, 1, 2])
+    assert answered_and_versions(Boosting(n_trees=1)) == (2, [1, 1, 2, 3])
 
 
 def test_the_chain_resumes_at_the_stage_where_it_stopped(spark, run, sample_dir, out_dir):
     def chain(folder):
         return end_to_end.pages_to_quotes(spark, sample_dir, out_dir=folder, settings=QUICK)
 
-    with stopped_at("stages/train"):
+    with stopped_at("stages/train/v000001"):
         chain(out_dir)
     finished = file_times(f"{out_dir}/stages/clean")
     resumed = chain(out_dir)

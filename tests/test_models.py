@@ -1,6 +1,7 @@
 """The learners and their explanations, against brute force on a made-up market."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from saleyard.functions import statistics
-from saleyard.models import explain, trees
+from saleyard.functions.draws import seeded_draw
+from saleyard.models import boosting, explain, split_search, trees
 from saleyard.models.boosting import Boosting
 from saleyard.models.features import FeatureSet
 from saleyard.models.forest import Forest
@@ -23,8 +25,8 @@ from tests.compare import assert_same_rows
 from tests.conditions import planned_as_if_large, stopped_at
 
 FEATURES = FeatureSet("id", "y", ("age", "same"), ("breed",), ("flag",))
-SETTINGS = Boosting(n_trees=40, min_leaf_rows=25, learning_rate=0.3, blocks=2)
-QUICK = Boosting(n_trees=10, blocks=1)
+SETTINGS = Boosting(n_trees=40, min_leaf_rows=25, learning_rate=0.3, trees_per_search=20)
+QUICK = Boosting(n_trees=10)
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +55,10 @@ def inputs_and_labels(model, rows):
     return np.array(table.inputs.tolist()).T, table.y.to_numpy()
 
 
+def error_saved(leaves, residual):
+    return np.sum(np.bincount(leaves, residual) ** 2 / np.bincount(leaves))
+
+
 def rmse(scored):
     return scored.agg(statistics.rmse(F.col("prediction"), F.col("y"))).first()[0]
 
@@ -84,34 +90,74 @@ def test_boosting_in_blocks_is_about_as_accurate_as_tree_by_tree(market, trainin
     assert rmse(model.score(held_out)) < 1.05 * rmse(tree_by_tree)
 
 
-def test_every_tree_has_the_best_of_all_shapes_that_were_found(model, training):
+def test_every_tree_has_the_best_of_the_shapes_of_its_search(model, training):
     x, y = inputs_and_labels(model, training)
-    leaves = {shape: trees.leaf_numbers(shape, x) for shape, _ in model.ensemble.trees}
     residual = y - y.mean()
-    for chosen, values in model.ensemble.trees:
-        saved = {
-            shape: np.sum(np.bincount(numbers, residual) ** 2 / np.bincount(numbers))
-            for shape, numbers in leaves.items()
-        }
-        assert saved[chosen] == pytest.approx(max(saved.values()), rel=1e-4)
-        residual = residual - values[leaves[chosen]]
+    for block in (model.ensemble.trees[:20], model.ensemble.trees[20:]):
+        leaves = {shape: trees.leaf_numbers(shape, x) for shape, _ in block}
+        for chosen, values in block:
+            saved = {shape: error_saved(numbers, residual) for shape, numbers in leaves.items()}
+            assert saved[chosen] == pytest.approx(max(saved.values()), rel=1e-4)
+            residual = residual - values[leaves[chosen]]
+
+
+def test_the_first_split_is_the_best_of_all(training):
+    stump = fit_model(training, FEATURES, Boosting(n_trees=1, depth=1))
+    x, y = inputs_and_labels(stump, training)
+    best = max(error_saved(line >= value, y) for line in x for value in np.unique(line)[1:])
+    leaves = trees.leaf_numbers(stump.ensemble.trees[0].shape, x)
+    assert error_saved(leaves, y) == pytest.approx(best, rel=1e-9)
+
+
+def test_searches_follow_the_number_of_trees(training):
+    with mock.patch.object(boosting, "search_shapes", wraps=boosting.search_shapes) as search:
+        fit_model(training, FEATURES, Boosting(n_trees=7, depth=1, trees_per_search=3))
+    assert [len(call.args[2]) for call in search.call_args_list] == [3, 3, 1]
+
+
+def test_rare_neighbouring_values_get_different_estimates(spark):
+    common = [(0, 1, f"common {no % 300}", 0, 0.0) for no in range(6000)]
+    rare = [(0, 1, "rare", 0, 4.0), (0, 1, "rarer", 0, 5.0)]
+    rare += [(1, 1, "common 0", 0, -2.0), (2, 1, "common 0", 0, -3.0)]
+    schema = "id long, age int, same int, breed string, flag int, y double"
+    rows = local_table(spark, [(no, *row) for no, row in enumerate(rare * 2 + common)], schema)
+    fitted = fit_model(rows, FEATURES, Boosting(n_trees=1, depth=4, learning_rate=1))
+    scored = fitted.score(rows.where("id < 4")).orderBy("id").collect()
+    assert [row.prediction for row in scored] == pytest.approx([4, 5, -2, -3], abs=0.1)
 
 
 def test_a_fit_does_not_depend_on_how_the_rows_are_divided(spark, training, model):
-    with planned_as_if_large(spark):
+    with planned_as_if_large(spark), mock.patch.object(split_search, "SUMS_PER_PASS", 300):
         other = fit_model(training.repartition(7).sortWithinPartitions("y"), FEATURES, SETTINGS)
         assert not other.small_vocabulary
         assert trees.to_document(other.ensemble) == trees.to_document(model.ensemble)
         assert_same_rows(other.score(training), model.score(training))
 
 
-def test_subsampled_trees_are_fitted_on_part_of_the_rows(training):
-    sampled = fit_model(training, FEATURES, replace(QUICK, subsample=0.7, learning_rate=1.0))
-    x, y = inputs_and_labels(sampled, training)
-    shape, values = sampled.ensemble.trees[0]
-    leaves = trees.leaf_numbers(shape, x)
-    on_all_rows = np.bincount(leaves, y - y.mean()) / np.bincount(leaves)
-    assert 1e-4 < abs(values - on_all_rows).max() < 0.05
+def test_every_subsampled_tree_is_a_step_on_a_sample_of_its_own(training):
+    deep = Boosting(n_trees=24, depth=6, min_leaf_rows=13, learning_rate=0.02, subsample=0.7)
+    sampled, samples = fit_model(training, FEATURES, deep), deep.samples()
+    lot = F.pmod(seeded_draw("id", deep.seed), samples.shape[1]).alias("lot")
+    table = sampled.look_up(training).select(sampled.inputs, "y", lot).toPandas()
+    x, residual = np.array(table.inputs.tolist()).T, (table.y - table.y.mean()).to_numpy()
+    drawn = samples[:, table.lot]
+    assert drawn.mean(axis=1) == pytest.approx(0.7, abs=0.04)
+    assert (drawn[1:] != drawn[:-1]).mean(axis=1).min() > 0.1
+    assert len({shape for shape, _ in sampled.ensemble.trees}) == deep.n_trees
+    for (shape, values), own in zip(sampled.ensemble.trees, drawn):
+        leaves = trees.leaf_numbers(shape, x)
+        sizes = np.bincount(leaves[own], minlength=len(values))
+        assert sizes.min() >= 13
+        assert values == pytest.approx(0.02 * np.bincount(leaves[own], residual[own]) / sizes, abs=1e-6)
+        residual = residual - values[leaves]
+
+
+def test_the_forest_resamples_rows_with_equal_features_one_by_one(market):
+    alike = market.withColumns({"age": F.lit(1), "breed": F.lit("one"), "flag": F.lit(0)})
+    forest = fit_model(alike, FEATURES, Forest(n_trees=400))
+    means = np.array([values[0] * 400 for _, values in forest.ensemble.trees])
+    standard_error = market.agg(F.stddev_pop("y") / F.sqrt(F.count("*"))).first()[0]
+    assert len(set(means)) == 400 and means.std() == pytest.approx(standard_error, rel=0.1)
 
 
 def test_no_label_reaches_the_estimates_of_its_own_fold(market):
@@ -188,6 +234,7 @@ def test_the_text_model_is_a_ridge_regression_on_tfidf(documents):
     assert list(rows.n_terms) == list((counts > 0).sum(axis=1))
 
 
-def test_terms_beyond_the_slots_share_coefficients(documents):
-    terms = fit_text_model(documents, "y", Ridge(max_slots=2)).terms.toPandas()
-    assert (len(terms), terms.coefficient.nunique()) == (5, 2)
+def test_the_text_model_says_whether_it_converged(documents, caplog):
+    assert fit_text_model(documents, "y", Ridge(n_slots=1000)).converged and not caplog.text
+    hurried = fit_text_model(documents, "y", Ridge(n_slots=1000, max_passes=1))
+    assert (hurried.converged, hurried.n_passes) == (False, 1) and "not converged" in caplog.text

@@ -115,6 +115,13 @@ def test_hash_split_depends_on_the_key_alone(spark):
     assert set(many.fold) == set(range(5))
 
 
+@pytest.mark.parametrize("n_folds", [2, 3, 5, 10])
+def test_the_training_rows_fill_all_folds_about_equally(spark, n_folds):
+    training = splits.training_rows(splits.hash_split(spark.range(20_000), "id", 0.3, n_folds))
+    sizes = dict(training.groupBy("fold").count().collect())
+    assert sizes == pytest.approx(dict.fromkeys(range(n_folds), 14_000 / n_folds), rel=0.1)
+
+
 def test_shuffle_split_is_exact_and_follows_the_seed_alone(spark, as_if_large):
     def shuffled(n_partitions, seed):
         ids = spark.range(1001).repartition(n_partitions)

@@ -13,6 +13,8 @@ from saleyard.session import materialize
 from saleyard.sources import csv_batches
 from saleyard.sources.tables import local_table, read_table
 from saleyard.sources.term_lists import read_words
+from tests.compare import assert_same_rows
+from tests.conditions import planned_as_if_large
 
 
 @pytest.fixture
@@ -60,12 +62,28 @@ def test_each_page_is_scanned_once(spark, awkward_dir, plan_of):
     assert steps(plan_of(readable)).count("ArrowEvalPython") == 1
 
 
-def test_documents_are_shuffled_whole_and_their_words_never(spark, plan_of):
-    documents = local_table(spark, [(1, ["calm"]), (2, [])], "id bigint, tokens array<string>")
-    found = steps(plan_of(text.tfidf(documents, text.learn_vocabulary(documents))))
+@pytest.fixture
+def weights(spark):
+    rows = [(1, ["calm", "kind", "calm"]), (2, []), (3, ["kind"])]
+    documents = local_table(spark, rows, "id bigint, tokens array<string>")
+    return lambda: text.tfidf(documents, text.learn_vocabulary(documents))
+
+
+def test_with_a_small_vocabulary_documents_are_shuffled_whole_and_words_never(weights, plan_of):
+    found = steps(plan_of(weights()))
     assert "Exchange" not in found[found.index("Generate") :]
 
 
+def test_with_a_large_vocabulary_only_counted_terms_are_shuffled_and_twice(spark, weights, plan_of):
+    with planned_as_if_large(spark):
+        large = weights()
+        exchanges = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(large), re.MULTILINE)
+        rows = large.toArrow()
+    of_documents = [columns for columns in exchanges if re.search(r"\bid#", columns)]
+    assert len(of_documents) == 2 and all("tf#" in columns for columns in of_documents)
+    assert_same_rows(rows, weights())
+
+
 def test_scenarios_are_priced_within_their_request_row(spark, awkward_dir, plan_of):
     ads = materialize(inputs.frame(spark, awkward_dir, None))
     model = fit_model(ads, learner=Boosting(n_trees=1))

@@ -1,13 +1,17 @@
 """The approximate jobs stay within their stated errors of the exact answers."""
 
 import math
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from saleyard.operators import profile, text
-from saleyard.plans import auditing, describing, evaluating, profiling
+from saleyard.plans import auditing, describing, evaluating, inputs, profiling
+from saleyard.sources.tables import table_path
 from tests.compare import run_sql, stated
 
 
@@ -65,9 +69,13 @@ def test_distinct_counts_ignore_repeats_and_order(spark):
 
 
 def test_frequent_terms(spark, data_dir):
-    counts = stated(data_dir, "term_counts").to_pandas().groupby("term").tf.sum()
-    rows, total = describing.approx_top_terms(spark, data_dir).collect(), counts.sum()
-    assert {row.term for row in rows} >= set(counts.index[counts >= 0.005 * total])
+    listed = pq.read_table(table_path(data_dir, "word_lists")).to_pylist()
+    stop_words = {entry["term"] for entry in listed if entry["kind"] == "stop"}
+    texts = inputs.model_ads(spark, data_dir).select("description").collect()
+    words = (word for (each,) in texts for word in re.findall(r"\w{2,}", each))
+    counts = Counter(word for word in words if word not in stop_words)
+    rows, total = describing.approx_top_terms(spark, data_dir).collect(), counts.total()
+    assert {row.term for row in rows} >= {term for term in counts if counts[term] >= 0.005 * total}
     for term, n_occurrences, n_tokens in rows:
         assert n_tokens == total
         assert counts[term] >= 0.004 * total

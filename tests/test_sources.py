@@ -10,10 +10,10 @@ import pytest
 
 from saleyard import session
 from saleyard.operators.ordering import first_per_key
-from saleyard.plans import loading
+from saleyard.plans import describing, loading
 from saleyard.sources import csv_batches, outputs, term_lists, text_files
 from saleyard.sources.batch_store import read_ad_batches
-from saleyard.sources.keyed_table import KEYS_PER_RUN, KeyedTable
+from saleyard.sources.keyed_table import KeyedTable
 from saleyard.sources.schemas import SchemaMismatch
 from saleyard.sources.tables import fingerprint, local_table, read_table
 from tests import builders
@@ -82,10 +82,17 @@ def test_batches_with_another_schema_are_refused(spark, awkward_dir, out_dir):
         read_ad_batches(spark, out_dir)
 
 
-def test_a_list_too_long_for_expressions_is_refused(spark, empty_dir, monkeypatch):
-    monkeypatch.setattr(term_lists, "MAX_LIST_ENTRIES", 5)
-    with pytest.raises(ValueError, match="over 5 entries"):
-        term_lists.read_words(spark, empty_dir)
+def test_lists_may_be_very_long(spark, tmp_path):
+    stop_words = [{"pos": no, "kind": "stop", "term": f"w{no}"} for no in range(20_001)]
+    breeds = [{"pos": no, "breed": f"Breed {no}"} for no in range(20_001)]
+    groups = [{"breed": f"Breed {no}", "breed_group": f"Group {no % 7}"} for no in range(30_000)]
+    texts = {2: "w0 calm w20000 calm w20001", 3: "w7", 4: ""}
+    ads = [builders.ad(no, no, breed="Breed 20000", description=text) for no, text in texts.items()]
+    lists = {"word_lists": stop_words, "breeds": breeds, "breed_groups": groups}
+    data_dir = builders.write_tables(tmp_path, scraped_ads=ads, **lists)
+    found = describing.approx_top_terms(spark, data_dir).collect()
+    assert sorted(found) == [("calm", 2, 3), ("w20001", 1, 3)]
+    assert term_lists.read_breeds(spark, data_dir).groups["Breed 20000"] == "Group 1"
 
 
 def test_fingerprint_changes_with_the_files(spark, tmp_path):
@@ -122,19 +129,30 @@ def test_publishing_onto_another_runs_folder_fails(spark, out_dir):
         outputs.publish(spark, out_dir, write)
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, out_dir):
+def test_upserts_write_their_own_rows_until_a_snapshot_is_due(spark, out_dir):
     def rows(*values):
         return local_table(spark, values, "id bigint, version int")
 
     def earliest(both):
         return first_per_key(both, ["id"], ["version"])
 
-    table = KeyedTable(spark, out_dir, "id", rows().schema)
-    table.merge(rows((1, 5), (2, 5), (KEYS_PER_RUN, 5)), earliest, 0)
-    table.merge(rows((1, 4), (2, 6), (3, 6)), earliest, 1)
-    table.merge(rows((9, 9)), earliest, 1)
-    assert sorted(table.read().collect()) == [(1, 4), (2, 5), (3, 6), (KEYS_PER_RUN, 5)]
-    assert [path.name for path in Path(out_dir).glob("part=1/bucket=*")] == ["bucket=0"]
+    table = KeyedTable(spark, out_dir, rows().schema, earliest)
+    table.merge(rows((1, 5), (2, 5), (7, 5), (8, 5)), 0)
+    table.merge(rows((1, 4), (2, 6), (3, 6)), 1)
+    table.merge(rows((9, 9)), 1)
+    assert dict(table.read().collect()) == {1: 4, 2: 5, 3: 6, 7: 5, 8: 5}
+    for part, row in enumerate([(7, 1), (8, 9), (3, 2)], start=2):
+        table.merge(rows(row), part)
+    assert dict(table.read().collect()) == {1: 4, 2: 5, 3: 2, 7: 1, 8: 5}
+    written = dict(spark.read.parquet(out_dir).groupBy("part").count().collect())
+    assert written == {0: 4, 1: 3, 2: 1, 3: 5, 4: 1}
+    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"part=3", "part=4"}
+
+
+def test_a_temporary_folder_goes_with_its_block(spark):
+    with outputs.temporary_dir(spark) as folder:
+        outputs.store(spark.range(1), folder)
+    assert not outputs.exists(spark, folder)
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):

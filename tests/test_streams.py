@@ -1,6 +1,7 @@
 """The streams end in the batch jobs' results, whatever the portions, repeats and stops."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -46,7 +47,7 @@ def interrupted(landing, resume):
 
 @pytest.fixture(scope="module")
 def trained(spark, awkward_dir, tmp_path_factory):
-    folder, settings = str(tmp_path_factory.mktemp("model")), Boosting(n_trees=20, blocks=1)
+    folder, settings = str(tmp_path_factory.mktemp("model")), Boosting(n_trees=20)
     scored = training.train_price_model(spark, awkward_dir, out_dir=folder, settings=settings)
     return f"{folder}/price_model", scored.toPandas()
 
@@ -67,6 +68,16 @@ def test_an_id_stays_with_the_search_that_listed_it_first(landing, resume):
     assert sorted(emitted.collect()) == [(50, "Hills"), (60, "Hills"), (61, "Arena")]
 
 
+def test_later_portions_do_not_read_the_seen_ids(awkward_dir, landing, resume, out_dir):
+    write_rows(landing / "first.parquet", "listing_pages", [listing(1, None, 50)])
+    resume(streams.stream_new_ids)
+    for path in Path(out_dir, "stream_new_ids", "seen_at_start").glob("*.parquet"):
+        path.write_text("spoiled on purpose, so that reading it again would fail")
+    seen = run_sql(awkward_dir, "SELECT ad_id FROM seen_ids")["ad_id"].to_pylist()
+    write_rows(landing / "second.parquet", "listing_pages", [listing(2, None, 50, 51, *seen)])
+    assert sorted(row.ad_id for row in resume(streams.stream_new_ids).collect()) == [50, 51]
+
+
 def test_extract_ads(interrupted, awkward_dir):
     outcomes = interrupted(streams.stream_extract_ads, "ad_pages", "quarantine/part=0")
     assert_same_rows(outcomes, stated(awkward_dir, "page_outcomes"))
@@ -102,6 +113,20 @@ def test_a_late_earlier_version_corrects_the_model_frame(spark, landing, resume,
     assert [row.row_no for row in set_aside.collect()] == [4]
 
 
+def test_a_small_portion_of_scattered_ids_writes_only_its_own_rows(spark, landing, resume, out_dir):
+    write_rows(landing / "many.parquet", "scraped_ads", [ad(no + 9, no << 20) for no in range(500)])
+    resume(streams.stream_model_frame)
+    write_rows(landing / "few.parquet", "scraped_ads", [ad(no, no * 200 << 20) for no in range(4)])
+    assert resume(streams.stream_model_frame).count() == 501
+    assert spark.read.parquet(f"{out_dir}/stream_model_frame/model_frame/part=1").count() == 4
+
+
+def test_repeats_are_dropped_without_python(spark, tmp_path, capsys):
+    arrivals.first_arrivals(arrivals.watch_table(spark, str(tmp_path), "scraped_ads"), "row_no").explain()
+    plan = capsys.readouterr().out
+    assert "Deduplicate" in plan and "Arrow" not in plan
+
+
 def test_breed_counts(spark, interrupted, awkward_dir, out_dir):
     summary = interrupted(streams.stream_breed_counts, "scraped_ads", "breed_summary/v000001")
     assert_same_rows(summary, stated(awkward_dir, "breed_summary"))
@@ -124,6 +149,12 @@ def test_score_ads(interrupted, awkward_dir, trained):
     assert list(scored.estimate[frame.row_no]) == list(frame.estimate)
 
 
+def test_an_ad_of_an_unseen_category_is_set_aside(landing, resume, trained):
+    write_rows(landing / "new.parquet", "scraped_ads", [ad(1, 1, color="Mauve"), ad(2, 2)])
+    found = resume(streams.stream_score_ads, model_dir=trained[0]).orderBy("row_no").collect()
+    assert [(row.status, row.estimate is None) for row in found] == [("unseen", True), ("scored", False)]
+
+
 def test_quotes(spark, interrupted, awkward_dir, trained):
     model = {"model_dir": trained[0]}
     answers = interrupted(streams.stream_quotes, "price_requests", "rejects/part=0", **model)

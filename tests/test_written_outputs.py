@@ -1,8 +1,10 @@
 """What the batch jobs write, and how they go on after a stop."""
 
 import csv
+import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from saleyard.operators import cleaning
@@ -10,8 +12,10 @@ from saleyard.operators.cleaning import Bounds
 from saleyard.operators.extraction import PageLayout
 from saleyard.plans import (
     auditing,
+    cars,
     crawling,
     describing,
+    end_to_end,
     evaluating,
     inputs,
     loading,
@@ -19,10 +23,11 @@ from saleyard.plans import (
     profiling,
     scraping,
     serving,
+    sql,
 )
 from saleyard.sources import ad_store, batch_store, csv_batches, outputs, text_files
-from tests.builders import ad, ad_html, page, write_tables
-from tests.compare import assert_same_rows, stated
+from tests.builders import ad, ad_html, listing, page, text_file, write_tables
+from tests.compare import assert_same_rows, run_sql, stated
 from tests.conditions import file_times, stopped_at
 
 
@@ -103,6 +108,79 @@ def test_scraping_goes_on_after_the_last_finished_batch(spark, tmp_path, out_dir
     )
 
 
+def test_a_late_page_gets_a_new_batch_and_each_commit_its_number_of_batches(spark, tmp_path, out_dir):
+    def scrape(*ids):
+        data_dir = write_tables(tmp_path / str(len(ids)), ad_pages=[page(no, no, None) for no in ids])
+        small = {"batch_size": 2, "batches_per_commit": 2}
+        batches = scraping.scrape_batches(spark, data_dir, out_dir=out_dir, **small)
+        return sorted(batches.select("batch_start", "first_id", "last_id", "n_ids").collect())
+
+    finished = [(0, 10, 11, 2), (2, 12, 13, 2), (4, 14, 14, 1)]
+    assert scrape(10, 11, 12, 13, 14) == finished
+    assert outputs.next_part(spark, f"{out_dir}/batches") == 2
+    assert scrape(5, 10, 11, 12, 13, 14) == [*finished, (6, 5, 5, 1)]
+
+
+def test_a_collection_round_loses_no_id_that_is_marked_as_seen(spark, tmp_path, out_dir):
+    data_dir = write_tables(
+        tmp_path,
+        listing_pages=[listing(1, None, 1, 2, 3, 4)],
+        seen_ids=[{"ad_id": 1}],
+        ad_pages=[page(6, 1, ad_html()), page(7, 2, None), page(8, 2, ad_html(), "Hills"), page(9, 3, None)],
+    )
+
+    def collect():
+        small = {"batch_size": 2, "batches_per_commit": 1}
+        ads = end_to_end.listings_to_ads(spark, data_dir, out_dir=out_dir, **small)
+        return sorted(row[:5] for row in ads.collect())
+
+    with stopped_at("batches/part=1"):
+        collect()
+    stored = [(2, "Arena", 0, "ad", 8), (3, "Arena", 0, "no_html", 9), (4, "Arena", 2, "no_page", None)]
+    assert collect() == stored
+    finished = file_times(f"{out_dir}/batches")
+    assert collect() == stored and file_times(f"{out_dir}/batches") == finished
+    assert preparing.clean_ads(spark, data_dir, batches_dir=f"{out_dir}/batches").count() == 1
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_all_sources_are_cleaned_like_one_table_in_load_order(spark, request, tables, tmp_path):
+    data_dir, as_one = request.getfixturevalue(tables), write_tables(tmp_path)
+    rows = stated(data_dir, "all_source_rows")
+    pq.write_table(rows, f"{as_one}/scraped_ads.parquet")
+    for name in ("breeds", "breed_groups", "word_lists"):
+        shutil.copyfile(f"{data_dir}/{name}.parquet", f"{as_one}/{name}.parquet")
+    found = preparing.clean_all_sources(spark, data_dir)
+    statement = f"""
+        SELECT {", ".join(found.columns)} FROM (
+            SELECT DISTINCT ON (id)
+                * REPLACE (coalesce(color, '') AS color),
+                id IN (SELECT id FROM ({sql.statement("model_frame")})) AS in_model
+            FROM ({sql.statement("clean_ads")})
+            JOIN (SELECT row_no, origin, file_name, source_no FROM scraped_ads) USING (row_no)
+            ORDER BY row_no
+        )"""
+    assert_same_rows(found, run_sql(as_one, statement))
+
+
+def test_csv_batches_alone_make_a_model_frame(spark, tmp_path, out_dir):
+    header, record = ",id,breed,price,age,height", "{0},{0},Trotter,5000,7,15.2 hh"
+    files = [
+        text_file("b.csv", f"{header}\n{record.format(1)}\n{record.format(2)}\n3,cut short"),
+        text_file("a.csv", f"{header},gender\n{record.format(2)},\n{record.format(4)},Filly"),
+    ]
+    data_dir = write_tables(tmp_path, csv_files=files, scraped_ads=[ad(1, 1)])
+    ads = preparing.clean_all_sources(spark, data_dir, out_dir=out_dir, sources=["csv"])
+    assert sorted(ads.select("id", "file_name", "gender", "in_model").collect()) == [
+        (1, "b.csv", "Gelding", True),
+        (2, "a.csv", "", False),
+        (4, "a.csv", "Mare", True),
+    ]
+    assert {row.id for row in inputs.frame(spark, data_dir, out_dir).collect()} == {1, 4}
+    quarantine = spark.read.parquet(f"{out_dir}/cleaned/v000001/csv_quarantine")
+    assert quarantine.collect() == [("b.csv", 3, "3,cut short")]
+
+
 def test_a_merge_is_all_or_nothing_and_may_be_repeated(spark, awkward_dir, out_dir):
     def merge():
         return loading.merge_extracted_ads(spark, awkward_dir, out_dir=out_dir)
@@ -146,6 +224,9 @@ def test_model_jobs_share_the_bounds_of_a_written_frame(spark, tmp_path, out_dir
     assert [row.id for row in inputs.frame(spark, data_dir, None).collect()] == [3]
     outliers = auditing.price_outliers(spark, data_dir, bounds=bounds)
     assert outliers.select("id", "side").collect() == [(3, "high")]
+    write_tables(tmp_path, scraped_ads=ads[:1])
+    with pytest.raises(inputs.StaleFrame):
+        inputs.frame(spark, data_dir, out_dir)
 
 
 def test_stored_vocabularies_are_reused_unchanged(spark, tmp_path, out_dir):
@@ -185,6 +266,45 @@ def test_selected_term_features_are_written_per_subset(spark, awkward_dir, out_d
         assert terms == {row.term for row in ranked if row.pos <= 2}
 
 
+def test_text_features_are_written_with_their_vocabulary(spark, awkward_dir, out_dir):
+    weights = describing.description_tfidf(spark, awkward_dir, out_dir=out_dir).toPandas()
+    vocabulary = outputs.load(spark, f"{out_dir}/description_vocabulary").select("term", "idf")
+    assert_same_rows(vocabulary, stated(awkward_dir, "training_vocabulary").select(["term", "idf"]))
+    n_ads = stated(awkward_dir, "split_ads").to_pandas().subset.value_counts()
+    n_terms = weights.groupby("subset").term.nunique()
+    report = outputs.load(spark, f"{out_dir}/description_report").collect()
+    assert sorted(report) == [(name, n_ads[name], n_terms[name]) for name in ("test", "train")]
+
+    columns = describing.top_term_tfidf(spark, awkward_dir, out_dir=out_dir).columns
+    features = outputs.load(spark, f"{out_dir}/top_term_features").select(columns)
+    assert_same_rows(features, stated(awkward_dir, "top_term_tfidf"))
+
+
+def test_the_shuffled_sets_are_written_apart(spark, awkward_dir, out_dir):
+    places = preparing.shuffle_split(spark, awkward_dir, out_dir=out_dir).collect()
+    for subset in ("train", "test"):
+        ads = spark.read.parquet(f"{out_dir}/shuffled_ads/v000001/subset={subset}").collect()
+        assert {row.id for row in ads} == {row.id for row in places if row.subset == subset}
+        assert all(row.breed for row in ads)
+
+
+def test_the_car_vocabularies_are_written(spark, tmp_path, out_dir):
+    listings = [{"listing_id": no, "fuel": fuel} for no, fuel in enumerate(["steam", None, "coal"])]
+    cars.prepare_car_listings(spark, write_tables(tmp_path, car_listings=listings), out_dir=out_dir)
+    fuels = outputs.load(spark, f"{out_dir}/car_vocabularies").where("feature = 'fuel'")
+    assert dict(fuels.select("value", "code").collect()) == {"coal": 0, "gas": 1, "steam": 2}
+
+
+def test_null_values_and_folds_are_groups_like_any_other(spark, empty_dir, out_dir):
+    rows = [(None, None, 100, 150.0, 0.5), (None, 1, 100, 90.0, 0.1), ("Slate", 1, 10, 19.0, 0.9)]
+    schema = "color string, fold int, price long, estimate double, rel_error double"
+    outputs.store(spark.createDataFrame(rows, schema), out_dir)
+    errors = evaluating.error_by_feature(spark, empty_dir, estimates_dir=out_dir, features=["color"])
+    assert dict(errors.select("feature_value", "n_ads").collect()) == {None: 2, "Slate": 1}
+    metrics = evaluating.error_metrics(spark, empty_dir, estimates_dir=out_dir)
+    assert dict(metrics.select("fold", "n_ads").collect()) == {None: 1, "1": 2, "mean": 3}
+
+
 def test_any_table_of_estimates_can_be_judged(spark, empty_dir, tmp_path, out_dir):
     rows = [("a", 1.9, 100, 150.0, 0.5), ("a", 1.2, 1000, 900.0, 0.1), ("b", 7.0, 10, 19.0, 0.9)]
     table = spark.createDataFrame(rows, ["run", "size", "price", "estimate", "miss"])
