@@ -4,7 +4,8 @@ Spark ML's ``GBTRegressor`` passes over the data once per level of every tree: 2
 price model. Here rows that agree in all bins are first merged into weighted *cells*, whose number
 stops growing with the data. Trees are then added in blocks, each of three steps:
 
-1. One search over all cells finds a shape for every tree of the block, on the current residuals.
+1. One search over all cells finds a shape for every tree of the block, on the current residuals
+   less what the trees ahead of it are expected to take out of them.
 2. One aggregation sums the residuals in every leaf of these shapes and counts the rows that any two
    leaves share. Its size depends on the number of leaves, not on the data.
 3. Those sums determine ordinary boosting steps exactly. A step moves each leaf of its shape by the
@@ -58,7 +59,7 @@ class Boosting:
     min_leaf_rows: int = 2
     learning_rate: float = 0.1
     subsample: float = 1.0
-    trees_per_search: int = 100
+    trees_per_search: int = 250
     number_bins: int = 128
     seed: int = 1
 
@@ -81,13 +82,13 @@ class Boosting:
 
     def fit(self, rows: BinnedRows) -> Ensemble:
         """Boost from the mean label. Residuals are checkpointed per block, so lineage never grows."""
-        samples, generator = self.samples(), np.random.default_rng([self.seed, 1])
+        samples, growth = self.samples(), (self.depth, self.min_leaf_rows, self.learning_rate)
         cells = self._merge_into_cells(rows, samples.shape[1])
         run = LEAVES_PER_RUN // 2**self.depth
         trees, gains = [], np.zeros(len(rows.n_bins))
         for block in np.split(samples, range(0, self.n_trees, self.trees_per_search)[1:]):
             cells, added = materialize(cells), []
-            shapes = search_shapes(cells, rows.n_bins, block, self.depth, self.min_leaf_rows, generator)
+            shapes = search_shapes(cells, rows.n_bins, block, *growth)
             for at in range(0, len(block), run):
                 added += self._steps(cells, added, shapes[at : at + run], block[at : at + run], gains)
             trees += added

@@ -19,37 +19,42 @@ def search_shapes(
     samples: np.ndarray,
     depth: int,
     min_leaf_rows: int,
-    generator: np.random.Generator,
+    rate: float,
 ) -> list[Shape]:
     """A shape for each row of ``samples``, which flags the lots that the tree is grown on.
 
     ``cells`` has ``bins``, ``lot``, ``weight`` and ``label``. Each split is the one that lowers the
     squared error of the tree's own sample most, and leaves ``min_leaf_rows`` of it on either side.
-    A tree on the same sample as an earlier one would only repeat it, so each of its nodes prefers
-    a few random splits, as in extremely randomized trees.
+    So that a tree does not just repeat the earlier ones, it discounts what they are expected to take
+    out of the labels: for each of their splits, ``rate`` times its effect on that feature's bins.
     """
     n_trees, owner = len(samples), np.repeat(np.arange(len(n_bins)), n_bins)
-    offsets = np.cumsum([0, *n_bins])
+    offsets, taken = np.cumsum([0, *n_bins]), np.zeros((n_trees, len(owner)))
     # Per tree and node, feature and threshold. Node 1 is the root, and n has children 2n and 2n + 1.
     splits = np.tile([0, _NO_SPLIT], (n_trees, 2**depth, 1))
-    chances = np.tile(2 / np.sqrt(len(n_bins)) / (np.diff(offsets)[owner] - 1), (n_trees, 1))
-    chances[np.unique(samples, axis=0, return_index=True)[1]] = 1
-    draws = generator.spawn(n_trees)
+
+    def split_nodes(tree: int, sizes: np.ndarray, sums: np.ndarray) -> None:
+        sums = sums - sizes * taken[:tree].sum(axis=0)
+        gains = _split_gains(np.array([sizes, sums]), offsets, owner, min_leaf_rows)
+        for node in np.flatnonzero(gains.any(axis=1)):
+            cut = gains[node].argmax() + 1
+            feature = owner[cut - 1]
+            first, stop = offsets[feature : feature + 2]
+            splits[tree, len(sizes) + node] = feature, cut - first
+            n_rows, total = sizes[node, first:stop].sum(), sums[node, first:stop].sum()
+            for side in (slice(first, cut), slice(cut, stop)):
+                effect = sums[node, side].sum() / sizes[node, side].sum() - total / n_rows
+                share = sizes[node, side] / np.maximum(sizes[:, side].sum(axis=0), 1)
+                taken[tree, side] += rate * effect * share
 
     for level in range(depth):
-        nodes = slice(2**level, 2 ** (level + 1))
-        states = np.c_[samples, splits.reshape(n_trees, -1)]
-        _, firsts, alike = np.unique(states, axis=0, return_index=True, return_inverse=True)
         per_pass = max(1, SUMS_PER_PASS // (2 * 2**level * len(owner)))
-        for some in map(list, batched(firsts, per_pass)):
-            histograms = _histograms(cells, offsets, samples[some], splits[some], level)
-            for first, histogram in zip(some, histograms):
-                gains = _split_gains(histogram, offsets, owner, min_leaf_rows)
-                for tree in np.flatnonzero(alike == alike[first]):
-                    preferred = draws[tree].random(gains.shape) < chances[tree]
-                    best = (gains * (preferred + 1e-9)).argmax(axis=1)
-                    found = np.c_[owner[best], best - offsets[owner[best]] + 1]
-                    np.copyto(splits[tree, nodes], found, where=gains.any(axis=1)[:, None])
+        for some in map(np.array, batched(range(n_trees), per_pass)):
+            states = np.c_[samples[some], splits[some].reshape(len(some), -1)]
+            _, firsts, alike = np.unique(states, axis=0, return_index=True, return_inverse=True)
+            found = _histograms(cells, offsets, samples[some[firsts]], splits[some[firsts]], level)
+            for tree, state in zip(some, alike):
+                split_nodes(tree, *found[state])
     return [_as_shape(tree, 1, count()) for tree in splits.tolist()]
 
 
