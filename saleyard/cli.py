@@ -11,6 +11,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from types import ModuleType
 
 from saleyard.plans import (
     auditing,
@@ -51,11 +52,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """All jobs by name: the public functions that need only a session and a data folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -64,11 +65,11 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="saleyard", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -79,13 +80,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     job, data_dir, save_to = (options.pop(name) for name in ("job", "data_dir", "save_to"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("saleyard").setLevel(logging.INFO)
-    result = jobs()[job](build_session(), data_dir, **options)
+    result = jobs(modules)[job](build_session(), data_dir, **options)
     if save_to:
         outputs.store(result, save_to)
     else:
@@ -118,7 +119,9 @@ def _shaped_like(default: object, value: object) -> object:
     if not isinstance(value, list if isinstance(default, Sequence) else dict):
         raise TypeError(f"expected JSON of the same form as {default}")
     if dataclasses.is_dataclass(default):
-        return dataclasses.replace(default, **value)
+        groups = {name for name, own in vars(default).items() if dataclasses.is_dataclass(own)}
+        inner = {name: _shaped_like(getattr(default, name), value[name]) for name in groups & {*value}}
+        return dataclasses.replace(default, **value | inner)
     example = next(iter(default.values())) if isinstance(default, Mapping) else None
     if dataclasses.is_dataclass(example):
         return {name: _shaped_like(example, fields) for name, fields in value.items()}
