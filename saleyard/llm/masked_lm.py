@@ -1,16 +1,15 @@
 """Scoring documents by masked pseudo-likelihood, with a model trained on the corpus itself.
 
-Tokens are words and runs of signs, counted over all documents in hashed buckets. The most frequent
-buckets are symbols of the network. The others share a symbol per order of magnitude of their count,
-and divide its probability by their counts; so every token has a probability, and the model has the
-same size for any corpus.
+A window network predicts each token's symbol from its neighbours on both sides, and the counts of
+the vocabulary tell the token's share of that symbol. The counts of rare tokens, which no task could
+hold, reach their documents through a join; the texts themselves are never shuffled.
 
 Training is data-parallel. In each round every task continues from the shared weights on its own
 documents, and Spark averages the changes. An epoch's rounds grow in size, so that the tasks agree
 on a direction before they run long, and together they use every document once.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,8 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleyard.llm.texts import WORDS_AND_SIGNS, Words, chunks, per_text, split_words
+from saleyard.functions.statistics import on_grid
+from saleyard.llm.texts import Words, chunks, per_text
+from saleyard.llm.vocabulary import (
+    RARE,
+    UNSEEN_COUNT,
+    Shortlist,
+    count_vocabulary,
+    draw_up_shortlist,
+    tokenize,
+)
 from saleyard.llm.window_network import EDGE, Network
+from saleyard.operators.joins import lookup
+from saleyard.session import materialize
 
 _SCORING_BATCH = 4096
 # Changes are summed as whole numbers, so that the order in which tasks finish does not matter.
@@ -28,10 +38,10 @@ _CHANGE_UNIT = 2.0**-12
 
 @dataclass(frozen=True)
 class Training:
-    """The network, and how it is trained: Adagrad steps, and rounds of these relative sizes."""
+    """The network, the most tokens that a task holds, and the Adagrad steps and their rounds."""
 
     network: Network = Network()
-    n_buckets: int = 2**20
+    shortlist: int = 2**20
     epochs: int = 1
     round_sizes: tuple[int, ...] = (1, 3, 12)
     batch_tokens: int = 4096
@@ -40,13 +50,20 @@ class Training:
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A network's weights, and for each bucket its symbol and its log share of that symbol."""
+class Predictor:
+    """The part of a model that tasks hold. The settings bound its size."""
 
     network: Network
     weights: np.ndarray
-    symbols: np.ndarray
-    log_shares: np.ndarray
+    shortlist: Shortlist
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A trained predictor, and the table of every ``token`` of its corpus with its ``count``."""
+
+    predictor: Predictor
+    vocabulary: DataFrame
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """One row per input row: id, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``.
@@ -55,12 +72,23 @@ class MaskedModel:
         text, given its neighbours. A null or empty text has the sum 0 and no perplexity. Equal
         texts score alike. Ids may be null or repeated, and other columns are ignored.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        schema = "n_tokens long, log_likelihood double"
+        shared = docs.sparkSession.sparkContext.broadcast(self.predictor)
+        schema = "n_tokens long, known double, rare array<long>"
         found = per_text(text_col, lambda texts: _score(shared.value, texts), schema)
-        perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
-        scored = docs.select(id_col, F.inline(F.array(found)))
-        return scored.withColumn("pseudo_perplexity", perplexity)
+        rows = docs.select(F.col(id_col).alias("id"), F.inline(F.array(found)))
+        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+
+        rare = rows.select("row", F.explode("rare").alias("token"))
+        counted = lookup(rare, self.vocabulary, ["token"], small=False)
+        log_count = on_grid(F.log(F.coalesce("count", F.lit(UNSEEN_COUNT))))
+        rest = counted.groupBy("row").agg(F.sum(log_count).alias("rest"))
+        total = F.col("known") + F.coalesce("rest", F.lit(0.0))
+        return rows.join(rest, "row", "left").select(
+            F.col("id").alias(id_col),
+            "n_tokens",
+            total.alias("log_likelihood"),
+            F.exp(-F.try_divide(total, "n_tokens")).alias("pseudo_perplexity"),
+        )
 
 
 def train_masked_model(
@@ -71,100 +99,69 @@ def train_masked_model(
     The same input, partitioned in the same way, gives the same model.
     """
     texts, network = docs.select(F.col(text_col).alias("text")), training.network
+    vocabulary = count_vocabulary(texts)
+    shortlist, totals = draw_up_shortlist(vocabulary, network, training.shortlist)
+    weights = network.initial_weights(totals + 1e-9 * totals.sum(), training.seed)
+    predictor, cuts = Predictor(network, weights, shortlist), np.cumsum([0, *training.round_sizes])
+    for epoch in range(training.epochs):
+        lot = F.pmod(F.xxhash64("text", F.lit(training.seed + epoch)), int(cuts[-1]))
+        for first, stop in zip(cuts.tolist(), cuts[1:].tolist()):
+            predictor = _train_round(texts.where(lot.between(first, stop - 1)), predictor, training)
+    return MaskedModel(predictor, vocabulary)
 
-    def count(some: Iterator[list[bytes]]) -> np.ndarray:
-        counts = np.zeros(training.n_buckets, np.int64)
-        for chunk in some:
-            np.add.at(counts, _buckets(split_words(chunk, WORDS_AND_SIGNS), len(counts)), 1)
-        return counts
 
-    model = _untrained(_sum_over_tasks(texts, count, training.n_buckets), network, training.seed)
-    cuts = np.cumsum([0, *training.round_sizes]).tolist()
-    for epoch in range(training.epochs):
-        lot = F.pmod(F.xxhash64("text", F.lit(training.seed + epoch)), cuts[-1])
-        for first, stop in zip(cuts, cuts[1:]):
-            model = _train_round(texts.where(lot.between(first, stop - 1)), model, training)
-    return model
-
-
-def _untrained(counts: np.ndarray, network: Network, seed: int) -> MaskedModel:
-    """The first class holds ``EDGE`` and the shared symbols; the others follow by frequency."""
-    magnitudes = np.minimum(np.log2(counts + 1), network.class_size - 2)
-    symbols = (EDGE + 1 + magnitudes).astype(np.min_scalar_type(network.n_symbols))
-    frequent = np.argsort(-counts, kind="stable")[: network.n_symbols - network.class_size]
-    frequent = frequent[counts[frequent] > 0]
-    symbols[frequent] = network.class_size + np.arange(len(frequent))
-    # Unseen buckets together get about the weight of those seen once.
-    smoothed = counts + (np.count_nonzero(counts == 1) + 1) / len(counts)
-    totals = np.bincount(symbols, smoothed, network.n_symbols)
-    log_shares = np.log(smoothed / totals[symbols]).astype(np.float32)
-    weights = network.initial_weights(totals + 1e-9 * totals.sum(), seed)
-    return MaskedModel(network, weights, symbols, log_shares)
-
-
-def _train_round(texts: DataFrame, model: MaskedModel, training: Training) -> MaskedModel:
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-
-    def descend(some: Iterator[list[bytes]]) -> np.ndarray:
+def _train_round(texts: DataFrame, predictor: Predictor, training: Training) -> Predictor:
+    """Move the weights by the mean of the tasks' changes, weighed by their numbers of steps."""
+    shared = texts.sparkSession.sparkContext.broadcast(predictor)
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, n_steps = shared.value, 0
         weights, gradient = start.weights.copy(), np.empty_like(start.weights)
         squares = np.ones_like(weights)
-        for chunk in some:
-            stream = _encode(start, chunk)[0]
-            for batch in _batches(stream, training.batch_tokens, start.network.reach):
-                start.network.log_probabilities(weights, batch, gradient)
+        for words in (tokenize(chunk) for batch in batches for chunk in chunks(batch["text"])):
+            symbols = start.shortlist.symbols[start.shortlist.find(words)[1]]
+            stream, _ = _with_edges(symbols, words, start.network.reach)
+            for piece in _pieces(stream, training.batch_tokens, start.network.reach):
+                start.network.log_probabilities(weights, piece, gradient)
                 squares += gradient * gradient
                 gradient /= np.sqrt(squares)
                 gradient *= training.rate
                 weights -= gradient
                 n_steps += 1
         change = np.rint((weights - start.weights) / _CHANGE_UNIT).astype(np.int64)
-        return np.append(change, 1) * n_steps
-
-    sums = _sum_over_tasks(texts, descend, len(model.weights) + 1)
-    shared.destroy()
-    change = sums[:-1] * _CHANGE_UNIT / max(sums[-1], 1)
-    return replace(model, weights=model.weights + change.astype(np.float32))
-
-
-def _sum_over_tasks(
-    texts: DataFrame, gather: Callable[[Iterator[list[bytes]]], np.ndarray], size: int
-) -> np.ndarray:
-    """Add up the arrays of whole numbers that ``gather`` makes of each partition's texts."""
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = gather(chunk for batch in batches for chunk in chunks(batch["text"]))
+        values = np.append(change, 1) * n_steps
         at = np.flatnonzero(values)
         yield pa.record_batch({"at": at, "value": values[at]})
 
-    sums = texts.mapInArrow(entries, "at long, value long").groupBy("at").sum("value").toArrow()
-    total = np.zeros(size, np.int64)
-    total[sums[0].to_numpy()] = sums[1].to_numpy()
-    return total
-
-
-def _buckets(words: Words, n_buckets: int) -> np.ndarray:
-    return (words.hashes() % n_buckets).astype(np.intp)
+    summed = texts.mapInArrow(descend, "at long, value long").groupBy("at").sum("value").toArrow()
+    shared.destroy()
+    sums = np.zeros(len(predictor.weights) + 1, np.int64)
+    sums[summed[0].to_numpy()] = summed[1].to_numpy()
+    change = sums[:-1] * _CHANGE_UNIT / max(sums[-1], 1)
+    return replace(predictor, weights=predictor.weights + change.astype(np.float32))
 
 
-def _encode(model: MaskedModel, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """All symbols with ``EDGE`` around each text, and each token's place, text and bucket."""
-    words, reach = split_words(texts, WORDS_AND_SIGNS), model.network.reach
-    buckets, owners = _buckets(words, len(model.symbols)), words.owners
-    places = np.arange(len(buckets)) + (owners + 1) * reach
-    stream = np.full(len(buckets) + (len(texts) + 1) * reach, EDGE, model.symbols.dtype)
-    stream[places] = model.symbols[buckets]
-    return stream, places, owners, buckets
+def _with_edges(symbols: np.ndarray, words: Words, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """All symbols with ``EDGE`` around each text, and the place of each word among them."""
+    places = np.arange(len(symbols)) + (words.owners + 1) * reach
+    stream = np.full(len(symbols) + len(words.bounds) * reach, EDGE, symbols.dtype)
+    stream[places] = symbols
+    return stream, places
 
 
-def _batches(stream: np.ndarray, size: int, reach: int) -> Iterator[np.ndarray]:
+def _pieces(stream: np.ndarray, size: int, reach: int) -> Iterator[np.ndarray]:
     return (stream[i : i + size + 2 * reach] for i in range(0, len(stream) - 2 * reach, size))
 
 
-def _score(model: MaskedModel, texts: list[bytes]) -> list[np.ndarray]:
-    stream, places, owners, buckets = _encode(model, texts)
-    network = model.network
-    batches = _batches(stream, _SCORING_BATCH, network.reach)
-    parts = (network.log_probabilities(model.weights, batch) for batch in batches)
-    logs = np.concatenate([np.zeros(network.reach), *parts])[places] + model.log_shares[buckets]
-    return [np.bincount(owners, minlength=len(texts)), np.bincount(owners, logs, len(texts))]
+def _score(predictor: Predictor, texts: list[bytes]) -> list:
+    """Per text: its number of tokens, its sum if all rare tokens had count 1, and those tokens."""
+    network, shortlist, words = predictor.network, predictor.shortlist, tokenize(texts)
+    tokens, entries = shortlist.find(words)
+    symbols = shortlist.symbols[entries]
+    stream, places = _with_edges(symbols, words, network.reach)
+    pieces = _pieces(stream, _SCORING_BATCH, network.reach)
+    parts = (network.log_probabilities(predictor.weights, piece) for piece in pieces)
+    logs = np.concatenate([np.zeros(network.reach), *parts])[places] + shortlist.log_shares[entries]
+    rare = np.flatnonzero(symbols == RARE)
+    by_text = pa.ListArray.from_arrays(np.searchsorted(rare, words.bounds), tokens[rare])
+    return [words.counts, np.bincount(words.owners, logs, len(texts)), by_text]

@@ -49,11 +49,15 @@ class Words:
         """For each word, the index of its text."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """A 64-bit hash of each distinct word, and for each word the index of its hash."""
         encoded = self.values.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[encoded.indices.to_numpy()]
+        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64), encoded.indices.to_numpy()
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return np.take(*self.distinct())
 
 
 def split_words(texts: list[bytes], classes: bytes, lower: bool = True) -> Words:

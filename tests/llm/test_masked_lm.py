@@ -2,14 +2,19 @@
 
 import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from saleyard.llm import queries
 from saleyard.llm.masked_lm import Training, train_masked_model
+from saleyard.llm.vocabulary import RARE, UNSEEN_COUNT
 from saleyard.llm.window_network import EDGE, Network
-from tests.llm.corpus import WORDS, bag, odd_rows, table
+from tests.conditions import lose_executor
+from tests.llm.corpus import WORDS, bag, odd_rows, prose, table
 
 SMALL = Network(reach=2, embedding=3, hidden=6, n_classes=3, class_size=4)
 
@@ -70,11 +75,47 @@ def test_unseen_text_scores_better_in_order_than_shuffled(spark):
 def test_training_accepts_odd_rows_and_none(spark):
     for rows in ([], odd_rows()):
         model = train_masked_model(table(spark, rows), Training(round_sizes=(1,)))
-        assert np.isfinite(model.weights).all() and model.score(table(spark, [])).collect() == []
-        shares = np.bincount(model.symbols, np.exp(model.log_shares))
+        assert np.isfinite(model.predictor.weights).all()
+        assert model.score(table(spark, [])).collect() == []
+        listed = model.predictor.shortlist
+        shares = np.bincount(listed.symbols[:-1], np.exp(listed.log_shares[:-1]))
         assert shares[shares > 0] == pytest.approx(1, abs=1e-4)
 
 
+def tokens_of(text):
+    words = re.findall(rb"[0-9a-z\x80-\xff]+|[^0-9a-z\x80-\xff\s]+", (text or "").encode().lower())
+    return np.array([xxh3_64_intdigest(word) for word in words], np.uint64).view(np.int64).tolist()
+
+
+def test_tokens_beyond_the_shortlist_are_scored_by_their_exact_counts(spark):
+    rows = [(no % 20, prose(3 * no, no)) for no in range(25)] + [(None, None), (None, "once only")]
+    model = train_masked_model(table(spark, rows), Training(SMALL, shortlist=150, round_sizes=(1,)))
+    counts = Counter(token for _, text in rows for token in tokens_of(text))
+    assert dict(model.vocabulary.collect()) == counts
+
+    listed = model.predictor.shortlist
+    symbol = dict(zip(listed.tokens.tolist(), listed.symbols.tolist()))
+    assert SMALL.n_symbols < len(symbol) <= 150 < len(counts)
+    totals = Counter({RARE: 1 + list(counts.values()).count(1)})
+    for token, count in counts.items():
+        totals[symbol.get(token, RARE)] += count
+
+    def token_by_token(text):
+        tokens = tokens_of(text)
+        stream = np.array([EDGE, EDGE, *(symbol.get(token, RARE) for token in tokens), EDGE, EDGE])
+        return sum(
+            float(SMALL.log_probabilities(model.predictor.weights, stream[at : at + 5])[0])
+            + math.log(counts.get(token, UNSEEN_COUNT) / totals[stream[at + 2]])
+            for at, token in enumerate(tokens)
+        )
+
+    rows.append((99, "unheard, unheard"))
+    scored = model.score(table(spark, rows))
+    lose_executor(spark)
+    found = sorted(row.log_likelihood for row in scored.collect())
+    assert found == pytest.approx(sorted(token_by_token(text) for _, text in rows), rel=1e-5)
+
+
 def test_the_job_scores_every_document(spark, sample_dir):
     scored = queries.pseudo_likelihoods(spark, sample_dir).toPandas()
     assert scored.doc_id.nunique() == queries.corpus_table(spark, sample_dir).count()
