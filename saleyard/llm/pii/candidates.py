@@ -123,7 +123,7 @@ def features(match: Column) -> Column:
         F.length(F.regexp_extract(F.reverse(value), r"\w+", 0)),
         value.rlike(r"^[0+(]"),
         value.rlike(_DATE),
-        _passes_luhn(F.regexp_replace(value, r"\D", "")),
+        passes_luhn(F.regexp_replace(value, r"\D", "")),
         _by_kind(kind, {name: value.rlike(pattern) for name, pattern in _HALLMARKS.items()}),
         before.rlike(r"([\p{L}\d$€£]|\d[.,])\z") | after.rlike(r"^([\p{L}\d]|[.,]\d)"),
         _by_kind(kind, {name: _ends_near(before, cues) for name, cues in CUES.items()}),
@@ -133,6 +133,17 @@ def features(match: Column) -> Column:
     return F.array(*(F.least(number.cast("int"), F.lit(MAX_FEATURE)) for number in numbers))
 
 
+def passes_luhn(digits: Column) -> Column:
+    """Whether a string of digits ends in the right check digit for a payment card."""
+
+    def term(digit: Column, i: Column) -> Column:
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.ascii(F.when(i % 2 == 1, doubled).otherwise(digit)) - ord("0")
+
+    terms = F.transform(F.split(F.reverse(digits), ""), term)
+    return F.aggregate(terms, F.lit(0), lambda total, each: total + each) % 10 == 0
+
+
 def _locate(run: Column) -> Column:
     """Find the offsets of a generator's matches by adding up the matches and the gaps between."""
     values, gaps = run["values"], run["gaps"]
@@ -157,21 +168,12 @@ def _passes_check(match: Column) -> Column:
     checks = {
         "email": F.lit(True),
         "ip": F.forall(F.split(value, r"\."), lambda part: part.rlike(_OCTET)),
-        "card": F.length(digits).between(14, 19) & _passes_luhn(digits),
+        "card": F.length(digits).between(14, 19) & passes_luhn(digits),
         "phone": F.length(digits).between(10, 15),
     }
     return _by_kind(match["kind"], checks)
 
 
-def _passes_luhn(digits: Column) -> Column:
-    def term(digit: Column, i: Column) -> Column:
-        doubled = F.translate(digit, "0123456789", "0246813579")
-        return F.ascii(F.when(i % 2 == 1, doubled).otherwise(digit)) - ord("0")
-
-    terms = F.transform(F.split(F.reverse(digits), ""), term)
-    return F.aggregate(terms, F.lit(0), lambda total, each: total + each) % 10 == 0
-
-
 def _ends_near(before: Column, cues: tuple[str, ...]) -> Column:
     """Whether one of the cues is among the last three words."""
     return before.rlike(rf"(?iu)(?<!\p{{L}})({'|'.join(cues)})(\P{{L}}+\p{{L}}+){{0,2}}\P{{L}}*\z")

@@ -5,7 +5,8 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleyard.llm.pii.candidates import CUES, HARMLESS_CUES
+from saleyard.llm.pii.candidates import CUES, HARMLESS_CUES, passes_luhn
+from saleyard.llm.spans import let
 
 # In a format each of these signs stands for a random character of its alphabet.
 ALPHABETS = {
@@ -16,6 +17,7 @@ ALPHABETS = {
     "%": "0123456789abcdef",
     "*": "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ",
 }
+CHECK_DIGIT = "?"
 
 # Formats that are personal data unless a harmless cue announces them.
 TELLING = {
@@ -27,7 +29,10 @@ TELLING = {
         *("2001:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2a0#:%%%::%%%%:%%%:%%%%", "fe80::#"),
         "%#:%%:%%:%%:%%:%%",
     ),
-    "card": ("#" * 16, "#### #### #### ####", "####-####-####-####", "3### ###### #####"),
+    "card": (
+        *("4" + "#" * 14 + "?", "5" + "#" * 14 + "?", "3" + "#" * 13 + "?"),
+        *("#### #### #### ####", "####-####-####-####", "3### ###### #####"),
+    ),
     "phone": (
         *("(###) ###-####", "(###)###-####", "###-###-####", "###.###.####", "1-###-###-####"),
         *("0## #### ####", "0# ## ## ## ##", "0###/#######", "00## ### ######", "+## ### ####"),
@@ -39,7 +44,7 @@ TELLING = {
 
 # Formats that are personal data only if a cue of their kind announces them.
 AMBIGUOUS = {
-    "card": ("!" + "#" * 12, "!" + "#" * 13, "!" + "#" * 17),
+    "card": tuple("!" + "#" * n for n in (12, 13, 14, 15, 17)),
     "phone": ("!#########", "!##-####", "!## ### ###", "!#######"),
     "national_id": ("!########", "!## ## ####"),
     "secret": ("#" + "%" * 31, "%" * 39 + "#", "#" + "%" * 63, "#" + "*" * 23, "^~~~~~~##", "^#" * 20),
@@ -81,7 +86,7 @@ def generated_examples(spark: SparkSession, n_texts: int = 6000, seed: int = 1)
     parts = rows.select(
         "kind",
         F.concat_ws("", pick(F.lit(list(_LEADS)), "lead"), cue).alias("lead"),
-        F.array_join(F.transform(F.split("format", ""), fill), "").alias("value"),
+        let(F.array_join(F.transform(F.split("format", ""), fill), ""), _checked).alias("value"),
         pick(F.lit(list(_TAILS)), "tail").alias("tail"),
     )
     start = F.length("lead")
@@ -90,6 +95,12 @@ def generated_examples(spark: SparkSession, n_texts: int = 6000, seed: int = 1)
     return parts.select(F.concat("lead", "value", "tail").alias("text"), spans.alias("spans"))
 
 
+def _checked(value: Column) -> Column:
+    """Put the digit that makes a valid card number in the place of ``CHECK_DIGIT``, if it occurs."""
+    tried = F.transform(F.lit(list(ALPHABETS["#"])), lambda d: F.replace(value, F.lit(CHECK_DIGIT), d))
+    return F.when(value.contains(CHECK_DIGIT), F.get(F.filter(tried, passes_luhn), 0)).otherwise(value)
+
+
 def _cases() -> list[dict]:
     """Each format after cues of its kind, after none and after harmless ones, with the verdict."""
     cases = []

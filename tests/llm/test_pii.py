@@ -78,11 +78,13 @@ def test_format_and_context_decide_what_is_added(spark, span_model):
         "IBAN DE89370400440532013001, thanks": "IBAN [IBAN], thanks",
         'token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"': 'token = "[SECRET]"',
         "Phone: 2025550143": "Phone: [PHONE]",
+        "We saw 4111111111111111 8294846167456848 there": "We saw [CARD] 8294846167456848 there",
     }
     harmless = [
         "Order 4111 1111 1111 1112 has left",
         "commit 04dbebab91ab85687d33eeaaf9ac699e1188f962",
         "They counted 2025550143 grains",
+        "They counted 4111111111111112 grains",
         "On 2024-03-15 at 10:30:45 it was 3.14159265, as in 1914-1918",
     ]
     cases = redacted | dict(zip(harmless, harmless))
