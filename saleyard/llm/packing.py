@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from saleyard.llm.tokenizer import Tokenizer
 from saleyard.session import materialize
 
+LENGTHS = (512, 1024, 2048, 4096, 8192)
 POOL_PIECES = 4096
 
 _PLACE = ("sequence_id", "position", "capacity", "filled")
@@ -30,7 +31,7 @@ def training_costs(
     return {n: overhead + n + n * n / attention_span for n in lengths}
 
 
-COSTS = training_costs([512, 1024, 2048, 4096, 8192])
+COSTS = training_costs(LENGTHS)
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int, int, int, int]]:

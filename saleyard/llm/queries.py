@@ -1,23 +1,30 @@
-"""The corpus jobs: each applies one operator, with its standard settings, to a data folder."""
+"""The corpus jobs: each applies one operator to a whole data folder.
+
+The folder holds the tables ``documents``, ``benchmark`` and ``labels``, or for the last two jobs
+the token files or crawl archives themselves.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleyard.llm.decontamination import find_leaks
-from saleyard.llm.masked_lm import train_masked_model
-from saleyard.llm.packing import pack_documents
+from saleyard.llm import masked_lm, toxicity
+from saleyard.llm.decontamination import Search, find_leaks
+from saleyard.llm.derivatives import write_derivatives
+from saleyard.llm.files import list_files
+from saleyard.llm.packing import LENGTHS, pack_documents, training_costs
 from saleyard.llm.pii.model import default_model
 from saleyard.llm.pii.redaction import find_personal_data
-from saleyard.llm.quality import judge_quality
+from saleyard.llm.quality import Rules, judge_quality
 from saleyard.llm.sharding import shard_manifest
-from saleyard.llm.simhash import near_duplicate_groups
+from saleyard.llm.simhash import SimHash, near_duplicate_groups
+from saleyard.llm.token_counts import count_tokens
 from saleyard.llm.tokenizer import Tokenizer
-from saleyard.llm.toxicity import score_toxicity
+from saleyard.llm.warc import read_warc
 from saleyard.session import spread
-from saleyard.sources.tables import table_path
-
-N_SHARDS = 24
-TOXIC_FROM = 0.3
+from saleyard.sources import outputs
+from saleyard.sources.tables import local_table, table_path
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -25,28 +32,41 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    vocabulary: str | None = None,
+    lengths: Sequence[int] = LENGTHS,
+) -> DataFrame:
     """Plan where each piece of each document lies in the training sequences."""
-    return pack_documents(_texts(spark, data_dir), Tokenizer.load(vocabulary))
+    tokenizer = Tokenizer.load(vocabulary)
+    return pack_documents(_texts(spark, data_dir), tokenizer, training_costs(lengths))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    training: toxicity.Training = toxicity.Training(),
+    toxic_from: float = 0.3,
+) -> DataFrame:
     """Score all documents for toxicity, keeping a quarter of the labels out of the training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = corpus_table(spark, data_dir, "labels").where(~held_out)
-    return score_toxicity(_texts(spark, data_dir), labels).select(
+    return toxicity.score_toxicity(_texts(spark, data_dir), labels, training).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",
-        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        (F.col("score") >= toxic_from).cast("int").alias("predicted"),
         "n_windows",
         "n_toxic_windows",
     )
 
 
-def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_assignment(spark: SparkSession, data_dir: str, *, n_shards: int = 24) -> DataFrame:
     """Deal the documents into shards of near-equal bytes, with equal texts in the same shard."""
-    return shard_manifest(corpus_table(spark, data_dir), N_SHARDS).select(
+    return shard_manifest(corpus_table(spark, data_dir), n_shards).select(
         "doc_id",
         "size",
         "text_crc32",
@@ -76,26 +96,30 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str, *, rules: Rules = Rules()) -> DataFrame:
     """Measure each document, and say whether the quality rules keep it."""
-    return judge_quality(_texts(spark, data_dir))
+    return judge_quality(_texts(spark, data_dir), rules)
 
 
-def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+def pseudo_likelihoods(
+    spark: SparkSession, data_dir: str, *, training: masked_lm.Training = masked_lm.Training()
+) -> DataFrame:
     """Train the masked language model on all documents, and score each of them with it."""
     docs = _texts(spark, data_dir)
-    return train_masked_model(docs).score(docs)
+    return masked_lm.train_masked_model(docs, training).score(docs)
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicates(
+    spark: SparkSession, data_dir: str, *, method: SimHash = SimHash()
+) -> DataFrame:
     """Give each document its fingerprint in hexadecimal, and the least id among its near copies."""
-    groups = near_duplicate_groups(_texts(spark, data_dir))
+    groups = near_duplicate_groups(_texts(spark, data_dir), method)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, data_dir: str, *, search: Search = Search()) -> DataFrame:
     """Say for each document how much of it is benchmark text, from which items, and where."""
-    leaks = find_leaks(_texts(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
+    leaks = find_leaks(_texts(spark, data_dir), corpus_table(spark, data_dir, "benchmark"), search)
     return leaks.select(
         "doc_id",
         "n_words",
@@ -107,5 +131,26 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_file_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    separator: int = 50256,
+    dtype: str = "<u2",
+    pattern: str = "*.bin",
+) -> DataFrame:
+    """Count the tokens of every document in a folder of flat token files."""
+    return count_tokens(list_files(spark, data_dir, pattern), separator, dtype)
+
+
+def archive_derivatives(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pattern: str = "*.warc*"
+) -> DataFrame:
+    """Write the metadata and text files for a folder of WARC files, and list where they lie."""
+    records = read_warc(list_files(spark, data_dir, pattern))
+    folders = write_derivatives(records, outputs.output_dir(spark, out_dir))
+    return local_table(spark, folders.items(), "warc_type string, folder string")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(corpus_table(spark, data_dir).select("doc_id", "text"))
