@@ -2,15 +2,15 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from saleyard.functions.statistics import on_grid
+from saleyard.models.sums import sum_over_batches
 from saleyard.operators.text import learn_vocabulary, tfidf
 from saleyard.session import materialize
 from saleyard.sources import outputs
@@ -29,8 +29,8 @@ class Ridge:
     """``penalty`` weighs the squared coefficients against the sum of squared errors.
 
     At every size of vocabulary a term's coefficient is that of its hash among ``n_slots``, so the
-    regression has a fixed size. The fit ends when a pass gains less than ``tolerance``, and says so
-    if ``max_passes`` were not enough for that.
+    regression has a fixed size. The fit ends when a pass adds less than ``tolerance`` times the gain
+    so far, and says so if ``max_passes`` were not enough for that.
     """
 
     penalty: float = 3.0
@@ -87,54 +87,73 @@ def read_text_model(spark: SparkSession, folder: str) -> TextModel:
 
 def fit_text_model(documents: DataFrame, label: str, settings: Ridge = Ridge()) -> TextModel:
     """Learn vocabulary, idf and coefficients from stored documents."""
-    spark = documents.sparkSession
     slot = F.pmod(F.xxhash64("term"), settings.n_slots).cast("int").alias("slot")
     vocabulary = learn_vocabulary(documents).select("term", "idf", slot)
-    n_documents, label_spread = documents.agg(F.count("*"), F.stddev_samp(label)).first()
-    if n_documents == 0:
+    mean_label = documents.agg(F.avg(on_grid(F.col(label)))).first()[0]
+    if mean_label is None:
         return TextModel(vocabulary.select("term", "idf", F.lit(0.0).alias("coefficient")), None)
 
-    # Spark ML penalizes the mean squared error of a label scaled to unit variance.
-    regression = LinearRegression(
-        regParam=settings.penalty * (label_spread or 0.0) / n_documents,
-        standardization=False,
-        solver="l-bfgs",
-        tol=settings.tolerance,
-        maxIter=settings.max_passes,
-    )
-    with outputs.temporary_dir(spark) as folder:
-        _labelled_vectors(documents, label, vocabulary, settings.n_slots).write.parquet(folder)
-        schema = StructType().add("label", "double").add("features", VectorUDT())
-        fitted = regression.fit(spark.read.schema(schema).parquet(folder))
-        n_passes = fitted.summary.totalIterations
-    converged = n_passes < settings.max_passes
+    centred = documents.select("id", "tokens", (F.col(label) - mean_label).alias("label"))
+    rows = materialize(_sparse_rows(centred, vocabulary, settings.n_slots))
+    solution, n_passes, converged = _solve(rows, settings)
     if not converged:
         logger.warning("the text model has not converged after %d passes", n_passes)
 
-    values = fitted.coefficients.toArray().round(DECIMALS)
+    values, intercept = solution[:-1].round(DECIMALS), round(mean_label + solution[-1], DECIMALS)
     by_slot = ((int(at), values[at]) for at in np.flatnonzero(values))
-    coefficients = local_table(spark, by_slot, "slot int, coefficient double")
+    coefficients = local_table(documents.sparkSession, by_slot, "slot int, coefficient double")
     terms = vocabulary.join(F.broadcast(coefficients), "slot", "left").drop("slot").fillna(0.0)
-    return TextModel(materialize(terms), round(fitted.intercept, DECIMALS), n_passes, converged)
-
+    return TextModel(materialize(terms), float(intercept), n_passes, converged)
 
-def _labelled_vectors(
-    documents: DataFrame, label: str, vocabulary: DataFrame, n_slots: int
-) -> DataFrame:
-    """Each document's ``label``, and its ``features`` in the fields of a stored sparse ML vector.
 
-    Writing these and reading them back as vectors spares a Python UDF.
-    """
+def _sparse_rows(documents: DataFrame, vocabulary: DataFrame, n_slots: int) -> DataFrame:
+    """Each document's ``label``, ``slots`` and ``weights``, with a last slot for the intercept."""
     weights = tfidf(documents.select("id", "tokens"), vocabulary, carry=["slot"])
-    by_slot = weights.groupBy("id", "slot").agg(F.sum("weight").alias("weight"))
-    entries = by_slot.groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("entries")
-    )
-    vector = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(n_slots).alias("size"),
-        F.coalesce("entries.slot", F.array()).alias("indices"),
-        F.coalesce("entries.weight", F.array()).alias("values"),
+    entries = F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("entries")
+    return documents.join(weights.groupBy("id").agg(entries), "id", "left").select(
+        "label",
+        F.array_append(F.coalesce("entries.slot", F.array()), n_slots).alias("slots"),
+        F.array_append(F.coalesce("entries.weight", F.array()), 1.0).alias("weights"),
     )
-    labels = documents.select("id", F.col(label).cast("double").alias("label"))
-    return labels.join(entries, "id", "left").select("label", vector.alias("features"))
+
+
+def _solve(rows: DataFrame, settings: Ridge) -> tuple[np.ndarray, int, bool]:
+    """Solve the normal equations by conjugate gradients, with one pass over the rows per step.
+
+    Each slot is scaled by its own sum of squares, so that frequent and rare terms converge
+    together and the number of passes hardly depends on the number of documents.
+    """
+    size = settings.n_slots + 1
+    penalties = np.r_[np.full(settings.n_slots, settings.penalty), 0]
+    left, squares = sum_over_batches(rows, partial(_moments, size), 2 * size).reshape(2, size)
+    scales = np.where(squares > 0, squares + penalties, 1)
+    solution, direction, gained = np.zeros(size), left / scales, 0.0
+    for n_passes in range(1, settings.max_passes + 1):
+        if (distance := left @ (left / scales)) == 0:
+            return solution, n_passes - 1, True
+        bent = sum_over_batches(rows, partial(_gram_product, direction), size) + penalties * direction
+        step = distance / (direction @ bent)
+        solution, left = solution + step * direction, left - step * bent
+        gained += step * distance
+        if step * distance < settings.tolerance * gained:
+            return solution, n_passes, True
+        direction = left / scales + direction * (left @ (left / scales)) / distance
+    return solution, settings.max_passes, False
+
+
+def _entries(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The row, the slot and the weight of every entry."""
+    slots, weights = batch["slots"], batch["weights"]
+    return [each.to_numpy() for each in (slots.value_parent_indices(), slots.flatten(), weights.flatten())]
+
+
+def _moments(size: int, batch: pa.RecordBatch) -> np.ndarray:
+    owners, slots, weights = _entries(batch)
+    factors = (batch["label"].to_numpy()[owners], weights)
+    return np.array([np.bincount(slots, weights * factor, size) for factor in factors])
+
+
+def _gram_product(direction: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    owners, slots, weights = _entries(batch)
+    predicted = np.bincount(owners, weights * direction[slots])
+    return np.bincount(slots, weights * predicted[owners], len(direction))

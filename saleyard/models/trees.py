@@ -1,6 +1,5 @@
 """Regression trees as plain data, and their evaluation on Arrow batches."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -9,8 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# About this many partial sums meet in one place, however many tasks there are.
-FAN_IN = 16
+from saleyard.models.sums import sum_over_batches
 
 
 class Split(NamedTuple):
@@ -115,22 +113,8 @@ def predictions(ensemble: Ensemble, variants: Column) -> Column:
 
 
 def sum_over_rows(df: DataFrame, summarize: Callable[..., np.ndarray], size: int) -> np.ndarray:
-    """Add up a summary of ``size`` numbers: within each task first, then in a tree of tasks.
-
-    ``summarize`` takes the columns of a batch of rows.
-    """
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
-        for batch in batches:
-            total += summarize(*map(_to_numpy, batch.columns)).ravel()
-        yield pa.record_batch({"total": [total.tobytes()]})
-
-    totals = df.mapInArrow(per_task, "total binary")
-    depth = math.ceil(math.log(totals.rdd.getNumPartitions() + 2, FAN_IN))
-    if depth == 1:
-        return sum((np.frombuffer(each.as_buffer()) for each in totals.toArrow()[0]), np.zeros(size))
-    return totals.rdd.map(lambda row: np.frombuffer(row.total)).treeReduce(np.add, depth)
+    """Add up the ``size`` numbers that ``summarize`` makes of the columns of each batch of rows."""
+    return sum_over_batches(df, lambda batch: summarize(*map(_to_numpy, batch.columns)), size)
 
 
 def to_document(ensemble: Ensemble) -> dict:
