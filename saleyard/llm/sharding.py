@@ -76,7 +76,7 @@ def shard_manifest(
     """
     checksum = F.coalesce(F.crc32(text_col), F.lit(0)).alias("text_crc32")
     rows = materialize(docs.select(id_col, *_group_and_size(text_col, group_col), checksum))
-    placed = lookup(rows, schedule_groups(rows, n_shards, lane_groups), ["group"])
+    placed = lookup(rows, schedule_groups(rows, n_shards, lane_groups), ["group"], small=False)
     numbered = number_rows(placed, ["shard"], ["group", id_col, "text_crc32"], "slot")
     return numbered.select(id_col, "size", "text_crc32", "shard", "slot")
 
