@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from saleyard.functions import statistics
 from saleyard.functions.draws import seeded_draw
-from saleyard.models import boosting, explain, split_search, trees
+from saleyard.models import boosting, explain, split_search, sums, trees
 from saleyard.models.boosting import Boosting
 from saleyard.models.features import FeatureSet
 from saleyard.models.forest import Forest
@@ -109,6 +109,12 @@ def test_the_first_split_is_the_best_of_all(training):
     assert error_saved(leaves, y) == pytest.approx(best, rel=1e-9)
 
 
+def test_the_sums_of_many_tasks_meet_in_a_tree(spark):
+    rows = spark.range(1000, numPartitions=sums.FAN_IN + 4)
+    found = trees.sum_over_rows(rows, lambda ids: np.array([len(ids), ids.sum()]), 2)
+    assert found.tolist() == [1000, sum(range(1000))]
+
+
 def test_searches_follow_the_number_of_trees(training):
     with mock.patch.object(boosting, "search_shapes", wraps=boosting.search_shapes) as search:
         fit_model(training, FEATURES, Boosting(n_trees=7, depth=1, trees_per_search=3))

@@ -39,6 +39,13 @@ def csv_rows(folder):
     return rows
 
 
+def test_requests_with_unknown_values_are_written_apart(spark, sample_dir, out_dir):
+    unknown = serving.encode_requests(spark, sample_dir, out_dir=out_dir).where("unseen != ''")
+    written = outputs.load(spark, f"{out_dir}/unseen_requests")
+    assert not written.isEmpty()
+    assert_same_rows(written.select(*unknown.columns), unknown)
+
+
 def test_new_ids_survive_a_stop_between_the_two_writes(spark, awkward_dir, out_dir):
     def collect(**settings):
         return crawling.collect_new_ids(spark, awkward_dir, out_dir=out_dir, **settings)
