@@ -46,7 +46,9 @@ def derive_records(records: DataFrame) -> DataFrame:
         "payload_digest",
         page.dropFields("text").alias("response"),
     )
-    contents = F.create_map(F.lit("metadata"), F.to_json(metadata), F.lit("conversion"), page["text"])
+    contents = F.create_map(
+        F.lit("metadata"), F.to_json(metadata), F.lit("conversion"), page["text"]
+    )
     derived = described.select(
         *described.columns[2:],
         page["text"].isNotNull().alias("paired"),

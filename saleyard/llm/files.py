@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The URI, as ``file``, and the ``n_bytes`` of the files below a folder. None is opened."""
     found = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return found.select(F.col("_metadata.file_path").alias("file"), F.col("length").alias("n_bytes"))
+    return found.select(
+        F.col("_metadata.file_path").alias("file"), F.col("length").alias("n_bytes")
+    )
 
 
 def open_file(uri: str) -> pa.NativeFile:

@@ -43,7 +43,9 @@ class WaveletTree:
         """How many symbols are smaller, or equal and ahead of ``at``; by default the one there."""
         for shift, (bits, n_left) in enumerate(self._levels):
             own, ones = bits.probe(at)
-            at = np.where(own if symbols is None else symbols >> shift & 1, n_left + ones, at - ones)
+            at = np.where(
+                own if symbols is None else symbols >> shift & 1, n_left + ones, at - ones
+            )
         return at
 
 

@@ -119,7 +119,9 @@ def assemble_sequences(
     sequence's capacity with the end-of-document id.
     """
     key = F.struct(id_col, "checksum").alias("key")
-    texts = docs.select(id_col, F.xxhash64(text_col).alias("checksum"), F.col(text_col).alias("text"))
+    texts = docs.select(
+        id_col, F.xxhash64(text_col).alias("checksum"), F.col(text_col).alias("text")
+    )
     distinct = texts.select(key, "text").dropDuplicates(["key"])
     tokens = distinct.select("key", tokenizer.ids("text").alias("ids"))
     piece = F.struct("position", F.slice("ids", F.col("first_token") + 1, "n_tokens").alias("ids"))

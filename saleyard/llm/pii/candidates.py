@@ -51,8 +51,12 @@ GENERATORS = (
         "at",
         rf"(?i)(?<!{_NAME}){_NAME}++(?:{_AT}| at (?={_LABEL} dot )){_LABEL}(?:{_DOT}{_LABEL})++",
     ),
-    Generator("ip", "digit", r"(?i)(?<![\w:])(?=[a-f:]{0,38}\d)[\da-f]{0,4}+(?::[\da-f]{0,4}+){2,7}+"),
-    Generator("card", "digit", r"(?<!\d)(?:\d{13,19}+|\d{4}([ .-])\d{4,6}(?:\1\d{4,5}){1,2})(?!\d)"),
+    Generator(
+        "ip", "digit", r"(?i)(?<![\w:])(?=[a-f:]{0,38}\d)[\da-f]{0,4}+(?::[\da-f]{0,4}+){2,7}+"
+    ),
+    Generator(
+        "card", "digit", r"(?<!\d)(?:\d{13,19}+|\d{4}([ .-])\d{4,6}(?:\1\d{4,5}){1,2})(?!\d)"
+    ),
     Generator("phone", "digit", r"[+(]{0,2}+\d(?:[ ()./-]{0,2}+\d){6,}+"),
     Generator("phone", "digit", r"(?<!\d)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
     Generator("national_id", "digit", r"(?<!\d)\d{3}[ -]?\d{2}[ -]?\d{4}(?!\d)"),

@@ -47,7 +47,9 @@ AMBIGUOUS = {
     "card": tuple("!" + "#" * n for n in (12, 13, 14, 15, 17)),
     "phone": ("!#########", "!##-####", "!## ### ###", "!#######"),
     "national_id": ("!########", "!## ## ####"),
-    "secret": ("#" + "%" * 31, "%" * 39 + "#", "#" + "%" * 63, "#" + "*" * 23, "^~~~~~~##", "^#" * 20),
+    "secret": (
+        "#" + "%" * 31, "%" * 39 + "#", "#" + "%" * 63, "#" + "*" * 23, "^~~~~~~##", "^#" * 20
+    ),
 }
 
 # Formats that are never personal data: dates, times, amounts, versions, lists and plain phrases.
@@ -96,9 +98,13 @@ def generated_examples(spark: SparkSession, n_texts: int = 6000, seed: int = 1)
 
 
 def _checked(value: Column) -> Column:
-    """Put the digit that makes a valid card number in the place of ``CHECK_DIGIT``, if it occurs."""
-    tried = F.transform(F.lit(list(ALPHABETS["#"])), lambda d: F.replace(value, F.lit(CHECK_DIGIT), d))
-    return F.when(value.contains(CHECK_DIGIT), F.get(F.filter(tried, passes_luhn), 0)).otherwise(value)
+    """Replace ``CHECK_DIGIT``, if it occurs, by the digit that makes a valid card number."""
+    tried = F.transform(
+        F.lit(list(ALPHABETS["#"])), lambda d: F.replace(value, F.lit(CHECK_DIGIT), d)
+    )
+    return F.when(
+        value.contains(CHECK_DIGIT), F.get(F.filter(tried, passes_luhn), 0)
+    ).otherwise(value)
 
 
 def _cases() -> list[dict]:

@@ -9,7 +9,7 @@ from saleyard.llm.spans import filter_by_reach, overlapping_runs, replace_spans
 
 
 def personal_spans(text: Column, model: SpanModel) -> Column:
-    """The spans to redact: ``start`` and ``end`` in code points, ``kind``, ``strict`` and ``score``.
+    """The spans to redact: ``start`` and ``end`` in code points, ``kind``, ``strict``, ``score``.
 
     Strict spans, the well-formed e-mail addresses, IPv4 addresses, card numbers and international
     phone numbers, always stay and score 1. A candidate is added if it reaches its kind's threshold

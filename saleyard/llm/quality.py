@@ -60,7 +60,7 @@ class Rules:
 def judge_quality(
     docs: DataFrame, rules: Rules = Rules(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per input row: its id, its measures, and whether it is ``kept`` or for what reason not.
+    """One row per input row: its id, its measures, and whether it is ``kept`` or why not.
 
     Words are runs without ASCII white space. ``word_chars`` counts their code points, ``n_symbols``
     the characters of ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier

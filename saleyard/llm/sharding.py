@@ -108,7 +108,9 @@ def _group_and_size(text_col: str, group_col: str | None) -> list[Column]:
 
 def _run_lanes(groups: DataFrame, lane: Column, loads_per_byte: list[float]) -> DataFrame:
     def run(table: pa.Table) -> pa.Table:
-        ordered = table.drop_columns("lane").sort_by([("size", "descending"), ("group", "ascending")])
+        ordered = table.drop_columns("lane").sort_by(
+            [("size", "descending"), ("group", "ascending")]
+        )
         sizes = ordered["size"].to_pylist()
         total = sum(sizes)
         loads = [load * total for load in loads_per_byte]

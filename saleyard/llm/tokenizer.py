@@ -49,7 +49,9 @@ class Tokenizer:
         """
         fields = self.rank_file.split()
         ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-        bpe = tiktoken.Encoding("bpe", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
+        bpe = tiktoken.Encoding(
+            "bpe", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={}
+        )
 
         def encode(text: str | None) -> list[int]:
             if len(text or "") <= _MAX_BLANKS:

@@ -75,7 +75,7 @@ class Calibration:
     weights: tuple[float, ...]
 
     def score(self, measured: DataFrame) -> DataFrame:
-        """Turn the result of :meth:`Dictionaries.measure` into ``n_toxic_windows`` and ``score``."""
+        """Turn rows of :meth:`Dictionaries.measure` into ``n_toxic_windows`` and ``score``."""
         n_toxic = F.col("reached")[THRESHOLDS.index(self.threshold)]
         features = _features(n_toxic, F.col("n_windows"))
         logit = sum(weight * feature for weight, feature in zip(self.weights, features))

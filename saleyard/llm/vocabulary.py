@@ -65,13 +65,17 @@ def count_vocabulary(texts: DataFrame) -> DataFrame:
     return materialize(tallies.groupBy("token").agg(F.sum("count").alias("count")))
 
 
-def draw_up_shortlist(vocabulary: DataFrame, network: Network, size: int) -> tuple[Shortlist, np.ndarray]:
+def draw_up_shortlist(
+    vocabulary: DataFrame, network: Network, size: int
+) -> tuple[Shortlist, np.ndarray]:
     """The shortlist of at most ``size`` tokens, and how often each of the network's symbols occurs.
 
     It takes whole orders of magnitude of the count, so the vocabulary need not be sorted.
     """
     count = F.col("count")
-    by_magnitude = vocabulary.groupBy(F.floor(F.log2(count))).agg(F.count("*"), F.max(count), F.sum(count))
+    by_magnitude = vocabulary.groupBy(F.floor(F.log2(count))).agg(
+        F.count("*"), F.max(count), F.sum(count)
+    )
     most_if_rare, rare_total = 0, 1
     for magnitude, n_tokens, most, total in sorted(by_magnitude.collect(), reverse=True):
         if (size := size - n_tokens) < 0:

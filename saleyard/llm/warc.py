@@ -26,7 +26,9 @@ _GZIP_MAGIC = b"\x1f\x8b"
 
 def header(headers: Column | str, name: str) -> Column:
     """The value of a header, whose name may be in any case; null if it is missing."""
-    return F.get(F.map_values(F.map_filter(headers, lambda key, _: F.lower(key) == name.lower())), 0)
+    return F.get(
+        F.map_values(F.map_filter(headers, lambda key, _: F.lower(key) == name.lower())), 0
+    )
 
 
 def digest(data: Column) -> Column:
@@ -92,7 +94,9 @@ def write_warc(records: DataFrame, path: str, suffix: str = ".warc.gz", level: i
         folder = outputs.make_folder(spark, staging)
 
         def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with create_file(f"{folder}/part-{TaskContext.get().partitionId():05d}{suffix}") as file:
+            with create_file(
+                f"{folder}/part-{TaskContext.get().partitionId():05d}{suffix}"
+            ) as file:
                 for batch in batches:
                     for record in batch[0]:
                         file.write(gzip.compress(record.as_py(), level, mtime=0))

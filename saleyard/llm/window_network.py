@@ -1,7 +1,7 @@
 """A small network that predicts each symbol of a sequence from its neighbours on both sides.
 
 The neighbours' embeddings feed one rectified layer, which never sees the symbol in the middle. The
-output is a softmax in two levels: first over classes of equally many symbols, then within the class.
+output is a softmax in two levels: over classes of equally many symbols, then within the class.
 """
 
 from dataclasses import dataclass

@@ -27,7 +27,9 @@ def run(spark, tmp_path, out_dir, monkeypatch):
 
 def test_nested_settings_are_options():
     training = '{"epochs": 2, "network": {"hidden": 64}}'
-    parsed = cli.build_parser([queries]).parse_args(["pseudo_likelihoods", "d", "--training", training])
+    parsed = cli.build_parser([queries]).parse_args(
+        ["pseudo_likelihoods", "d", "--training", training]
+    )
     assert (parsed.training.epochs, parsed.training.network) == (2, Network(hidden=64))
 
 

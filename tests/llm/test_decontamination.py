@@ -65,7 +65,9 @@ def test_the_index_locates_every_occurrence(symbols, phrase, sample_rate):
     assert sorted(starts) == expected
 
 
-@pytest.mark.parametrize("search", [Search(4), Search(4, shard_bytes=200, benchmark_block_bytes=250)])
+@pytest.mark.parametrize(
+    "search", [Search(4), Search(4, shard_bytes=200, benchmark_block_bytes=250)]
+)
 def test_hits_equal_brute_force_however_the_work_is_cut(spark, search):
     draw = random.Random(2)
 
@@ -100,7 +102,9 @@ def test_removal_cuts_the_spans_and_leaves_no_phrase(spark):
 
 def test_either_table_may_be_empty(spark):
     assert find_leaks(table(spark, []), benchmark(spark, [(1, "a")])).collect() == []
-    assert find_leaks(table(spark, [(1, "a")]), benchmark(spark, [])).collect() == [(1, 1, 0, [], [])]
+    assert find_leaks(
+        table(spark, [(1, "a")]), benchmark(spark, [])
+    ).collect() == [(1, 1, 0, [], [])]
 
 
 def test_the_job_equals_brute_force(spark, sample_dir):

@@ -44,11 +44,15 @@ def test_the_sequences_give_back_every_document(spark, tokenizer):
     pieces = plan.orderBy("first_token").collect()
     assert bag(pieces) == bag(pack_documents(docs.repartition(2), tokenizer, costs, 200).collect())
 
-    sequences = {row.sequence_id: row for row in assemble_sequences(docs, plan, tokenizer).collect()}
+    sequences = {
+        row.sequence_id: row for row in assemble_sequences(docs, plan, tokenizer).collect()
+    }
     restored, used = defaultdict(list), defaultdict(int)
     for piece in pieces:
         sequence = sequences[piece.sequence_id]
-        assert len(sequence.input_ids) == piece.capacity == min(n for n in costs if n >= piece.filled)
+        assert len(sequence.input_ids) == piece.capacity == min(
+            n for n in costs if n >= piece.filled
+        )
         assert piece.position in sequence.starts
         restored[piece[:3]] += sequence.input_ids[piece.position : piece.position + piece.n_tokens]
         used[piece.sequence_id] += piece.n_tokens
@@ -71,6 +75,8 @@ def test_an_empty_table_gives_no_rows(spark, tokenizer):
 
 
 def test_the_job_uses_several_lengths_and_pads_little(spark, sample_dir):
-    sequences = queries.packed_sequences(spark, sample_dir).toPandas().groupby("sequence_id").first()
+    sequences = queries.packed_sequences(
+        spark, sample_dir
+    ).toPandas().groupby("sequence_id").first()
     assert sequences.capacity.nunique() > 2
     assert sequences.filled.sum() > 0.995 * sequences.capacity.sum()

@@ -59,7 +59,9 @@ def test_each_band_rejects_its_kind_of_text(spark):
     verdicts = judge_quality(docs).orderBy("doc_id").collect()
     assert [(row.reason, row.kept) for row in verdicts] == [(why, why is None) for why in texts]
     good = texts[None].encode()
-    assert verdicts[0].ratio == pytest.approx(len(zstandard.compress(good, 3)) / len(good), abs=0.01)
+    assert verdicts[0].ratio == pytest.approx(
+        len(zstandard.compress(good, 3)) / len(good), abs=0.01
+    )
     assert keep_good(docs).collect() == docs.where("doc_id = 0").collect()
 
 

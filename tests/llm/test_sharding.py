@@ -50,7 +50,9 @@ def test_lanes_balance_about_as_well_as_one_heap_beside_a_huge_group(spark):
 
 
 def test_odd_rows_are_all_placed_and_written(spark, as_if_large, out_dir):
-    rows = [(no, prose(5 + no % 40, no % 40) if no % 3 else "copy") for no in range(300)] + odd_rows()
+    rows = [
+        (no, prose(5 + no % 40, no % 40) if no % 3 else "copy") for no in range(300)
+    ] + odd_rows()
     manifest = shard_manifest(table(spark, rows), 4)
     expected = [(i, len((t or "").encode()) + 8, crc32((t or "").encode())) for i, t in rows]
     placed = manifest.collect()

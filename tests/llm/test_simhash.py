@@ -55,7 +55,9 @@ def rows():
 @pytest.mark.parametrize("radius", range(5))
 def test_some_mask_hides_any_bits_within_the_radius(radius):
     masks = np.array(covering_masks(radius, seed=radius)).view(np.uint64)
-    flips = np.array([sum(bits) for bits in combinations([1 << n for n in range(64)], radius)], "u8")
+    flips = np.array(
+        [sum(bits) for bits in combinations([1 << n for n in range(64)], radius)], "u8"
+    )
     assert len(masks) == 2 ** (radius + 1) - 1 and np.bitwise_count(masks).min() >= 32
     assert np.logical_or.reduce([flips & mask == 0 for mask in masks]).all()
 
@@ -83,7 +85,9 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark):
     links = near_links(prints, radius=2, bucket_size=12).collect()
     assert all(high > low and (high ^ low).bit_count() <= 8 for high, low in links)
     roots = dict(component_roots(local_table(spark, links, "high long, low long")).collect())
-    assert roots == {node: min(group) for node, group in groups_of(cloud, 2).items() if group - {node}}
+    assert roots == {
+        node: min(group) for node, group in groups_of(cloud, 2).items() if group - {node}
+    }
 
 
 def test_components_of_a_long_chain_and_a_large_star(spark):

@@ -44,7 +44,9 @@ def digest(data):
 
 
 def record(name, block, kind="response", *more):
-    lines = [f"warc-type: {kind}", f"WARC-Record-ID: <urn:{name}>", "WARC-Date: 2025-01-01T00:00:00Z"]
+    lines = [
+        f"warc-type: {kind}", f"WARC-Record-ID: <urn:{name}>", "WARC-Date: 2025-01-01T00:00:00Z"
+    ]
     lines += [f"WARC-Target-URI: http://example.org/{name}", f"Content-Length: {len(block)}", *more]
     return "\r\n".join(["WARC/1.0", *lines, "\r\n"]).encode() + block + b"\r\n\r\n"
 
@@ -56,7 +58,9 @@ def http(headers, payload):
 @pytest.fixture
 def records(spark, tmp_path):
     parts = [
-        record(name, http(headers, body), "response", f"WARC-Payload-Digest: {digest(PAGE.encode())}")
+        record(
+            name, http(headers, body), "response", f"WARC-Payload-Digest: {digest(PAGE.encode())}"
+        )
         for name, (headers, body, _) in RESPONSES.items()
     ]
     (folder := tmp_path / "crawl").mkdir()
@@ -66,10 +70,16 @@ def records(spark, tmp_path):
 
 
 def test_responses_become_linked_metadata_and_text(records):
-    derived = {(row.refers_to[5:-1], row.warc_type): row for row in derive_records(records).collect()}
-    texts = {name: row.block.decode() for (name, kind), row in derived.items() if kind == "conversion"}
+    derived = {
+        (row.refers_to[5:-1], row.warc_type): row for row in derive_records(records).collect()
+    }
+    texts = {
+        name: row.block.decode() for (name, kind), row in derived.items() if kind == "conversion"
+    }
     assert texts == {name: text for name, (_, _, text) in RESPONSES.items() if text is not None}
-    assert len({UUID(row.record_id[1:-1]) for row in derived.values()}) == len(RESPONSES) + len(texts)
+    assert len(
+        {UUID(row.record_id[1:-1]) for row in derived.values()}
+    ) == len(RESPONSES) + len(texts)
 
     for (name, kind), row in derived.items():
         headers, payload, _ = RESPONSES[name]
@@ -96,7 +106,9 @@ def test_written_derivatives_read_back_the_same(spark, records, out_dir):
     folders = write_derivatives(records, out_dir)
     assert contents(read_warc(list_files(spark, out_dir))) == contents(derive_records(records))
     whole = b"".join(gzip.decompress(p.read_bytes()) for p in Path(folders["conversion"]).iterdir())
-    assert whole.startswith(b"WARC/1.1\r\nWARC-Type: conversion\r\n") and whole.endswith(b"\r\n\r\n")
+    assert whole.startswith(
+        b"WARC/1.1\r\nWARC-Type: conversion\r\n"
+    ) and whole.endswith(b"\r\n\r\n")
 
 
 def test_damaged_files_give_what_can_be_read(spark, tmp_path):
@@ -110,7 +122,9 @@ def test_damaged_files_give_what_can_be_read(spark, tmp_path):
 
 def test_nulls_repeats_and_extra_columns(spark):
     bare = ([("WARC-Type", "response")], None)
-    rows = local_table(spark, [bare, bare, (None, b"x")], "headers map<string,string>, block binary")
+    rows = local_table(
+        spark, [bare, bare, (None, b"x")], "headers map<string,string>, block binary"
+    )
     clashing = rows.withColumns(dict.fromkeys(["page", "refers_to", "warc_type"], F.lit(1)))
     first, second = derive_records(clashing).collect()
     assert first == second and json.loads(first.block)["response"]["problem"] == "not_http"
