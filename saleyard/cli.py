@@ -120,7 +120,9 @@ def _shaped_like(default: object, value: object) -> object:
         raise TypeError(f"expected JSON of the same form as {default}")
     if dataclasses.is_dataclass(default):
         groups = {name for name, own in vars(default).items() if dataclasses.is_dataclass(own)}
-        inner = {name: _shaped_like(getattr(default, name), value[name]) for name in groups & {*value}}
+        inner = {
+            name: _shaped_like(getattr(default, name), value[name]) for name in groups & {*value}
+        }
         return dataclasses.replace(default, **value | inner)
     example = next(iter(default.values())) if isinstance(default, Mapping) else None
     if dataclasses.is_dataclass(example):

@@ -81,7 +81,7 @@ class Boosting:
         return np.random.default_rng(self.seed).permuted(drawn, axis=1)
 
     def fit(self, rows: BinnedRows) -> Ensemble:
-        """Boost from the mean label. Residuals are checkpointed per block, so lineage never grows."""
+        """Boost from the mean label. Residuals are checkpointed per block, to cut the lineage."""
         samples, growth = self.samples(), (self.depth, self.min_leaf_rows, self.learning_rate)
         cells = self._merge_into_cells(rows, samples.shape[1])
         run = LEAVES_PER_RUN // 2**self.depth
@@ -90,7 +90,9 @@ class Boosting:
             cells, added = materialize(cells), []
             shapes = search_shapes(cells, rows.n_bins, block, *growth)
             for at in range(0, len(block), run):
-                added += self._steps(cells, added, shapes[at : at + run], block[at : at + run], gains)
+                added += self._steps(
+                    cells, added, shapes[at : at + run], block[at : at + run], gains
+                )
             trees += added
             residual = F.col("label") - prediction(Ensemble(0.0, added, []), "bins")
             cells = cells.withColumn("label", on_grid(residual))
@@ -135,7 +137,7 @@ def _leaf_offsets(shapes: list[Shape]) -> np.ndarray:
 def _leaf_statistics(
     cells: DataFrame, earlier: list[Tree], shapes: list[Shape], samples: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that any two leaves share, and each leaf's residual sum, in the later one's sample."""
+    """The rows that two leaves share in the later one's sample, and each leaf's residual sum."""
     starts, predict = _leaf_offsets(shapes), predictor(Ensemble(0.0, earlier, []))
     n_leaves = starts[-1]
 

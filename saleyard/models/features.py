@@ -66,7 +66,7 @@ class BinnedRows:
 
 
 def value_counts(rows: DataFrame, features: FeatureSet) -> DataFrame:
-    """Per ``feature`` and category ``value`` or number ``level``: ``n_rows`` and the label ``total``.
+    """Per ``feature`` and category ``value`` or number ``level``: ``n_rows`` and label ``total``.
 
     Rows without a label only add their values.
     """
@@ -116,7 +116,9 @@ def bin_edges(
         middle = (F.col("before") + F.col("n_rows") / 2) / F.col("total")
         bins = ranked.groupBy("feature", F.floor(middle * number_bins))
         least |= _levels_by_feature(bins.agg(F.min("level").alias("level")))
-    inner = ([each for each in least.get(name, [])[1:] if each < math.inf] for name in features.binned)
+    inner = (
+        [each for each in least.get(name, [])[1:] if each < math.inf] for name in features.binned
+    )
     # A constant feature gets an edge that nothing reaches, as binning needs at least one.
     return [edges or [sys.float_info.max] for edges in inner] + [[1.0]] * len(features.flags)
 

@@ -25,12 +25,12 @@ def search_shapes(
 
     ``cells`` has ``bins``, ``lot``, ``weight`` and ``label``. Each split is the one that lowers the
     squared error of the tree's own sample most, and leaves ``min_leaf_rows`` of it on either side.
-    So that a tree does not just repeat the earlier ones, it discounts what they are expected to take
+    So that a tree does not repeat the earlier ones, it discounts what they are expected to take
     out of the labels: for each of their splits, ``rate`` times its effect on that feature's bins.
     """
     n_trees, owner = len(samples), np.repeat(np.arange(len(n_bins)), n_bins)
     offsets, taken = np.cumsum([0, *n_bins]), np.zeros((n_trees, len(owner)))
-    # Per tree and node, feature and threshold. Node 1 is the root, and n has children 2n and 2n + 1.
+    # Per tree and node, feature and threshold. Node 1 is the root; n has children 2n and 2n + 1.
     splits = np.tile([0, _NO_SPLIT], (n_trees, 2**depth, 1))
 
     def split_nodes(tree: int, sizes: np.ndarray, sums: np.ndarray) -> None:
@@ -61,7 +61,7 @@ def search_shapes(
 def _histograms(
     cells: DataFrame, offsets: np.ndarray, samples: np.ndarray, splits: np.ndarray, level: int
 ) -> np.ndarray:
-    """Per tree, the rows and the label sum of each node of the level in each bin of each feature."""
+    """Per tree, the rows and the label sum of each of the level's nodes in every feature's bins."""
     shape = (len(samples), 2, 2**level, offsets[-1])
 
     def summarize(x: np.ndarray, lot: np.ndarray, weight: np.ndarray, label: np.ndarray):
@@ -71,7 +71,9 @@ def _histograms(
             node = np.ones(len(rows), np.intp)
             for _ in range(level):
                 node = 2 * node + (x[features[node], rows] >= thresholds[node])
-            places = (x.take(rows, axis=1) + offsets[:-1, None] + (node - shape[2]) * shape[3]).ravel()
+            places = (
+                x.take(rows, axis=1) + offsets[:-1, None] + (node - shape[2]) * shape[3]
+            ).ravel()
             for kind, values in enumerate((weight[rows], weight[rows] * label[rows])):
                 found[tree, kind] = np.bincount(places, np.tile(values, len(x)), found.shape[2])
         return found

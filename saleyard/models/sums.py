@@ -25,5 +25,7 @@ def sum_over_batches(
     totals = df.mapInArrow(per_task, "total binary")
     depth = math.ceil(math.log(df.rdd.getNumPartitions() + 2, FAN_IN))
     if depth == 1:
-        return sum((np.frombuffer(each.as_buffer()) for each in totals.toArrow()[0]), np.zeros(size))
+        return sum(
+            (np.frombuffer(each.as_buffer()) for each in totals.toArrow()[0]), np.zeros(size)
+        )
     return totals.rdd.map(lambda row: np.frombuffer(row.total)).treeReduce(np.add, depth)

@@ -29,8 +29,8 @@ class Ridge:
     """``penalty`` weighs the squared coefficients against the sum of squared errors.
 
     At every size of vocabulary a term's coefficient is that of its hash among ``n_slots``, so the
-    regression has a fixed size. The fit ends when a pass adds less than ``tolerance`` times the gain
-    so far, and says so if ``max_passes`` were not enough for that.
+    regression has a fixed size. The fit ends when a pass adds less than ``tolerance`` times the
+    gain so far, and says so if ``max_passes`` were not enough for that.
     """
 
     penalty: float = 3.0
@@ -57,7 +57,7 @@ class TextModel:
         return tfidf(documents.select("id", "tokens"), self.terms, carry=["coefficient"])
 
     def score(self, documents: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-        """Add the ``prediction``, and of the known terms ``n_terms``, ``n_known`` and ``weight_sum``.
+        """Add the ``prediction``, and of known terms ``n_terms``, ``n_known`` and ``weight_sum``.
 
         ``weights`` is the result of :meth:`weigh`, if that has been stored already.
         """
@@ -131,7 +131,9 @@ def _solve(rows: DataFrame, settings: Ridge) -> tuple[np.ndarray, int, bool]:
     for n_passes in range(1, settings.max_passes + 1):
         if (distance := left @ (left / scales)) == 0:
             return solution, n_passes - 1, True
-        bent = sum_over_batches(rows, partial(_gram_product, direction), size) + penalties * direction
+        bent = sum_over_batches(
+            rows, partial(_gram_product, direction), size
+        ) + penalties * direction
         step = distance / (direction @ bent)
         solution, left = solution + step * direction, left - step * bent
         gained += step * distance

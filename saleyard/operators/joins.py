@@ -34,8 +34,8 @@ def lookup(
 
     A table measured to be small is broadcast; pass ``small`` if :func:`fits_broadcast` has been
     asked already. A larger one is shuffled with the most frequent keys of ``rows`` salted, after
-    which no unsalted key holds more than a thousand rows or a thousandth of them. If the table itself
-    can rank its keys by ``frequency``, that spares a pass over the rows.
+    which no unsalted key holds more than a thousand rows or a thousandth of them. If the table
+    itself can rank its keys by ``frequency``, that spares a pass over the rows.
     """
     if fits_broadcast(table) if small is None else small:
         return rows.join(F.broadcast(table), list(on), how)

@@ -118,7 +118,9 @@ def apply_text_model(
     if not model_dir:
         tables = inputs.AD_AND_WORD_TABLES
         shared = inputs.workspace(spark, data_dir, out_dir, tables)
-        model_dir = inputs.product_of(text_price_model, spark, data_dir, shared, "text_model", tables)
+        model_dir = inputs.product_of(
+            text_price_model, spark, data_dir, shared, "text_model", tables
+        )
     model = read_text_model(spark, outputs.current(spark, model_dir))
     folder = outputs.output_dir(spark, out_dir)
     ads = inputs.page_ads(spark, data_dir).withColumnRenamed("row_no", "fetch_id")

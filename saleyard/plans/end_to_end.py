@@ -89,7 +89,9 @@ def sources_to_model(
     test_estimate = F.when(F.col("subset") == TEST, F.col("estimate")).alias("test_estimate")
     tried = with_estimates(trial, frame).select(*frame.columns, test_estimate)
     columns = ("id", "origin", "subset", "price", "test_estimate", "estimate")
-    scored = outputs.store(with_estimates(saved, tried).select(*columns), f"{folder}/source_estimates")
+    scored = outputs.store(
+        with_estimates(saved, tried).select(*columns), f"{folder}/source_estimates"
+    )
     r2 = statistics.r2(F.log10("test_estimate"), F.log10("price")).alias("r2")
     tested = scored.dropna(subset="test_estimate").agg(F.count("*").alias("n_ads"), r2)
     outputs.report(tested, f"{folder}/trial_report")
@@ -138,7 +140,9 @@ def pages_to_quotes(
         source += f"{own};"
         done[stage] = outputs.refresh(spark, f"{stages}/{stage.__name__}", stage, source)
 
-    quotes, rejects = (spark.read.parquet(f"{done[quote]}/{name}") for name in ("quotes", "rejects"))
+    quotes, rejects = (
+        spark.read.parquet(f"{done[quote]}/{name}") for name in ("quotes", "rejects")
+    )
     n_ads = F.lit(read_model(spark, done[train]).n_rows).cast("bigint")
     return quotes.unionByName(rejects, allowMissingColumns=True).select(
         "request_id", "status", n_ads.alias("n_training_ads"), "estimate", "verdict"

@@ -60,7 +60,7 @@ def error_by_feature(
 ) -> DataFrame:
     """Break the error of a table of estimates, or the baseline's, down by feature value.
 
-    The stored table has a folder per feature, in which the values are sorted, worst first. Null is a
+    The stored table has a folder per feature, with the values sorted, worst first. Null is a
     value like any other, so every ad counts once under each feature.
     """
     scored = _estimates(spark, data_dir, estimates_dir)

@@ -105,7 +105,9 @@ def explain_skill_model(
     if not model_dir:
         tables = inputs.AD_AND_WORD_TABLES
         folder = inputs.workspace(spark, data_dir, out_dir, tables)
-        model_dir = inputs.product_of(train_skill_model, spark, data_dir, folder, "skill_model", tables)
+        model_dir = inputs.product_of(
+            train_skill_model, spark, data_dir, folder, "skill_model", tables
+        )
     model, (ads, flags) = load_model(spark, model_dir), inputs.skill_frame(spark, data_dir)
     skills = {flag: skill for skill, flag in flags.items()}
     dependence = explain.PartialDependence(model, ads, [(flag,) for flag in model.features.flags])

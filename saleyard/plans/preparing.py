@@ -210,7 +210,7 @@ def with_codes(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _load_source(spark: SparkSession, data_dir: str, origin: str, folder: str) -> DataFrame:
-    """A source's ads, with their place in it as ``row_no``. What can't be read goes to the folder."""
+    """A source's ads, with their place in it as ``row_no``. Unreadable ones go to the folder."""
     rows = spread(read_table(spark, data_dir, SOURCE_TABLES[origin]))
     if origin == "csv":
         parsed = materialize(csv_batches.parse_batches(rows, {"gender": UNRECORDED_GENDER}))

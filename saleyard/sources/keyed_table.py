@@ -2,7 +2,7 @@
 
 A change writes only its own rows, and readers pick among the versions of a key. Once the changes
 hold as many rows as the snapshot, the next part is a new snapshot. So all the snapshots together
-cost at most twice the rows that ever arrived, however large the table and however small the changes.
+cost at most twice the rows that ever arrived, however large the table or small the changes.
 """
 
 from collections.abc import Callable
@@ -38,7 +38,7 @@ class KeyedTable:
         return self.choose(self._versions())
 
     def merge(self, arrived: DataFrame, part: int) -> None:
-        """Apply the rows, all at once, as the next part from 0. Repeating a part changes nothing."""
+        """Apply all rows at once, as the next part from 0. Repeating a part changes nothing."""
 
         def write(folder: str) -> None:
             tally = self._tally()

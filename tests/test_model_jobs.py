@@ -343,13 +343,17 @@ def test_apply_text_model(run, written, sample_dir, workspace):
     assert len(written("page_description_weights")) == scored.n_terms.sum()
 
     idf = stated(sample_dir, "training_vocabulary").to_pandas().set_index("term").idf
-    stop_words = set(pd.read_parquet(f"{sample_dir}/word_lists.parquet").query("kind == 'stop'").term)
+    stop_words = set(
+        pd.read_parquet(f"{sample_dir}/word_lists.parquet").query("kind == 'stop'").term
+    )
     texts = stated(sample_dir, "extract_ads").to_pandas().set_index("fetch_id").description
     for row in scored.itertuples():
         words = re.findall(r"\w{2,}", texts[row.fetch_id].lower())
         counts = pd.Series([word for word in words if word not in stop_words]).value_counts()
         raw = (counts * idf.reindex(counts.index)).dropna()
-        expected = counts.sum(), counts.drop(raw.index).sum(), len(raw), (raw / np.linalg.norm(raw)).sum()
+        expected = counts.sum(), counts.drop(raw.index).sum(), len(raw), (
+            raw / np.linalg.norm(raw)
+        ).sum()
         assert (row.n_tokens, row.n_unknown, row.n_terms, row.weight_sum) == approx(expected)
 
 

@@ -154,7 +154,9 @@ def test_every_subsampled_tree_is_a_step_on_a_sample_of_its_own(training):
         leaves = trees.leaf_numbers(shape, x)
         sizes = np.bincount(leaves[own], minlength=len(values))
         assert sizes.min() >= 13
-        assert values == pytest.approx(0.02 * np.bincount(leaves[own], residual[own]) / sizes, abs=1e-6)
+        assert values == pytest.approx(
+            0.02 * np.bincount(leaves[own], residual[own]) / sizes, abs=1e-6
+        )
         residual = residual - values[leaves]
 
 

@@ -77,7 +77,9 @@ def test_with_a_small_vocabulary_documents_are_shuffled_whole_and_words_never(we
 def test_with_a_large_vocabulary_only_counted_terms_are_shuffled_and_twice(spark, weights, plan_of):
     with planned_as_if_large(spark):
         large = weights()
-        exchanges = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(large), re.MULTILINE)
+        exchanges = re.findall(
+            r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(large), re.MULTILINE
+        )
         rows = large.toArrow()
     of_documents = [columns for columns in exchanges if re.search(r"\bid#", columns)]
     assert len(of_documents) == 2 and all("tf#" in columns for columns in of_documents)

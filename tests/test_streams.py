@@ -122,7 +122,9 @@ def test_a_small_portion_of_scattered_ids_writes_only_its_own_rows(spark, landin
 
 
 def test_repeats_are_dropped_without_python(spark, tmp_path, capsys):
-    arrivals.first_arrivals(arrivals.watch_table(spark, str(tmp_path), "scraped_ads"), "row_no").explain()
+    arrivals.first_arrivals(
+        arrivals.watch_table(spark, str(tmp_path), "scraped_ads"), "row_no"
+    ).explain()
     plan = capsys.readouterr().out
     assert "Deduplicate" in plan and "Arrow" not in plan
 
@@ -152,7 +154,9 @@ def test_score_ads(interrupted, awkward_dir, trained):
 def test_an_ad_of_an_unseen_category_is_set_aside(landing, resume, trained):
     write_rows(landing / "new.parquet", "scraped_ads", [ad(1, 1, color="Mauve"), ad(2, 2)])
     found = resume(streams.stream_score_ads, model_dir=trained[0]).orderBy("row_no").collect()
-    assert [(row.status, row.estimate is None) for row in found] == [("unseen", True), ("scored", False)]
+    assert [
+        (row.status, row.estimate is None) for row in found
+    ] == [("unseen", True), ("scored", False)]
 
 
 def test_quotes(spark, interrupted, awkward_dir, trained):

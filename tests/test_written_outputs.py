@@ -115,9 +115,13 @@ def test_scraping_goes_on_after_the_last_finished_batch(spark, tmp_path, out_dir
     )
 
 
-def test_a_late_page_gets_a_new_batch_and_each_commit_its_number_of_batches(spark, tmp_path, out_dir):
+def test_a_late_page_gets_a_new_batch_and_each_commit_its_number_of_batches(
+    spark, tmp_path, out_dir
+):
     def scrape(*ids):
-        data_dir = write_tables(tmp_path / str(len(ids)), ad_pages=[page(no, no, None) for no in ids])
+        data_dir = write_tables(
+            tmp_path / str(len(ids)), ad_pages=[page(no, no, None) for no in ids]
+        )
         small = {"batch_size": 2, "batches_per_commit": 2}
         batches = scraping.scrape_batches(spark, data_dir, out_dir=out_dir, **small)
         return sorted(batches.select("batch_start", "first_id", "last_id", "n_ids").collect())
@@ -143,7 +147,9 @@ def test_a_collection_round_loses_no_id_that_is_marked_as_seen(spark, tmp_path,
 
     with stopped_at("batches/part=1"):
         collect()
-    stored = [(2, "Arena", 0, "ad", 8), (3, "Arena", 0, "no_html", 9), (4, "Arena", 2, "no_page", None)]
+    stored = [
+        (2, "Arena", 0, "ad", 8), (3, "Arena", 0, "no_html", 9), (4, "Arena", 2, "no_page", None)
+    ]
     assert collect() == stored
     finished = file_times(f"{out_dir}/batches")
     assert collect() == stored and file_times(f"{out_dir}/batches") == finished
@@ -306,7 +312,9 @@ def test_null_values_and_folds_are_groups_like_any_other(spark, empty_dir, out_d
     rows = [(None, None, 100, 150.0, 0.5), (None, 1, 100, 90.0, 0.1), ("Slate", 1, 10, 19.0, 0.9)]
     schema = "color string, fold int, price long, estimate double, rel_error double"
     outputs.store(spark.createDataFrame(rows, schema), out_dir)
-    errors = evaluating.error_by_feature(spark, empty_dir, estimates_dir=out_dir, features=["color"])
+    errors = evaluating.error_by_feature(
+        spark, empty_dir, estimates_dir=out_dir, features=["color"]
+    )
     assert dict(errors.select("feature_value", "n_ads").collect()) == {None: 2, "Slate": 1}
     metrics = evaluating.error_metrics(spark, empty_dir, estimates_dir=out_dir)
     assert dict(metrics.select("fold", "n_ads").collect()) == {None: 1, "1": 2, "mean": 3}
