@@ -39,11 +39,13 @@ from saleyard.session import materialize
 
 MAX_DEPTH = 10
 
-# Steps 2 and 3 take the trees of a block in runs of so many leaves: 8 MB of shared-row counts.
+# Steps 2 and 3 take the trees of a block in runs of so many leaves: 4 MB of shared-row counts.
 LEAVES_PER_RUN = 2**MAX_DEPTH
 
 MIN_LOTS = 20
 
+_CODE_BITS = 8
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -138,22 +140,41 @@ def _leaf_statistics(
     cells: DataFrame, earlier: list[Tree], shapes: list[Shape], samples: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows that two leaves share in the later one's sample, and each leaf's residual sum."""
-    starts, predict = _leaf_offsets(shapes), predictor(Ensemble(0.0, earlier, []))
-    n_leaves = starts[-1]
+    sizes, predict = np.diff(_leaf_offsets(shapes)), predictor(Ensemble(0.0, earlier, []))
+    n_leaves = sizes.sum()
+    n_pairs = math.comb(n_leaves + 1, 2)
 
     def summarize(x: np.ndarray, lot: np.ndarray, weight: np.ndarray, label: np.ndarray):
         residual = np.rint((label - predict(x)) * GRID_STEPS) / GRID_STEPS
-        leaves = np.array([start + leaf_numbers(shape, x) for start, shape in zip(starts, shapes)])
-        counts, sums = [], []
-        for no, (size, sample) in enumerate(zip(np.diff(starts), samples)):
-            own, drawn = leaves[no] - starts[no], weight * sample[lot]
-            pairs = (own * n_leaves + leaves[: no + 1]).ravel()
-            counts.append(np.bincount(pairs, np.tile(drawn, no + 1), size * n_leaves))
-            sums.append(np.bincount(own, drawn * residual, size))
-        return np.concatenate([*counts, *sums])
-
-    totals = sum_over_rows(cells, summarize, (n_leaves + 1) * n_leaves).reshape(-1, n_leaves)
-    return np.maximum(totals[:-1], totals[:-1].T), totals[-1]
+        leaves = [leaf_numbers(shape, x).astype(np.intp) for shape in shapes]
+        drawn = [weight if sample.all() else weight * sample[lot] for sample in samples]
+        sums = [np.bincount(own, rows * residual, n) for own, rows, n in zip(leaves, drawn, sizes)]
+        return np.concatenate([_shared_rows(leaves, drawn, sizes), *sums])
+
+    totals = sum_over_rows(cells, summarize, n_pairs + n_leaves)
+    shared = np.zeros((n_leaves, n_leaves))
+    shared[np.tri(n_leaves, dtype=bool)] = totals[:n_pairs]
+    return np.maximum(shared, shared.T), totals[n_pairs:]
+
+
+def _shared_rows(
+    leaves: list[np.ndarray], weights: list[np.ndarray], sizes: np.ndarray
+) -> np.ndarray:
+    """The lower triangle of the rows that two leaves share, by the later tree's ``weights``.
+
+    A row's leaves in several small trees are combined into one code, so one count serves them all.
+    """
+    shared = np.zeros((sizes.sum(), sizes.sum()))
+    together = max(1, int(_CODE_BITS / math.log2(max(2, *sizes))))
+    for first in range(0, len(sizes), together):
+        some, start = sizes[first : first + together], sizes[:first].sum()
+        code, n_codes = np.ravel_multi_index(leaves[first : first + together], some), some.prod()
+        later = zip(leaves[first:], weights[first:], sizes[first:])
+        counts = [np.bincount(own * n_codes + code, rows, n * n_codes) for own, rows, n in later]
+        decode = np.hstack([np.eye(n)[leaf.ravel()] for n, leaf in zip(some, np.indices(some))])
+        by_code = np.concatenate(counts).reshape(-1, n_codes)
+        shared[start:, start : start + some.sum()] = by_code @ decode
+    return shared[np.tri(len(shared), dtype=bool)]
 
 
 def _credit_splits(

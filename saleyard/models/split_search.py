@@ -67,15 +67,16 @@ def _histograms(
     def summarize(x: np.ndarray, lot: np.ndarray, weight: np.ndarray, label: np.ndarray):
         found = np.empty((*shape[:2], shape[2] * shape[3]))
         for tree, (sample, (features, thresholds)) in enumerate(zip(samples, splits.mT)):
-            rows = np.flatnonzero(sample[lot])
+            if tree == 0 or (sample != samples[tree - 1]).any():
+                rows = np.flatnonzero(sample[lot])
+                bins = x.take(rows, axis=1) + offsets[:-1, None]
+                amounts = np.tile([weight[rows], weight[rows] * label[rows]], len(x))
+                places = np.empty_like(bins)
             node = np.ones(len(rows), np.intp)
             for _ in range(level):
                 node = 2 * node + (x[features[node], rows] >= thresholds[node])
-            places = (
-                x.take(rows, axis=1) + offsets[:-1, None] + (node - shape[2]) * shape[3]
-            ).ravel()
-            for kind, values in enumerate((weight[rows], weight[rows] * label[rows])):
-                found[tree, kind] = np.bincount(places, np.tile(values, len(x)), found.shape[2])
+            np.add(bins, (node - shape[2]) * shape[3], out=places)
+            found[tree] = [np.bincount(places.ravel(), each, found.shape[2]) for each in amounts]
         return found
 
     return sum_over_rows(cells, summarize, np.prod(shape)).reshape(shape)

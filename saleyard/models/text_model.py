@@ -131,9 +131,8 @@ def _solve(rows: DataFrame, settings: Ridge) -> tuple[np.ndarray, int, bool]:
     for n_passes in range(1, settings.max_passes + 1):
         if (distance := left @ (left / scales)) == 0:
             return solution, n_passes - 1, True
-        bent = sum_over_batches(
-            rows, partial(_gram_product, direction), size
-        ) + penalties * direction
+        product = sum_over_batches(rows, partial(_gram_product, direction), size)
+        bent = product + penalties * direction
         step = distance / (direction @ bent)
         solution, left = solution + step * direction, left - step * bent
         gained += step * distance
@@ -146,7 +145,8 @@ def _solve(rows: DataFrame, settings: Ridge) -> tuple[np.ndarray, int, bool]:
 def _entries(batch: pa.RecordBatch) -> list[np.ndarray]:
     """The row, the slot and the weight of every entry."""
     slots, weights = batch["slots"], batch["weights"]
-    return [each.to_numpy() for each in (slots.value_parent_indices(), slots.flatten(), weights.flatten())]
+    columns = slots.value_parent_indices(), slots.flatten(), weights.flatten()
+    return [column.to_numpy() for column in columns]
 
 
 def _moments(size: int, batch: pa.RecordBatch) -> np.ndarray:
