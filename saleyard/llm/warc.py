@@ -21,6 +21,7 @@ BATCH_BYTES = 2**22
 
 _RECORDS = "file string, record_no long, headers map<string,string>, block binary, damage string"
 _MAX_LINE_BYTES = 2**20
+_MAX_LENGTH_DIGITS = 32
 _GZIP_MAGIC = b"\x1f\x8b"
 
 
@@ -130,7 +131,7 @@ def _read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes, str
                 name, _, value = (part.strip() for part in line.partition(":"))
                 headers[name] = f"{headers[name]}, {value}" if name in headers else value
         stated = next((v for name, v in headers.items() if name.lower() == "content-length"), "")
-        if not stated.isdecimal():
+        if not stated.isdecimal() or len(stated) > _MAX_LENGTH_DIGITS:
             yield headers, b"", "no_length"
             continue
         parts, missing = [], int(stated)

@@ -32,15 +32,20 @@ _INLINE = re.compile(rf"</?(?:{_INLINE_TAGS})(?![\w-]){_REST_OF_TAG}", re.I)
 _TAG = re.compile(rf"<[/!?]?[A-Za-z]{_REST_OF_TAG}")
 _STATUS = re.compile(rb"HTTP/[\d.]+ +(\d{3})")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n|\Z")
-_CHUNK = re.compile(rb"\s*([0-9A-Fa-f]+)[^\n]*\n")
+_CHUNK = re.compile(rb"\s*+([0-9A-Fa-f]++)[^\n]*+\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
+# Far beyond any code point; Python refuses to read numbers of some thousand digits.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,}+;?")
+
+# Charsets that browsers read as their Windows superset, and that pages therefore use as such.
+_SUPERSETS = {"ascii": "cp1252", "iso8859-1": "cp1252", "iso8859-9": "cp1254", "gb2312": "gbk"}
 
 
 def read_response(block: Column) -> Column:
     """A struct of ``status``, ``http_headers``, ``head_bytes``, ``title``, ``text`` and ``links``.
 
-    Chunked and gzipped bodies are undone, and the charset is taken from the header or the page,
-    else UTF-8. Where there is no ``text``, ``problem`` says why.
+    Chunked, gzipped and deflated bodies are undone, and the charset is taken from the header or the
+    page, else UTF-8. Where there is no ``text``, ``problem`` says why.
     """
     return per_text(block, lambda blocks: zip(*map(_read, blocks)), _PAGE)
 
@@ -63,7 +68,10 @@ def _read_body(body: bytes, headers: dict[str, str]) -> tuple:
     if "chunked" in headers.get("transfer-encoding", ""):
         body = _join_chunks(body)
     if headers.get("content-encoding", "identity") not in ("", "identity"):
-        inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        # Many servers send "deflate" without the zlib header, which is a multiple of 31.
+        wrapped = (mark := int.from_bytes(body[:2])) & 0x8F00 == 0x0800 and mark % 31 == 0
+        bare = headers["content-encoding"] == "deflate" and not wrapped
+        inflater = zlib.decompressobj(-zlib.MAX_WBITS if bare else zlib.MAX_WBITS | 32)
         try:
             body = inflater.decompress(body, MAX_INFLATED_BYTES)
         except zlib.error:
@@ -87,7 +95,9 @@ def _decode(body: bytes, media: str) -> str:
     declared = _CHARSET.search(media) or _CHARSET.search(body[:1024].decode("latin-1"))
     if declared and not body.startswith(codecs.BOM_UTF8):
         with suppress(LookupError, ValueError):
-            return body.decode(declared[1], "replace").encode(errors="replace").decode()
+            charset = codecs.lookup(declared[1]).name
+            page = body.decode(_SUPERSETS.get(charset, charset), "replace")
+            return page.encode(errors="replace").decode()
     return body.decode("utf-8-sig", "replace")
 
 
@@ -95,7 +105,11 @@ def _read_html(page: str) -> tuple[str | None, str, list[str]]:
     page = " ".join(_HIDDEN.sub("", page).split())
     title = _TITLE.search(page)
     targets = filter(None, map(_HREF.search, _ANCHOR.findall(page)))
-    links = [html.unescape(target[1].lstrip("\"'")).strip() for target in targets]
-    lines = html.unescape(_TAG.sub("\n", _INLINE.sub("", page))).split("\n")
+    links = [_unescape(target[1].lstrip("\"'")).strip() for target in targets]
+    lines = _unescape(_TAG.sub("\n", _INLINE.sub("", page))).split("\n")
     text = "\n".join(filter(None, map(str.strip, lines)))
-    return title and html.unescape(title[1]).strip(), text, links
+    return title and _unescape(title[1]).strip(), text, links
+
+
+def _unescape(text: str) -> str:
+    return html.unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))

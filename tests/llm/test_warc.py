@@ -3,6 +3,7 @@
 import base64
 import gzip
 import json
+import zlib
 from hashlib import sha1
 from pathlib import Path
 from uuid import UUID
@@ -22,6 +23,7 @@ PAGE = (
 )
 TEXT = "Café\nOne bold word\n2 < 3 grüß"
 HTML = "Content-Type: text/html"
+DEFLATE = "Content-Encoding: deflate"
 ZIPPED = gzip.compress(PAGE.encode())
 CHUNKED = b"5\r\n%s\r\n%x\r\n%s\r\n0\r\n\r\n" % (ZIPPED[:5], len(ZIPPED) - 5, ZIPPED[5:])
 
@@ -32,6 +34,11 @@ RESPONSES = {
     "no-such-charset": ([HTML + "; charset=hex"], PAGE.encode(), TEXT),
     "packed": ([HTML, "Transfer-Encoding: chunked", "Content-Encoding: gzip"], CHUNKED, TEXT),
     "text": (["Content-Type: text/plain"], b"WARC/1.1\r\n\r\n<b>", "WARC/1.1\r\n\r\n<b>"),
+    "windows": ([HTML + "; charset=latin1"], "“5 €”".encode("cp1252"), "“5 €”"),
+    "deflated": ([HTML, DEFLATE], zlib.compress(PAGE.encode()), TEXT),
+    "bare-deflate": ([HTML, DEFLATE], zlib.compress(PAGE.encode(), wbits=-15), TEXT),
+    "huge-reference": ([HTML], b"a&#%s;b" % (b"9" * 5000), "a\ufffdb"),
+    "not-chunked": ([HTML, "Transfer-Encoding: chunked"], b"a" * 10**6, "a" * 10**6),
     "empty": ([HTML], b"", ""),
     "long": ([HTML], b"<p>a" * 50_000 + b"<a <!-- <script " * 50_000, "\n".join("a" * 50_000)),
     "image": (["Content-Type: image/png"], b"\x89PNG\xff", None),
@@ -77,9 +84,8 @@ def test_responses_become_linked_metadata_and_text(records):
         name: row.block.decode() for (name, kind), row in derived.items() if kind == "conversion"
     }
     assert texts == {name: text for name, (_, _, text) in RESPONSES.items() if text is not None}
-    assert len(
-        {UUID(row.record_id[1:-1]) for row in derived.values()}
-    ) == len(RESPONSES) + len(texts)
+    ids = {UUID(row.record_id[1:-1]) for row in derived.values()}
+    assert len(ids) == len(RESPONSES) + len(texts)
 
     for (name, kind), row in derived.items():
         headers, payload, _ = RESPONSES[name]
@@ -106,9 +112,8 @@ def test_written_derivatives_read_back_the_same(spark, records, out_dir):
     folders = write_derivatives(records, out_dir)
     assert contents(read_warc(list_files(spark, out_dir))) == contents(derive_records(records))
     whole = b"".join(gzip.decompress(p.read_bytes()) for p in Path(folders["conversion"]).iterdir())
-    assert whole.startswith(
-        b"WARC/1.1\r\nWARC-Type: conversion\r\n"
-    ) and whole.endswith(b"\r\n\r\n")
+    assert whole.startswith(b"WARC/1.1\r\nWARC-Type: conversion\r\n")
+    assert whole.endswith(b"\r\n\r\n")
 
 
 def test_damaged_files_give_what_can_be_read(spark, tmp_path):
@@ -120,6 +125,13 @@ def test_damaged_files_give_what_can_be_read(spark, tmp_path):
     assert found[0].headers["Note"] == "one two, three"
 
 
+def test_a_senseless_length_spoils_only_its_own_record(spark, tmp_path):
+    senseless = b"WARC/1.0\r\nContent-Length: %s\r\n\r\n" % (b"9" * 5000)
+    (tmp_path / "1").write_bytes(senseless + record("good", b"block"))
+    found = read_warc(list_files(spark, str(tmp_path))).orderBy("record_no").collect()
+    assert [(row.damage, row.block) for row in found] == [("no_length", b""), (None, b"block")]
+
+
 def test_nulls_repeats_and_extra_columns(spark):
     bare = ([("WARC-Type", "response")], None)
     rows = local_table(
