@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from saleyard.llm.tokenizer import Tokenizer
-from saleyard.session import materialize
+from saleyard.operators.joins import lookup
+from saleyard.session import materialize, spread_by
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 POOL_PIECES = 4096
@@ -87,7 +88,7 @@ def pack_documents(
 
     key = [id_col, "checksum", "copy", "first_token"]
     pieces = (
-        sized.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        _number_copies(sized, pool_pieces)
         .withColumn("first_token", F.explode(F.sequence(F.lit(0), length - 1, F.lit(longest))))
         .select(*key, F.least(length - F.col("first_token"), F.lit(longest)).alias("n_tokens"))
     )
@@ -116,18 +117,18 @@ def assemble_sequences(
     """Carry out a plan of :func:`pack_documents`: ``sequence_id``, ``starts`` and ``input_ids``.
 
     ``starts`` has the position of each piece, for attention masks. The ids are padded to the
-    sequence's capacity with the end-of-document id.
+    sequence's capacity with the end-of-document id. A row with very many copies is tokenized once,
+    and its pieces are spread over many tasks.
     """
     key = F.struct(id_col, "checksum").alias("key")
     texts = docs.select(
         id_col, F.xxhash64(text_col).alias("checksum"), F.col(text_col).alias("text")
     )
     distinct = texts.select(key, "text").dropDuplicates(["key"])
-    tokens = distinct.select("key", tokenizer.ids("text").alias("ids"))
+    tokens = materialize(distinct.select("key", tokenizer.ids("text").alias("ids")))
     piece = F.struct("position", F.slice("ids", F.col("first_token") + 1, "n_tokens").alias("ids"))
     sequences = (
-        plan.select("*", key)
-        .join(tokens, "key")
+        lookup(materialize(plan.select("*", key)), tokens, ["key"], "inner", small=False)
         .groupBy("sequence_id", (F.col("capacity") - F.col("filled")).cast("int").alias("free"))
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     )
@@ -137,3 +138,11 @@ def assemble_sequences(
         F.col("pieces.position").alias("starts"),
         F.concat(F.flatten("pieces.ids"), padding).alias("input_ids"),
     )
+
+
+def _number_copies(counted: DataFrame, run: int) -> DataFrame:
+    """Repeat each row ``count`` times, numbered as ``copy``. Many copies go to tasks in runs."""
+    last, first = F.col("count") - 1, F.col("copy")
+    runs = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), last, F.lit(run))))
+    dealt = spread_by(runs.withColumn("run", F.xxhash64("*")), "run").drop("run")
+    return dealt.withColumn("copy", F.explode(F.sequence(first, F.least(first + run - 1, last))))

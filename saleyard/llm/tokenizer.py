@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType
 
+from saleyard.llm.texts import chunks
+
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # How byte-level BPE vocabularies of this family split text ahead of merging.
@@ -66,7 +68,7 @@ class Tokenizer:
         return encode
 
     def ids(self, text: Column | str) -> Column:
-        """The ids of each text, as :meth:`encoder` gives them."""
+        """The ids of each text, as :meth:`encoder` gives them. Broken UTF-8 is read as U+FFFD."""
         return self._apply(text, list, ArrayType(IntegerType()))
 
     def length(self, text: Column | str) -> Column:
@@ -79,6 +81,7 @@ class Tokenizer:
         def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode = self.encoder()
             for batch in batches:
-                yield pa.array([pa.scalar(finish(encode(t.as_py())), arrow_type) for t in batch])
+                texts = (text.decode(errors="replace") for chunk in chunks(batch) for text in chunk)
+                yield pa.array([pa.scalar(finish(encode(text)), arrow_type) for text in texts])
 
         return F.arrow_udf(encode_batches, result)(text)

@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from saleyard.llm import queries
 from saleyard.llm.packing import assemble_sequences, best_fit, pack_documents, training_costs
@@ -50,9 +51,8 @@ def test_the_sequences_give_back_every_document(spark, tokenizer):
     restored, used = defaultdict(list), defaultdict(int)
     for piece in pieces:
         sequence = sequences[piece.sequence_id]
-        assert len(sequence.input_ids) == piece.capacity == min(
-            n for n in costs if n >= piece.filled
-        )
+        smallest = min(n for n in costs if n >= piece.filled)
+        assert len(sequence.input_ids) == piece.capacity == smallest
         assert piece.position in sequence.starts
         restored[piece[:3]] += sequence.input_ids[piece.position : piece.position + piece.n_tokens]
         used[piece.sequence_id] += piece.n_tokens
@@ -62,6 +62,20 @@ def test_the_sequences_give_back_every_document(spark, tokenizer):
     assert bag((key[0], *ids) for key, ids in restored.items()) == expected
 
 
+def test_more_copies_than_a_pool_holds_are_all_packed(spark, tokenizer):
+    docs = table(spark, [(None, "the same")] * 250 + [(1, "the same")] * 100)
+    pieces = pack_documents(docs, tokenizer, COSTS, pool_pieces=50).select("doc_id", "copy")
+    expected = [(doc_id, copy) for doc_id, n in ((None, 250), (1, 100)) for copy in range(n)]
+    assert bag(pieces.collect()) == bag(expected)
+
+
+def test_broken_utf8_is_tokenized_as_the_replacement_character(spark, tokenizer):
+    # Corrupted on purpose for the test.
+    broken = spark.range(1).select(F.lit(b"caf\xe9 au lait").cast("string").alias("text"))
+    (ids,) = broken.select(tokenizer.ids("text")).first()
+    assert ids == tokenizer.encoder()("caf\ufffd au lait")
+
+
 def test_any_text_can_be_tokenized(tokenizer):
     encode, end = tokenizer.encoder(), tokenizer.end_of_document
     assert encode(None) == encode("") == [end]
@@ -75,8 +89,7 @@ def test_an_empty_table_gives_no_rows(spark, tokenizer):
 
 
 def test_the_job_uses_several_lengths_and_pads_little(spark, sample_dir):
-    sequences = queries.packed_sequences(
-        spark, sample_dir
-    ).toPandas().groupby("sequence_id").first()
+    pieces = queries.packed_sequences(spark, sample_dir).toPandas()
+    sequences = pieces.groupby("sequence_id").first()
     assert sequences.capacity.nunique() > 2
     assert sequences.filled.sum() > 0.995 * sequences.capacity.sum()
