@@ -5,12 +5,13 @@ encoded or random text lies above it. The band narrows with length, and is appli
 document and to its chunks, so that good prose can't hide a long bad stretch. Nothing is shuffled.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from saleyard.llm.compression import bare_compressor, compressed_sizes
 from saleyard.llm.texts import NON_BLANK, Words, beside, per_text, split_words, sum_between
@@ -78,6 +79,51 @@ def keep_good(docs: DataFrame, rules: Rules = Rules(), text_col: str = "text") -
     return beside(docs, _verdict(text_col, rules)).where("found.kept").select("row.*")
 
 
+def fit_bands(
+    trusted: DataFrame,
+    rules: Rules = Rules(),
+    tail: float = 0.005,
+    margin: float = 0.1,
+    min_texts: int = 30,
+    text_col: str = "text",
+) -> Rules:
+    """The rules with bands that suit ``trusted`` texts, such as code or prose in another script.
+
+    All texts that pass the word rules, and their chunks, are counted by ratio and by the power of
+    two nearest to their length. A length with ``min_texts`` gets the band that leaves out the share
+    ``tail`` at either end, widened by the share ``margin``. Other lengths keep the course of the
+    given bands, scaled to meet the fitted ones. Repeated texts count as often as they occur, null
+    ones are ignored, and too few texts leave the rules as they are.
+    """
+    by_chunk = per_text(text_col, lambda texts: [_chunk_ratios(rules, texts)], "each array<double>")
+    measured = trusted.select(
+        F.octet_length(text_col).alias("n_bytes"),
+        by_chunk["each"].alias("chunk_ratios"),
+        F.inline(F.array(_verdict(text_col, rules))),
+    )
+    parts = measured.where(~F.col("base_failed") & (F.col("n_bytes") > 0)).select(
+        "n_bytes", F.posexplode(F.array_prepend("chunk_ratios", F.col("ratio")))
+    )
+    length = F.when(F.col("pos") == 0, F.col("n_bytes")).otherwise(rules.chunk_bytes)
+    cells = parts.groupBy(F.round(F.log2(length)), F.round("col", 3)).count().collect()
+    powers, ratios, counts = np.reshape(cells, (-1, 3)).T
+    fitted = {
+        int(2**each): np.quantile(ratios, [tail, 1 - tail], weights=own, method="inverted_cdf")
+        for each in np.unique(powers)
+        if (own := counts * (powers == each)).sum() >= min_texts
+    }
+    if not fitted:
+        return rules
+
+    known, lengths = list(fitted), sorted({*fitted, *(n_bytes for n_bytes, _, _ in rules.bands)})
+    widened = np.multiply(list(fitted.values()), [1 - margin, 1 + margin]).T
+    limits = [
+        (given * np.interp(np.log(lengths), np.log(known), scale)).tolist()
+        for given, scale in zip(rules.band(lengths), widened / rules.band(known))
+    ]
+    return replace(rules, bands=tuple(zip(lengths, *limits)))
+
+
 def _verdict(text_col: str, rules: Rules) -> Column:
     return per_text(text_col, partial(_judge, rules), _VERDICT)
 
@@ -89,11 +135,10 @@ def _judge(rules: Rules, texts: list[bytes]) -> list:
     compressor = bare_compressor(rules.level)
     ratio = np.array([len(compressor.compress(text)) for text in texts]) / np.maximum(sizes, 1)
 
-    n_chunks, step = sizes // rules.chunk_bytes, rules.chunk_bytes
-    full = b"".join(text[: n * step] for text, n in zip(texts, n_chunks))
-    chunk_ratio = compressed_sizes(compressor, full, np.arange(0, len(full), step), step) / step
-    (low, high), (chunk_low, chunk_high) = rules.band(sizes), rules.band(step)
-    bounds = np.r_[0, np.cumsum(n_chunks)]
+    by_chunk = _chunk_ratios(rules, texts)
+    chunk_ratio, bounds = by_chunk.values.to_numpy(), by_chunk.offsets.to_numpy()
+    n_chunks = np.diff(bounds)
+    (low, high), (chunk_low, chunk_high) = rules.band(sizes), rules.band(rules.chunk_bytes)
     n_below = sum_between(chunk_ratio < chunk_low, bounds)
     n_above = sum_between(chunk_ratio > chunk_high, bounds)
 
@@ -121,6 +166,15 @@ def _judge(rules: Rules, texts: list[bytes]) -> list:
     ]
 
 
+def _chunk_ratios(rules: Rules, texts: list[bytes]) -> pa.ListArray:
+    step = rules.chunk_bytes
+    n_chunks = [len(text) // step for text in texts]
+    full = b"".join(text[: n * step] for text, n in zip(texts, n_chunks))
+    starts = np.arange(0, len(full), step)
+    sizes = compressed_sizes(bare_compressor(rules.level), full, starts, step)
+    return pa.ListArray.from_arrays(np.cumsum([0, *n_chunks]), sizes / step)
+
+
 def _duplicate_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))

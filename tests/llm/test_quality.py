@@ -9,7 +9,7 @@ import pytest
 import zstandard
 
 from saleyard.llm import queries
-from saleyard.llm.quality import Rules, judge_quality, keep_good
+from saleyard.llm.quality import Rules, fit_bands, judge_quality, keep_good
 from tests.llm.corpus import bag, odd_rows, prose, table
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -70,6 +70,20 @@ def test_limits_depend_on_the_length():
     assert list(lows) == sorted(set(lows), reverse=True) and all(lows < highs)
 
 
+def test_fitted_bands_keep_unseen_text_of_the_trusted_kind(spark):
+    def listing(n_lines, seed):
+        numbers = random.Random(seed).choices(range(10_000), k=n_lines)
+        return "\n".join(f"<entry><stock-number>{no}</stock-number></entry>" for no in numbers)
+
+    trusted = [(no, listing(20 + no, no)) for no in range(300)]
+    rules = fit_bands(table(spark, [*trusted, (None, None), (300, ""), (301, "buy now " * 500)]))
+    unseen = [(n_lines, listing(n_lines, 999)) for n_lines in (25, 100, 300, 3000)]
+    docs = table(spark, [*unseen, (0, noise(3000)), (1, listing(12, 0) + "=" * 8000)])
+    assert keep_good(docs).isEmpty()
+    assert bag(keep_good(docs, rules).select("doc_id", "text").collect()) == bag(unseen)
+    assert fit_bands(table(spark, trusted[:5])) == fit_bands(table(spark, [])) == Rules()
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert judge_quality(table(spark, [])).collect() == keep_good(table(spark, [])).collect() == []
 
