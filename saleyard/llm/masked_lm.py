@@ -14,10 +14,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleyard.functions.statistics import on_grid
+from saleyard.llm.model_files import load_fields, save_fields
 from saleyard.llm.texts import Words, chunks, per_text
 from saleyard.llm.vocabulary import (
     RARE,
@@ -65,12 +66,31 @@ class MaskedModel:
     predictor: Predictor
     vocabulary: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "MaskedModel":
+        """The model last saved at ``path``."""
+        saved = load_fields(spark, path, "vocabulary")
+        network, vocabulary = Network(**saved["network"]), saved["vocabulary"]
+        shortlist, _ = draw_up_shortlist(vocabulary, network, saved["shortlist"])
+        weights = np.array(saved["weights"], np.float32)
+        return cls(Predictor(network, weights, shortlist), vocabulary)
+
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Make this the model at ``path``. The shortlist follows from its size and the counts."""
+        fields = {
+            "network": vars(self.predictor.network),
+            "weights": self.predictor.weights.tolist(),
+            "shortlist": len(self.predictor.shortlist.tokens),
+        }
+        return save_fields(spark, path, fields, vocabulary=self.vocabulary)
+
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """One row per input row: id, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``.
 
         ``log_likelihood`` sums the natural logarithm of the probability of every token of the whole
         text, given its neighbours. A null or empty text has the sum 0 and no perplexity. Equal
-        texts score alike. Ids may be null or repeated, and other columns are ignored.
+        texts score alike, up to rounding in single precision. Ids may be null or repeated, and
+        other columns are ignored.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.predictor)
         schema = "n_tokens long, known double, rare array<long>"

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleyard.llm.model_files import load_fields, save_fields
 from saleyard.llm.pii.candidates import KINDS, MAX_FEATURE, features, propose
 from saleyard.llm.pii.examples import generated_examples
 from saleyard.llm.spans import let
@@ -43,6 +44,15 @@ class SpanModel:
     depth: int
     thresholds: dict[str, float]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SpanModel":
+        """The model last saved at ``path``."""
+        return cls(**load_fields(spark, path))
+
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Make this the model at ``path``."""
+        return save_fields(spark, path, vars(self))
+
     def probability(self, numbers: Column) -> Column:
         """How likely a candidate with these features is personal data."""
 

@@ -1,7 +1,8 @@
 """The corpus jobs: each applies one operator to a whole data folder.
 
 The folder holds the tables ``documents``, ``benchmark`` and ``labels``, or for the last two jobs
-the token files or crawl archives themselves.
+the token files or crawl archives themselves. A job that learns saves its model under ``out_dir``,
+if that is given; with ``model_dir`` it applies a saved model instead.
 """
 
 from collections.abc import Sequence
@@ -13,11 +14,11 @@ from saleyard.llm import masked_lm, toxicity
 from saleyard.llm.decontamination import Search, find_leaks
 from saleyard.llm.derivatives import write_derivatives
 from saleyard.llm.files import list_files
-from saleyard.llm.packing import LENGTHS, pack_documents, training_costs
-from saleyard.llm.pii.model import default_model
+from saleyard.llm.packing import LENGTHS, assemble_sequences, pack_documents, training_costs
+from saleyard.llm.pii.model import SpanModel, default_model
 from saleyard.llm.pii.redaction import find_personal_data
-from saleyard.llm.quality import Rules, judge_quality
-from saleyard.llm.sharding import shard_manifest
+from saleyard.llm.quality import Rules, fit_bands, judge_quality
+from saleyard.llm.sharding import shard_manifest, write_shards
 from saleyard.llm.simhash import SimHash, near_duplicate_groups
 from saleyard.llm.token_counts import count_tokens
 from saleyard.llm.tokenizer import Tokenizer
@@ -38,10 +39,17 @@ def packed_sequences(
     *,
     vocabulary: str | None = None,
     lengths: Sequence[int] = LENGTHS,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Plan where each piece of each document lies in the training sequences."""
-    tokenizer = Tokenizer.load(vocabulary)
-    return pack_documents(_texts(spark, data_dir), tokenizer, training_costs(lengths))
+    """Plan where each piece of each document lies in the training sequences.
+
+    With ``out_dir`` the plan is also carried out, and the token ids are written to ``sequences``.
+    """
+    docs, tokenizer = _texts(spark, data_dir), Tokenizer.load(vocabulary)
+    plan = pack_documents(docs, tokenizer, training_costs(lengths))
+    if out_dir:
+        outputs.store(assemble_sequences(docs, plan, tokenizer), f"{out_dir}/sequences")
+    return plan
 
 
 def toxicity_scores(
@@ -50,11 +58,22 @@ def toxicity_scores(
     *,
     training: toxicity.Training = toxicity.Training(),
     toxic_from: float = 0.3,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Score all documents for toxicity, keeping a quarter of the labels out of the training."""
+    """Score all documents for toxicity, keeping a quarter of the labels out of the training.
+
+    The model is saved as ``toxicity_model``. A saved one needs no labels.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labels = corpus_table(spark, data_dir, "labels").where(~held_out)
-    return toxicity.score_toxicity(_texts(spark, data_dir), labels, training).select(
+    docs = _texts(spark, data_dir)
+    if model_dir:
+        scored = toxicity.ToxicityModel.load(spark, model_dir).score(docs)
+    else:
+        labels = corpus_table(spark, data_dir, "labels").where(~held_out)
+        path = out_dir and f"{out_dir}/toxicity_model"
+        scored = toxicity.score_toxicity(docs, labels, training, model_path=path)
+    return scored.select(
         "doc_id",
         held_out.alias("held_out"),
         "score",
@@ -64,9 +83,17 @@ def toxicity_scores(
     )
 
 
-def shard_assignment(spark: SparkSession, data_dir: str, *, n_shards: int = 24) -> DataFrame:
-    """Deal the documents into shards of near-equal bytes, with equal texts in the same shard."""
-    return shard_manifest(corpus_table(spark, data_dir), n_shards).select(
+def shard_assignment(
+    spark: SparkSession, data_dir: str, *, n_shards: int = 24, out_dir: str | None = None
+) -> DataFrame:
+    """Deal the documents into shards of near-equal bytes, with equal texts in the same shard.
+
+    With ``out_dir`` the documents themselves are written to ``shards``.
+    """
+    docs = corpus_table(spark, data_dir)
+    if out_dir:
+        write_shards(docs, f"{out_dir}/shards", n_shards)
+    return shard_manifest(docs, n_shards).select(
         "doc_id",
         "size",
         "text_crc32",
@@ -77,8 +104,16 @@ def shard_assignment(spark: SparkSession, data_dir: str, *, n_shards: int = 24)
     )
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's personal data, with counts and a digest of the strict spans."""
+def personal_data(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """List each document's personal data, with counts and a digest of the strict spans.
+
+    The model is saved as ``span_model``.
+    """
+    model = SpanModel.load(spark, model_dir) if model_dir else default_model(spark)
+    if out_dir and not model_dir:
+        model.save(spark, f"{out_dir}/span_model")
 
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -88,7 +123,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long")
 
     strict = F.filter("spans", lambda span: span["strict"])
-    return find_personal_data(corpus_table(spark, data_dir), default_model(spark)).select(
+    return find_personal_data(corpus_table(spark, data_dir), model).select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
         F.sha2(listed(strict), 256).alias("base_sha256"),
@@ -96,17 +131,37 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str, *, rules: Rules = Rules()) -> DataFrame:
-    """Measure each document, and say whether the quality rules keep it."""
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, *, rules: Rules = Rules(), trusted_dir: str | None = None
+) -> DataFrame:
+    """Measure each document, and say whether the quality rules keep it.
+
+    With ``trusted_dir`` the compression bands are first fitted to the documents of that folder.
+    """
+    if trusted_dir:
+        rules = fit_bands(_texts(spark, trusted_dir), rules)
     return judge_quality(_texts(spark, data_dir), rules)
 
 
 def pseudo_likelihoods(
-    spark: SparkSession, data_dir: str, *, training: masked_lm.Training = masked_lm.Training()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    training: masked_lm.Training = masked_lm.Training(),
+    out_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Train the masked language model on all documents, and score each of them with it."""
+    """Train the masked language model on all documents, and score each of them with it.
+
+    The model is saved as ``language_model``.
+    """
     docs = _texts(spark, data_dir)
-    return masked_lm.train_masked_model(docs, training).score(docs)
+    if model_dir:
+        return masked_lm.MaskedModel.load(spark, model_dir).score(docs)
+    model = masked_lm.train_masked_model(docs, training)
+    if out_dir:
+        model.save(spark, f"{out_dir}/language_model")
+    return model.score(docs)
 
 
 def near_duplicates(

@@ -21,9 +21,8 @@ def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     def sweep(so_far: Column, power: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(
-            so_far, lambda own, i: F.when(i < stride, own).otherwise(
-                combine(so_far[i - stride], own)
-            )
+            so_far,
+            lambda own, i: F.when(i < stride, own).otherwise(combine(so_far[i - stride], own)),
         )
 
     def sweeps(array: Column) -> Column:

@@ -9,16 +9,18 @@ difference: each dictionary is trained on the words that are typical of its clas
 replaced by a code of eight bytes, so that only whole words match and short ones count as much.
 """
 
+from base64 import b64decode, b64encode
 from dataclasses import dataclass
 from functools import partial
 from zlib import crc32
 
 import numpy as np
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleyard.llm.compression import bare_compressor, compressed_sizes
+from saleyard.llm.model_files import load_fields, save_fields
 from saleyard.llm.texts import ALPHANUMERIC, chunks, count_up, per_text, split_words, sum_between
 from saleyard.session import materialize
 
@@ -83,23 +85,54 @@ class Calibration:
         return measured.withColumns(added).drop("reached")
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Dictionaries with their calibration: all that it takes to score documents without labels."""
+
+    dictionaries: Dictionaries
+    calibration: Calibration
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model last saved at ``path``."""
+        saved = load_fields(spark, path)
+        pairs = [tuple(map(b64decode, pair)) for pair in saved["pairs"]]
+        calibration = Calibration(saved["threshold"], tuple(saved["weights"]))
+        return cls(Dictionaries(pairs, saved["window_words"]), calibration)
+
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Make this the model at ``path``."""
+        pairs = [[b64encode(each).decode() for each in pair] for pair in self.dictionaries.pairs]
+        fields = vars(self.dictionaries) | vars(self.calibration) | {"pairs": pairs}
+        return save_fields(spark, path, fields)
+
+    def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """The result of :func:`score_toxicity`, in one pass and without a shuffle."""
+        return self.calibration.score(self.dictionaries.measure(docs, id_col, text_col))
+
+
 def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     training: Training = Training(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    model_path: str | None = None,
 ) -> DataFrame:
     """Learn from ``labels`` (id and ``toxic``, 0 or 1) and give every row a ``score`` from 0 to 1.
 
     Returns the id, ``n_windows``, ``n_toxic_windows`` and ``score``, which depends on the whole
     text and nothing else. Null and empty texts have no windows and score low, as do all texts if no
     label is toxic. Null labels and labels without a document are ignored, and an id with differing
-    labels is toxic. Ids may be null or repeated, and other columns are ignored.
+    labels is toxic. Ids may be null or repeated, and other columns are ignored. What was learned is
+    saved as a :class:`ToxicityModel` at ``model_path``, if that is given.
     """
     dictionaries = train_dictionaries(docs, labels, training, id_col, text_col)
     measured = materialize(dictionaries.measure(docs, id_col, text_col))
-    return calibrate(measured, labels, id_col).score(measured)
+    calibration = calibrate(measured, labels, id_col)
+    if model_path:
+        ToxicityModel(dictionaries, calibration).save(docs.sparkSession, model_path)
+    return calibration.score(measured)
 
 
 def train_dictionaries(
