@@ -65,10 +65,10 @@ class BinnedRows:
         return max(for_speed, math.ceil(self.n_rows / rows_per_task))
 
 
-def value_counts(rows: DataFrame, features: FeatureSet) -> DataFrame:
+def value_counts(rows: DataFrame, features: FeatureSet, *by: str) -> DataFrame:
     """Per ``feature`` and category ``value`` or number ``level``: ``n_rows`` and label ``total``.
 
-    Rows without a label only add their values.
+    Rows without a label only add their values. The groups of the columns ``by`` are counted apart.
     """
 
     def entry(name: str, value: Column, level: Column) -> Column:
@@ -79,12 +79,18 @@ def value_counts(rows: DataFrame, features: FeatureSet) -> DataFrame:
         *(entry(name, F.col(name), F.lit(None).cast("double")) for name in features.categories),
     )
     return (
-        rows.select(F.inline(entries), on_grid(F.col(features.label)).alias("label"))
-        .groupBy("feature", "value", "level")
+        rows.select(*by, F.inline(entries), on_grid(F.col(features.label)).alias("label"))
+        .groupBy(*by, "feature", "value", "level")
         .agg(F.count("label").alias("n_rows"), F.coalesce(F.sum("label"), F.lit(0)).alias("total"))
     )
 
 
+def add_up_counts(counts: DataFrame) -> DataFrame:
+    """Merge the :func:`value_counts` of several groups into those of all their rows."""
+    sums = (F.sum(name).alias(name) for name in ("n_rows", "total"))
+    return counts.groupBy("feature", "value", "level").agg(*sums)
+
+
 def category_levels(counts: DataFrame, mean_label: float) -> DataFrame:
     """``(feature, value, n_rows, level)`` for each category among the :func:`value_counts`."""
     mean = (F.col("total") + PRIOR_ROWS * mean_label) / (F.col("n_rows") + PRIOR_ROWS)

@@ -157,10 +157,17 @@ def fit_model(
 
     The categories of ``also_encode`` enter the vocabulary but have no part in the fit.
     """
-    known = rows = rows.dropna(subset=features.label)
+    known = rows.dropna(subset=features.label)
     if also_encode is not None:
         known = rows.unionByName(also_encode.select(*features.categories), allowMissingColumns=True)
-    counts = materialize(value_counts(known, features))
+    return fit_counted(rows, value_counts(known, features), features, learner)
+
+
+def fit_counted(
+    rows: DataFrame, counts: DataFrame, features: FeatureSet, learner: Learner
+) -> TreeModel:
+    """:func:`fit_model` with one reading of the rows, given their ``value_counts``."""
+    rows, counts = rows.dropna(subset=features.label), materialize(counts)
     model = _without_trees(counts, features)
     if model.n_rows == 0:
         return model

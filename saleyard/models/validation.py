@@ -5,19 +5,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleyard.models.features import FeatureSet
-from saleyard.models.tree_model import Learner, fit_model
-from saleyard.session import run_concurrently
+from saleyard.models.features import FeatureSet, add_up_counts, value_counts
+from saleyard.models.tree_model import Learner, fit_counted
+from saleyard.session import materialize, run_concurrently
 
 
 def out_of_fold(rows: DataFrame, features: FeatureSet, learner: Learner, n_folds: int) -> DataFrame:
     """Score each ``fold`` of stored rows with a model fitted on the others, side by side.
 
-    Category levels and bins are learned anew per model, so no label reaches its own fold.
+    Category levels and bins are learned anew per model, so no label reaches its own fold. One pass
+    counts the values of all folds for that.
     """
+    by_fold = materialize(value_counts(rows.dropna(subset=features.label), features, "fold"))
 
     def score_fold(fold: int) -> DataFrame:
         inside = F.col("fold") == fold
-        return fit_model(rows.where(~inside), features, learner).score(rows.where(inside))
+        counts = add_up_counts(by_fold.where(~inside))
+        return fit_counted(rows.where(~inside), counts, features, learner).score(rows.where(inside))
 
     return reduce(DataFrame.union, run_concurrently(rows.sparkSession, score_fold, range(n_folds)))

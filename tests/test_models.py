@@ -177,6 +177,11 @@ def test_no_label_reaches_the_estimates_of_its_own_fold(market):
     assert_same_rows(fold_zero(spoiled), fold_zero(market))
 
 
+def test_a_fold_is_estimated_as_by_a_separate_fit_on_the_others(market, model):
+    together = out_of_fold(market, FEATURES, SETTINGS, n_folds=3).where("fold = 0")
+    assert_same_rows(together, model.score(market.where("fold = 0")))
+
+
 def test_missing_and_unseen_values_are_scored(spark, model):
     rows = [(None, 1, "0", 0), (float("nan"), 1, "0", 0), (1e300, 9, "new", 1), (5.0, 1, None, 1)]
     odd = local_table(spark, rows, "age double, same int, breed string, flag int")

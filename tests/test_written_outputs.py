@@ -137,7 +137,12 @@ def test_a_collection_round_loses_no_id_that_is_marked_as_seen(spark, tmp_path,
         tmp_path,
         listing_pages=[listing(1, None, 1, 2, 3, 4)],
         seen_ids=[{"ad_id": 1}],
-        ad_pages=[page(6, 1, ad_html()), page(7, 2, None), page(8, 2, ad_html(), "Hills"), page(9, 3, None)],
+        ad_pages=[
+            page(6, 1, ad_html()),
+            page(7, 2, None),
+            page(8, 2, ad_html(), "Hills"),
+            page(9, 3, None),
+        ],
     )
 
     def collect():
