@@ -62,7 +62,8 @@ def test_strict_spans_equal_brute_force(spark, span_model):
 
 
 def test_endless_runs_and_very_many_spans_neither_overflow_nor_stall(spark, span_model):
-    runs = ["7" * 100_000, "1 " * 50_000, "a" * 100_000 + " 1@", "a@" + "b." * 50_000, "1.2.3.4, " * 5000]
+    runs = ["7" * 100_000, "1 " * 50_000, "a" * 100_000 + " 1@", "a@" + "b." * 50_000]
+    runs.append("1.2.3.4, " * 5000)
     rows = list(enumerate(runs))
     assert [
         len(spans) for _, spans in found_strictly(spark, rows, span_model)

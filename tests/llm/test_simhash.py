@@ -92,7 +92,8 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark):
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
     nodes = random.Random(4).sample(range(100), 100)
-    links = [*(sorted(pair)[::-1] for pair in zip(nodes, nodes[1:])), *((999, n) for n in range(500, 999))]
+    links = [sorted(pair)[::-1] for pair in zip(nodes, nodes[1:])]
+    links += [(999, n) for n in range(500, 999)]
     roots = dict(component_roots(local_table(spark, links, "high long, low long")).collect())
     assert roots == dict.fromkeys(nodes, 0) | dict.fromkeys(range(500, 1000), 500)
 
