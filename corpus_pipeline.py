@@ -13,7 +13,7 @@ from saleyard.llm.packing import pack_documents
 from saleyard.llm.pii.model import default_model
 from saleyard.llm.pii.redaction import redact
 from saleyard.llm.quality import keep_good
-from saleyard.llm.queries import corpus_table
+from saleyard.llm.queries import corpus_rules, corpus_table
 from saleyard.llm.simhash import drop_near_duplicates
 from saleyard.llm.tokenizer import Tokenizer
 from saleyard.session import spread
@@ -21,8 +21,9 @@ from saleyard.sources import outputs
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    return keep_good(spread(docs))
+    """Drop the documents that the quality rules reject, calibrated by the folder's labels."""
+    docs = spread(docs)
+    return keep_good(docs, corpus_rules(spark, docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

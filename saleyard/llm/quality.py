@@ -2,7 +2,8 @@
 
 Prose compresses to a predictable share of its length. Repetitive text falls below that band and
 encoded or random text lies above it. The band narrows with length, and is applied to each whole
-document and to its chunks, so that good prose can't hide a long bad stretch. Nothing is shuffled.
+document and to its chunks, so that good prose can't hide a long bad stretch. Texts are shuffled
+only to calibrate the bands by more labels than can be broadcast.
 """
 
 from dataclasses import dataclass, replace
@@ -15,8 +16,11 @@ from pyspark.sql import functions as F
 
 from saleyard.llm.compression import bare_compressor, compressed_sizes
 from saleyard.llm.texts import NON_BLANK, Words, beside, per_text, split_words, sum_between
+from saleyard.operators.joins import lookup
+from saleyard.session import materialize
 
 # Bytes of text, and the least and the greatest ratio of prose in an alphabetic script that long.
+# These stop only gross junk. Telling prose from tables takes bands fitted to the corpus.
 PROSE_BANDS = (
     (32, 0.65, 1.40),
     (64, 0.50, 1.20),
@@ -29,6 +33,9 @@ PROSE_BANDS = (
     (65536, 0.14, 0.63),
 )
 
+# The fewest texts whose median one wrong label can't carry off.
+_MIN_TEXTS_FOR_MEDIAN = 3
+
 _SYMBOLS = b"#*$%&|<>"
 _BLANKS_AND_CONTINUATIONS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
@@ -89,41 +96,70 @@ def fit_bands(
 ) -> Rules:
     """The rules with bands that suit ``trusted`` texts, such as code or prose in another script.
 
-    All texts that pass the word rules, and their chunks, are counted by ratio and by the power of
-    two nearest to their length. A length with ``min_texts`` gets the band that leaves out the share
-    ``tail`` at either end, widened by the share ``margin``. Other lengths keep the course of the
-    given bands, scaled to meet the fitted ones. Repeated texts count as often as they occur, null
-    ones are ignored, and too few texts leave the rules as they are.
+    All texts that pass the word rules, and of each the low and the high chunk on which its verdict
+    turns, are counted by ratio and by the power of two nearest to their length. A length with
+    ``min_texts`` gets the band that leaves out the share ``tail`` at either end, widened by the
+    share ``margin``. Ratios scatter less the longer a text is. So a greater length with only a few
+    texts gets the last band, moved to their median, while below the fitted lengths the given bands
+    are never narrowed. Other lengths keep the course of the given bands, scaled to meet the fitted
+    ones. Repeated texts count as often as they occur, null ones are ignored, and too few texts
+    leave the rules as they are.
     """
     by_chunk = per_text(text_col, lambda texts: [_chunk_ratios(rules, texts)], "each array<double>")
     measured = trusted.select(
         F.octet_length(text_col).alias("n_bytes"),
-        by_chunk["each"].alias("chunk_ratios"),
+        F.sort_array(by_chunk["each"]).alias("chunk_ratios"),
         F.inline(F.array(_verdict(text_col, rules))),
     )
+    # Counting all chunks alike lets long texts set a limit that one chunk of a short one trips.
+    ranked = F.col("chunk_ratios")
+    n_allowed = F.floor(rules.max_odd_chunk_share * F.size(ranked)).cast("int")
+    deciding = F.array(F.get(ranked, n_allowed), F.get(F.reverse(ranked), n_allowed))
     parts = measured.where(~F.col("base_failed") & (F.col("n_bytes") > 0)).select(
-        "n_bytes", F.posexplode(F.array_prepend("chunk_ratios", F.col("ratio")))
+        "n_bytes", F.posexplode(F.array_prepend(F.array_compact(deciding), F.col("ratio")))
     )
     length = F.when(F.col("pos") == 0, F.col("n_bytes")).otherwise(rules.chunk_bytes)
     cells = parts.groupBy(F.round(F.log2(length)), F.round("col", 3)).count().collect()
     powers, ratios, counts = np.reshape(cells, (-1, 3)).T
-    fitted = {
-        int(2**each): np.quantile(ratios, [tail, 1 - tail], weights=own, method="inverted_cdf")
-        for each in np.unique(powers)
-        if (own := counts * (powers == each)).sum() >= min_texts
-    }
+    fitted, around_median = {}, None
+    for power in np.unique(powers):
+        own = counts * (powers == power)
+        found = np.quantile(ratios, [tail, 1 - tail, 0.5], weights=own, method="inverted_cdf")
+        if own.sum() >= min_texts:
+            fitted[int(2**power)], around_median = found[:2], found[:2] / found[2]
+        elif fitted and own.sum() >= _MIN_TEXTS_FOR_MEDIAN:
+            fitted[int(2**power)] = around_median * found[2]
     if not fitted:
         return rules
 
     known, lengths = list(fitted), sorted({*fitted, *(n_bytes for n_bytes, _, _ in rules.bands)})
     widened = np.multiply(list(fitted.values()), [1 - margin, 1 + margin]).T
-    limits = [
-        (given * np.interp(np.log(lengths), np.log(known), scale)).tolist()
-        for given, scale in zip(rules.band(lengths), widened / rules.band(known))
-    ]
+    shorter, limits = np.less(lengths, known[0]), []
+    sides = zip(rules.band(lengths), widened / rules.band(known), (np.minimum, np.maximum))
+    for given, scale, wider in sides:
+        scaled = given * np.interp(np.log(lengths), np.log(known), scale)
+        limits.append(np.where(shorter, wider(given, scaled), scaled).tolist())
     return replace(rules, bands=tuple(zip(lengths, *limits)))
 
 
+def calibrate_bands(
+    docs: DataFrame,
+    labels: DataFrame,
+    rules: Rules = Rules(),
+    margin: float = 0.02,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> Rules:
+    """:func:`fit_bands` on all documents whose id has the ``quality`` 1 in ``labels``.
+
+    They come from the very corpus that is to be judged, so a small ``margin`` is enough. Repeated
+    labels count once, and those without a document are ignored.
+    """
+    good = materialize(labels.where(F.col("quality") == 1).select(id_col).distinct())
+    trusted = lookup(docs.select(id_col, text_col), good, [id_col], "inner")
+    return fit_bands(trusted, rules, margin=margin, text_col=text_col)
+
+
 def _verdict(text_col: str, rules: Rules) -> Column:
     return per_text(text_col, partial(_judge, rules), _VERDICT)
 

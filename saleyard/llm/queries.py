@@ -17,7 +17,7 @@ from saleyard.llm.files import list_files
 from saleyard.llm.packing import LENGTHS, assemble_sequences, pack_documents, training_costs
 from saleyard.llm.pii.model import SpanModel, default_model
 from saleyard.llm.pii.redaction import find_personal_data
-from saleyard.llm.quality import Rules, fit_bands, judge_quality
+from saleyard.llm.quality import Rules, calibrate_bands, fit_bands, judge_quality
 from saleyard.llm.sharding import shard_manifest, write_shards
 from saleyard.llm.simhash import SimHash, near_duplicate_groups
 from saleyard.llm.token_counts import count_tokens
@@ -33,6 +33,16 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def corpus_rules(
+    spark: SparkSession, docs: DataFrame, data_dir: str, rules: Rules = Rules()
+) -> Rules:
+    """The quality rules for ``docs``, calibrated by the folder's ``quality`` labels, if any."""
+    if not outputs.exists(spark, table_path(data_dir, "labels")):
+        return rules
+    labels = corpus_table(spark, data_dir, "labels")
+    return calibrate_bands(docs, labels, rules) if "quality" in labels.columns else rules
+
+
 def packed_sequences(
     spark: SparkSession,
     data_dir: str,
@@ -136,11 +146,13 @@ def quality_verdicts(
 ) -> DataFrame:
     """Measure each document, and say whether the quality rules keep it.
 
-    With ``trusted_dir`` the compression bands are first fitted to the documents of that folder.
+    The compression bands are first fitted to the documents labelled good, or with ``trusted_dir``
+    to the documents of that folder. With neither, ``rules`` apply as they are.
     """
+    docs = _texts(spark, data_dir)
     if trusted_dir:
-        rules = fit_bands(_texts(spark, trusted_dir), rules)
-    return judge_quality(_texts(spark, data_dir), rules)
+        return judge_quality(docs, fit_bands(_texts(spark, trusted_dir), rules))
+    return judge_quality(docs, corpus_rules(spark, docs, data_dir, rules))
 
 
 def pseudo_likelihoods(

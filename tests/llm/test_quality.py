@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 import zstandard
 
+import corpus_pipeline
 from saleyard.llm import queries
 from saleyard.llm.quality import Rules, fit_bands, judge_quality, keep_good
 from tests.llm.corpus import bag, odd_rows, prose, table
@@ -92,3 +93,25 @@ def test_the_bands_keep_the_documents_labelled_good(spark, sample_dir):
     labels = queries.corpus_table(spark, sample_dir, "labels").where("quality = 1")
     good = queries.quality_verdicts(spark, sample_dir).join(labels, "doc_id").toPandas()
     assert good.kept[~good.base_failed].all() and good.kept.mean() > 0.9
+
+
+def test_calibrated_bands_tell_held_out_documents_apart(spark, sample_dir, tmp_path):
+    labels = queries.corpus_table(spark, sample_dir, "labels")
+    docs = queries.corpus_table(spark, sample_dir).select("doc_id", "text", "lang")
+    sound = keep_good(docs).join(labels.where("doc_id % 2 = 1"), "doc_id").orderBy("doc_id")
+    good, bad = (sound.where(f"quality = {label}").collect() for label in (1, 0))
+    # A very long document, made up for the test from clean ones.
+    very_long = "\n".join({row.text[:40]: row.text for row in good if row.lang == "en"}.values())
+    docs = docs.drop("lang").union(table(spark, [(-1, very_long)], clashing=False))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.where("doc_id % 2 = 0").write.parquet(f"{tmp_path}/labels.parquet")
+
+    verdicts = queries.quality_verdicts(spark, str(tmp_path))
+    kept = {row.doc_id for row in verdicts.where("kept").collect()}
+    long_bad = {row.doc_id for row in bad if len(row.text.encode()) >= 4096}
+    assert long_bad and not long_bad & kept
+    assert sum(row.doc_id in kept for row in bad) < 0.6 * len(bad)
+    assert sum(row.doc_id in kept for row in good) > 0.98 * len(good)
+    assert len(very_long) > 2**16 and -1 in kept
+    staged = corpus_pipeline.filter_quality(spark, docs, str(tmp_path))
+    assert {row.doc_id for row in staged.collect()} == kept
