@@ -17,10 +17,10 @@ class Network:
     """The sizes of the layers. Weights are one flat array, so that they are easily averaged."""
 
     reach: int = 2
-    embedding: int = 8
-    hidden: int = 16
-    n_classes: int = 24
-    class_size: int = 24
+    embedding: int = 16
+    hidden: int = 32
+    n_classes: int = 48
+    class_size: int = 48
 
     @property
     def n_symbols(self) -> int:

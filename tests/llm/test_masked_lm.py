@@ -122,3 +122,9 @@ def test_the_job_scores_every_document(spark, sample_dir):
     assert list(np.log(scored.pseudo_perplexity)) == pytest.approx(
         list(-scored.log_likelihood / scored.n_tokens)
     )
+
+
+def test_two_thousand_equally_frequent_words_are_told_apart(spark):
+    docs = table(spark, [(1, " ".join(f"w{no}" for no in range(2000)))])
+    shortlist = train_masked_model(docs, Training(round_sizes=(1,))).predictor.shortlist
+    assert len(set(shortlist.symbols[:-1])) == 2000
