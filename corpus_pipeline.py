@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that its predecessor kept, and all but the last return the columns that they
 were given. Null and empty texts go in the first stage, and repeated rows in the second, but every
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleyard.llm.decontamination import remove_leaks
-from saleyard.llm.packing import pack_documents
+from saleyard.llm.packing import assemble_sequences, pack_documents
 from saleyard.llm.pii.model import default_model
 from saleyard.llm.pii.redaction import redact
 from saleyard.llm.quality import keep_good
@@ -56,11 +56,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``; each is written under ``out_dir`` and read by the next."""
-    docs, out_dir = corpus_table(spark, sf_dir), outputs.output_dir(spark, out_dir)
+    """Apply the stages to ``documents``; each is written under ``out_dir`` and read by the next.
+
+    The result is the packing plan. With ``out_dir`` it is also carried out on the cleaned texts,
+    and the token ids are written to ``sequences``.
+    """
+    result, folder = corpus_table(spark, sf_dir), outputs.output_dir(spark, out_dir)
     for name, stage in STAGES:
-        docs = outputs.store(stage(spark, docs, sf_dir), f"{out_dir}/{name}")
-    return docs
+        docs = result
+        result = outputs.store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    if out_dir:
+        outputs.store(assemble_sequences(docs, result, Tokenizer.load()), f"{out_dir}/sequences")
+    return result
 
 
 def _recounted(docs: DataFrame) -> DataFrame:

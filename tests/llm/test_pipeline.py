@@ -51,5 +51,16 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, run, out_dir, tokeniz
     assert packed == {doc_id: len(encode(row.text)) for doc_id, row in final.items()}
 
 
+def test_the_sequences_hold_the_cleaned_texts(spark, run, out_dir, tokenizer):
+    texts = {1: f"{prose(50, 4)} {ITEM}? {prose(50, 5)}", 2: f"{prose(50, 6)} Ask jo@example.com."}
+    pieces = run(table(spark, list(texts.items()))).collect()
+    written = outputs.load(spark, f"{out_dir}/sequences")
+    ids, encode = dict(written.select("sequence_id", "input_ids").collect()), tokenizer.encoder()
+    assert sorted(piece.doc_id for piece in pieces) == [1, 2]
+    for piece in pieces:
+        cleaned = texts[piece.doc_id].replace(ITEM, "\n").replace("jo@example.com", "[EMAIL]")
+        assert ids[piece.sequence_id][piece.position :][: piece.n_tokens] == list(encode(cleaned))
+
+
 def test_an_empty_corpus_passes_through(spark, run):
     assert run(table(spark, [])).collect() == []
