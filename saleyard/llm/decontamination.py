@@ -1,34 +1,34 @@
 """Finding and removing benchmark passages with an FM-index per training shard.
 
 Each task cuts its documents into shards, indexes the words of a shard, and searches all benchmark
-phrases backward through that index. The documents are not shuffled. The benchmark is broadcast in
-blocks of bounded size, and one that needs several blocks takes a pass over the corpus for each.
+phrases backward through that index. The documents are not shuffled. Spark builds the distinct
+phrases and stores them in the shared folder, in blocks of which a task holds one at a time.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from math import ceil
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleyard.llm.files import create_file, open_file
 from saleyard.llm.fm_index import FmIndex
-from saleyard.llm.spans import overlapping_runs, replace_spans
-from saleyard.llm.texts import ALPHANUMERIC, Words, count_up, per_text, split_words
-from saleyard.session import materialize
+from saleyard.llm.spans import replace_spans
+from saleyard.llm.texts import ALPHANUMERIC, Words, per_text, split_words
+from saleyard.sources import outputs
 
 # Symbol 0 closes an index. The next stands between documents and for words of no benchmark item.
 _OTHER = 1
 _FIRST_WORD = 2
 
-_HITS = """
-    n_words long, items array<string>,
-    spans array<struct<start int, end int, first_char int, end_char int>>
-"""
+_HITS = "n_words long, items array<string>, runs array<struct<start int, end int, n_words int>>"
 
 
 @dataclass(frozen=True)
@@ -43,12 +43,11 @@ class Search:
 
 @dataclass(frozen=True)
 class _Phrases:
-    """The distinct windows of some items; phrase ``i`` is in ``items[bounds[i]:bounds[i + 1]]``."""
+    """A block of distinct phrases: a row of ``symbols`` and a list of ``items`` for each."""
 
     vocabulary: pa.Array
     symbols: np.ndarray
-    bounds: np.ndarray
-    items: np.ndarray
+    items: pa.ListArray
 
 
 def find_leaks(
@@ -73,7 +72,7 @@ def find_leaks(
     rows = docs.select(F.struct(id_col, text_col).alias("row"))
     runs = F.col("runs")
     n_hit = F.aggregate(runs, F.lit(0).cast("long"), lambda total, run: total + run["n_words"])
-    return _search(rows, text_col, benchmark, search).select(
+    return _search(rows, text_col, _store_phrases(benchmark, search), search).select(
         F.col("row")[id_col].alias(id_col),
         "n_words",
         n_hit.alias("n_hit"),
@@ -91,102 +90,115 @@ def remove_leaks(
     benchmark phrase. Documents without spans, null and empty ones too, stay as they are.
     """
     text, runs = F.col("row")[text_col], F.col("runs")
-    searched = _search(docs.select(F.struct("*").alias("row")), text_col, benchmark, search)
+    blocks = _store_phrases(benchmark, search)
+    searched = _search(docs.select(F.struct("*").alias("row")), text_col, blocks, search)
     rest = F.when(F.size(runs) > 0, replace_spans(text, runs, lambda _: F.lit("\n")))
     cut = searched.select(F.struct(F.col("row").alias("doc"), rest.alias("rest")).alias("row"))
-    checked = _search(cut, "rest", benchmark, search)
+    checked = _search(cut, "rest", blocks, search)
     kept = checked.where(F.col("row.rest").isNull() | (F.col("n_words") > 0) & (F.size(runs) == 0))
     new_text = F.coalesce("row.rest", F.col("row.doc")[text_col])
     return kept.select(F.col("row.doc").withField(text_col, new_text).alias("doc")).select("doc.*")
 
 
-def _search(rows: DataFrame, field: str, benchmark: DataFrame, search: Search) -> DataFrame:
-    """Add ``n_words``, ``items`` and merged ``runs`` for a text field of the struct ``row``."""
-    context = rows.sparkSession.sparkContext
-
-    def hits_in(phrases: _Phrases) -> Column:
-        shared = context.broadcast(phrases)
-        return per_text(
-            F.col("row")[field],
-            lambda texts: _search_shard(texts, shared.value, search.sample_rate),
-            _HITS,
-            search.shard_bytes,
-        )
-
-    blocks = _phrase_blocks(benchmark, search)
-    found = rows.select("row", F.inline(F.array(hits_in(next(blocks)))))
-    for phrases in blocks:
-        both = materialize(found).withColumn("more", hits_in(phrases))
-        united = {name: F.array_union(name, f"more.{name}") for name in ("items", "spans")}
-        found = both.withColumns(united).drop("more")
-
-    def merge(run: Column) -> Column:
-        return F.struct(
-            run[0]["first_char"].alias("start"),
-            F.array_max(run["end_char"]).alias("end"),
-            (F.array_max(run["end"]) - run[0]["start"]).alias("n_words"),
-        )
-
-    runs = F.transform(overlapping_runs(F.col("spans")), merge)
-    return found.select("row", "n_words", F.sort_array("items").alias("items"), runs.alias("runs"))
-
-
-def _phrase_blocks(benchmark: DataFrame, search: Search) -> Iterator[_Phrases]:
-    """At least one block; each holds items up to the size limit, or a single longer item."""
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-    ids, texts, size = [], [], 0
-    for item_id, text in items.dropna(subset="text").toLocalIterator():
-        if texts and size + len(text) > search.benchmark_block_bytes:
-            yield _phrases(ids, texts, search.window)
-            ids, texts, size = [], [], 0
-        ids.append(item_id)
-        texts.append(bytes(text))
-        size += len(text) + 1
-    yield _phrases(ids, texts, search.window)
-
-
-def _phrases(ids: list[str | None], texts: list[bytes], window: int) -> _Phrases:
-    words = split_words(texts, ALPHANUMERIC)
-    encoded = words.values.dictionary_encode()
-    symbols = np.pad(encoded.indices.to_numpy() + _FIRST_WORD, (0, window))
-    n_windows = np.maximum(words.counts - window + 1, words.counts > 0)
-    owners = np.repeat(np.arange(len(texts)), n_windows)
-    at = count_up(words.bounds[:-1], n_windows)[:, None] + np.arange(window)
-    windows = symbols[at] * (at < words.bounds[owners + 1, None])
-    distinct, kinds, counts = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
-    items = np.array(ids, object)[owners[np.argsort(kinds)]]
-    return _Phrases(encoded.dictionary, distinct, np.r_[0, np.cumsum(counts)], items)
-
-
-def _search_shard(texts: list[bytes], phrases: _Phrases, sample_rate: int) -> list:
-    words = split_words(texts, ALPHANUMERIC)
-    known = pc.index_in(words.values, phrases.vocabulary).fill_null(_OTHER - _FIRST_WORD)
-    symbols = np.insert(known.to_numpy() + _FIRST_WORD, words.bounds[1:], _OTHER)
-    index = FmIndex(symbols, len(phrases.vocabulary) + _FIRST_WORD, sample_rate)
-    found, places = index.find(phrases.symbols)
+def _search(rows: DataFrame, field: str, blocks: Sequence[str], search: Search) -> DataFrame:
+    """Add ``n_words``, ``items`` and ``runs`` for a text field of the struct ``row``."""
+    hits = per_text(
+        F.col("row")[field],
+        lambda texts: _search_shard(texts, blocks, search.sample_rate),
+        _HITS,
+        search.shard_bytes,
+    )
+    return rows.select("row", F.inline(F.array(hits)))
+
+
+def _store_phrases(benchmark: DataFrame, search: Search) -> list[str]:
+    """Write the distinct phrases in even blocks, one per ``benchmark_block_bytes`` of item text."""
+    spark, words = benchmark.sparkSession, F.col("words")
+    folder = outputs.make_folder(spark, outputs.scratch_dir(spark))
+
+    def split(texts: list[bytes]) -> list:
+        found = split_words(texts, ALPHANUMERIC)
+        return [pa.ListArray.from_arrays(found.bounds, found.values.cast(pa.binary()))]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            phrases, items = pa.concat_batches(parts).columns
+            coded = pa.ListArray.from_arrays(phrases.offsets, phrases.values.dictionary_encode())
+            block, uri = pa.table({"phrase": coded, "items": items}), f"{folder}/{uuid4().hex}"
+            with create_file(uri) as stream, pa.ipc.new_file(stream, block.schema) as writer:
+                writer.write(block)
+            yield pa.record_batch({"uri": [uri]})
+
+    texts = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
+    n_bytes = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1
+    split_up = F.inline(F.array(per_text("text", split, "words array<binary>")))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - search.window + 1, F.lit(1)))
+    windows = F.transform(starts, lambda start: F.slice(words, start, search.window))
+    distinct = (
+        texts.select("item_id", split_up)
+        .where(F.size(words) > 0)
+        .select("item_id", F.explode(windows).alias("phrase"))
+        .groupBy("phrase")
+        .agg(F.collect_set("item_id").alias("items"))
+        .repartition(ceil(n_bytes / search.benchmark_block_bytes))
+    )
+    return [row.uri for row in distinct.mapInArrow(write, "uri string").collect()]
+
 
+def _read_phrases(uri: str) -> _Phrases:
+    with open_file(uri) as stream:
+        phrases, items = pa.ipc.open_file(stream).get_batch(0).columns
+    lengths = phrases.value_lengths().to_numpy()
+    filled = np.arange(lengths.max()) < lengths[:, None]
+    symbols = np.zeros(filled.shape, np.int32)
+    symbols[filled] = phrases.values.indices.to_numpy() + _FIRST_WORD
+    return _Phrases(phrases.values.dictionary, symbols, items)
+
+
+def _search_shard(texts: list[bytes], blocks: Sequence[str], sample_rate: int) -> list:
+    words = split_words(texts, ALPHANUMERIC)
+    items, runs = _find_runs(words, blocks, sample_rate)
+    return [
+        words.counts,
+        [sorted(items.get(i, ())) for i in range(len(texts))],
+        [_spans(text, words, runs[i]) if i in runs else [] for i, text in enumerate(texts)],
+    ]
+
+
+def _find_runs(
+    words: Words, blocks: Sequence[str], sample_rate: int
+) -> tuple[dict[int, set[str]], dict[int, np.ndarray]]:
+    """For each text with hits: its items, and the start and end in ``words`` of each run."""
     text_places = words.bounds + np.arange(len(words.bounds))
-    owners = np.searchsorted(text_places, places, "right") - 1
-    items = defaultdict(set)
-    for owner, phrase in np.unique(np.c_[owners, found], axis=0).tolist():
-        items[owner].update(phrases.items[phrases.bounds[phrase] : phrases.bounds[phrase + 1]])
-
-    ends = places + np.count_nonzero(phrases.symbols, axis=1)[found]
-    opened, closed = (np.bincount(at, minlength=len(symbols)) for at in (places, ends))
-    edges = np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False))
-    spans = {}
+    items, opened = defaultdict(set), np.zeros(text_places[-1], np.int64)
+    for phrases in map(_read_phrases, blocks):
+        known = pc.index_in(words.values, phrases.vocabulary).fill_null(_OTHER - _FIRST_WORD)
+        symbols = np.insert(known.to_numpy() + _FIRST_WORD, words.bounds[1:], _OTHER)
+        index = FmIndex(symbols, len(phrases.vocabulary) + _FIRST_WORD, sample_rate)
+        found, places = index.find(phrases.symbols)
+
+        owners = np.searchsorted(text_places, places, "right") - 1
+        for owner, phrase in np.unique(np.c_[owners, found], axis=0).tolist():
+            items[owner].update(phrases.items[phrase].as_py())
+        np.add.at(opened, places, 1)
+        np.add.at(opened, places + np.count_nonzero(phrases.symbols, axis=1)[found], -1)
+
+    edges, runs = np.flatnonzero(np.diff(np.cumsum(opened) > 0, prepend=False)), {}
     for owner in items:
         first, stop = np.searchsorted(edges, text_places[owner : owner + 2])
-        runs = edges[first:stop].reshape(-1, 2) - text_places[owner]
-        spans[owner] = _spans(texts[owner], words, words.bounds[owner], runs)
-    each = range(len(texts))
-    return [words.counts, [[*items[i] - {None}] for i in each], [spans.get(i, []) for i in each]]
+        runs[owner] = edges[first:stop].reshape(-1, 2) - owner
+    return items, runs
 
 
-def _spans(text: bytes, words: Words, first_word: int, runs: np.ndarray) -> list[tuple]:
-    """Runs of a text's words, each with its start and end in code points."""
-    firsts, lasts = runs[:, 0] + first_word, runs[:, 1] + first_word - 1
+def _byte_edges(words: Words, runs: np.ndarray) -> list[int]:
+    """The bytes of a text at which its runs start and end, in turn."""
+    firsts, lasts = runs[:, 0], runs[:, 1] - 1
     stops = words.byte_starts[lasts] + pc.binary_length(words.values.take(lasts)).to_numpy()
-    cuts = np.r_[0, np.c_[words.byte_starts[firsts], stops].ravel()]
+    return np.c_[words.byte_starts[firsts], stops].ravel().tolist()
+
+
+def _spans(text: bytes, words: Words, runs: np.ndarray) -> list[tuple]:
+    """Runs of a text's words, each with its start and end in code points and its word count."""
+    cuts = [0, *_byte_edges(words, runs)]
     chars = np.cumsum([len(text[a:b].decode(errors="replace")) for a, b in pairwise(cuts)])
-    return list(map(tuple, np.c_[runs, chars.reshape(-1, 2)].tolist()))
+    return list(map(tuple, np.c_[chars.reshape(-1, 2), np.diff(runs)].tolist()))

@@ -100,6 +100,27 @@ def test_removal_cuts_the_spans_and_leaves_no_phrase(spark):
     assert bag(kept.collect()) == bag(table(spark, expected).collect())
 
 
+def test_the_benchmark_is_read_by_tasks_alone(spark, monkeypatch):
+    items = [(no, prose(30, no)) for no in range(200)]
+    docs = [(no, f"{prose(20, 500 + no)} {items[no][1]}") for no in range(0, 200, 20)]
+    stored, fetched = benchmark(spark, items), []
+    collect = type(stored).collect
+
+    def fetch(frame):
+        fetched.extend(rows := collect(frame))
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(stored), "collect", fetch)
+        patch.setattr(type(stored), "toLocalIterator", fetch)
+        found = find_leaks(table(spark, docs), stored, Search(benchmark_block_bytes=10_000))
+    assert len(fetched) < 10
+    as_tuples = [
+        (*row[:3], tuple(row["items"]), tuple(map(tuple, row.spans))) for row in found.collect()
+    ]
+    assert bag(as_tuples) == bag(leaks(docs, items))
+
+
 def test_either_table_may_be_empty(spark):
     assert find_leaks(table(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     assert find_leaks(
