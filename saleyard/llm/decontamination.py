@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from saleyard.llm.files import create_file, open_file
 from saleyard.llm.fm_index import FmIndex
-from saleyard.llm.spans import replace_spans
-from saleyard.llm.texts import ALPHANUMERIC, Words, per_text, split_words
+from saleyard.llm.texts import ALPHANUMERIC, Words, beside, per_text, split_words
 from saleyard.sources import outputs
 
 # Symbol 0 closes an index. The next stands between documents and for words of no benchmark item.
@@ -86,18 +85,20 @@ def remove_leaks(
 ) -> DataFrame:
     """The rows with all their columns, and a line break for each span of :func:`find_leaks`.
 
-    A document goes if its spans take all its words, or if the ends around a cut join into another
-    benchmark phrase. Documents without spans, null and empty ones too, stay as they are.
+    Where the ends around a cut join into another benchmark phrase, that is cut too, until none is
+    left. A document goes only if the cuts take all its words. Documents without spans, null and
+    empty ones too, stay as they are.
     """
-    text, runs = F.col("row")[text_col], F.col("runs")
     blocks = _store_phrases(benchmark, search)
-    searched = _search(docs.select(F.struct("*").alias("row")), text_col, blocks, search)
-    rest = F.when(F.size(runs) > 0, replace_spans(text, runs, lambda _: F.lit("\n")))
-    cut = searched.select(F.struct(F.col("row").alias("doc"), rest.alias("rest")).alias("row"))
-    checked = _search(cut, "rest", blocks, search)
-    kept = checked.where(F.col("row.rest").isNull() | (F.col("n_words") > 0) & (F.size(runs) == 0))
-    new_text = F.coalesce("row.rest", F.col("row.doc")[text_col])
-    return kept.select(F.col("row.doc").withField(text_col, new_text).alias("doc")).select("doc.*")
+    cut = per_text(
+        text_col,
+        lambda texts: _cut_shard(texts, blocks, search.sample_rate),
+        "rest binary, emptied boolean",
+        search.shard_bytes,
+    )
+    kept = beside(docs, cut).where(~F.col("found.emptied"))
+    new_text = F.coalesce(F.col("found.rest").cast("string"), F.col("row")[text_col])
+    return kept.select(F.col("row").withField(text_col, new_text).alias("doc")).select("doc.*")
 
 
 def _search(rows: DataFrame, field: str, blocks: Sequence[str], search: Search) -> DataFrame:
@@ -165,6 +166,23 @@ def _search_shard(texts: list[bytes], blocks: Sequence[str], sample_rate: int) -
     ]
 
 
+def _cut_shard(texts: list[bytes], blocks: Sequence[str], sample_rate: int) -> list:
+    """What is left of each text, or null if nothing is cut, and whether it has lost all words."""
+    rests, emptied = [None] * len(texts), np.zeros(len(texts), bool)
+    pending = list(range(len(texts)))
+    while pending:
+        words = split_words(texts, ALPHANUMERIC)
+        _, runs = _find_runs(words, blocks, sample_rate)
+        counts = words.counts
+        for i, own in runs.items():
+            cuts = [0, *_byte_edges(words, own), None]
+            rests[pending[i]] = b"\n".join(texts[i][a:b] for a, b in zip(cuts[::2], cuts[1::2]))
+            emptied[pending[i]] = np.diff(own).sum() == counts[i]
+        pending = [pending[i] for i in runs]
+        texts = [rests[i] for i in pending]
+    return [rests, emptied]
+
+
 def _find_runs(
     words: Words, blocks: Sequence[str], sample_rate: int
 ) -> tuple[dict[int, set[str]], dict[int, np.ndarray]]:

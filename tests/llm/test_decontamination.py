@@ -100,6 +100,17 @@ def test_removal_cuts_the_spans_and_leaves_no_phrase(spark):
     assert bag(kept.collect()) == bag(table(spark, expected).collect())
 
 
+@pytest.mark.parametrize("search", [Search(), Search(shard_bytes=1, benchmark_block_bytes=10)])
+def test_removal_cuts_again_where_the_ends_join(spark, search):
+    items = benchmark(spark, [(1, "one two three four"), (2, "red green blue")])
+    nested = "red green blue"
+    for _ in range(6):
+        nested = f"red one two {nested} three four green blue"
+    docs = table(spark, [(1, f"Clean 🐎 start. {nested}. Clean end."), (2, f"({nested})"), (3, "!")])
+    kept = remove_leaks(docs, items, search).select("doc_id", "text").collect()
+    assert bag(kept) == bag([(1, "Clean 🐎 start. \n. Clean end."), (3, "!")])
+
+
 def test_the_benchmark_is_read_by_tasks_alone(spark, monkeypatch):
     items = [(no, prose(30, no)) for no in range(200)]
     docs = [(no, f"{prose(20, 500 + no)} {items[no][1]}") for no in range(0, 200, 20)]
