@@ -11,9 +11,12 @@ stops growing with the data. Trees are then added in blocks, each of three steps
 3. Those sums determine ordinary boosting steps exactly. A step moves each leaf of its shape by the
    learning rate times its mean residual; the shared-row counts then tell what is left in all other
    leaves, without a look at the rows.
+
+The sums stay on the executors. The driver gets the splits and leaf values that follow from them.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -92,9 +95,10 @@ class Boosting:
             cells, added = materialize(cells), []
             shapes = search_shapes(cells, rows.n_bins, block, *growth)
             for at in range(0, len(block), run):
-                added += self._steps(
+                steps, gains = self._steps(
                     cells, added, shapes[at : at + run], block[at : at + run], gains
                 )
+                added += steps
             trees += added
             residual = F.col("label") - prediction(Ensemble(0.0, added, []), "bins")
             cells = cells.withColumn("label", on_grid(residual))
@@ -116,30 +120,46 @@ class Boosting:
         shapes: list[Shape],
         samples: np.ndarray,
         gains: np.ndarray,
-    ) -> list[Tree]:
-        """A tree for each sample, after one pass over what the ``earlier`` trees leave over."""
+    ) -> tuple[list[Tree], np.ndarray]:
+        """A tree for each sample, after one pass over what the ``earlier`` trees leave over.
+
+        With them come the ``gains``, raised by what these trees save.
+        """
         may_choose = samples.all()
         shapes = list(dict.fromkeys(shapes)) if may_choose else shapes
-        overlaps, sums = _leaf_statistics(cells, earlier, shapes, samples)
-        starts, sizes, trees = _leaf_offsets(shapes), np.maximum(overlaps.diagonal(), 1), []
-        for step in range(len(samples)):
-            chosen = np.add.reduceat(sums**2 / sizes, starts[:-1]).argmax() if may_choose else step
-            leaves = slice(starts[chosen], starts[chosen + 1])
-            _credit_splits(shapes[chosen], sizes[leaves], sums[leaves], gains)
-            values = self.learning_rate * sums[leaves] / sizes[leaves]
-            sums -= values @ overlaps[leaves]
-            trees.append(Tree(shapes[chosen], values))
-        return trees
+        starts, rate = _leaf_offsets(shapes), self.learning_rate
+
+        def take_steps(overlaps: np.ndarray, sums: np.ndarray) -> tuple[list, np.ndarray]:
+            sizes, steps, raised = np.maximum(overlaps.diagonal(), 1), [], gains.copy()
+            for chosen in range(len(samples)):
+                if may_choose:
+                    chosen = np.add.reduceat(sums**2 / sizes, starts[:-1]).argmax()
+                leaves = slice(starts[chosen], starts[chosen + 1])
+                _credit_splits(shapes[chosen], sizes[leaves], sums[leaves], raised)
+                values = rate * sums[leaves] / sizes[leaves]
+                sums -= values @ overlaps[leaves]
+                steps.append((chosen, values))
+            return steps, raised
+
+        steps, raised = _from_leaf_statistics(cells, earlier, shapes, samples, take_steps)
+        return [Tree(shapes[chosen], values) for chosen, values in steps], raised
 
 
 def _leaf_offsets(shapes: list[Shape]) -> np.ndarray:
     return np.cumsum([0, *map(count_leaves, shapes)])
 
 
-def _leaf_statistics(
-    cells: DataFrame, earlier: list[Tree], shapes: list[Shape], samples: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that two leaves share in the later one's sample, and each leaf's residual sum."""
+def _from_leaf_statistics(
+    cells: DataFrame,
+    earlier: list[Tree],
+    shapes: list[Shape],
+    samples: np.ndarray,
+    use: Callable[[np.ndarray, np.ndarray], tuple],
+) -> tuple:
+    """Let a task ``use`` the rows that two leaves share, and each leaf's residual sum.
+
+    Shared rows are counted in the sample of the later leaf.
+    """
     sizes, predict = np.diff(_leaf_offsets(shapes)), predictor(Ensemble(0.0, earlier, []))
     n_leaves = sizes.sum()
     n_pairs = math.comb(n_leaves + 1, 2)
@@ -151,10 +171,12 @@ def _leaf_statistics(
         sums = [np.bincount(own, rows * residual, n) for own, rows, n in zip(leaves, drawn, sizes)]
         return np.concatenate([_shared_rows(leaves, drawn, sizes), *sums])
 
-    totals = sum_over_rows(cells, summarize, n_pairs + n_leaves)
-    shared = np.zeros((n_leaves, n_leaves))
-    shared[np.tri(n_leaves, dtype=bool)] = totals[:n_pairs]
-    return np.maximum(shared, shared.T), totals[n_pairs:]
+    def finish(totals: np.ndarray) -> tuple:
+        shared = np.zeros((n_leaves, n_leaves))
+        shared[np.tri(n_leaves, dtype=bool)] = totals[:n_pairs]
+        return use(np.maximum(shared, shared.T), totals[n_pairs:])
+
+    return sum_over_rows(cells, summarize, n_pairs + n_leaves, finish)
 
 
 def _shared_rows(

@@ -1,5 +1,7 @@
 """Finding the splits of many trees at once, with one aggregation over all cells per level."""
 
+from collections.abc import Callable
+from functools import partial
 from itertools import batched, count
 
 import numpy as np
@@ -47,21 +49,33 @@ def search_shapes(
                 share = sizes[node, side] / np.maximum(sizes[:, side].sum(axis=0), 1)
                 taken[tree, side] += rate * effect * share
 
+    def split_trees(some: np.ndarray, alike: np.ndarray, found: np.ndarray):
+        # Runs in a task, on its own copies of the two arrays.
+        for tree, state in zip(some, alike):
+            split_nodes(tree, *found[state])
+        return splits[some], taken[some]
+
     for level in range(depth):
         per_pass = max(1, SUMS_PER_PASS // (2 * 2**level * len(owner)))
         for some in map(np.array, batched(range(n_trees), per_pass)):
             states = np.c_[samples[some], splits[some].reshape(len(some), -1)]
             _, firsts, alike = np.unique(states, axis=0, return_index=True, return_inverse=True)
-            found = _histograms(cells, offsets, samples[some[firsts]], splits[some[firsts]], level)
-            for tree, state in zip(some, alike):
-                split_nodes(tree, *found[state])
+            distinct, choose = some[firsts], partial(split_trees, some, alike)
+            splits[some], taken[some] = _from_histograms(
+                cells, offsets, samples[distinct], splits[distinct], level, choose
+            )
     return [_as_shape(tree, 1, count()) for tree in splits.tolist()]
 
 
-def _histograms(
-    cells: DataFrame, offsets: np.ndarray, samples: np.ndarray, splits: np.ndarray, level: int
-) -> np.ndarray:
-    """Per tree, the rows and the label sum of each of the level's nodes in every feature's bins."""
+def _from_histograms(
+    cells: DataFrame,
+    offsets: np.ndarray,
+    samples: np.ndarray,
+    splits: np.ndarray,
+    level: int,
+    choose: Callable[[np.ndarray], tuple],
+) -> tuple:
+    """Let a task ``choose`` from the rows and label sums per tree, node of the level, and bin."""
     shape = (len(samples), 2, 2**level, offsets[-1])
 
     def summarize(x: np.ndarray, lot: np.ndarray, weight: np.ndarray, label: np.ndarray):
@@ -79,7 +93,7 @@ def _histograms(
             found[tree] = [np.bincount(places.ravel(), each, found.shape[2]) for each in amounts]
         return found
 
-    return sum_over_rows(cells, summarize, np.prod(shape)).reshape(shape)
+    return sum_over_rows(cells, summarize, np.prod(shape), lambda sums: choose(sums.reshape(shape)))
 
 
 def _split_gains(

@@ -1,31 +1,62 @@
 """Adding up summaries of a fixed size over all rows: one pass of an iterative fit."""
 
 import math
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# About this many partial sums meet in one place, however many tasks there are.
+# At most this many partial sums meet in one place, however many tasks there are.
 FAN_IN = 16
 
 
 def sum_over_batches(
-    df: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray], size: int
-) -> np.ndarray:
-    """Add up a summary of ``size`` numbers: within each task first, then in a tree of tasks."""
+    df: DataFrame,
+    summarize: Callable[[pa.RecordBatch], np.ndarray],
+    size: int,
+    finish: Callable[[np.ndarray], Any] = np.asarray,
+) -> Any:
+    """Add up a summary of ``size`` numbers: within each task first, then in a tree of tasks.
+
+    The last task applies ``finish`` to the total, and only that result goes to the driver.
+    """
+
+    def of_rows(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [summarize(batch).ravel()]
+
+    n_tasks, parts = df.rdd.getNumPartitions(), of_rows
+    while n_tasks > 1:
+        n_tasks = math.ceil(n_tasks / FAN_IN)
+        totals = _add_up(df, parts, size, np.ndarray.tobytes)
+        numbered = totals.withColumn("task", F.spark_partition_id())
+        df = numbered.repartitionById(n_tasks, F.col("task")).sortWithinPartitions("task")
+        parts = _partial_sums
+    last = _add_up(df.coalesce(1), parts, size, lambda total: pickle.dumps(finish(total)))
+    results = last.collect()
+    return pickle.loads(results[0].total) if results else finish(np.zeros(size))
+
+
+def _add_up(
+    df: DataFrame,
+    parts: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
+    size: int,
+    pack: Callable[[np.ndarray], bytes],
+) -> DataFrame:
+    """A row per task, with the packed ``total`` of the ``parts`` of all its batches."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
         for batch in batches:
-            total += summarize(batch).ravel()
-        yield pa.record_batch({"total": [total.tobytes()]})
-
-    totals = df.mapInArrow(per_task, "total binary")
-    depth = math.ceil(math.log(df.rdd.getNumPartitions() + 2, FAN_IN))
-    if depth == 1:
-        return sum(
-            (np.frombuffer(each.as_buffer()) for each in totals.toArrow()[0]), np.zeros(size)
-        )
-    return totals.rdd.map(lambda row: np.frombuffer(row.total)).treeReduce(np.add, depth)
+            for part in parts(batch):
+                total += part
+        yield pa.record_batch({"total": [pack(total)]})
+
+    return df.mapInArrow(per_task, "total binary")
+
+
+def _partial_sums(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return (np.frombuffer(each.as_buffer()) for each in batch["total"])

@@ -1,7 +1,7 @@
 """Regression trees as plain data, and their evaluation on Arrow batches."""
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -112,9 +112,16 @@ def predictions(ensemble: Ensemble, variants: Column) -> Column:
     return evaluate(variants)
 
 
-def sum_over_rows(df: DataFrame, summarize: Callable[..., np.ndarray], size: int) -> np.ndarray:
-    """Add up the ``size`` numbers that ``summarize`` makes of the columns of each batch of rows."""
-    return sum_over_batches(df, lambda batch: summarize(*map(_to_numpy, batch.columns)), size)
+def sum_over_rows(
+    df: DataFrame,
+    summarize: Callable[..., np.ndarray],
+    size: int,
+    finish: Callable[[np.ndarray], Any] = np.asarray,
+) -> Any:
+    """:func:`sum_over_batches` of what ``summarize`` makes of the columns of each batch of rows."""
+    return sum_over_batches(
+        df, lambda batch: summarize(*map(_to_numpy, batch.columns)), size, finish
+    )
 
 
 def to_document(ensemble: Ensemble) -> dict:
