@@ -1,4 +1,9 @@
-"""Random forests, grown by Spark ML on bootstrap samples of the rows."""
+"""Random forests on bootstrap samples of the rows.
+
+Spark ML stores how often each tree has drawn each row: 4 KB a row for 1000 trees. Beyond
+``MAX_STORED_DRAWS`` the draws are instead computed from the rows' keys in every pass. Either way
+each tree draws every row a Poisson(1) number of times, and takes the best split of all features.
+"""
 
 from dataclasses import dataclass
 
@@ -8,14 +13,21 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleyard.functions.draws import seeded_draw
+from saleyard.models import split_search
 from saleyard.models.features import BinnedRows
-from saleyard.models.trees import Ensemble, Shape, Split, Tree
+from saleyard.models.trees import Ensemble, Shape, Split, Tree, sum_over_rows
 from saleyard.session import materialize
 from saleyard.sources import outputs
 
 # Spark ML looks for a feature's values in a sample of the square of this many rows.
 MIN_SPLIT_POINTS = 1024
 
+# Rows times trees, at four bytes each: 1 GiB.
+MAX_STORED_DRAWS = 2**28
+
+_DRAW_BITS = 16
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -29,6 +41,11 @@ class Forest:
 
     def fit(self, rows: BinnedRows) -> Ensemble:
         """Grow all trees together, in one pass over the rows per level of depth."""
+        if rows.n_rows * self.n_trees <= MAX_STORED_DRAWS:
+            return self._fit_on_stored_draws(rows)
+        return self._fit_on_computed_draws(rows)
+
+    def _fit_on_stored_draws(self, rows: BinnedRows) -> Ensemble:
         spark = rows.table.sparkSession
         # Spark ML draws by position, and keeps a count per row and tree. So the rows get a fixed
         # layout, whatever the order of the input, in small tasks.
@@ -48,6 +65,76 @@ class Forest:
         trees = [Tree(shape, values / self.n_trees) for shape, values in grown]
         return Ensemble(rows.mean_label, trees, fitted.featureImportances.toArray().tolist())
 
+    def _fit_on_computed_draws(self, rows: BinnedRows) -> Ensemble:
+        keyed = rows.table.select("bins", seeded_draw("key", self.seed).alias("draw"), "label")
+        # Rows with equal bins lie together, but may fill several tasks.
+        ranged = keyed.repartitionByRange(rows.task_count(200_000), F.xxhash64("bins"), "draw")
+        table = materialize(ranged.sortWithinPartitions(F.xxhash64("bins")))
+        offsets = np.cumsum([0, *rows.n_bins])
+        factors = np.random.default_rng(self.seed).integers(0, 2**64, self.n_trees, np.uint64) | 1
+        splits = split_search.no_splits(self.n_trees, self.depth)
+        means = np.zeros((self.n_trees, 2 ** (self.depth + 1)))
+        gains = np.zeros((self.n_trees, len(rows.n_bins)))
+        for level in range(self.depth):
+            for some in split_search.trees_by_pass(self.n_trees, level, sum(rows.n_bins)):
+                splits[some], means[some], gains[some] = self._grow_level(
+                    table, offsets, level, factors[some], (splits[some], means[some], gains[some])
+                )
+        trees = []
+        for nodes, values in zip(splits.tolist(), means / self.n_trees):
+            leaves: list[int] = []
+            shape = split_search.as_shape(nodes, leaves)
+            trees.append(Tree(shape, values[leaves]))
+        return Ensemble(rows.mean_label, trees, _shares(sum(map(_shares, gains))).tolist())
+
+    def _grow_level(
+        self, table: DataFrame, offsets: np.ndarray, level: int, factors: np.ndarray, grown: tuple
+    ) -> tuple:
+        """Some trees' splits, mean label per node and gain per feature, one level further."""
+        (splits, means, gains), min_leaf_rows = grown, self.min_leaf_rows
+        shape = (len(factors), 2, 2**level, offsets[-1])
+        owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+        def summarize(x: np.ndarray, draw: np.ndarray, label: np.ndarray) -> np.ndarray:
+            last = np.flatnonzero(np.r_[np.diff(x).any(axis=0), True])
+            histogram = split_search.histogram_of(x.take(last, axis=1), offsets, level)
+            found, quantiles = np.empty(shape), _poisson_quantiles()
+            for tree, factor in enumerate(factors):
+                top_bits = (draw.view(np.uint64) * factor) >> (64 - _DRAW_BITS)
+                times = quantiles.take(top_bits.view(np.int64))
+                running = [times.cumsum()[last], (times * label).cumsum()[last]]
+                found[tree] = histogram(splits[tree], np.diff(running, prepend=0))
+            return found
+
+        def choose(totals: np.ndarray) -> tuple:
+            for tree, found in enumerate(totals.reshape(shape)):
+                saved = split_search.split_gains(found, offsets, owner, min_leaf_rows)
+                for node, (sums, own) in enumerate(zip(found.swapaxes(0, 1), saved), 2**level):
+                    parts = {node: sums[:, : offsets[1]]}
+                    if own.any():
+                        cut = own.argmax() + 1
+                        feature = owner[cut - 1]
+                        first, stop = offsets[feature : feature + 2]
+                        splits[tree, node] = feature, cut - first
+                        gains[tree, feature] += own.max()
+                        parts |= {2 * node: sums[:, first:cut], 2 * node + 1: sums[:, cut:stop]}
+                    for at, part in parts.items():
+                        means[tree, at] = part[1].sum() / max(part[0].sum(), 1)
+            return splits, means, gains
+
+        return sum_over_rows(table, summarize, np.prod(shape), choose)
+
+
+def _poisson_quantiles() -> np.ndarray:
+    """How often a row is in a bootstrap sample, for every value of ``_DRAW_BITS`` random bits."""
+    chances = np.cumprod([np.exp(-1), *(1 / np.arange(1, _DRAW_BITS))])
+    shares = (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS
+    return np.searchsorted(chances.cumsum(), shares).astype(float)
+
+
+def _shares(amounts: np.ndarray) -> np.ndarray:
+    return amounts / (amounts.sum() or 1.0)
+
 
 class _Model(RandomForestRegressionModel):
     """Leaves the trees in the JVM: wrapping each of them for Python takes longer than the fit."""

@@ -1,8 +1,8 @@
 """Finding the splits of many trees at once, with one aggregation over all cells per level."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched, count
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -32,12 +32,11 @@ def search_shapes(
     """
     n_trees, owner = len(samples), np.repeat(np.arange(len(n_bins)), n_bins)
     offsets, taken = np.cumsum([0, *n_bins]), np.zeros((n_trees, len(owner)))
-    # Per tree and node, feature and threshold. Node 1 is the root; n has children 2n and 2n + 1.
-    splits = np.tile([0, _NO_SPLIT], (n_trees, 2**depth, 1))
+    splits = no_splits(n_trees, depth)
 
     def split_nodes(tree: int, sizes: np.ndarray, sums: np.ndarray) -> None:
         sums = sums - sizes * taken[:tree].sum(axis=0)
-        gains = _split_gains(np.array([sizes, sums]), offsets, owner, min_leaf_rows)
+        gains = split_gains(np.array([sizes, sums]), offsets, owner, min_leaf_rows)
         for node in np.flatnonzero(gains.any(axis=1)):
             cut = gains[node].argmax() + 1
             feature = owner[cut - 1]
@@ -56,15 +55,46 @@ def search_shapes(
         return splits[some], taken[some]
 
     for level in range(depth):
-        per_pass = max(1, SUMS_PER_PASS // (2 * 2**level * len(owner)))
-        for some in map(np.array, batched(range(n_trees), per_pass)):
+        for some in trees_by_pass(n_trees, level, len(owner)):
             states = np.c_[samples[some], splits[some].reshape(len(some), -1)]
             _, firsts, alike = np.unique(states, axis=0, return_index=True, return_inverse=True)
             distinct, choose = some[firsts], partial(split_trees, some, alike)
             splits[some], taken[some] = _from_histograms(
                 cells, offsets, samples[distinct], splits[distinct], level, choose
             )
-    return [_as_shape(tree, 1, count()) for tree in splits.tolist()]
+    return [as_shape(tree, []) for tree in splits.tolist()]
+
+
+def no_splits(n_trees: int, depth: int) -> np.ndarray:
+    """Feature and threshold per tree and node. Node 1 is the root; n has children 2n and 2n + 1."""
+    return np.tile([0, _NO_SPLIT], (n_trees, 2**depth, 1))
+
+
+def trees_by_pass(n_trees: int, level: int, n_bins: int) -> Iterator[np.ndarray]:
+    """The numbers of the trees whose histograms of a level are added up together."""
+    per_pass = max(1, SUMS_PER_PASS // (2 * 2**level * n_bins))
+    return map(np.array, batched(range(n_trees), per_pass))
+
+
+def histogram_of(
+    x: np.ndarray, offsets: np.ndarray, level: int
+) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """The function from a tree's splits and amounts of the rows to their sums per node and bin."""
+    n_nodes, width, rows = 2**level, offsets[-1], np.arange(x.shape[1])
+    bins = x + offsets[:-1, None]
+
+    def histogram(splits: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        (features, thresholds), node = splits.T, np.ones(len(rows), np.intp)
+        for _ in range(level):
+            node = 2 * node + (x[features[node], rows] >= thresholds[node])
+        node -= n_nodes
+        places = (bins + node * width).ravel()
+        found = np.empty((len(amounts), n_nodes, width))
+        for sums, each in zip(found, amounts):
+            sums.ravel()[:] = np.bincount(places, np.tile(each, len(bins)), sums.size)
+        return found
+
+    return histogram
 
 
 def _from_histograms(
@@ -79,24 +109,19 @@ def _from_histograms(
     shape = (len(samples), 2, 2**level, offsets[-1])
 
     def summarize(x: np.ndarray, lot: np.ndarray, weight: np.ndarray, label: np.ndarray):
-        found = np.empty((*shape[:2], shape[2] * shape[3]))
-        for tree, (sample, (features, thresholds)) in enumerate(zip(samples, splits.mT)):
+        found = np.empty(shape)
+        for tree, sample in enumerate(samples):
             if tree == 0 or (sample != samples[tree - 1]).any():
                 rows = np.flatnonzero(sample[lot])
-                bins = x.take(rows, axis=1) + offsets[:-1, None]
-                amounts = np.tile([weight[rows], weight[rows] * label[rows]], len(x))
-                places = np.empty_like(bins)
-            node = np.ones(len(rows), np.intp)
-            for _ in range(level):
-                node = 2 * node + (x[features[node], rows] >= thresholds[node])
-            np.add(bins, (node - shape[2]) * shape[3], out=places)
-            found[tree] = [np.bincount(places.ravel(), each, found.shape[2]) for each in amounts]
+                histogram = histogram_of(x.take(rows, axis=1), offsets, level)
+                amounts = np.array([weight[rows], weight[rows] * label[rows]])
+            found[tree] = histogram(splits[tree], amounts)
         return found
 
     return sum_over_rows(cells, summarize, np.prod(shape), lambda sums: choose(sums.reshape(shape)))
 
 
-def _split_gains(
+def split_gains(
     histogram: np.ndarray, offsets: np.ndarray, owner: np.ndarray, min_leaf_rows: int
 ) -> np.ndarray:
     """Per node and bin, the squared error saved by splitting just above the bin."""
@@ -108,8 +133,10 @@ def _split_gains(
     return allowed * (low * n_high - high * n_low) ** 2 / spread
 
 
-def _as_shape(splits: list[list[int]], node: int, leaves: count) -> Shape:
+def as_shape(splits: list[list[int]], leaves: list[int], node: int = 1) -> Shape:
+    """One tree's splits as a shape. The nodes that are its ``leaves`` are appended to that list."""
     if node >= len(splits) or splits[node][1] == _NO_SPLIT:
-        return next(leaves)
-    sides = (_as_shape(splits, child, leaves) for child in (2 * node, 2 * node + 1))
+        leaves.append(node)
+        return len(leaves) - 1
+    sides = (as_shape(splits, leaves, child) for child in (2 * node, 2 * node + 1))
     return Split(*splits[node], *sides)

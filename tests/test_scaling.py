@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from saleyard.models import sums, trees
+from saleyard.models import forest, sums, trees
 from saleyard.models.boosting import Boosting
 from saleyard.models.features import BinnedRows
 
@@ -53,3 +53,23 @@ def test_a_sum_is_finished_once(spark, n_rows, n_tasks):
     ids = spark.range(n_rows, numPartitions=n_tasks)
     found = trees.sum_over_rows(ids, lambda some: np.array([len(some)]), 1, lambda n: n[0] ** 2 + 1)
     assert found == n_rows**2 + 1
+
+
+def test_a_large_forest_stores_no_draws_and_predicts_like_spark_ml(rows, sample):
+    learner = forest.Forest(n_trees=200)
+    stored = learner.fit(rows)
+    large = BinnedRows(rows.table, N_BINS, 10**7, 0.0)
+    with mock.patch.object(forest, "_Regressor", side_effect=AssertionError):
+        computed, whole = (fit_in_tasks(learner, large, n_tasks) for n_tasks in (3, 1))
+    assert trees.to_document(computed) == trees.to_document(whole)
+    assert [trees.count_leaves(shape) for shape, _ in computed.trees] == [4] * 200
+    expected = trees.predictor(stored)(sample[0])
+    assert trees.predictor(computed)(sample[0]) == pytest.approx(expected, abs=0.005)
+    assert computed.gains == pytest.approx(stored.gains, abs=0.005)
+
+
+def test_a_large_forest_resamples_rows_with_equal_features_one_by_one(rows, sample):
+    alike = BinnedRows(rows.table.selectExpr("key", "array(0) AS bins", "label"), [2], 10**7, 0.0)
+    fitted = fit_in_tasks(forest.Forest(n_trees=1000), alike, 1)
+    means = np.array([values[0] * 1000 for _, values in fitted.trees])
+    assert means.std() == pytest.approx(sample[1].std() / np.sqrt(rows.n_rows), rel=0.07)
