@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from saleyard.functions.draws import seeded_draw
 from saleyard.functions.statistics import GRID_STEPS, on_grid
+from saleyard.models.branches import Branches
 from saleyard.models.features import SMALL_FIT_TASKS, BinnedRows
 from saleyard.models.split_search import search_shapes
 from saleyard.models.trees import (
@@ -49,6 +50,9 @@ MIN_LOTS = 20
 
 _CODE_BITS = 8
 
+# Up to so many leaves a tree, comparing all branches bit by bit beats comparing the trees' codes.
+_FEW_LEAVES = 8
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -161,22 +165,29 @@ def _from_leaf_statistics(
     Shared rows are counted in the sample of the later leaf.
     """
     sizes, predict = np.diff(_leaf_offsets(shapes)), predictor(Ensemble(0.0, earlier, []))
-    n_leaves = sizes.sum()
-    n_pairs = math.comb(n_leaves + 1, 2)
+    branches = Branches(shapes) if samples.all() and sizes.max() <= _FEW_LEAVES else None
+    n_sums = len(branches) if branches else sizes.sum()
+    n_pairs = math.comb(n_sums + 1, 2)
 
     def summarize(x: np.ndarray, lot: np.ndarray, weight: np.ndarray, label: np.ndarray):
         residual = np.rint((label - predict(x)) * GRID_STEPS) / GRID_STEPS
+        if branches:
+            return branches.summarize(x, weight, residual)
         leaves = [leaf_numbers(shape, x).astype(np.intp) for shape in shapes]
         drawn = [weight if sample.all() else weight * sample[lot] for sample in samples]
         sums = [np.bincount(own, rows * residual, n) for own, rows, n in zip(leaves, drawn, sizes)]
         return np.concatenate([_shared_rows(leaves, drawn, sizes), *sums])
 
     def finish(totals: np.ndarray) -> tuple:
-        shared = np.zeros((n_leaves, n_leaves))
-        shared[np.tri(n_leaves, dtype=bool)] = totals[:n_pairs]
-        return use(np.maximum(shared, shared.T), totals[n_pairs:])
-
-    return sum_over_rows(cells, summarize, n_pairs + n_leaves, finish)
+        lower = np.zeros((n_sums, n_sums))
+        lower[np.tri(n_sums, dtype=bool)] = totals[:n_pairs]
+        shared, sums = np.maximum(lower, lower.T), totals[n_pairs:]
+        if branches:
+            signs = branches.to_leaves()
+            shared, sums = signs @ shared @ signs.T, signs @ sums
+        return use(shared, sums)
+
+    return sum_over_rows(cells, summarize, n_pairs + n_sums, finish)
 
 
 def _shared_rows(

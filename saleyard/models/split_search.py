@@ -79,19 +79,28 @@ def trees_by_pass(n_trees: int, level: int, n_bins: int) -> Iterator[np.ndarray]
 def histogram_of(
     x: np.ndarray, offsets: np.ndarray, level: int
 ) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """The function from a tree's splits and amounts of the rows to their sums per node and bin."""
+    """The function from a tree's splits and amounts of the rows to their sums per node and bin.
+
+    A flag is visited only where it is set; its other bin holds the rest of the node.
+    """
     n_nodes, width, rows = 2**level, offsets[-1], np.arange(x.shape[1])
-    bins = x + offsets[:-1, None]
+    is_flag, starts = np.diff(offsets) == 2, offsets[:-1]
+    bins, unset = x[~is_flag] + starts[~is_flag, None], starts[is_flag]
+    flags, flagged = np.nonzero(x[is_flag])
 
     def histogram(splits: np.ndarray, amounts: np.ndarray) -> np.ndarray:
         (features, thresholds), node = splits.T, np.ones(len(rows), np.intp)
         for _ in range(level):
             node = 2 * node + (x[features[node], rows] >= thresholds[node])
         node -= n_nodes
-        places = (bins + node * width).ravel()
+        places, flag_places = (bins + node * width).ravel(), flags + node[flagged] * len(unset)
         found = np.empty((len(amounts), n_nodes, width))
         for sums, each in zip(found, amounts):
             sums.ravel()[:] = np.bincount(places, np.tile(each, len(bins)), sums.size)
+            if len(unset):
+                on = np.bincount(flag_places, each[flagged], n_nodes * len(unset))
+                sums[:, unset + 1] = on.reshape(n_nodes, -1)
+                sums[:, unset] = np.bincount(node, each, n_nodes)[:, None] - sums[:, unset + 1]
         return found
 
     return histogram

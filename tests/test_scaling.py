@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from saleyard.models import forest, sums, trees
+from saleyard.models import boosting, forest, split_search, sums, trees
 from saleyard.models.boosting import Boosting
 from saleyard.models.features import BinnedRows
 
@@ -73,3 +73,23 @@ def test_a_large_forest_resamples_rows_with_equal_features_one_by_one(rows, samp
     fitted = fit_in_tasks(forest.Forest(n_trees=1000), alike, 1)
     means = np.array([values[0] * 1000 for _, values in fitted.trees])
     assert means.std() == pytest.approx(sample[1].std() / np.sqrt(rows.n_rows), rel=0.07)
+
+
+def test_histograms_visit_flags_only_where_they_are_set(sample):
+    (x, y), offsets = sample, np.cumsum([0, *N_BINS])
+    with mock.patch.object(np, "bincount", wraps=np.bincount) as count:
+        found = split_search.histogram_of(x, offsets, 1)(np.array([[0, 0], [0, 25]]), y[None])
+    assert sum(len(call.args[0]) for call in count.call_args_list) < x.size / 5
+    for node, own in enumerate([x[0] < 25, x[0] >= 25]):
+        expected = [np.bincount(line[own], y[own], n) for line, n in zip(x, N_BINS)]
+        assert found[0, node].tolist() == np.concatenate(expected).tolist()
+
+
+@pytest.mark.parametrize("depth", [2, 3])
+def test_counting_by_branches_gives_the_same_trees(rows, depth):
+    copies = rows.table.selectExpr("*", "explode(sequence(0, key % 7))").drop("col")
+    repeated, learner = BinnedRows(copies, N_BINS, copies.count(), 0.0), Boosting(60, depth)
+    with mock.patch.object(boosting, "_FEW_LEAVES", 0):
+        by_codes = learner.fit(repeated)
+    with mock.patch.object(boosting, "_shared_rows", None):
+        assert trees.to_document(learner.fit(repeated)) == trees.to_document(by_codes)
