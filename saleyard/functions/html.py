@@ -5,12 +5,16 @@ table of entities, so a small Python function scans them, fed in Arrow batches.
 """
 
 import re
+from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Pages and cells take several times their size as Python objects, so few are that at a time.
+PAGES_AT_ONCE = 64
+
 # These patterns mean the same to Java and to Python. Markup that is cut short runs to the end.
 _END = r"(?!.)"
 _NAME_END = r"(?![^\s/>])"
@@ -93,11 +97,16 @@ def page_cells(html: Column, table_no: int, status_class: str) -> Column:
     """:func:`scan_page` as a column of ``struct<status, cells>``."""
     arrow_type = pa.struct([("status", pa.string()), ("cells", pa.list_(pa.string()))])
 
-    @F.arrow_udf("status string, cells array<string>")
-    def scan(pages: pa.Array) -> pa.Array:
+    def scan_few(pages: pa.Array) -> pa.Array:
         found = [scan_page(page or "", table_no, status_class) for page in pages.to_pylist()]
         return pa.array(found, arrow_type)
 
+    @F.arrow_udf("status string, cells array<string>")
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for pages in batches:
+            for start in range(0, len(pages), PAGES_AT_ONCE):
+                yield scan_few(pages.slice(start, PAGES_AT_ONCE))
+
     # Keeps the optimizer from copying the scan into filters, which would read each page twice.
     return scan.asNondeterministic()(html)
 

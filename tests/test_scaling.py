@@ -5,7 +5,9 @@ from unittest import mock
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from saleyard.functions import html
 from saleyard.models import boosting, forest, split_search, sums, trees
 from saleyard.models.boosting import Boosting
 from saleyard.models.features import BinnedRows
@@ -93,3 +95,21 @@ def test_counting_by_branches_gives_the_same_trees(rows, depth):
         by_codes = learner.fit(repeated)
     with mock.patch.object(boosting, "_shared_rows", None):
         assert trees.to_document(learner.fit(repeated)) == trees.to_document(by_codes)
+
+
+def test_few_scanned_pages_are_held_at_a_time(spark):
+    class Counted(str):
+        alive = 0
+
+        def __del__(self):
+            type(self).alive -= 1
+
+    def scan_page(page, *_):
+        Counted.alive += 1
+        return Counted(Counted.alive), [page]
+
+    pages = spark.range(1000, numPartitions=1).select(F.col("id").cast("string").alias("page"))
+    with mock.patch.object(html, "scan_page", scan_page):
+        scanned = pages.select("page", html.page_cells(F.col("page"), 0, "")).collect()
+    assert len(scanned) == 1000 and all(found.cells == [page] for page, found in scanned)
+    assert max(int(found.status) for _, found in scanned) <= 100
