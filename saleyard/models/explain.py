@@ -51,6 +51,7 @@ class PartialDependence:
     reaches a leaf just if the row passes the leaf's tests of the other features and the grid point
     passes its tests of the targets. So one pass counts the rows that pass for each leaf, and a
     grid point adds up the leaves that it passes, weighted by those counts. The result is exact.
+    A tree is counted once for all target sets that agree in the features which it tests.
     """
 
     def __init__(self, model: TreeModel, rows: DataFrame, target_sets: Sequence[tuple[str, ...]]):
@@ -59,23 +60,27 @@ class PartialDependence:
         merged = trees.merge_equal_shapes(model.ensemble.trees)
         self._shapes = shapes = [tree.shape for tree in merged]
         values = np.concatenate([[], *(tree.values for tree in merged)])
-        others = [
-            [number for number, name in enumerate(self._names) if name not in targets]
-            for targets in target_sets
-        ]
+        targeted = [frozenset(map(self._names.index, targets)) for targets in target_sets]
+        cases, places, size = [], [[] for _ in target_sets], 1
+        for shape in shapes:
+            features, n_leaves, starts = _tested_features(shape), trees.count_leaves(shape), {}
+            for own, targets in zip(places, targeted):
+                if (others := features - targets) not in starts:
+                    cases.append((shape, others))
+                    starts[others], size = size, size + n_leaves
+                own += range(starts[others], starts[others] + n_leaves)
 
         def summarize(x: np.ndarray) -> np.ndarray:
             counts = [x.shape[1]]
-            for numbers in others:
+            for shape, numbers in cases:
                 tested = {number: x[number] for number in numbers}
-                counts += map(np.count_nonzero, _passing(shapes, tested, x.shape[1]))
+                counts += map(np.count_nonzero, _passing([shape], tested, x.shape[1]))
             return np.array(counts)
 
-        inputs = model.look_up(rows).select(model.inputs)
-        totals = trees.sum_over_rows(inputs, summarize, 1 + len(others) * len(values))
+        totals = trees.sum_over_rows(model.look_up(rows).select(model.inputs), summarize, size)
         self.n_rows = int(totals[0])
-        shares = totals[1:].reshape(len(others), len(values)) / max(self.n_rows, 1)
-        self._leaf_weights = dict(zip(target_sets, shares * values))
+        shares = totals / max(self.n_rows, 1)
+        self._leaf_weights = dict(zip(target_sets, (shares[own] * values for own in places)))
 
     def at(self, targets: tuple[str, ...], levels: Sequence[Column]) -> Column:
         """The mean prediction with the targets set to the given levels."""
@@ -146,21 +151,29 @@ def _number_grids(rows: DataFrame, names: Sequence[str]) -> dict[str, list[float
     return grids
 
 
+def _tested_features(node: trees.Shape) -> frozenset[int]:
+    if isinstance(node, int):
+        return frozenset()
+    return _tested_features(node.low) | _tested_features(node.high) | {node.feature}
+
+
 def _passing(
     shapes: Collection[trees.Shape], tested: Mapping[int, np.ndarray], n_rows: int
 ) -> Iterator[np.ndarray]:
     """For every leaf in turn, which rows pass its tests of the features in ``tested``."""
+    for shape in shapes:
+        yield from _visit(shape, tested, np.ones(n_rows, dtype=bool))
 
-    def visit(node: trees.Shape, passed: np.ndarray) -> Iterator[np.ndarray]:
-        if isinstance(node, int):
-            yield passed
-        elif node.feature in tested:
-            high = tested[node.feature] >= node.threshold
-            yield from visit(node.low, passed & ~high)
-            yield from visit(node.high, passed & high)
-        else:
-            yield from visit(node.low, passed)
-            yield from visit(node.high, passed)
 
-    for shape in shapes:
-        yield from visit(shape, np.ones(n_rows, dtype=bool))
+def _visit(
+    node: trees.Shape, tested: Mapping[int, np.ndarray], passed: np.ndarray
+) -> Iterator[np.ndarray]:
+    if isinstance(node, int):
+        yield passed
+    elif node.feature in tested:
+        high = tested[node.feature] >= node.threshold
+        yield from _visit(node.low, tested, passed & ~high)
+        yield from _visit(node.high, tested, passed & high)
+    else:
+        yield from _visit(node.low, tested, passed)
+        yield from _visit(node.high, tested, passed)

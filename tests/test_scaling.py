@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saleyard.functions import html
-from saleyard.models import boosting, forest, split_search, sums, trees
+from saleyard.models import boosting, explain, forest, split_search, sums, trees
 from saleyard.models.boosting import Boosting
 from saleyard.models.features import BinnedRows
 
@@ -113,3 +113,21 @@ def test_few_scanned_pages_are_held_at_a_time(spark):
         scanned = pages.select("page", html.page_cells(F.col("page"), 0, "")).collect()
     assert len(scanned) == 1000 and all(found.cells == [page] for page, found in scanned)
     assert max(int(found.status) for _, found in scanned) <= 100
+
+
+def test_dependence_counts_a_tree_once_for_all_flags_that_it_ignores(sample):
+    x, flags = sample[0], range(2, len(N_BINS))
+    shapes = [trees.Split(0, 25, 0, trees.Split(flag, 1, 1, 2)) for flag in flags]
+    grown = [trees.Tree(shape, np.array([0.0, 1.0, no])) for no, shape in enumerate(shapes)]
+    model = mock.Mock(ensemble=trees.Ensemble(1.0, grown, []))
+    model.features.names = [str(number) for number in range(len(x))]
+    with (
+        mock.patch.object(trees, "sum_over_rows", lambda _, summarize, size: summarize(x)),
+        mock.patch.object(np, "count_nonzero", wraps=np.count_nonzero) as count,
+    ):
+        dependence = explain.PartialDependence(model, None, [(str(flag),) for flag in flags])
+    assert count.call_count == 2 * 3 * len(shapes)
+    for flag in flags:
+        forced = (np.where(np.arange(len(x))[:, None] == flag, value, x) for value in (0, 1))
+        expected = [trees.predictor(model.ensemble)(each).mean() for each in forced]
+        assert dependence.curve((str(flag),))(np.array([[0, 1]])) == pytest.approx(expected)
