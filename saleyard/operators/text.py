@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from saleyard.operators.joins import fits_broadcast, lookup
 from saleyard.operators.ordering import rank_few
-from saleyard.session import materialize, spread_by
+from saleyard.session import materialize
 
 MAX_INLINE_STOP_WORDS = 2000
 
+# Scaling sorts a task's terms, at about 100 bytes each.
+TOKENS_PER_TASK = 2**21
+
 
 def drop_stop_words(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Take the distinct values of ``term`` out of the tokens: in place if few, else by a join."""
@@ -69,10 +72,14 @@ def tfidf(
     kept = [name for name in documents.columns if name != "tokens"]
     entries = vocabulary.select("term", "idf", *carry)
     small = fits_broadcast(entries)
+    n_tokens = documents.agg(F.sum(F.array_size("tokens"))).first()[0] or 0
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, documents.rdd.getNumPartitions(), math.ceil(n_tokens / TOKENS_PER_TASK))
     # A broadcast join leaves a document's terms together, so shuffling it whole beforehand is all
     # that scaling needs. Otherwise its counted terms are shuffled to the vocabulary and back.
-    counted = _count_terms(spread_by(documents, "id") if small else documents, kept)
+    counted = _count_terms(documents.repartition(n_tasks, "id") if small else documents, kept)
     counts = lookup(counted, entries, ["term"], "inner", small, frequency=-F.col("idf"))
+    counts = counts if small else counts.repartition(n_tasks, "id")
     raw = (1 + F.log("tf") if damped else F.col("tf")) * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("id")))
     return counts.select(*kept, "term", *carry, "tf", (raw / length).alias("weight"))

@@ -11,6 +11,8 @@ from saleyard.functions import html
 from saleyard.models import boosting, explain, forest, split_search, sums, trees
 from saleyard.models.boosting import Boosting
 from saleyard.models.features import BinnedRows
+from saleyard.operators import text
+from tests.compare import assert_same_rows
 
 N_BINS = [40, 30, *[2] * 30]
 
@@ -131,3 +133,16 @@ def test_dependence_counts_a_tree_once_for_all_flags_that_it_ignores(sample):
         forced = (np.where(np.arange(len(x))[:, None] == flag, value, x) for value in (0, 1))
         expected = [trees.predictor(model.ensemble)(each).mean() for each in forced]
         assert dependence.curve((str(flag),))(np.array([[0, 1]])) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("small_vocabulary", [True, False])
+def test_the_tasks_that_weigh_terms_follow_the_number_of_tokens(spark, small_vocabulary):
+    tokens = F.expr("transform(sequence(id, id + 9), word -> string(word % 50))")
+    documents = spark.range(600, numPartitions=1).withColumn("tokens", tokens)
+    vocabulary = text.learn_vocabulary(documents)
+    limits = {"TOKENS_PER_TASK": 150, "fits_broadcast": lambda _: small_vocabulary}
+    with mock.patch.multiple(text, **limits):
+        weights = text.tfidf(documents, vocabulary)
+    tasks = weights.select("weight", F.spark_partition_id().alias("task")).toPandas().task
+    assert tasks.value_counts().max() <= 300
+    assert_same_rows(weights, text.tfidf(documents, vocabulary))
