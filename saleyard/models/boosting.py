@@ -28,6 +28,7 @@ from saleyard.functions.draws import seeded_draw
 from saleyard.functions.statistics import GRID_STEPS, on_grid
 from saleyard.models.branches import Branches
 from saleyard.models.features import SMALL_FIT_TASKS, BinnedRows
+from saleyard.models.packed_bins import BinPacking
 from saleyard.models.split_search import search_shapes
 from saleyard.models.trees import (
     Ensemble,
@@ -35,8 +36,8 @@ from saleyard.models.trees import (
     Tree,
     count_leaves,
     leaf_numbers,
-    prediction,
     predictor,
+    row_function,
     sum_over_rows,
 )
 from saleyard.session import materialize
@@ -92,7 +93,8 @@ class Boosting:
     def fit(self, rows: BinnedRows) -> Ensemble:
         """Boost from the mean label. Residuals are checkpointed per block, to cut the lineage."""
         samples, growth = self.samples(), (self.depth, self.min_leaf_rows, self.learning_rate)
-        cells = self._merge_into_cells(rows, samples.shape[1])
+        packing = BinPacking(rows.n_bins)
+        cells = self._merge_into_cells(rows, packing, samples.shape[1])
         run = LEAVES_PER_RUN // 2**self.depth
         trees, gains = [], np.zeros(len(rows.n_bins))
         for block in np.split(samples, range(0, self.n_trees, self.trees_per_search)[1:]):
@@ -100,17 +102,17 @@ class Boosting:
             shapes = search_shapes(cells, rows.n_bins, block, *growth)
             for at in range(0, len(block), run):
                 steps, gains = self._steps(
-                    cells, added, shapes[at : at + run], block[at : at + run], gains
+                    cells, packing, added, shapes[at : at + run], block[at : at + run], gains
                 )
                 added += steps
             trees += added
-            residual = F.col("label") - prediction(Ensemble(0.0, added, []), "bins")
-            cells = cells.withColumn("label", on_grid(residual))
+            cells = _left_over(cells, packing, added)
         return Ensemble(rows.mean_label, trees, gains.tolist())
 
-    def _merge_into_cells(self, rows: BinnedRows, n_lots: int) -> DataFrame:
+    def _merge_into_cells(self, rows: BinnedRows, packing: BinPacking, n_lots: int) -> DataFrame:
         lot = F.pmod(seeded_draw("key", self.seed), n_lots).alias("lot")
-        cells = rows.table.groupBy("bins", lot).agg(
+        packed = rows.table.select(packing.pack("bins").alias("bins"), lot, "label")
+        cells = packed.groupBy("bins", "lot").agg(
             F.count("*").cast("double").alias("weight"), on_grid(F.avg("label")).alias("label")
         )
         # Spark would merge a small table into one task.
@@ -120,6 +122,7 @@ class Boosting:
     def _steps(
         self,
         cells: DataFrame,
+        packing: BinPacking,
         earlier: list[Tree],
         shapes: list[Shape],
         samples: np.ndarray,
@@ -145,16 +148,24 @@ class Boosting:
                 steps.append((chosen, values))
             return steps, raised
 
-        steps, raised = _from_leaf_statistics(cells, earlier, shapes, samples, take_steps)
+        steps, raised = _from_leaf_statistics(cells, packing, earlier, shapes, samples, take_steps)
         return [Tree(shapes[chosen], values) for chosen, values in steps], raised
 
 
+def _left_over(cells: DataFrame, packing: BinPacking, trees: list[Tree]) -> DataFrame:
+    """The cells with what the ``trees`` leave of their labels."""
+    predict = predictor(Ensemble(0.0, trees, []))
+    predicted = row_function(lambda bins: predict(packing.unpack(bins)), "bins")
+    return cells.withColumn("label", on_grid(F.col("label") - predicted))
+
+
 def _leaf_offsets(shapes: list[Shape]) -> np.ndarray:
     return np.cumsum([0, *map(count_leaves, shapes)])
 
 
 def _from_leaf_statistics(
     cells: DataFrame,
+    packing: BinPacking,
     earlier: list[Tree],
     shapes: list[Shape],
     samples: np.ndarray,
@@ -169,7 +180,8 @@ def _from_leaf_statistics(
     n_sums = len(branches) if branches else sizes.sum()
     n_pairs = math.comb(n_sums + 1, 2)
 
-    def summarize(x: np.ndarray, lot: np.ndarray, weight: np.ndarray, label: np.ndarray):
+    def summarize(bins: np.ndarray, lot: np.ndarray, weight: np.ndarray, label: np.ndarray):
+        x = packing.unpack(bins)
         residual = np.rint((label - predict(x)) * GRID_STEPS) / GRID_STEPS
         if branches:
             return branches.summarize(x, weight, residual)

@@ -7,6 +7,7 @@ from itertools import batched
 import numpy as np
 from pyspark.sql import DataFrame
 
+from saleyard.models.packed_bins import BinPacking
 from saleyard.models.trees import Shape, Split, sum_over_rows
 
 # The most numbers that one aggregation adds up. More take further passes, with the same result.
@@ -25,8 +26,8 @@ def search_shapes(
 ) -> list[Shape]:
     """A shape for each row of ``samples``, which flags the lots that the tree is grown on.
 
-    ``cells`` has ``bins``, ``lot``, ``weight`` and ``label``. Each split is the one that lowers the
-    squared error of the tree's own sample most, and leaves ``min_leaf_rows`` of it on either side.
+    ``cells`` has packed ``bins``, ``lot``, ``weight`` and ``label``. Each split lowers the squared
+    error of the tree's own sample most, and leaves ``min_leaf_rows`` of it on either side.
     So that a tree does not repeat the earlier ones, it discounts what they are expected to take
     out of the labels: for each of their splits, ``rate`` times its effect on that feature's bins.
     """
@@ -79,20 +80,30 @@ def trees_by_pass(n_trees: int, level: int, n_bins: int) -> Iterator[np.ndarray]
 def histogram_of(
     x: np.ndarray, offsets: np.ndarray, level: int
 ) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """The function from a tree's splits and amounts of the rows to their sums per node and bin.
-
-    A flag is visited only where it is set; its other bin holds the rest of the node.
-    """
-    n_nodes, width, rows = 2**level, offsets[-1], np.arange(x.shape[1])
-    is_flag, starts = np.diff(offsets) == 2, offsets[:-1]
-    bins, unset = x[~is_flag] + starts[~is_flag, None], starts[is_flag]
-    flags, flagged = np.nonzero(x[is_flag])
+    """The function from a tree's splits and amounts of the rows to their sums per node and bin."""
+    n_nodes, rows, add_up = 2**level, np.arange(x.shape[1]), _sums_by_node(x, offsets)
 
     def histogram(splits: np.ndarray, amounts: np.ndarray) -> np.ndarray:
         (features, thresholds), node = splits.T, np.ones(len(rows), np.intp)
         for _ in range(level):
             node = 2 * node + (x[features[node], rows] >= thresholds[node])
-        node -= n_nodes
+        return add_up(node - n_nodes, n_nodes, amounts)
+
+    return histogram
+
+
+def _sums_by_node(
+    x: np.ndarray, offsets: np.ndarray
+) -> Callable[[np.ndarray, int, np.ndarray], np.ndarray]:
+    """The function from the rows' nodes, the number of nodes and amounts to sums per node and bin.
+
+    A flag is visited only where it is set; its other bin holds the rest of the node.
+    """
+    is_flag, starts, width = np.diff(offsets) == 2, offsets[:-1], offsets[-1]
+    bins, unset = x[~is_flag] + starts[~is_flag, None], starts[is_flag]
+    flags, flagged = np.divmod(np.flatnonzero(x[is_flag] != 0), x.shape[1])
+
+    def add_up(node: np.ndarray, n_nodes: int, amounts: np.ndarray) -> np.ndarray:
         places, flag_places = (bins + node * width).ravel(), flags + node[flagged] * len(unset)
         found = np.empty((len(amounts), n_nodes, width))
         for sums, each in zip(found, amounts):
@@ -103,7 +114,26 @@ def histogram_of(
                 sums[:, unset] = np.bincount(node, each, n_nodes)[:, None] - sums[:, unset + 1]
         return found
 
-    return histogram
+    return add_up
+
+
+def _below_roots(
+    x: np.ndarray, offsets: np.ndarray, roots: np.ndarray, amounts: np.ndarray
+) -> np.ndarray:
+    """Per root split, the sums of the ``amounts`` on either side and in each bin.
+
+    One visit serves all roots on a feature: a high side adds up the spans between the thresholds
+    from its own on, and a low side is the rest. Rows below the lowest threshold are not visited.
+    """
+    whole = _sums_by_node(x, offsets)(np.zeros(x.shape[1], np.intp), 1, amounts)
+    (features, thresholds), high = roots.T, np.empty((len(amounts), len(roots), offsets[-1]))
+    for feature in np.unique(features):
+        cuts, places = np.unique(thresholds[features == feature], return_inverse=True)
+        rows = np.flatnonzero(x[feature] >= cuts[0])
+        span = cuts.searchsorted(x[feature, rows], "right") - 1
+        sums = _sums_by_node(x.take(rows, axis=1), offsets)(span, len(cuts), amounts[:, rows])
+        high[:, features == feature] = sums[:, ::-1].cumsum(axis=1)[:, -1 - places]
+    return np.stack([whole - high, high], axis=2).swapaxes(0, 1)
 
 
 def _from_histograms(
@@ -116,8 +146,12 @@ def _from_histograms(
 ) -> tuple:
     """Let a task ``choose`` from the rows and label sums per tree, node of the level, and bin."""
     shape = (len(samples), 2, 2**level, offsets[-1])
+    packing = BinPacking(np.diff(offsets))
 
-    def summarize(x: np.ndarray, lot: np.ndarray, weight: np.ndarray, label: np.ndarray):
+    def summarize(bins: np.ndarray, lot: np.ndarray, weight: np.ndarray, label: np.ndarray):
+        x = packing.unpack(bins)
+        if level == 1 and samples.all():
+            return _below_roots(x, offsets, splits[:, 1], np.array([weight, weight * label]))
         found = np.empty(shape)
         for tree, sample in enumerate(samples):
             if tree == 0 or (sample != samples[tree - 1]).any():

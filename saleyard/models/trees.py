@@ -87,7 +87,7 @@ def predictor(ensemble: Ensemble) -> Callable[[np.ndarray], np.ndarray]:
 
 
 def row_function(compute: Callable[[np.ndarray], np.ndarray], inputs: Column | str) -> Column:
-    """A double column that NumPy computes from an array column, a batch of rows at a time."""
+    """A double column that NumPy computes from an array or binary column, a batch at a time."""
 
     @F.arrow_udf("double")
     def evaluate(batch: pa.Array) -> pa.Array:
@@ -140,7 +140,15 @@ def from_document(document: dict) -> Ensemble:
 
 
 def _to_numpy(column: pa.Array) -> np.ndarray:
-    """Numbers as a vector, and equally long lists as a matrix with one line per list position."""
+    """Numbers as a vector, and equally long lists as a matrix with one line per list position.
+
+    Equally long binary values give a matrix with one line of bytes per row.
+    """
     if pa.types.is_primitive(column.type):
         return column.to_numpy()
+    if column.type in (pa.binary(), pa.large_binary()):
+        width = len(column[0].as_py())
+        fixed = column.cast(pa.binary(width))
+        data = fixed.buffers()[1].slice(fixed.offset * width, len(fixed) * width)
+        return np.frombuffer(data, np.uint8).reshape(-1, width)
     return np.ascontiguousarray(column.flatten().to_numpy().reshape(len(column), -1).T)

@@ -11,6 +11,7 @@ from saleyard.functions import html
 from saleyard.models import boosting, explain, forest, split_search, sums, trees
 from saleyard.models.boosting import Boosting
 from saleyard.models.features import BinnedRows
+from saleyard.models.packed_bins import BinPacking
 from saleyard.operators import text
 from tests.compare import assert_same_rows
 
@@ -146,3 +147,33 @@ def test_the_tasks_that_weigh_terms_follow_the_number_of_tokens(spark, small_voc
     tasks = weights.select("weight", F.spark_partition_id().alias("task")).toPandas().task
     assert tasks.value_counts().max() <= 300
     assert_same_rows(weights, text.tfidf(documents, vocabulary))
+
+
+def test_the_passes_of_a_fit_read_a_bit_per_flag(rows):
+    with mock.patch.object(boosting, "search_shapes", wraps=boosting.search_shapes) as search:
+        Boosting(n_trees=1, depth=1).fit(rows)
+    assert {len(cell.bins) for cell in search.call_args.args[0].collect()} == {2 + 4}
+
+
+@pytest.mark.parametrize("n_bins", [[2], [256, 3], [2, 257, *[2] * 8], [70_000, 2, 5]])
+def test_packed_bins_lose_nothing(spark, n_bins):
+    bins = np.r_[np.random.default_rng(0).integers(0, n_bins, (50, len(n_bins))), [n_bins]]
+    bins[-1] -= 1
+    table = spark.createDataFrame([(row,) for row in bins.tolist()], "bins array<int>")
+    packing = BinPacking(n_bins)
+    packed = table.coalesce(1).select(packing.pack("bins"))
+    unpacked = trees.sum_over_rows(packed, packing.unpack, bins.size)
+    assert unpacked.tolist() == bins.T.ravel().tolist()
+
+
+def test_all_root_splits_on_a_feature_share_one_visit_of_the_rows(sample):
+    (x, y), offsets = sample, np.cumsum([0, *N_BINS])
+    roots = [(feature, cut) for feature in range(3) for cut in range(N_BINS[feature] - 1, 0, -1)]
+    splits = split_search.no_splits(len(roots) + 1, 1)
+    splits[1:, 1] = roots
+    histogram = split_search.histogram_of(x, offsets, 1)
+    for some in (splits, splits[:1]):
+        with mock.patch.object(np, "bincount", wraps=np.bincount) as count:
+            found = split_search._below_roots(x, offsets, some[:, 1], y[None])
+        assert sum(len(call.args[0]) for call in count.call_args_list) < x.size
+        assert found.tolist() == [histogram(tree, y[None]).tolist() for tree in some]
