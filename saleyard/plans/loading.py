@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleyard.operators import extraction, merging
 from saleyard.plans import inputs
-from saleyard.session import materialize, spread
+from saleyard.session import materialize, small_batches, spread
 from saleyard.sources import ad_store, csv_batches, outputs, text_files
 from saleyard.sources.bad_ids import parse_bad_ids
 from saleyard.sources.tables import read_table
@@ -67,7 +67,8 @@ def concat_ad_sources(
         "pages": extraction.readable_ads(inputs.parsed_pages(spark, data_dir)),
     }
     path = f"{outputs.output_dir(spark, out_dir)}/all_ads"
-    combined = outputs.store(merging.concat_sources(sources), path)
+    with small_batches(spark):
+        combined = outputs.store(merging.concat_sources(sources), path)
     return merging.origin_counts(combined, list(sources))
 
 
@@ -82,7 +83,8 @@ def merge_extracted_ads(
     folder = outputs.output_dir(spark, out_dir)
     path = f"{folder}/merged_ads"
     ad_store.add_part(merging.one_row_per_ad(read_table(spark, data_dir, "scraped_ads")), path, 0)
-    parsed = materialize(inputs.parsed_pages(spark, data_dir))
+    with small_batches(spark):
+        parsed = materialize(inputs.parsed_pages(spark, data_dir))
     outputs.store(extraction.quarantined_pages(parsed), f"{folder}/page_quarantine")
 
     extracted, part = extraction.readable_ads(parsed), outputs.next_part(spark, path)

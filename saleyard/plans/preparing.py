@@ -11,7 +11,7 @@ from saleyard.models.tree_model import AD_FEATURES
 from saleyard.operators import cleaning, encoding, extraction, merging, splits
 from saleyard.operators.cleaning import Bounds
 from saleyard.plans import inputs
-from saleyard.session import materialize, spread
+from saleyard.session import materialize, small_batches, spread
 from saleyard.sources import csv_batches, outputs
 from saleyard.sources.batch_store import read_ad_batches
 from saleyard.sources.tables import read_table, table_path
@@ -217,7 +217,8 @@ def _load_source(spark: SparkSession, data_dir: str, origin: str, folder: str) -
         csv_batches.malformed_records(parsed).write.parquet(f"{folder}/csv_quarantine")
         return csv_batches.loaded_records(parsed).withColumnRenamed("record_no", "row_no")
     if origin == "pages":
-        parsed = materialize(extraction.one_per_fetch(extraction.parse_pages(rows)))
+        with small_batches(rows.sparkSession):
+            parsed = materialize(extraction.one_per_fetch(extraction.parse_pages(rows)))
         extraction.quarantined_pages(parsed).write.parquet(f"{folder}/page_quarantine")
         return extraction.readable_ads(parsed).withColumnRenamed("fetch_id", "row_no")
     return rows

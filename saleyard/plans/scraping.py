@@ -10,7 +10,7 @@ from saleyard.operators.extraction import PageLayout
 from saleyard.operators.joins import lookup
 from saleyard.operators.ordering import cut_into_batches
 from saleyard.plans import inputs
-from saleyard.session import materialize, spread
+from saleyard.session import materialize, small_batches, spread
 from saleyard.sources import batch_store, outputs
 from saleyard.sources.schemas import EXTRACTED_ADS, ddl
 from saleyard.sources.tables import read_table
@@ -73,7 +73,8 @@ def quarantine_ad_pages(
     parsed = extraction.parse_pages(spread(read_table(spark, data_dir, "ad_pages")), layout)
     unreadable = extraction.one_per_fetch(extraction.quarantined_pages(parsed))
     path = f"{outputs.output_dir(spark, out_dir)}/page_quarantine"
-    return outputs.store(unreadable, path).drop("html")
+    with small_batches(spark):
+        return outputs.store(unreadable, path).drop("html")
 
 
 def scrape_batches(
@@ -118,7 +119,8 @@ def scrape_batches(
 
 def write_extraction(parsed: DataFrame, folder: str) -> None:
     """Write the ``ads`` and the ``quarantine`` of parsed pages into a new folder."""
-    once = materialize(parsed)
+    with small_batches(parsed.sparkSession):
+        once = materialize(parsed)
     extraction.readable_ads(once).write.parquet(f"{folder}/ads")
     extraction.quarantined_pages(once).write.parquet(f"{folder}/quarantine")
 

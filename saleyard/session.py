@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 4
 
+SMALL_BATCH_BYTES = 2 * 2**20
+
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -70,6 +72,23 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand wide rows such as pages to Python in small Arrow batches, as a worker holds them whole.
+
+    It applies to the jobs and streams that start within the block, unless the session has its own
+    limit.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if left_open := spark.conf.get(key, None) is None:
+        spark.conf.set(key, SMALL_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if left_open:
+            spark.conf.unset(key)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan ahead of costly per-row work.
 
