@@ -160,6 +160,7 @@ def store_batches(planned: DataFrame, pages: DataFrame, path: str, ids_per_commi
     commit = F.floor(F.col("batch_start") / ids_per_commit)
     rows = planned.join(attempts, AD, "left").withColumns({"reason": reason, "commit": commit})
     with outputs.temporary_dir(pages.sparkSession) as folder:
-        staged = outputs.store(rows.withColumnsRenamed(STORED_AS), folder, ["commit"])
+        with small_batches(pages.sparkSession):
+            staged = outputs.store(rows.withColumnsRenamed(STORED_AS), folder, ["commit"])
         for (number,) in sorted(staged.select("commit").distinct().collect()):
             batch_store.add_batches(staged.where(F.col("commit") == number), path)

@@ -65,3 +65,8 @@ def test_pages_to_quotes(spark, pages_dir, long_pages):
 
 def test_quarantine_ad_pages(spark, pages_dir):
     assert scraping.quarantine_ad_pages(spark, pages_dir).isEmpty()
+
+
+def test_listings_to_ads(spark, pages_dir, long_pages):
+    stored = end_to_end.listings_to_ads(spark, pages_dir)
+    assert [row.outcome for row in stored.collect()] == ["ad"] * len(long_pages)
