@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from saleyard.functions import html
 from saleyard.operators import extraction
-from saleyard.plans import end_to_end, scraping
+from saleyard.plans import end_to_end, scraping, streams
 from saleyard.session import small_batches
 from tests import builders
 
@@ -70,3 +70,9 @@ def test_quarantine_ad_pages(spark, pages_dir):
 def test_listings_to_ads(spark, pages_dir, long_pages):
     stored = end_to_end.listings_to_ads(spark, pages_dir)
     assert [row.outcome for row in stored.collect()] == ["ad"] * len(long_pages)
+
+
+def test_stream_extract_ads(spark, pages_dir, long_pages, tmp_path):
+    builders.write_rows(tmp_path / "arrived.parquet", "ad_pages", long_pages)
+    stored = streams.stream_extract_ads(spark, pages_dir, landing_dir=str(tmp_path))
+    assert [row.outcome for row in stored.collect()] == ["ad"] * len(long_pages)
