@@ -12,7 +12,7 @@ from saleyard.operators import cleaning, profile, text
 from saleyard.operators.ordering import rank_few
 from saleyard.operators.splits import hash_split, held_out_rows, training_rows
 from saleyard.plans import inputs
-from saleyard.session import materialize
+from saleyard.session import materialize, small_batches
 from saleyard.sources import outputs
 from saleyard.sources.term_lists import read_stop_words, read_words
 
@@ -124,7 +124,8 @@ def apply_text_model(
     model = read_text_model(spark, outputs.current(spark, model_dir))
     folder = outputs.output_dir(spark, out_dir)
     ads = inputs.page_ads(spark, data_dir).withColumnRenamed("row_no", "fetch_id")
-    documents = materialize(_tokenized(ads, data_dir, "fetch_id", "price"))
+    with small_batches(spark):
+        documents = materialize(_tokenized(ads, data_dir, "fetch_id", "price"))
     weights = outputs.store(model.weigh(documents), f"{folder}/page_description_weights")
     scored = model.score(documents, weights).dropna(subset="prediction")
     n_tokens = F.size("tokens").cast("bigint")

@@ -20,7 +20,7 @@ from saleyard.operators.ordering import rank_few
 from saleyard.operators.splits import TEST, TRAIN, held_out_rows, training_rows
 from saleyard.plans import inputs
 from saleyard.plans.training import saved_price_model
-from saleyard.session import materialize, run_concurrently
+from saleyard.session import materialize, run_concurrently, small_batches
 from saleyard.sources import outputs
 from saleyard.sources.tables import local_table
 
@@ -85,7 +85,9 @@ def validate_saved_model(
         )
 
     stored_ads, new_ads = inputs.frame(spark, data_dir, out_dir), inputs.page_ads(spark, data_dir)
-    return figures("stored", stored_ads).union(figures("pages", new_ads))
+    with small_batches(spark):
+        of_pages = materialize(figures("pages", new_ads))
+    return figures("stored", stored_ads).union(of_pages)
 
 
 def out_of_fold_prices(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from saleyard.functions import html
 from saleyard.operators import extraction
-from saleyard.plans import end_to_end, scraping, streams
+from saleyard.plans import end_to_end, scraping, streams, validating
 from saleyard.session import small_batches
 from tests import builders
 
@@ -76,3 +76,8 @@ def test_stream_extract_ads(spark, pages_dir, long_pages, tmp_path):
     builders.write_rows(tmp_path / "arrived.parquet", "ad_pages", long_pages)
     stored = streams.stream_extract_ads(spark, pages_dir, landing_dir=str(tmp_path))
     assert [row.outcome for row in stored.collect()] == ["ad"] * len(long_pages)
+
+
+def test_validate_saved_model(spark, pages_dir, long_pages):
+    figures = validating.validate_saved_model(spark, pages_dir).collect()
+    assert {row.dataset: row.n_ads for row in figures} == {"stored": 0, "pages": len(long_pages)}
