@@ -30,13 +30,15 @@ def search_shapes(
     error of the tree's own sample most, and leaves ``min_leaf_rows`` of it on either side.
     So that a tree does not repeat the earlier ones, it discounts what they are expected to take
     out of the labels: for each of their splits, ``rate`` times its effect on that feature's bins.
+
+    The driver gets two effects per split, and a task spreads them over the bins. Only if a level
+    takes several passes is the discount so far, one number per bin, handed from each to the next.
     """
     n_trees, owner = len(samples), np.repeat(np.arange(len(n_bins)), n_bins)
-    offsets, taken = np.cumsum([0, *n_bins]), np.zeros((n_trees, len(owner)))
-    splits = no_splits(n_trees, depth)
+    offsets, splits = np.cumsum([0, *n_bins]), no_splits(n_trees, depth)
+    effects = np.zeros(splits.shape)
 
     def split_nodes(tree: int, sizes: np.ndarray, sums: np.ndarray) -> None:
-        sums = sums - sizes * taken[:tree].sum(axis=0)
         gains = split_gains(np.array([sizes, sums]), offsets, owner, min_leaf_rows)
         for node in np.flatnonzero(gains.any(axis=1)):
             cut = gains[node].argmax() + 1
@@ -44,28 +46,51 @@ def search_shapes(
             first, stop = offsets[feature : feature + 2]
             splits[tree, len(sizes) + node] = feature, cut - first
             n_rows, total = sizes[node, first:stop].sum(), sums[node, first:stop].sum()
-            for side in (slice(first, cut), slice(cut, stop)):
-                effect = sums[node, side].sum() / sizes[node, side].sum() - total / n_rows
-                share = sizes[node, side] / np.maximum(sizes[:, side].sum(axis=0), 1)
-                taken[tree, side] += rate * effect * share
+            effects[tree, len(sizes) + node] = [
+                sums[node, side].sum() / sizes[node, side].sum() - total / n_rows
+                for side in (slice(first, cut), slice(cut, stop))
+            ]
 
-    def split_trees(some: np.ndarray, alike: np.ndarray, found: np.ndarray):
+    def split_trees(some: np.ndarray, alike: np.ndarray, taken: np.ndarray | float, found):
         # Runs in a task, on its own copies of the two arrays.
         for tree, state in zip(some, alike):
-            split_nodes(tree, *found[state])
-        return splits[some], taken[some]
+            sizes, sums = found[state]
+            split_nodes(tree, sizes, sums - sizes * taken)
+            taken = taken + _spread_over_bins(splits[tree], rate * effects[tree], sizes, offsets)
+        nodes = slice(len(sizes), 2 * len(sizes))
+        return splits[some, nodes], effects[some, nodes], taken if some[-1] + 1 < n_trees else 0.0
 
     for level in range(depth):
+        nodes, taken = slice(2**level, 2 ** (level + 1)), 0.0
         for some in trees_by_pass(n_trees, level, len(owner)):
             states = np.c_[samples[some], splits[some].reshape(len(some), -1)]
             _, firsts, alike = np.unique(states, axis=0, return_index=True, return_inverse=True)
-            distinct, choose = some[firsts], partial(split_trees, some, alike)
-            splits[some], taken[some] = _from_histograms(
+            distinct, choose = some[firsts], partial(split_trees, some, alike, taken)
+            splits[some, nodes], effects[some, nodes], taken = _from_histograms(
                 cells, offsets, samples[distinct], splits[distinct], level, choose
             )
     return [as_shape(tree, []) for tree in splits.tolist()]
 
 
+def _spread_over_bins(
+    splits: np.ndarray, effects: np.ndarray, sizes: np.ndarray, offsets: np.ndarray
+) -> np.ndarray:
+    """Per bin, the ``effects`` of a tree's splits on its feature, by their share of its rows.
+
+    ``sizes`` has the rows per node and bin of the lowest level; those above follow by adding up.
+    """
+    levels = [sizes]
+    while len(levels[0]) > 1:
+        levels.insert(0, levels[0][::2] + levels[0][1::2])
+    shares, taken = np.vstack(levels) / np.maximum(levels[0], 1), np.zeros(offsets[-1])
+    for (feature, threshold), (low, high), share in zip(splits[1:].tolist(), effects[1:], shares):
+        if threshold != _NO_SPLIT:
+            first, cut, stop = offsets[feature], offsets[feature] + threshold, offsets[feature + 1]
+            taken[first:cut] += low * share[first:cut]
+            taken[cut:stop] += high * share[cut:stop]
+    return taken
+
+
 def no_splits(n_trees: int, depth: int) -> np.ndarray:
     """Feature and threshold per tree and node. Node 1 is the root; n has children 2n and 2n + 1."""
     return np.tile([0, _NO_SPLIT], (n_trees, 2**depth, 1))

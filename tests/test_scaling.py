@@ -1,5 +1,6 @@
 """What must not grow with the data: transfers to the driver, work per row, a task's memory."""
 
+import pickle
 from unittest import mock
 
 import numpy as np
@@ -53,6 +54,24 @@ def test_the_driver_gets_the_trees_and_not_the_sums_behind_them(rows):
     assert trees.to_document(fitted) == trees.to_document(fit_in_tasks(deep, rows, 1))
 
 
+def test_the_driver_gets_no_more_for_more_categories(rows):
+    def received_with(n_categories):
+        bins = F.array(F.col("bins")[0], (F.col("key") % n_categories).cast("int"))
+        binned = BinnedRows(rows.table.withColumn("bins", bins), [40, n_categories], 2000, 0.0)
+        with mock.patch.object(pickle, "loads", wraps=pickle.loads) as loads:
+            Boosting(n_trees=50).fit(binned)
+        return sum(len(call.args[0]) for call in loads.call_args_list)
+
+    assert 0 < received_with(2000) < 1.5 * received_with(20)
+
+
+def test_a_search_in_several_passes_finds_the_same_trees(rows):
+    learner = Boosting(n_trees=6, depth=3, subsample=0.7)
+    with mock.patch.object(split_search, "SUMS_PER_PASS", 16 * sum(N_BINS)):
+        in_parts = learner.fit(rows)
+    assert trees.to_document(in_parts) == trees.to_document(learner.fit(rows))
+
+
 @pytest.mark.parametrize("n_rows, n_tasks", [(0, 1), (9, 1), (9, sums.FAN_IN + 1)])
 def test_a_sum_is_finished_once(spark, n_rows, n_tasks):
     ids = spark.range(n_rows, numPartitions=n_tasks)
