@@ -29,7 +29,7 @@ from saleyard.functions.statistics import GRID_STEPS, on_grid
 from saleyard.models.branches import Branches
 from saleyard.models.features import SMALL_FIT_TASKS, BinnedRows
 from saleyard.models.packed_bins import BinPacking
-from saleyard.models.split_search import search_shapes
+from saleyard.models.split_search import CELLS_PER_BATCH, search_shapes
 from saleyard.models.trees import (
     Ensemble,
     Shape,
@@ -185,7 +185,7 @@ def _from_leaf_statistics(
         residual = np.rint((label - predict(x)) * GRID_STEPS) / GRID_STEPS
         if branches:
             return branches.summarize(x, weight, residual)
-        leaves = [leaf_numbers(shape, x).astype(np.intp) for shape in shapes]
+        leaves = [leaf_numbers(shape, x) for shape in shapes]
         drawn = [weight if sample.all() else weight * sample[lot] for sample in samples]
         sums = [np.bincount(own, rows * residual, n) for own, rows, n in zip(leaves, drawn, sizes)]
         return np.concatenate([_shared_rows(leaves, drawn, sizes), *sums])
@@ -199,7 +199,8 @@ def _from_leaf_statistics(
             shared, sums = signs @ shared @ signs.T, signs @ sums
         return use(shared, sums)
 
-    return sum_over_rows(cells, summarize, n_pairs + n_sums, finish)
+    min_rows = 1 if branches else CELLS_PER_BATCH
+    return sum_over_rows(cells, summarize, n_pairs + n_sums, finish, min_rows)
 
 
 def _shared_rows(

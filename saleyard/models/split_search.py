@@ -8,11 +8,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from saleyard.models.packed_bins import BinPacking
-from saleyard.models.trees import Shape, Split, sum_over_rows
+from saleyard.models.trees import Shape, Split, leaf_numbers, sum_over_rows
 
 # The most numbers that one aggregation adds up. More take further passes, with the same result.
 SUMS_PER_PASS = 2**22
 
+# Cells are summarized at least so many at a time, as each summary fills millions of sums.
+CELLS_PER_BATCH = 40_000
+
+_JOINT_CODES = 256
+
 _NO_SPLIT = np.iinfo(np.int32).max
 
 
@@ -106,13 +111,13 @@ def histogram_of(
     x: np.ndarray, offsets: np.ndarray, level: int
 ) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """The function from a tree's splits and amounts of the rows to their sums per node and bin."""
-    n_nodes, rows, add_up = 2**level, np.arange(x.shape[1]), _sums_by_node(x, offsets)
+    n_nodes, add_up = 2**level, _sums_by_node(x, offsets)
 
     def histogram(splits: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        (features, thresholds), node = splits.T, np.ones(len(rows), np.intp)
-        for _ in range(level):
-            node = 2 * node + (x[features[node], rows] >= thresholds[node])
-        return add_up(node - n_nodes, n_nodes, amounts)
+        shape = as_shape(splits[:n_nodes].tolist(), leaves := [])
+        # Below a node without a split, its rows stay on the low side.
+        nodes = np.array([leaf << (level + 1 - leaf.bit_length()) for leaf in leaves]) - n_nodes
+        return add_up(nodes.take(leaf_numbers(shape, x)), n_nodes, amounts)
 
     return histogram
 
@@ -124,17 +129,22 @@ def _sums_by_node(
 
     A flag is visited only where it is set; its other bin holds the rest of the node.
     """
-    is_flag, starts, width = np.diff(offsets) == 2, offsets[:-1], offsets[-1]
-    bins, unset = x[~is_flag] + starts[~is_flag, None], starts[is_flag]
+    is_flag = np.diff(offsets) == 2
+    joint, unset = list(_joint_codes(x, offsets, np.flatnonzero(~is_flag))), offsets[:-1][is_flag]
     flags, flagged = np.divmod(np.flatnonzero(x[is_flag] != 0), x.shape[1])
 
     def add_up(node: np.ndarray, n_nodes: int, amounts: np.ndarray) -> np.ndarray:
-        places, flag_places = (bins + node * width).ravel(), flags + node[flagged] * len(unset)
-        found = np.empty((len(amounts), n_nodes, width))
-        for sums, each in zip(found, amounts):
-            sums.ravel()[:] = np.bincount(places, np.tile(each, len(bins)), sums.size)
-            if len(unset):
-                on = np.bincount(flag_places, each[flagged], n_nodes * len(unset))
+        found = np.empty((len(amounts), n_nodes, offsets[-1]))
+        for code, n_codes, bins, decode in joint:
+            places = node * n_codes
+            places += code
+            for sums, each in zip(found, amounts):
+                by_code = np.bincount(places, each, n_nodes * n_codes).reshape(n_nodes, -1)
+                sums[:, bins] = by_code if decode is None else by_code @ decode
+        if len(unset):
+            places = flags + node[flagged] * len(unset)
+            for sums, each in zip(found, amounts):
+                on = np.bincount(places, each[flagged], n_nodes * len(unset))
                 sums[:, unset + 1] = on.reshape(n_nodes, -1)
                 sums[:, unset] = np.bincount(node, each, n_nodes)[:, None] - sums[:, unset + 1]
         return found
@@ -142,6 +152,27 @@ def _sums_by_node(
     return add_up
 
 
+def _joint_codes(x: np.ndarray, offsets: np.ndarray, features: np.ndarray) -> Iterator[tuple]:
+    """Combine features of few bins into one code per row, so that one count serves them all.
+
+    Per group: the rows' codes, how many codes there are, the places of the group's bins, and the
+    matrix that tells the bins of each code. A feature on its own needs none.
+    """
+    n_bins, groups = np.diff(offsets), []
+    for feature in sorted(features, key=n_bins.item):
+        if not groups or n_bins[groups[-1]].prod() * n_bins[feature] > _JOINT_CODES:
+            groups.append([])
+        groups[-1].append(feature)
+    for group in groups:
+        sizes, code, decode = n_bins[group], x[group[0]].astype(np.intp), None
+        for feature in group[1:]:
+            code = code * n_bins[feature] + x[feature]
+        if len(group) > 1:
+            decode = np.hstack([np.eye(n)[own.ravel()] for n, own in zip(sizes, np.indices(sizes))])
+        bins = np.concatenate([np.arange(*offsets[feature : feature + 2]) for feature in group])
+        yield code, sizes.prod(), bins, decode
+
+
 def _below_roots(
     x: np.ndarray, offsets: np.ndarray, roots: np.ndarray, amounts: np.ndarray
 ) -> np.ndarray:
@@ -174,19 +205,22 @@ def _from_histograms(
     packing = BinPacking(np.diff(offsets))
 
     def summarize(bins: np.ndarray, lot: np.ndarray, weight: np.ndarray, label: np.ndarray):
-        x = packing.unpack(bins)
+        x, amounts = packing.unpack(bins), np.array([weight, weight * label])
+        if level == 0:
+            by_lot = _sums_by_node(x, offsets)(lot.astype(np.intp), samples.shape[1], amounts)
+            return (samples @ by_lot).swapaxes(0, 1)
         if level == 1 and samples.all():
-            return _below_roots(x, offsets, splits[:, 1], np.array([weight, weight * label]))
-        found = np.empty(shape)
+            return _below_roots(x, offsets, splits[:, 1], amounts)
+        found, histogram = np.empty(shape), histogram_of(x, offsets, level)
         for tree, sample in enumerate(samples):
-            if tree == 0 or (sample != samples[tree - 1]).any():
-                rows = np.flatnonzero(sample[lot])
-                histogram = histogram_of(x.take(rows, axis=1), offsets, level)
-                amounts = np.array([weight[rows], weight[rows] * label[rows]])
-            found[tree] = histogram(splits[tree], amounts)
+            drawn = amounts if sample.all() else amounts * sample.astype(float).take(lot)
+            found[tree] = histogram(splits[tree], drawn)
         return found
 
-    return sum_over_rows(cells, summarize, np.prod(shape), lambda sums: choose(sums.reshape(shape)))
+    def finish(sums: np.ndarray) -> tuple:
+        return choose(sums.reshape(shape))
+
+    return sum_over_rows(cells, summarize, np.prod(shape), finish, CELLS_PER_BATCH)
 
 
 def split_gains(

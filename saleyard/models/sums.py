@@ -19,14 +19,16 @@ def sum_over_batches(
     summarize: Callable[[pa.RecordBatch], np.ndarray],
     size: int,
     finish: Callable[[np.ndarray], Any] = np.asarray,
+    min_rows: int = 1,
 ) -> Any:
     """Add up a summary of ``size`` numbers: within each task first, then in a tree of tasks.
 
     The last task applies ``finish`` to the total, and only that result goes to the driver.
+    A task joins its batches until they have ``min_rows``.
     """
 
-    def of_rows(batch: pa.RecordBatch) -> list[np.ndarray]:
-        return [summarize(batch).ravel()]
+    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (summarize(batch).ravel() for batch in _joined(batches, min_rows))
 
     n_tasks, parts = df.rdd.getNumPartitions(), of_rows
     while n_tasks > 1:
@@ -42,7 +44,7 @@ def sum_over_batches(
 
 def _add_up(
     df: DataFrame,
-    parts: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
+    parts: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
     size: int,
     pack: Callable[[np.ndarray], bytes],
 ) -> DataFrame:
@@ -50,13 +52,23 @@ def _add_up(
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
-        for batch in batches:
-            for part in parts(batch):
-                total += part
+        for part in parts(batches):
+            total += part
         yield pa.record_batch({"total": [pack(total)]})
 
     return df.mapInArrow(per_task, "total binary")
 
 
-def _partial_sums(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    return (np.frombuffer(each.as_buffer()) for each in batch["total"])
+def _joined(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= min_rows:
+            yield pa.concat_batches(held) if len(held) > 1 else batch
+            held = []
+    if any(map(len, held)):
+        yield pa.concat_batches(held)
+
+
+def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (np.frombuffer(each.as_buffer()) for batch in batches for each in batch["total"])

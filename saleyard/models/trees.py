@@ -41,14 +41,15 @@ class Ensemble(NamedTuple):
 
 def leaf_numbers(shape: Shape, x: np.ndarray) -> np.ndarray:
     """The leaf in which each row ends. ``x[f]`` holds feature ``f`` of all rows."""
+    number = np.uint8 if count_leaves(shape) <= 256 else np.uint16
 
     def descend(node: Shape) -> np.ndarray:
         if isinstance(node, int):
-            return np.int16(node)
-        low = descend(node.low)
-        return low + (x[node.feature] >= node.threshold) * (descend(node.high) - low)
+            return number(node)
+        low, goes_high = descend(node.low), x[node.feature] >= node.threshold
+        return low + goes_high.view(np.uint8) * (descend(node.high) - low)
 
-    return np.broadcast_to(descend(shape), x.shape[1])
+    return np.full(x.shape[1], descend(shape), np.intp)
 
 
 def count_leaves(shape: Shape) -> int:
@@ -117,10 +118,11 @@ def sum_over_rows(
     summarize: Callable[..., np.ndarray],
     size: int,
     finish: Callable[[np.ndarray], Any] = np.asarray,
+    min_rows: int = 1,
 ) -> Any:
     """:func:`sum_over_batches` of what ``summarize`` makes of the columns of each batch of rows."""
     return sum_over_batches(
-        df, lambda batch: summarize(*map(_to_numpy, batch.columns)), size, finish
+        df, lambda batch: summarize(*map(_to_numpy, batch.columns)), size, finish, min_rows
     )
 
 

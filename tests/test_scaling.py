@@ -196,3 +196,36 @@ def test_all_root_splits_on_a_feature_share_one_visit_of_the_rows(sample):
             found = split_search._below_roots(x, offsets, some[:, 1], y[None])
         assert sum(len(call.args[0]) for call in count.call_args_list) < x.size
         assert found.tolist() == [histogram(tree, y[None]).tolist() for tree in some]
+
+
+def test_features_of_few_bins_share_one_count(sample):
+    n_bins, y = [5, 300, 4, 2, 3, 4], sample[1]
+    x = np.random.default_rng(0).integers(0, n_bins, (len(y), len(n_bins))).T
+    splits = split_search.no_splits(1, 2)[0]
+    splits[1], splits[2] = (1, 100), (0, 2)
+    with mock.patch.object(np, "bincount", wraps=np.bincount) as count:
+        found = split_search.histogram_of(x, np.cumsum([0, *n_bins]), 2)(splits, y[None])
+    assert sum(len(call.args[0]) for call in count.call_args_list) < 4 * len(y)
+    for node in range(4):
+        own = np.where(x[1] >= 100, 2, x[0] >= 2) == node
+        expected = [np.bincount(line[own], y[own], n) for line, n in zip(x, n_bins)]
+        assert found[0, node].tolist() == np.concatenate(expected).tolist()
+
+
+def test_joined_batches_hold_every_row_once(spark):
+    def summarize(ids):
+        return np.array([1, len(ids), ids.sum()])
+
+    ids = spark.range(65_000, numPartitions=1)
+    found = trees.sum_over_rows(ids, summarize, 3, min_rows=30_000)
+    assert found.tolist() == [3, 65_000, sum(range(65_000))]
+
+
+@pytest.mark.parametrize("n_leaves", [1, 256, 257, 1024])
+def test_every_leaf_of_a_deep_tree_keeps_its_number(n_leaves):
+    def halve(first, stop):
+        cut = (first + stop) // 2
+        return first if cut == first else trees.Split(0, cut, halve(first, cut), halve(cut, stop))
+
+    found = trees.leaf_numbers(halve(0, n_leaves), np.arange(n_leaves)[None])
+    assert found.tolist() == list(range(n_leaves))
