@@ -91,11 +91,15 @@ def merge_changes(stored: DataFrame, extracted: DataFrame) -> DataFrame:
 
 
 def mark_ignored(merged: DataFrame, extracted: DataFrame) -> DataFrame:
-    """Turn the outcome "kept" into "ignored" where a page of the ad went unused."""
+    """Turn the outcome "kept" into "ignored" where a page of the ad went unused.
+
+    No other outcome can change, so only the kept rows are shuffled to meet the pages.
+    """
+    is_kept = F.col("outcome").eqNullSafe("kept")
     offered = _page_ids(extracted).withColumn("offered", F.lit(True))
-    unused = F.col("offered") & (F.col("outcome") == "kept")
-    outcome = F.when(unused, "ignored").otherwise(F.col("outcome"))
-    return merged.join(offered, "ad_id", "left").withColumn("outcome", outcome).drop("offered")
+    outcome = F.when(F.col("offered"), "ignored").otherwise("kept")
+    marked = merged.where(is_kept).join(offered, "ad_id", "left").withColumn("outcome", outcome)
+    return marked.drop("offered").unionByName(merged.where(~is_kept))
 
 
 def _page_ids(extracted: DataFrame) -> DataFrame:
