shuffle_split: cut slices from the draws, not by a range shuffle

Symptom: Splitting 0.057 GB of ads wrote 77 MB of shuffle and read 108 MB.
Evidence: Sampling the cut points read the model ads' shuffle a second time (31 MB), and the ads then moved twice: into ranges (23 MB) and to be numbered (24 MB).
Fix: Draws spread evenly, so a row's slice now follows from its draw, without sample or range shuffle. The number of slices grows with the partitions, and every ad keeps its place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 270 -> 229 s, shuffle 0.78 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 629 -> 651 s, shuffle 4.72 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 805 -> 403 MB; with hot keys, at 1 GB of input CPU 278 -> 245 s, shuffle 0.79 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -12,6 +12,9 @@ Order = Sequence[Column | str]
 
 SLICE = "_slice"
 
+# Slices reach their tasks by hash, which deals several small ones more evenly than one each.
+SLICES_PER_TASK = 4
+
 
 def top_per_group(
     df: DataFrame, group_by: Sequence[str], order_by: Order, n: int, name: str = "pos"
@@ -35,13 +38,22 @@ def rank_few(df: DataFrame, order_by: Order, name: str = "pos") -> DataFrame:
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order_by)))
 
 
-def range_slices(df: DataFrame, order_by: Order) -> DataFrame:
-    """Cut the ordered rows into consecutive slices of a task's size, numbered in ``SLICE``.
+def range_slices(df: DataFrame, order_by: Order, share_ahead: Column | None = None) -> DataFrame:
+    """Cut the ordered rows into consecutive slices that fit a task, numbered in ``SLICE``.
 
     Spark samples the cut points, so the result is checkpointed: every later use, and every task
     that is run again, sees the same slices.
+
+    A caller that knows roughly what share of all rows lies ahead of each gives ``share_ahead``,
+    which spares both the sample and the shuffle. It must never be null or fall along the order.
     """
-    return materialize(df.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()))
+    if share_ahead is None:
+        ranges = df.repartitionByRange(*order_by)
+        return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+    stored = materialize(df)
+    shuffle_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = SLICES_PER_TASK * max(shuffle_tasks, stored.rdd.getNumPartitions())
+    return stored.withColumn(SLICE, F.floor(share_ahead * n_slices))
 
 
 def running_total(
@@ -50,6 +62,7 @@ def running_total(
     order_by: Order,
     weight: Column,
     only_at: Sequence[Column] = (),
+    share_ahead: Column | None = None,
 ) -> DataFrame:
     """Add ``before``, the weight of the group's earlier rows, and ``total``, that of them all.
 
@@ -58,12 +71,14 @@ def running_total(
     The order must be unique within a group.
 
     A caller that looks just for the rows at certain running totals names these in ``only_at``, in
-    terms of ``total``. Slices that hold none of them may then be left out.
+    terms of ``total``. Slices that hold none of them may then be left out. For ``share_ahead`` see
+    :func:`range_slices`.
     """
     # Structs compare null fields as equal, so a null is a group like any other in the join.
     group, run = F.struct(F.lit(0), *group_by), ["_group", SLICE]
-    sliced = range_slices(df, [*group_by, *order_by]).withColumn("_group", group)
-    if sliced.rdd.getNumPartitions() <= 1:
+    sliced = range_slices(df, [*group_by, *order_by], share_ahead).withColumn("_group", group)
+    # Only sampled slices have a partition each.
+    if share_ahead is None and sliced.rdd.getNumPartitions() <= 1:
         return _sum_in_order(sliced, run, order_by, weight).drop(*run)
 
     before, size = F.col("before"), F.col("_size")
@@ -80,10 +95,18 @@ def running_total(
 
 
 def number_rows(
-    df: DataFrame, group_by: Sequence[str], order_by: Order, name: str = "pos", start: int = 0
+    df: DataFrame,
+    group_by: Sequence[str],
+    order_by: Order,
+    name: str = "pos",
+    start: int = 0,
+    share_ahead: Column | None = None,
 ) -> DataFrame:
-    """Number each group's rows without gaps from ``start``; ``total`` is the group's size."""
-    counted = running_total(df, group_by, order_by, F.lit(1))
+    """Number each group's rows without gaps from ``start``; ``total`` is the group's size.
+
+    For ``share_ahead`` see :func:`range_slices`.
+    """
+    counted = running_total(df, group_by, order_by, F.lit(1), share_ahead=share_ahead)
     return counted.select(*df.columns, (F.col("before") + start).alias(name), "total")
 
 

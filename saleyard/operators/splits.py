@@ -32,7 +32,9 @@ def shuffle_split(df: DataFrame, key: str, test_share: float = 0.1, seed: int =
     share = _as_fraction(test_share)
     drawn = df.withColumn("_draw", seeded_draw(key, seed))
     is_test = (F.col("pos") - 1) * share.denominator < F.col("total") * share.numerator
-    shuffled = number_rows(drawn, [], ["_draw", key], start=1)
+    # Draws spread evenly over the signed 64-bit numbers, so each tells about where its row ends up.
+    share_ahead = F.col("_draw") / float(2**64) + 0.5
+    shuffled = number_rows(drawn, [], ["_draw", key], start=1, share_ahead=share_ahead)
     return shuffled.withColumn("subset", _subset(is_test)).drop("_draw", "total")
 
 

@@ -3,11 +3,14 @@
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
+from unittest import mock
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleyard.operators import merging
+from saleyard.functions.draws import seeded_draw
+from saleyard.operators import merging, ordering, splits
 from saleyard.sources.tables import local_table
 from tests.compare import assert_same_rows
 
@@ -26,13 +29,15 @@ def shuffles(df: DataFrame) -> list[Shuffle]:
             columns = set(re.findall(r"(\w+)#", node.output().toString()))
             n_rows = node.longMetric("shuffleRecordsWritten").value()
             yield Shuffle(columns, n_rows, node.longMetric("dataSize").value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             yield from below(node.plan())
         for number in range(node.children().size()):
             yield from below(node.children().apply(number))
 
     df.collect()
-    return list(below(df._jdf.queryExecution().executedPlan().executedPlan()))
+    return list(below(df._jdf.queryExecution().executedPlan()))
 
 
 def test_only_kept_ads_are_shuffled_to_meet_the_pages(spark, as_if_large):
@@ -51,3 +56,30 @@ def test_marking_ignored_ads_keeps_nulls_and_repeats(spark, as_if_large):
     assert_same_rows(merging.mark_ignored(merged, pages), expected)
     assert_same_rows(merging.mark_ignored(merged, pages.limit(0)), merged)
     assert merging.mark_ignored(merged.limit(0), pages).isEmpty()
+
+
+def test_a_shuffle_split_moves_its_rows_once(spark, as_if_large):
+    ads = spark.range(1000).withColumn("price", F.col("id") * 3)
+    with mock.patch.object(ordering, "materialize", wraps=ordering.materialize) as checkpoint:
+        split = splits.shuffle_split(ads, "id")
+    plans = [*(call.args[0] for call in checkpoint.call_args_list), split]
+    moved = [each.n_rows for df in plans for each in shuffles(df) if "price" in each.columns]
+    assert moved == [1000]
+
+
+@pytest.mark.parametrize("n_partitions", [1, 5])
+@pytest.mark.parametrize("ids", [[], [None], [None, None, *[7] * 40, *range(-50, 150), 2**63 - 1]])
+def test_a_shuffle_split_equals_one_sort_of_all_rows(spark, as_if_large, ids, n_partitions):
+    ads = local_table(spark, zip(ids), "id bigint").repartition(n_partitions)
+    ranked = ordering.rank_few(ads, [seeded_draw("id", 3), "id"])
+    subset = F.when(F.col("pos") <= (len(ids) + 3) // 4, "test").otherwise("train")
+    assert_same_rows(splits.shuffle_split(ads, "id", 0.25, 3), ranked.withColumn("subset", subset))
+
+
+def test_slices_cut_by_share_grow_in_number_with_the_input(spark):
+    def largest_slice(n_partitions):
+        rows = spark.range(100 * n_partitions, numPartitions=n_partitions)
+        sliced = ordering.range_slices(rows, ["id"], F.col("id") / (100 * n_partitions))
+        return sliced.groupBy(ordering.SLICE).count().agg(F.max("count")).first()[0]
+
+    assert largest_slice(4) < 100 and largest_slice(64) < 100
