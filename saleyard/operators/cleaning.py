@@ -188,8 +188,19 @@ def fill_color(cleaned: DataFrame) -> DataFrame:
 
 
 def model_ads(cleaned: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
-    """The ads whose first version is plausible; a later version never stands in for it."""
-    return fill_color(first_versions(cleaned).where(is_plausible(bounds)))
+    """The ads whose first version is plausible; a later version never stands in for it.
+
+    Rows are judged ahead of the shuffle, so columns that serve only to judge them are not moved. An
+    implausible row just has to hold back later versions, and keeps only its id and place for that.
+    """
+    values = [name for name in cleaned.columns if name not in ("id", "row_no", *ORIGIN_COLUMNS)]
+    judged = (
+        cleaned.withColumn("_plausible", is_plausible(bounds))
+        .withColumns({name: F.when(F.col("_plausible"), F.col(name)) for name in values})
+        .drop("_plausible")
+    )
+    # Every plausible row has a price, and no other row still has one.
+    return fill_color(first_versions(judged).where(F.col("price").isNotNull()))
 
 
 def filter_counts(ads: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleyard.functions.draws import seeded_draw
-from saleyard.operators import merging, ordering, splits
+from saleyard.operators import cleaning, merging, ordering, profile, splits
+from saleyard.plans import describing, inputs
 from saleyard.sources.tables import local_table
+from tests.builders import ad, write_tables
 from tests.compare import assert_same_rows
 
 
@@ -83,3 +85,43 @@ def test_slices_cut_by_share_grow_in_number_with_the_input(spark):
         return sliced.groupBy(ordering.SLICE).count().agg(F.max("count")).first()[0]
 
     assert largest_slice(4) < 100 and largest_slice(64) < 100
+
+
+def test_skill_prices_shuffle_no_column_that_only_judges_an_ad(spark, awkward_dir):
+    with mock.patch.object(profile, "materialize", wraps=profile.materialize) as checkpoint:
+        describing.skill_prices(spark, awkward_dir)
+    (by_ad,) = (each for each in shuffles(checkpoint.call_args.args[0]) if "id" in each.columns)
+    assert by_ad.columns == {"id", "row_no", "price", "skills", "skill_list"}
+
+
+def test_implausible_rows_are_shuffled_without_their_values(spark, tmp_path):
+    rows = [ad(no, no, price=1, skills=["Show Cart"] * 100) for no in range(1, 50)]
+    ads = inputs.model_ads(spark, write_tables(tmp_path, scraped_ads=[ad(0, 0), *rows]))
+    (by_ad,) = shuffles(ads.select("price", "skills"))
+    assert by_ad.n_rows == 50 and by_ad.n_bytes < 50 * 100
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("bounds", [cleaning.Bounds(), cleaning.Bounds(0, 6000, 60.0)])
+def test_model_ads_are_the_plausible_first_versions(spark, as_if_large, request, tables, bounds):
+    cleaned = inputs.cleaned_ads(spark, request.getfixturevalue(tables))
+    first = cleaning.first_versions(cleaned).where(cleaning.is_plausible(bounds))
+    assert_same_rows(cleaning.model_ads(cleaned, bounds), cleaning.fill_color(first))
+
+
+def test_an_implausible_row_keeps_its_place_among_the_sources(spark):
+    rows = [
+        (1, "stored", None, 9, 5000),
+        (1, "pages", None, 1, 1),
+        (2, "csv", "a.csv", 9, None),
+        (2, "csv", "b.csv", 1, 5000),
+        *[(3, "csv", "a.csv", 9, 6000)] * 2,
+        (3, "csv", "b.csv", 1, 1),
+        (None, "stored", None, 1, 7000),
+        (None, "stored", None, 2, 1),
+    ]
+    schema = "id bigint, origin string, file_name string, row_no bigint, price bigint"
+    alike = {"age": 5.0, "inches": 60.0, "gender": "Mare", "breed": "Trotter", "color": None}
+    cleaned = local_table(spark, rows, schema).withColumns({k: F.lit(v) for k, v in alike.items()})
+    expected = local_table(spark, [(1, 5000), (3, 6000), (None, 7000)], "id bigint, price bigint")
+    assert_same_rows(cleaning.model_ads(cleaned).select("id", "price"), expected)
